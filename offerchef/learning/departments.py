@@ -46,6 +46,7 @@ def labelled_articles(catalog: Catalog) -> DataFrame:
 
 def learn_rules(training: DataFrame) -> DataFrame:
     """Per company and ``word``: the ``department`` it points to, and the ``confidence``."""
+    share = F.max("count") / (F.sum("count") + _SMOOTHING)
     return (
         training.select("opco", "known_department", _words())
         .groupBy(*_WORD, "known_department")
@@ -53,7 +54,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
         .groupBy(_WORD)
         .agg(
             F.max(F.struct("count", "known_department"))["known_department"].alias("department"),
-            (F.max("count") / (F.sum("count") + _SMOOTHING)).alias("confidence"),
+            F.when(F.col("word") == "", 0.0).otherwise(share).alias("confidence"),
         )
     )
 
@@ -67,7 +68,7 @@ def apply_rules(articles: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """A name's words, and the empty word, whose rule is the company's most common department."""
+    """A name's words, plus the empty word: a last resort that gives the commonest department."""
     folded = F.upper(F.lower("article_ft"))
     words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.explode(F.array_distinct(F.array_append(words, ""))).alias("word")

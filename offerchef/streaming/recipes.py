@@ -22,8 +22,7 @@ _CUSTOMER_DAY_SCHEMA = "opco string, customer_hash string, offer_date date"
 class RecipePublishing(StreamJob):
     """Gives each customer the recipe for their newest offer day, redone when that day grows.
 
-    Offers for a day that a newer one has superseded are neither kept nor sent to the model. A failed
-    call leaves a row with a null ``recipe`` and its ``error``.
+    Offers for a day that a newer one has superseded cost no call. A failed call leaves a null recipe.
     """
 
     def __init__(
@@ -55,7 +54,11 @@ class RecipePublishing(StreamJob):
         self.recipes.upsert(answers.drop("attempts"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.recipes.read().drop("revision")
+        return self.recipes.read().drop("error", "revision")
+
+    def failures(self) -> DataFrame:
+        """The customers whose latest call failed, with the ``error``."""
+        return self.recipes.read().where(F.col("error").isNotNull()).drop("recipe", "revision")
 
     def _due(self, batch: DataFrame) -> DataFrame:
         """The customers of a batch with their newest day, unless they already have a newer one."""
@@ -74,4 +77,4 @@ def stream_recipe_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = new_folder(spark, "recipe-publishing")
     job = RecipePublishing(spark, folder, data.catalog, data.prompter, DRY_RUN)
-    return job.catch_up(replayed_offers(data)).drop("error")
+    return job.catch_up(replayed_offers(data))

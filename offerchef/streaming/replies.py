@@ -114,7 +114,11 @@ class ReplyHealth(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        if batch_id > self.windows.last_revision():
+            self.windows.upsert(batch, batch_id)
+        else:
+            # The table has this batch, but Spark saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("revision")
