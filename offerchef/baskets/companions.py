@@ -1,130 +1,181 @@
 """The articles most often offered together with each article, counted exactly.
 
-A short basket adds a bounded number of pairs per material, and these are summed before the shuffle.
-A long basket, such as a trade card's, is never expanded into pairs of materials. Materials that lie
-in exactly the same long baskets form one *block* and are interchangeable there, so overlaps are
-counted between blocks, and only a block's first few materials can be anyone's best companion on the
-strength of long baskets alone. One giant basket is then one block, whatever its size.
+A short basket adds a bounded number of pairs per material, which are summed before the shuffle. A
+long basket, such as a trade card's, is never expanded into pairs. Instead, the short counts set
+each material a *bar* that its best companions must reach, and long baskets can add no more to a
+pair than the number of them that hold either material. That leaves two small jobs:
+
+* pairs that met in short baskets and could still reach the bar are looked up in the long ones;
+* materials that could reach their bar in long baskets alone are searched for there.
 """
 
+import math
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_totals, food_baskets
+from offerchef.baskets.food import basket_members, basket_totals, food_baskets
 from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
 from offerchef.operators.joins import fits_broadcast, lookup, union_all
 from offerchef.operators.ordering import top_per_group
-from offerchef.session import shuffle_partitions
-from offerchef.sources.scratch import stage
+from offerchef.sources.scratch import ship_library, stage
 
-SHORT_BASKET = 64
+SHORT_BASKET = 32
 MIN_TOGETHER = 2
 
-_BLOCKS_PER_TILE = 1024
+_MEMBERS_PER_BAND = 200_000
 _PAIR = ["material_number", "companion", "opco"]
+_COMPANION = ["companion", "opco"]
 
 
-def top_companions(baskets: DataFrame, count: int, short: int = SHORT_BASKET) -> DataFrame:
+def top_companions(
+    baskets: DataFrame, count: int, short: int = SHORT_BASKET, band_size: int = _MEMBERS_PER_BAND
+) -> DataFrame:
     """Each material's ``count`` most frequent companions, with ``n_together`` and ``place``."""
-    is_short = F.size("materials") <= short
-    blocks = stage(_blocks(baskets.where(~is_short)), "blocks")
-    small = fits_broadcast(blocks)
-    overlaps = stage(_block_overlaps(baskets.where(~is_short), blocks, small), "overlaps")
-    other_blocks = blocks.toDF("companion", "opco", "other_block")
-
-    pairs = _short_pair_counts(baskets.where(is_short))
-    pairs = lookup(pairs, blocks, on=ARTICLE, how="left", small=small)
-    pairs = lookup(pairs, other_blocks, on=["companion", "opco"], how="left", small=small)
-    pairs = lookup(pairs, overlaps, on=["block", "other_block"], how="left")
-    both_ways = F.stack(F.lit(2), "material_number", "companion", "companion", "material_number")
-    met_in_short = pairs.select(
-        both_ways.alias("material_number", "companion"),
-        "opco",
-        (F.col("n_short") + F.zeroifnull("n_long")).alias("n_together"),
-    )
-
-    # One more than asked for, because a material is not its own companion.
-    firsts = top_per_group(other_blocks, ["other_block"], ["companion"], count + 1).drop("place")
-    strong = overlaps.where(F.col("n_long") >= MIN_TOGETHER).join(firsts, "other_block")
-    best = top_per_group(strong, ["block"], [F.desc("n_long"), "companion"], count + 1)
-    best_in_long = (
-        blocks.join(best, ["block", "opco"])
-        .where(F.col("companion") != F.col("material_number"))
-        .select(*_PAIR, F.col("n_long").alias("n_together"))
-    )
-
-    order = [F.desc("n_together"), "companion"]
-    frequent = met_in_short.where(F.col("n_together") >= MIN_TOGETHER)
-    candidates = (
-        union_all([top_per_group(frequent, ARTICLE, order, count), best_in_long])
-        .groupBy(_PAIR)
-        .agg(F.max("n_together").alias("n_together"))
-    )
-    return top_per_group(candidates, ARTICLE, order, count)
-
-
-def _members(baskets: DataFrame) -> DataFrame:
-    material = F.explode("materials").alias("material_number")
-    return baskets.select(*[name for name in baskets.columns if name != "materials"], material)
+    is_short, order = F.size("materials") <= short, [F.desc("n_together"), "companion"]
+    pairs = stage(_short_pair_counts(baskets.where(is_short)), "short-pairs")
+    leaders = top_per_group(pairs.where(F.col("n_together") >= MIN_TOGETHER), ARTICLE, order, count)
+    bars = leaders.where(F.col("place") == count).select(*ARTICLE, F.col("n_together").alias("bar"))
+
+    members = basket_members(baskets.where(~is_short))
+    reach = members.groupBy(ARTICLE).agg(F.sum("weight").alias("n_long"))
+    limits = stage(reach.join(bars, ARTICLE, "left").fillna({"bar": MIN_TOGETHER}), "limits")
+    small = fits_broadcast(limits)
+
+    # Each source gives at most a pair's true count, and some source gives that of every winner.
+    sources = [
+        leaders,
+        _completed_counts(pairs, members, limits, small),
+        _best_in_long_baskets(members, limits, small, count, band_size),
+    ]
+    best = union_all(sources).groupBy(_PAIR).agg(F.max("n_together").alias("n_together"))
+    return top_per_group(best, ARTICLE, order, count)
 
 
 def _short_pair_counts(baskets: DataFrame) -> DataFrame:
     later = F.slice("materials", F.col("index") + 2, F.size("materials"))
+    both_ways = F.stack(F.lit(2), "material_number", "companion", "companion", "material_number")
     return (
         baskets.select("*", F.posexplode("materials").alias("index", "material_number"))
         .withColumn("companion", F.explode(later))
         .groupBy(_PAIR)
-        .agg(F.sum("weight").alias("n_short"))
+        .agg(F.sum("weight").alias("n_together"))
+        .select(both_ways.alias("material_number", "companion"), "opco", "n_together")
     )
 
 
-def _blocks(baskets: DataFrame) -> DataFrame:
-    """Each material's ``block``: a 128-bit fingerprint of the set of baskets that hold it."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket_id")) for seed in (1, 2)]
-    return _members(baskets).groupBy(ARTICLE).agg(F.struct(*halves).alias("block"))
-
-
-def _block_overlaps(baskets: DataFrame, blocks: DataFrame, small: bool) -> DataFrame:
-    """How many baskets hold both of two blocks. A basket's share is cut into tiles of even size."""
-    n_bands, band = F.col("n_bands"), F.col("band")
-    sized = baskets.withColumn("n_bands", F.ceil(F.size("materials") / _BLOCKS_PER_TILE))
-    bands = (
-        lookup(_members(sized), blocks, on=ARTICLE, small=small)
-        .withColumn("band", F.pmod(F.xxhash64("block"), n_bands))
-        .groupBy("basket_id", "weight", "n_bands", "band")
-        .agg(F.collect_set("block").alias("blocks"))
-        .withColumn("other_band", F.explode(F.sequence(F.lit(0), n_bands - 1)))
-    )
-    tile = ["basket_id", "band", "other_band"]
-    mirrored = bands.select(
-        "basket_id",
-        F.col("other_band").alias("band"),
-        band.alias("other_band"),
-        F.col("blocks").alias("other_blocks"),
+def _completed_counts(
+    pairs: DataFrame, members: DataFrame, limits: DataFrame, small: bool
+) -> DataFrame:
+    """The short pairs that reach their bar with the help of long baskets, and their full counts."""
+    other_limits = limits.select(*ARTICLE, "n_long").toDF(*_COMPANION, "other_n_long")
+    is_rarer = F.col("n_long") <= F.col("other_n_long")
+    pairs = lookup(pairs, limits, on=ARTICLE, small=small)
+    contenders = (
+        lookup(pairs, other_limits, on=_COMPANION, small=small)
+        .where(F.col("n_together") + F.least("n_long", "other_n_long") >= F.col("bar"))
+        .withColumn("rare", F.when(is_rarer, F.col("material_number")).otherwise(F.col("companion")))
+        .withColumn("other", F.when(is_rarer, F.col("companion")).otherwise(F.col("material_number")))
     )
-    # Tiles are tiny until they are expanded, so adaptive execution must not merge their partitions.
+    held = members.select("basket_id", F.col("material_number").alias("other"))
     return (
-        bands.join(mirrored, tile)
-        .repartition(shuffle_partitions(baskets.sparkSession), *tile)
-        .select("weight", "other_blocks", F.explode("blocks").alias("block"))
-        .select("weight", "block", F.explode("other_blocks").alias("other_block"))
-        .groupBy("block", "other_block")
-        .agg(F.sum("weight").alias("n_long"))
+        lookup(contenders, members.withColumnRenamed("material_number", "rare"), on=["rare", "opco"])
+        .join(held, ["other", "basket_id"], "left_semi")
+        .groupBy(*_PAIR, "bar")
+        .agg((F.max("n_together") + F.sum("weight")).alias("n_together"))
+        .where(F.col("n_together") >= F.col("bar"))
     )
 
 
+def _best_in_long_baskets(
+    members: DataFrame, limits: DataFrame, small: bool, count: int, band_size: int
+) -> DataFrame:
+    """The best companions by long baskets alone, for the materials to which that can matter.
+
+    Seekers and companions are each hashed into bands of about ``band_size`` members. A task gets
+    one band of each, so a basket of any size is shared among tasks.
+    """
+    n_long = F.col("n_long")
+    roles = {"seekers": n_long >= F.col("bar"), "companions": n_long >= MIN_TOGETHER}
+    sizes = limits.agg(*[F.sum(F.when(rule, n_long)).alias(role) for role, rule in roles.items()])
+    n_members = sizes.fillna(1).first()
+
+    def banded(role: str) -> DataFrame:
+        band = F.pmod(F.xxhash64("material_number"), F.lit(math.ceil(n_members[role] / band_size)))
+        return (
+            lookup(members, limits.where(roles[role]), on=ARTICLE, how="left_semi", small=small)
+            .groupBy("basket_id", "opco", "weight", band.alias(f"{role}_band"))
+            .agg(F.collect_list("material_number").alias(role))
+        )
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, count)
+
+    ship_library(members.sparkSession)
+    schema = "material_number string, companion string, opco string, n_together long"
+    tiles = banded("seekers").join(banded("companions"), ["basket_id", "opco", "weight"])
+    return tiles.groupBy("opco", "seekers_band", "companions_band").applyInArrow(search, schema)
+
+
+def _search_tile(tile: pa.Table, count: int) -> pa.Table:
+    """Each seeker's best companions in a tile, which has one row per basket."""
+    companions, weights = tile["companions"].combine_chunks(), tile["weight"].to_numpy()
+    names = sorted(companions.flatten().unique().to_pylist())
+    ranks = pc.index_in(companions.flatten(), pa.array(names)).to_numpy()
+    held = [np.sort(part) for part in np.split(ranks, np.cumsum(companions.value_lengths())[:-1])]
+
+    baskets_of, seekers_of = defaultdict(list), defaultdict(list)
+    for basket, seekers in enumerate(tile["seekers"].to_pylist()):
+        for seeker in seekers:
+            baskets_of[seeker].append(basket)
+    for seeker, baskets in baskets_of.items():
+        seekers_of[tuple(baskets)].append(seeker)
+
+    opco, found = tile["opco"][0].as_py(), []
+    for baskets, seekers in seekers_of.items():
+        # One more than asked for, because a material is not its own companion.
+        best = _most_held([held[basket] for basket in baskets], weights[list(baskets)], count + 1)
+        found += [
+            (seeker, names[rank], opco, n_together)
+            for rank, n_together in best
+            for seeker in seekers
+            if n_together >= MIN_TOGETHER and names[rank] != seeker
+        ]
+    row = pa.struct([*[(name, pa.string()) for name in _PAIR], ("n_together", pa.int64())])
+    return pa.Table.from_struct_array(pa.array(found, row))
+
+
+def _most_held(baskets: list[np.ndarray], weights: np.ndarray, count: int) -> list[tuple[int, int]]:
+    """The ``count`` ranks that sorted baskets hold most often, lowest first among equals.
+
+    The search widens from the lowest ranks, and stops once enough are held by every basket.
+    """
+    end = 512
+    while True:
+        heads = [basket[: basket.searchsorted(end)] for basket in baskets]
+        ranks, slots = np.unique(np.concatenate(heads), return_inverse=True)
+        totals = np.bincount(slots, np.repeat(weights, list(map(len, heads)))).astype(np.int64)
+        if (totals == weights.sum()).sum() >= count or all(basket[-1] < end for basket in baskets):
+            best = np.argsort(-totals, kind="stable")[:count]
+            return list(zip(ranks[best].tolist(), totals[best].tolist()))
+        end *= 8
+
+
 def companion_articles(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
     """For each food article the others most often offered with it, and the lift of each pairing."""
     data = Dataset(spark, data_dir)
     baskets = food_baskets(data.offers, data.catalog)
-    counts = _members(baskets).groupBy(ARTICLE).agg(F.sum("weight").alias("n_material"))
-    other_counts = counts.toDF("companion", "opco", "n_companion")
+    counts = basket_members(baskets).groupBy(ARTICLE).agg(F.sum("weight").alias("n_material"))
+    counts = stage(counts, "material-counts")
     lift = F.col("n_together") / F.col("n_material") * F.col("total") / F.col("n_companion")
-    ranked = stage(top_companions(baskets, count), "companions")
+    ranked = stage(top_companions(baskets, count).join(counts, ARTICLE), "companions")
     return (
-        lookup(ranked, other_counts, on=["companion", "opco"])
-        .join(counts, ARTICLE)
+        lookup(ranked, counts.toDF(*_COMPANION, "n_companion"), on=_COMPANION)
         .join(F.broadcast(basket_totals(baskets)), "opco")
         .select("opco", "material_number", "place", "companion", "n_together", lift.alias("lift"))
     )

@@ -25,6 +25,11 @@ def food_baskets(offers: DataFrame, catalog: Catalog) -> DataFrame:
     return stage(baskets.withColumn("basket_id", F.monotonically_increasing_id()), "baskets")
 
 
+def basket_members(baskets: DataFrame) -> DataFrame:
+    """One row per basket and ``material_number`` in it."""
+    return baskets.withColumn("material_number", F.explode("materials")).drop("materials")
+
+
 def basket_totals(baskets: DataFrame) -> DataFrame:
     """Each company's number of baskets as ``total``, equal ones counted separately."""
     return baskets.groupBy("opco").agg(F.sum("weight").alias("total"))

@@ -1,11 +1,6 @@
-"""Article lists as text.
-
-A list is an ``array<struct<name, copies>>`` sorted by name, so that a name offered a million times
-need not be stored a million times. Prompts show it the way Python prints a list of strings.
-"""
+"""Article names as prompts show them, which is the way Python prints a list of strings."""
 
 import sys
-from collections.abc import Callable
 from functools import cache
 from itertools import groupby
 
@@ -18,28 +13,6 @@ PRINTED_SEPARATOR = ", "
 _PRINTABLE = r"\p{L} \p{N}\p{P}\p{S}\p{M}"
 
 
-def list_size(items: Column | str, where: Callable[[Column], Column] | None = None) -> Column:
-    """The number of names in a list, repeats included; optionally only those that pass a test."""
-    if where:
-        items = F.filter(items, lambda item: where(item["name"]))
-    return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + item["copies"])
-
-
-def join_names(items: Column | str, separator: str, show: Callable[[Column], Column]) -> Column:
-    """Every name of a list, repeats included, shown by ``show`` and joined by ``separator``."""
-
-    def repeated(item: Column) -> Column:
-        copies = F.array_repeat(show(item["name"]), item["copies"].cast("int"))
-        return F.concat_ws(separator, copies)
-
-    return F.concat_ws(separator, F.transform(items, repeated))
-
-
-def printed_list(items: Column | str) -> Column:
-    """A list as Python prints it, such as ``[None, 'MILK', "MAN'S SOAP"]``."""
-    return F.concat(F.lit("["), join_names(items, PRINTED_SEPARATOR, printed_name), F.lit("]"))
-
-
 def printed_name(name: Column) -> Column:
     """A name as Python's ``repr`` writes it: quoted and escaped, or ``None``."""
     single, double = F.lit("'"), F.lit('"')

@@ -34,7 +34,7 @@ class Catalog:
 
     def join(self, offers: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Join offers by article to the masters, or to summaries that are no larger than them."""
-        return lookup(offers, *tables, on=ARTICLE, how=how, small=self._is_small)
+        return lookup(offers, *tables, on=ARTICLE, how=how, small=self.is_small)
 
     def with_departments(self, offers: DataFrame) -> DataFrame:
         """One row per offer and hierarchy row of its article."""
@@ -79,7 +79,8 @@ class Catalog:
         return names.join(departments, ARTICLE).select(*ARTICLE, "name", copies.alias("copies"))
 
     @cached_property
-    def _is_small(self) -> bool:
+    def is_small(self) -> bool:
+        """Whether the masters measure small enough for ``join`` to broadcast them."""
         return fits_broadcast(self.articles, self.hierarchy)
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from offerchef.operators.skew import hot_keys
 from offerchef.session import broadcast_bytes, hot_key_rows, shuffle_partitions
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
-_SAMPLES_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,25 +66,6 @@ def _row_bytes(table: DataFrame) -> Column:
     return reduce(operator.add, variable, fixed)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """Estimated row counts of the keys that are too frequent for one task, by ``xxhash64``.
-
-    The estimate comes from a sample. It chooses between plans and never changes a result.
-    """
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    hottest = (
-        rows.select(*key)
-        .sample(fraction, seed=1)
-        .groupBy(F.xxhash64(*key))
-        .agg(F.ceil(F.count("*") / fraction).alias("n_rows"))
-        .where(F.col("n_rows") >= threshold)
-        .orderBy(F.desc("n_rows"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return dict(hottest.collect())
-
-
 def salted_join(
     rows: DataFrame,
     *tables: DataFrame,
@@ -103,9 +83,9 @@ def salted_join(
     hot = hot_keys(rows, on)
     if hot:
         spark = rows.sparkSession
-        needed = math.ceil(max(hot.values()) / hot_key_rows(spark))
+        needed = math.ceil(hot.most_rows / hot_key_rows(spark))
         n_salts = min(needed, 4 * shuffle_partitions(spark))
-        salts = F.when(F.xxhash64(*on).isin(*hot), n_salts).otherwise(1)
+        salts = F.when(hot.matches(), n_salts).otherwise(1)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         tables = [table.withColumn("_salt", every_salt) for table in tables]

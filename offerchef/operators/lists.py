@@ -1,11 +1,15 @@
 """From offers to one list of article names per customer and day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.keys import CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import hot_keys, join_null_safe
+from offerchef.operators.joins import join_null_safe, union_all
+from offerchef.operators.skew import hot_keys
 
 
 def listable_offers(offers: DataFrame) -> DataFrame:
@@ -14,20 +18,48 @@ def listable_offers(offers: DataFrame) -> DataFrame:
     return offers.select(*CUSTOMER_DAY, material.alias("material_number"))
 
 
-def article_lists(offers: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per customer and day with offers, with the sorted list of names as ``items``.
+def article_lists(
+    offers: DataFrame,
+    catalog: Catalog,
+    show: Callable[[Column], Column] = printed_name,
+    separator: str = PRINTED_SEPARATOR,
+) -> DataFrame:
+    """One row per customer and day with offers, with ``n_items``, ``n_unnamed`` and ``items``.
 
-    Repeats and null names stay. The null customer and customers without a match get an empty list.
+    ``items`` holds the names in sorted order, each written by ``show``. Repeats and null names
+    stay. The null customer and customers without a match get an empty list.
 
-    Lists are normally short and take one shuffle, in which each customer's hash travels once. If
-    some customer is hot, equal names are counted across the cluster first, so that no task gathers
-    more than one entry per distinct name.
+    When the masters are broadcast, offers are shuffled before they get their names, which keeps the
+    one shuffle narrow. The offers of hot customers take a second way: equal names are counted
+    across the cluster first, so that no task gathers more than one entry per distinct name.
     """
-    named = catalog.join(listable_offers(offers), catalog.listed_names(), how="left")
-    if hot_keys(offers.where(F.col("customer_hash").isNotNull()), CUSTOMER_DAY):
-        named = named.groupBy(*CUSTOMER_DAY, "name").agg(F.sum("copies").alias("copies"))
-    item = F.when(F.col("copies").isNotNull(), F.struct("name", "copies"))
-    return named.groupBy(CUSTOMER_DAY).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    offers = listable_offers(offers)
+    names = catalog.listed_names().withColumn("shown", show(F.col("name")))
+    hot = hot_keys(offers, CUSTOMER_DAY)
+
+    usual = offers.where(~hot.matches())
+    if catalog.is_small:
+        usual = usual.repartition(*CUSTOMER_DAY)
+    lists = _gather(catalog.join(usual, names, how="left"), separator)
+    if not hot:
+        return lists
+    counted = (
+        catalog.join(offers.where(hot.matches()), names, how="left")
+        .groupBy("name", "shown", *CUSTOMER_DAY)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    return union_all([lists, _gather(counted, separator)])
+
+
+def _gather(named: DataFrame, separator: str) -> DataFrame:
+    copies = F.col("copies")
+    text = F.concat_ws(separator, F.array_repeat("shown", copies.cast("int"))).alias("text")
+    entries = F.sort_array(F.collect_list(F.when(copies > 0, F.struct("name", text))))
+    return named.groupBy(CUSTOMER_DAY).agg(
+        F.zeroifnull(F.sum(copies)).alias("n_items"),
+        F.zeroifnull(F.sum(F.when(F.col("name").isNull(), copies))).alias("n_unnamed"),
+        F.concat_ws(separator, entries["text"]).alias("items"),
+    )
 
 
 def first_customers(offers: DataFrame, count: int) -> DataFrame:

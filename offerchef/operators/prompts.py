@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_list, printed_name
+from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.keys import CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.lists import article_lists, listable_offers
@@ -59,14 +59,18 @@ class Prompter:
 
     def prompts(self, offers: DataFrame, catalog: Catalog) -> DataFrame:
         """``system_message`` and ``prompt`` for each customer and day with offers."""
-        return self.render(article_lists(self.served(offers), catalog))
+        return self.render(self.lists(offers, catalog))
+
+    def lists(self, offers: DataFrame, catalog: Catalog) -> DataFrame:
+        """Each customer's printed names of a day as ``items``, for choosing whom to ``render``."""
+        return article_lists(self.served(offers), catalog).select(*CUSTOMER_DAY, "items")
 
     def render(self, lists: DataFrame) -> DataFrame:
         """Replace the ``items`` of each row by its ``system_message`` and ``prompt``."""
-        template = self._by_opco(self._template)
+        articles = F.concat(F.lit("["), "items", F.lit("]"))
         messages = {
             "system_message": self._by_opco(lambda settings: settings.system_message),
-            "prompt": F.replace(template, F.lit(_ARTICLES_SLOT), printed_list("items")),
+            "prompt": F.replace(self._by_opco(self._template), F.lit(_ARTICLES_SLOT), articles),
         }
         return self.served(lists).withColumns(messages).drop("items")
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.functions.list_text import list_size
 from offerchef.keys import COMPANY_DAY
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.lists import article_lists
@@ -57,7 +56,7 @@ class Backfill:
         return read_or_empty(self.data.spark, f"{self.folder}/finished_days", schema).distinct()
 
     def _generate(self, offers: DataFrame) -> None:
-        lists = article_lists(offers, self.data.catalog).withColumn("n_items", list_size("items"))
+        lists = article_lists(offers, self.data.catalog).drop("n_unnamed")
         answers = self.generator.generate(self.data.prompter.render(lists))
         replace_partitions(answers.select(_COLUMNS), f"{self.folder}/recipes", COMPANY_DAY)
         days = answers.groupBy(COMPANY_DAY).agg(F.count("error").alias("n_failed"))

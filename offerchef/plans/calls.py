@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
-from offerchef.functions.list_text import printed_list
 from offerchef.keys import COMPANY_DAY, CUSTOMER
 from offerchef.models.stand_in import UnreliableStandInModel
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
-from offerchef.operators.lists import article_lists
 from offerchef.plans.daily import set_failures_aside
 from offerchef.sources.scratch import new_folder
 
@@ -41,11 +39,10 @@ def changed_lists(lists: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy(CUSTOMER).orderBy("offer_date")
     return (
-        lists.withColumn("digest", F.sha2(printed_list("items"), 256))
-        .withColumn("previous_date", F.lag("offer_date").over(by_day))
-        .withColumn("unchanged", F.col("digest").eqNullSafe(F.lag("digest").over(by_day)))
+        lists.withColumn("previous_date", F.lag("offer_date").over(by_day))
+        .withColumn("unchanged", F.col("items").eqNullSafe(F.lag("items").over(by_day)))
         .where(~F.col("unchanged"))
-        .drop("digest", "unchanged")
+        .drop("unchanged")
     )
 
 
@@ -54,7 +51,7 @@ def recipe_refresh_changed(
 ) -> DataFrame:
     """Generate a recipe only where a customer's list differs from their previous one."""
     data = Dataset(spark, data_dir)
-    changed = changed_lists(article_lists(data.prompter.served(data.offers), data.catalog))
+    changed = changed_lists(data.prompter.lists(data.offers, data.catalog))
     answers = generator.generate(data.prompter.render(changed))
     return answers.select(*COMPANY_DAY, "customer_hash", "previous_date", "recipe")
 

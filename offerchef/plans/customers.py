@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.functions.list_text import join_names, list_size
 from offerchef.keys import COMPANY_DAY
 from offerchef.operators.lists import article_lists
 from offerchef.operators.ordering import top_per_group, with_position
@@ -32,13 +31,10 @@ def number_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_article_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's article names of a day in one readable line, empty where nothing matches."""
     data = Dataset(spark, data_dir)
-    return article_lists(data.offers, data.catalog).select(
-        *COMPANY_DAY,
-        "customer_hash",
-        list_size("items").alias("n_items"),
-        list_size("items", where=F.isnull).alias("n_unnamed"),
-        join_names("items", " | ", lambda name: F.coalesce(name, F.lit("None"))).alias("items"),
+    lists = article_lists(
+        data.offers, data.catalog, lambda name: F.coalesce(name, F.lit("None")), separator=" | "
     )
+    return lists.select(*COMPANY_DAY, "customer_hash", "n_items", "n_unnamed", "items")
 
 
 def recipe_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
 from offerchef.keys import CUSTOMER
-from offerchef.operators.joins import hot_keys, union_all
+from offerchef.operators.joins import union_all
 from offerchef.operators.ordering import ordered_slices
+from offerchef.operators.skew import hot_keys
 from offerchef.sources.scratch import new_folder, stage, store
 
 _COLUMNS = ["opco", "customer_hash", "valid_from", "valid_to", "recipe", "n_publications"]

@@ -11,7 +11,6 @@ from offerchef.keys import COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.joins import join_null_safe, union_all
-from offerchef.operators.lists import article_lists
 from offerchef.operators.replies import answered_requests, latest_recipe
 from offerchef.plans.inputs import scratch_lake
 from offerchef.session import side_by_side
@@ -43,7 +42,7 @@ def resume_day(
     """
     requests = data.requests.where(F.col("offer_date") == parse_day(day))
     logged = latest_recipe(answered_requests(requests, data.replies), CUSTOMER_DAY)
-    lists = article_lists(data.prompter.served(data.offers_of(day)), data.catalog)
+    lists = data.prompter.lists(data.offers_of(day), data.catalog)
     customers = stage(
         join_null_safe(lists, logged, CUSTOMER_DAY, "left").select(
             "opco", "customer_hash", "items", "recipe", F.col("recipe").isNotNull().alias("reused")

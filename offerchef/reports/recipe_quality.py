@@ -24,14 +24,11 @@ def recipe_ingredient_check(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     recipes = _publications(data)
     offers = data.offers.where(F.col("offer_date").isin(days_in(recipes)))
-    names = F.transform(F.array_distinct("items.name"), lambda name: F.upper(name))
     # No ingredient holds a line feed, so none can match across two joined names.
-    lists = article_lists(offers, data.catalog).select(
-        *CUSTOMER_DAY, F.concat_ws("\n", names).alias("names")
-    )
+    lists = article_lists(offers, data.catalog, F.upper, separator="\n")
 
     def is_not_offered(ingredient: Column) -> Column:
-        return F.col("names").isNull() | ~F.col("names").contains(ingredient)
+        return F.col("items").isNull() | ~F.col("items").contains(ingredient)
 
     def count(column: str) -> Column:
         return F.size(column).cast("long")

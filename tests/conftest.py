@@ -6,6 +6,8 @@ from offerchef.session import build_session
 from tests import awkward
 from tests.helpers import AS_IF_HUGE, session_settings, write_tables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Most plans run once on a few rows, so the JVM's slow optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.log.level": "ERROR",
             # Far from UTC, so that a day taken from the session's zone shows up as wrong.

@@ -67,8 +67,8 @@ def test_families_are_the_chains_of_similar_pairs(spark, both_plans, seed):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("short", [0, 10, 64, 1000])
-def test_companions_do_not_depend_on_what_counts_as_long(spark, short):
+@pytest.mark.parametrize("short, band_size", [(0, 10**6), (0, 700), (10, 700), (64, 10**6), (1000, 1)])
+def test_companions_do_not_depend_on_what_counts_as_long(spark, short, band_size):
     baskets, together = drifting_baskets(), Counter()
     for (opco, materials), weight in baskets.items():
         for pair in permutations(materials, 2):
@@ -78,7 +78,7 @@ def test_companions_do_not_depend_on_what_counts_as_long(spark, short):
         places[opco, a] += 1
         if count >= 2 and places[opco, a] <= 2:
             expected.append((opco, a, places[opco, a], b, count))
-    found = top_companions(frame(spark, baskets), 2, short)
+    found = top_companions(frame(spark, baskets), 2, short, band_size)
     columns = ["opco", "material_number", "place", "companion", "n_together"]
     assert_same_rows(found.select(columns), expected)
 

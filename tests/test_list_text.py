@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerchef.functions.list_text import list_size, printed_list, printed_name
+from offerchef.functions.list_text import printed_name
 from tests.awkward import NAMES
 from tests.helpers import rows_of
 
@@ -29,12 +29,3 @@ def test_every_code_point(spark):
 @given(st.lists(st.text("a'\"\\\n\x7f\xa0 ž🫘", max_size=8), min_size=50, max_size=50))
 def test_mixes_of_quotes_and_escapes(spark, names):
     assert_printed_like_python(spark, names)
-
-
-def test_copies_are_written_out(spark):
-    lists = spark.createDataFrame(
-        [([],), ([(None, 2), ("", 1), ("B'S", 2)],)],
-        "items array<struct<name: string, copies: bigint>>",
-    )
-    shown = lists.select(printed_list("items"), list_size("items"), list_size("items", F.isnull))
-    assert rows_of(shown) == [("[]", 0, 0), (str([None, None, "", "B'S", "B'S"]), 5, 2)]

@@ -4,6 +4,7 @@ import pytest
 
 from offerchef.companies import COMPANIES, Companies
 from offerchef.dataset import Dataset
+from offerchef.operators.lists import article_lists
 from offerchef.plans.customers import customer_article_lists, recipe_prompts
 from offerchef.plans.matching import offers_for_customer
 from tests import by_hand
@@ -33,6 +34,26 @@ def test_padding_repeats_and_nulls(spark, tmp_path, both_plans, opco, list_of_a)
     )
 
 
+def test_copies_are_written_out(spark, tmp_path, both_plans):
+    names = [("1", None), ("1", None), ("2", ""), ("3", "B'S")]
+    offered = [("a", "1"), ("a", "2"), ("a", "3"), ("none", "9"), *[("hot", "3")] * 5]
+    data_dir = write_tables(
+        tmp_path,
+        personal_offers=[offer(customer, material) for customer, material in offered],
+        articles=[(*row, "RS") for row in names],
+        article_hierarchy=[(number, "S01", "RS") for number in "1233"],
+    )
+    data = Dataset(spark, data_dir)
+    assert_same_rows(
+        article_lists(data.offers, data.catalog).drop("opco", "offer_date"),
+        [
+            ("a", 5, 2, str([None, None, "", "B'S", "B'S"])[1:-1]),
+            ("hot", 10, 0, str(["B'S"] * 10)[1:-1]),
+            ("none", 0, 0, ""),
+        ],
+    )
+
+
 def test_prompts_equal_those_made_one_customer_at_a_time(spark, awkward_dir, both_plans):
     expected = [(*key, prompt) for key, prompt in by_hand.prompts(awkward_dir).items()]
     assert_same_rows(recipe_prompts(spark, awkward_dir).drop("system_message"), expected)

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerchef.operators.components import connected_components
-from offerchef.operators.joins import fits_broadcast, hot_keys, lookup, salted_join, unseen
+from offerchef.operators.joins import fits_broadcast, lookup, salted_join, unseen
 from offerchef.operators.ordering import ordered_slices, with_position, with_total_before
+from offerchef.operators.skew import hot_keys
 from offerchef.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.helpers import assert_same_rows, rows_of, session_settings
 
@@ -37,9 +38,9 @@ def test_salting_spreads_copies_of_one_row(spark, as_if_huge):
 
 
 def test_only_hot_keys_are_reported(spark):
-    [estimate] = hot_keys(skewed(spark, 3_000_000), ["key"]).values()
+    [estimate] = hot_keys(skewed(spark, 3_000_000), ["key"]).estimated_rows.values()
     assert estimate == pytest.approx(1_000_000, rel=0.2)
-    assert hot_keys(spark.range(3_000_000), ["id"]) == {}
+    assert not hot_keys(spark.range(3_000_000), ["id"])
 
 
 def test_broadcast_depends_on_decoded_size_not_file_size(spark, tmp_path):
