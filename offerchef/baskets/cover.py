@@ -1,10 +1,13 @@
 """A few articles that between them appear in most baskets, chosen greedily."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_totals, food_baskets
+from offerchef.baskets.food import basket_members, basket_totals, food_baskets
 from offerchef.dataset import Dataset
+from offerchef.functions.per_company import by_opco
 from offerchef.keys import ARTICLE
 from offerchef.operators.ordering import top_per_group
 
@@ -15,20 +18,16 @@ def greedy_cover(baskets: DataFrame, steps: int) -> DataFrame:
     Each step is one distributed count for all companies. It returns a single pick per company,
     which becomes part of the next step's filter.
     """
-    picks, uncovered = [], baskets
+    picks, chosen, uncovered = [], defaultdict(list), baskets
     for step in range(1, steps + 1):
-        counts = (
-            uncovered.select("opco", "weight", F.explode("materials").alias("material_number"))
-            .groupBy(ARTICLE)
-            .agg(F.sum("weight").alias("n_new"))
-        )
+        counts = basket_members(uncovered).groupBy(ARTICLE).agg(F.sum("weight").alias("n_new"))
         best = top_per_group(counts, ["opco"], [F.desc("n_new"), "material_number"], 1).collect()
         if not best:
             break
         for pick in best:
             picks.append((pick.opco, step, pick.material_number, pick.n_new))
-            holds_pick = F.array_contains("materials", pick.material_number)
-            uncovered = uncovered.where((F.col("opco") != pick.opco) | ~holds_pick)
+            chosen[pick.opco].append(pick.material_number)
+        uncovered = baskets.where(~F.arrays_overlap("materials", by_opco(chosen)))
     schema = "opco string, step int, material_number string, n_new bigint"
     return baskets.sparkSession.createDataFrame(picks, schema)
 

@@ -24,24 +24,26 @@ def frequent_sets(
     While growing, a row is one frequent ``stem`` within one basket, and its ``materials`` are the
     basket's later ones that could still extend it.
     """
-    totals, stem, n_baskets = basket_totals(baskets), ["opco", "stem"], F.col("n_baskets")
+    stem, n_baskets = ["opco", "stem"], F.col("n_baskets")
     is_frequent = (n_baskets >= min_baskets) & (
         n_baskets * min_support.denominator >= F.col("total") * min_support.numerator
     )
-    growing = baskets.withColumn("stem", F.array().cast("array<string>"))
+    growing = baskets.join(F.broadcast(basket_totals(baskets)), "opco")
+    growing = growing.withColumn("stem", F.array().cast("array<string>"))
     levels = []
     for size in range(1, max_size + 1):
+        if levels:
+            endings = levels[-1].groupBy(stem).agg(F.collect_list("last").alias("endings"))
+            growing = _extend(lookup(growing, endings, on=stem))
+        if 1 < size < max_size:
+            growing = stage(growing, "stems")
         frequent = (
-            growing.select(*stem, "weight", F.explode("materials").alias("last"))
-            .groupBy(*stem, "last")
+            growing.withColumn("last", F.explode("materials"))
+            .groupBy("last", *stem, "total")
             .agg(F.sum("weight").alias("n_baskets"))
-            .join(F.broadcast(totals), "opco")
             .where(is_frequent)
         )
         levels.append(stage(frequent, "frequent-sets"))
-        if size < max_size:
-            endings = levels[-1].groupBy(stem).agg(F.collect_list("last").alias("endings"))
-            growing = _extend(lookup(growing, endings, on=stem))
     return union_all(levels).select(
         "opco",
         F.array_append("stem", F.col("last")).alias("materials"),
@@ -51,16 +53,18 @@ def frequent_sets(
 
 
 def _extend(rows: DataFrame) -> DataFrame:
-    """One row for each frequent ending of the stem that the basket holds."""
+    """One row for each frequent ending of the stem that the basket holds; equal rows are merged."""
     return (
         rows.withColumn("materials", F.array_intersect("materials", "endings"))
         .select("*", F.posexplode("materials").alias("index", "last"))
-        .select(
+        .where(F.col("index") + 1 < F.size("materials"))
+        .groupBy(
             "opco",
-            "weight",
+            "total",
             F.array_append("stem", F.col("last")).alias("stem"),
             F.slice("materials", F.col("index") + 2, F.size("materials")).alias("materials"),
         )
+        .agg(F.sum("weight").alias("weight"))
     )
 
 

@@ -15,11 +15,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_text, food_baskets
+from offerchef.baskets.food import basket_members, basket_text, food_baskets
 from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
 from offerchef.operators.components import connected_components
 from offerchef.operators.joins import salted_join, union_all
+from offerchef.session import together
 from offerchef.sources.scratch import stage
 
 SIMILARITY = Fraction(3, 4)
@@ -28,9 +29,32 @@ SIMILARITY = Fraction(3, 4)
 _SHORT = 15
 _CORE = ["core_hash", "core_check"]
 
+# When more long baskets than this share a rare material, they are probably copies of one another.
+_CROWD = 64
+
 
 def similar_pairs(baskets: DataFrame) -> DataFrame:
     """Every similar pair once, with ``materials_a``, ``materials_b`` and ``similarity``."""
+    candidates = together(
+        baskets.sparkSession,
+        lambda: _short_pairs(baskets),
+        lambda: _long_candidates(_rare_members(baskets)),
+    )
+    return _verified(union_all(candidates), baskets)
+
+
+def families(baskets: DataFrame, crowd: int = _CROWD) -> DataFrame:
+    """Add ``component``, which is equal for baskets that a chain of similar pairs connects."""
+    links = together(
+        baskets.sparkSession, lambda: _short_links(baskets), lambda: _long_links(baskets, crowd)
+    )
+    labels = connected_components(union_all(links))
+    labelled = baskets.join(labels.withColumnRenamed("node", "basket_id"), "basket_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "basket_id"))
+
+
+def _short_pairs(baskets: DataFrame) -> DataFrame:
+    """The similar pairs of short baskets, once for each core that shows them to be similar."""
     cores = _cores(baskets)
     dropped, spare = F.col("dropped"), F.col("spare")
     seekers = cores.select(
@@ -40,17 +64,18 @@ def similar_pairs(baskets: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.least(dropped, spare))).alias("dropped"),
     )
     partners = cores.where(dropped <= spare).withColumnRenamed("basket_id", "b")
-    short_pairs = salted_join(seekers, partners, on=[*_CORE, "dropped"]).where(
-        (dropped < F.col("dropped_a")) | (F.col("a") < F.col("b"))
+    return (
+        salted_join(seekers, partners, on=[*_CORE, "dropped"])
+        .where((dropped < F.col("dropped_a")) | (F.col("a") < F.col("b")))
+        .select("a", "b")
     )
-    return _verified(union_all([short_pairs.select("a", "b"), _long_candidates(baskets)]), baskets)
 
 
-def families(baskets: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for baskets that a chain of similar pairs connects.
+def _short_links(baskets: DataFrame) -> DataFrame:
+    """Enough similar pairs of short baskets to connect what all of them would.
 
-    Pairs are not listed. Whoever is similar to any holder of a core is also similar to the holder
-    that dropped least, so one link to that hub connects the same baskets as all the pairs would.
+    Whoever is similar to any holder of a core is also similar to the holder that dropped least, so
+    each holder needs only one link, to that hub.
     """
     cores = _cores(baskets)
     hubs = (
@@ -58,15 +83,35 @@ def families(baskets: DataFrame) -> DataFrame:
         .groupBy(_CORE)
         .agg(F.min("dropped").alias("hub_dropped"), F.min_by("basket_id", "dropped").alias("b"))
     )
-    short_links = (
+    return (
         salted_join(cores.withColumnRenamed("basket_id", "a"), hubs, on=_CORE)
         .where((F.col("hub_dropped") <= F.col("spare")) & (F.col("a") != F.col("b")))
         .select("a", "b")
     )
-    long_links = _verified(_long_candidates(baskets), baskets).select("a", "b")
-    labels = connected_components(union_all([short_links, long_links]))
-    labelled = baskets.join(labels.withColumnRenamed("node", "basket_id"), "basket_id", "left")
-    return labelled.withColumn("component", F.coalesce("component", "basket_id"))
+
+
+def _long_links(baskets: DataFrame, crowd: int) -> DataFrame:
+    """Enough similar pairs with a long basket to connect what all of them would.
+
+    A crowd of baskets around a rare material is first compared with one hub among them. Those that
+    are similar to it are then connected, and need not be compared with each other.
+    """
+    members = _rare_members(baskets)
+    hubs = (
+        members.groupBy(ARTICLE)
+        .agg(F.count_if(F.col("size") > _SHORT).alias("n_long"), F.min("basket_id").alias("b"))
+        .where(F.col("n_long") > crowd)
+    )
+    if hubs.isEmpty():
+        return _verified(_long_candidates(members), baskets).select("a", "b")
+
+    spoke = ["a", "b", "material_number"]
+    tries = salted_join(members.withColumnRenamed("basket_id", "a"), hubs, on=ARTICLE)
+    spokes = stage(_verified(tries.select(spoke), baskets).select(spoke), "spokes")
+    members = members.join(
+        spokes.withColumnRenamed("a", "basket_id"), ["basket_id", "material_number"], "left"
+    ).withColumn("is_linked", F.col("b").isNotNull())
+    return union_all([spokes, _verified(_long_candidates(members), baskets)]).select("a", "b")
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -104,28 +149,36 @@ def _cores(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _long_candidates(baskets: DataFrame) -> DataFrame:
-    """Pairs of a long basket ``a`` and a no longer ``b`` that share one of their rarest materials."""
-    size, rank = F.col("size"), F.col("rank")
-    members = (
-        baskets.withColumn("size", F.size("materials"))
-        .where(size >= _at_least(SIMILARITY, F.lit(_SHORT + 1)))
-        .select("opco", "basket_id", "size", F.explode("materials").alias("material_number"))
-    )
+def _rare_members(baskets: DataFrame) -> DataFrame:
+    """The rarest materials of long and nearly long baskets; two similar ones share one of them.
+
+    ``rest`` counts the basket's materials from this one on, in order of rarity.
+    """
+    size = F.col("size")
+    sized = baskets.select("opco", "basket_id", "materials", F.size("materials").alias("size"))
+    members = basket_members(sized.where(size >= _at_least(SIMILARITY, F.lit(_SHORT + 1))))
     rarest_first = Window.partitionBy("basket_id").orderBy("count", "material_number")
-    prefixes = stage(
+    rare = (
         salted_join(members, members.groupBy(ARTICLE).count(), on=ARTICLE)
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .select(*ARTICLE, "basket_id", "size", (size - rank + 1).alias("rest"))
-        .where(F.col("rest") >= _at_least(SIMILARITY, size)),
-        "prefixes",
+        .withColumn("rest", size - F.row_number().over(rarest_first) + 1)
+        .where(F.col("rest") >= _at_least(SIMILARITY, size))
     )
-    longer = prefixes.where(size > _SHORT).toDF(*ARTICLE, "a", "size_a", "rest_a")
-    shorter = prefixes.toDF(*ARTICLE, "b", "size_b", "rest_b")
+    return stage(rare.drop("count"), "rare-members").withColumn("is_linked", F.lit(False))
+
+
+def _long_candidates(members: DataFrame) -> DataFrame:
+    """Pairs of a long basket ``a`` and a no longer ``b`` that share one of their rarest materials.
+
+    Two members that both have ``is_linked`` set are not paired.
+    """
+    key, basket = [*ARTICLE, "is_linked"], ["basket_id", "size", "rest"]
+    partners = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_linked"))))
+    longer = members.where(F.col("size") > _SHORT).select(*ARTICLE, partners, *basket)
+    shorter = members.select(*key, *basket).toDF(*key, "b", "size_b", "rest_b")
     overlap = SIMILARITY / (1 + SIMILARITY)
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        salted_join(longer, shorter, on=ARTICLE)
+        salted_join(longer.toDF(*key, "a", "size_a", "rest_a"), shorter, on=key)
         .where(F.col("rest_b") >= _at_least(overlap, 2 * size_b))
         .where((size_b < size_a) | ((size_b == size_a) & (F.col("b") < F.col("a"))))
         .where(F.least("rest_a", "rest_b") >= _at_least(overlap, size_a + size_b))

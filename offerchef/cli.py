@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerchef.companies import configured_companies
 from offerchef.dataset import Dataset
 from offerchef.functions.dates import parse_day
-from offerchef.operators.generation import DRY_RUN
+from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.prompts import Prompter
 from offerchef.plans.daily import DailyJob
 from offerchef.plans.ingest import load_deliveries
@@ -22,12 +23,29 @@ from offerchef.session import build_session
 from offerchef.sources.deliveries import Deliveries, read_lines
 from offerchef.sources.lake import InputError, Lake
 from offerchef.sources.publish import PublishError
+from offerchef.streaming.job import StreamJob
+from offerchef.streaming.offers import OfferBursts, OfferDeduplication, OfferNaming
+from offerchef.streaming.recipes import RecipePublishing
+from offerchef.streaming.replies import ReplyHealth, ReplyPairing
+from offerchef.streaming.source import arriving
+
+_STREAMS: dict[str, Callable[[Dataset, argparse.Namespace], StreamJob]] = {
+    "articles": lambda data, args: OfferNaming(data.spark, args.folder, data.catalog),
+    "bursts": lambda data, args: OfferBursts(data.spark, args.folder),
+    "dedup": lambda data, args: OfferDeduplication(data.spark, args.folder),
+    "health": lambda data, args: ReplyHealth(data.spark, args.folder, args.max_lateness),
+    "pairs": lambda data, args: ReplyPairing(data.spark, args.folder),
+    "recipes": lambda data, args: RecipePublishing(
+        data.spark, args.folder, data.catalog, data.prompter, _generator(data.spark, args)
+    ),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("offerchef").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in sorted(named_queries().items()):
             print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
@@ -41,11 +59,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    generator = DRY_RUN if args.stand_in else hosted_generator(spark)
-    if generator is None:
-        raise ValueError(f"No model: set {MODEL_SETTINGS}.url, or pass --stand-in")
     prompter = Prompter.from_table(spark.read.parquet(args.settings))
-    job = DailyJob(Lake(spark, args.lake, table_format=args.format), prompter, generator)
+    job = DailyJob(_lake(spark, args), prompter, _generator(spark, args))
     if args.opco:
         _preview(job.run(args.opco, args.day, args.customers))
     else:
@@ -53,26 +68,39 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    data, lake = Dataset(spark, args.data), Lake(spark, args.lake, table_format=args.format)
+    data, lake = Dataset(spark, args.data), _lake(spark, args)
     for opco in data.prompter.opcos:
         restore_inputs(data, lake, opco, args.day)
         print(lake.offer_path(opco, args.day))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    deliveries = Deliveries(read_lines(spark, args.landing))
+    deliveries = Deliveries(read_lines(spark, args.landing), configured_companies(spark))
     if args.out:
         load_deliveries(deliveries, args.out)
     _preview(deliveries.audit().orderBy("verdict", "file_path"), width=0)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    data = Dataset(spark, args.data)
+    job = _STREAMS[args.job](data, args)
+    streams = [
+        arriving(spark, f"{args.landing}/{table}", table, args.files_per_batch, data.companies)
+        for table in job.inputs
+    ]
+    job.start(*streams, every=args.every).awaitTermination()
+    _preview(job.read())
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    given = {"day": args.day, "customer_hash": args.customer}
+    parameters = inspect.signature(query).parameters
+    given = {"day": args.day, "customer_hash": args.customer, "folder": args.folder}
     options = {name: value for name, value in given.items() if value is not None}
-    unknown = options.keys() - inspect.signature(query).parameters.keys()
-    if unknown:
+    if unknown := options.keys() - parameters.keys():
         raise ValueError(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
+    if "generator" in parameters:
+        options["generator"] = _generator(spark, args)
     result = query(spark, args.data, **options)
     if args.out:
         result.write.parquet(args.out)
@@ -80,6 +108,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _preview(result)
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(
+        spark,
+        args.lake,
+        configured_companies(spark),
+        table_format=args.format,
+        master_subfolder=args.master_subfolder,
+        recipe_folder=args.recipe_folder,
+        table_prefix=args.table_prefix,
+    )
+
+
+def _generator(spark: SparkSession, args: argparse.Namespace) -> Generator:
+    """The hosted model, or the stand-in if asked for. Digests are never published by default."""
+    generator = DRY_RUN if args.stand_in else hosted_generator(spark)
+    if generator is None:
+        raise ValueError(f"No model: set {MODEL_SETTINGS}.url, or pass --stand-in")
+    return generator
+
+
 def _preview(rows: DataFrame, width: int = 70) -> None:
     rows.show(20, truncate=width)
 
@@ -103,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(action=action)
         options.add_argument("--master", help="Spark master, if the cluster does not set it")
@@ -114,26 +162,41 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _run_daily, "publish one day's recipes from a lake's offer files")
     restore = command("restore", _restore, "lay a stored day out as the inputs of a new lake")
+    ingest = command("ingest", _ingest, "audit delivered CSV files, and optionally load them")
+    stream = command("stream", _stream, "process offers or model logs as their files arrive")
+    query = command("query", _query, "run a named job or report over the stored tables")
+
+    for options in (restore, stream, query):
+        options.add_argument("--data", required=True, help="folder of the stored tables")
+    for options in (daily, stream, query):
+        options.add_argument("--stand-in", action="store_true", help="write digests, not recipes")
     for options in (daily, restore):
-        options.add_argument("--lake", required=True, help="root folder of the companies' folders")
         options.add_argument("--day", required=True, type=_day, help="yyyy-MM-dd")
-        options.add_argument("--format", default="parquet", help="format of masters and recipes")
-    restore.add_argument("--data", required=True, help="folder of the stored tables")
+        options.add_argument("--lake", required=True, help="root folder of the companies' folders")
+        options.add_argument("--format", default=Lake.table_format, help="of masters and recipes")
+        options.add_argument("--master-subfolder", default="", help="if masters lie a level deeper")
+        options.add_argument("--recipe-folder", default=Lake.recipe_folder, help="in each company")
+        options.add_argument("--table-prefix", default=Lake.table_prefix, help="may name a database")
+
     daily.add_argument("--settings", required=True, help="Parquet table of the companies' prompts")
     companies = daily.add_mutually_exclusive_group(required=True)
     companies.add_argument("--opco", help="the company to run")
     companies.add_argument("--all", action="store_true", help="run every company with settings")
     daily.add_argument("--customers", type=int, help="serve only this many customers, as a trial")
-    daily.add_argument("--stand-in", action="store_true", help="publish digests, not recipes")
 
-    ingest = command("ingest", _ingest, "audit delivered CSV files, and optionally load them")
     ingest.add_argument("--landing", required=True, help="folder of the delivered files")
     ingest.add_argument("--out", help="new folder for the offers and the quarantined lines")
 
-    query = command("query", _query, "run a named query over the stored tables")
+    stream.add_argument("job", choices=list(_STREAMS))
+    stream.add_argument("--landing", required=True, help="has a folder of arriving files per table")
+    stream.add_argument("--folder", required=True, help="keeps the job's tables and progress")
+    stream.add_argument("--every", help="such as '1 minute'; otherwise stop when the input is used")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--max-lateness", help="for health: such as '3 days', to bound its state")
+
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the stored tables")
     query.add_argument("--day", type=_day, help="for queries about one day")
     query.add_argument("--customer", help="for queries about one customer")
+    query.add_argument("--folder", help="for jobs that keep tables; otherwise a scratch folder")
     query.add_argument("--out", help="new folder for the whole result; otherwise a preview")
     return parser

@@ -1,11 +1,16 @@
 """The rules in which operating companies (opcos) differ, as configuration."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from offerchef.functions.per_company import by_opco
+
+COMPANY_RULES = "spark.offerchef.companies"
+
 # Codes of the departments in the article hierarchy that hold food.
 FOOD_DEPARTMENTS = (
     "S01", "S02", "S03", "S04", "S05", "S06", "S08", "S09", "S10", "S11",
@@ -22,7 +27,7 @@ class CompanyRules:
     """
 
     customer_column: str = "customer_public_hash"
-    food_departments: tuple[str, ...] = FOOD_DEPARTMENTS
+    food_departments: Sequence[str] = FOOD_DEPARTMENTS
     food_only: bool = False
     script: str | None = None
 
@@ -55,10 +60,8 @@ class Companies:
         return self._by_opco(lambda rules: F.lit(rules.script).cast("string"))
 
     def _by_opco(self, value: Callable[[CompanyRules], Column]) -> Column:
-        chosen = value(self.fallback)
-        for opco, rules in self.rules.items():
-            chosen = F.when(F.col("opco") == opco, value(rules)).otherwise(chosen)
-        return chosen
+        values = {opco: value(rules) for opco, rules in self.rules.items()}
+        return by_opco(values, otherwise=value(self.fallback))
 
 
 COMPANIES = Companies(
@@ -69,3 +72,16 @@ COMPANIES = Companies(
         ),
     }
 )
+
+
+def configured_companies(spark: SparkSession) -> Companies:
+    """``COMPANIES`` with the changes that the session's ``spark.offerchef.companies`` names.
+
+    The setting is JSON such as ``{"GR": {"food_only": true}, "RO": {"script": "latin"}}``.
+    """
+    try:
+        changes = json.loads(spark.conf.get(COMPANY_RULES, "{}"))
+        changed = {opco: replace(COMPANIES.of(opco), **changes[opco]) for opco in changes}
+    except (ValueError, TypeError) as flaw:
+        raise ValueError(f"{COMPANY_RULES} is not valid: {flaw}") from None
+    return Companies({**COMPANIES.rules, **changed})

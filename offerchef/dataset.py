@@ -1,30 +1,32 @@
 """The tables of one data folder, in the shapes that jobs and reports take."""
 
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.companies import COMPANIES, Companies
-from offerchef.functions.dates import parse_day
+from offerchef.companies import Companies, configured_companies
+from offerchef.functions.dates import parse_day, utc_date
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.prompts import Prompter
 from offerchef.operators.replies import keyed_replies
+from offerchef.sources.deliveries import Deliveries
 from offerchef.sources.tables import SCHEMAS, with_customer
 
 # The day that a single-day query processes unless it is given another.
 DEFAULT_DAY = date(2024, 5, 14)
 
 
-@dataclass(frozen=True)
 class Dataset:
     """A folder that holds each table as ``NAME.parquet``. A table is opened when first used."""
 
-    spark: SparkSession
-    data_dir: str
-    companies: Companies = COMPANIES
+    def __init__(
+        self, spark: SparkSession, data_dir: str, companies: Companies | None = None
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.companies = companies or configured_companies(spark)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -59,3 +61,12 @@ class Dataset:
     @cached_property
     def replies(self) -> DataFrame:
         return keyed_replies(self.table("model_replies"))
+
+    @cached_property
+    def publications(self) -> DataFrame:
+        """Past recipes with the day of their offers, which is the UTC day they were published."""
+        return self.table("past_recipes").withColumn("offer_date", utc_date("published_at"))
+
+    @cached_property
+    def deliveries(self) -> Deliveries:
+        return Deliveries(self.table("offer_file_lines"), self.companies)

@@ -28,3 +28,18 @@ def ingredients(recipe: Column | str) -> Column:
     named = F.regexp_extract_all(F.coalesce(recipe, F.lit("")), bullet, 1)
     cleaned = F.transform(named, lambda name: F.upper(F.btrim(name, F.lit(" \r"))))
     return F.array_distinct(F.array_remove(cleaned, ""))
+
+
+def defect(recipe: Column, max_chars: int) -> Column:
+    """Why a text cannot be shown as a recipe; null if it can.
+
+    A whole recipe has bullet lines, then numbered steps, and ends with a full sentence. A finished
+    text without bullet lines is usually the model's refusal.
+    """
+    return (
+        F.when(recipe.isNull() | ~recipe.rlike(r"[^ \t\r\n]"), "blank")
+        .when(~recipe.rlike(r"[.!?][ \t\r\n]*+\z"), "cut_off")
+        .when(~recipe.rlike(r"(?md)^ *+[-*] "), "no_ingredients")
+        .when(~recipe.rlike(r"(?md)^ *+[0-9]++[.)] "), "no_steps")
+        .when(F.length(recipe) > max_chars, "too_long")
+    )

@@ -9,6 +9,7 @@ CUSTOMER = ["customer_hash", "opco"]
 CUSTOMER_DAY = ["customer_hash", "opco", "offer_date"]
 COMPANY_DAY = ["opco", "offer_date"]
 REQUEST = ["c_id", "run_id"]
+PUBLICATION = ["opco", "customer_hash", "published_at"]
 
 # One offer of one article to one customer, in the order in which results show it.
 ALLOCATION = ["opco", "offer_date", "promotion_header_id", "customer_hash", "material_number"]

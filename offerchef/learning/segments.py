@@ -35,24 +35,21 @@ class _Groups(NamedTuple):
 
 def taste_vectors(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """Per customer: ``n_matches``, and ``shares`` as sorted (department, axis, share) entries."""
-    counts = stage(
-        catalog.with_departments(offers)
-        .dropna(subset=["customer_hash", "department"])
-        .groupBy(*CUSTOMER, "department")
-        .count(),
-        "department-counts",
-    )
-    totals = counts.groupBy("opco", "department").agg(F.sum("count").alias("total"))
-    axes = top_per_group(totals, ["opco"], [F.desc("total"), "department"], _AXES - 1)
-    entry = F.struct("department", F.zeroifnull("place").alias("axis"), F.col("count").alias("share"))
+    departments = catalog.departments().where(F.col("department").isNotNull())
+    sizes = departments.groupBy("opco", "department").count()
+    axes = top_per_group(sizes, ["opco"], [F.desc("count"), "department"], _AXES - 1)
+    entry = F.struct("department", F.zeroifnull("place").alias("axis"), F.col("n").alias("share"))
 
     def as_share(entry: Column) -> Column:
         return entry.withField("share", entry["share"] / F.col("n_matches"))
 
     return (
-        counts.join(F.broadcast(axes), ["opco", "department"], "left")
+        catalog.join(offers.where(F.col("customer_hash").isNotNull()), departments)
+        .groupBy(*CUSTOMER, "department")
+        .agg(F.sum("copies").alias("n"))
+        .join(F.broadcast(axes), ["opco", "department"], "left")
         .groupBy(CUSTOMER)
-        .agg(F.sum("count").alias("n_matches"), F.sort_array(F.collect_list(entry)).alias("shares"))
+        .agg(F.sum("n").alias("n_matches"), F.sort_array(F.collect_list(entry)).alias("shares"))
         .withColumn("shares", F.transform("shares", as_share))
     )
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerchef.baskets.food import basket_members
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.dates import parse_day
 from offerchef.keys import ARTICLE, CUSTOMER
@@ -38,7 +39,7 @@ def shelved_articles(holdings: DataFrame, catalog: Catalog) -> DataFrame:
     )
     placed = with_position(reach, _SHELF, "order", "position")
     # The configured food departments bound the number of shelves.
-    totals = F.broadcast(reach.groupBy(_SHELF).agg(F.sum("count").alias("total")))
+    totals = F.broadcast(placed.groupBy(_SHELF).agg(F.sum("count").alias("total")))
     share = F.col("count") / F.col("total")
     return placed.join(totals, _SHELF).select(*ARTICLE, "shelf", "position", share.alias("share"))
 
@@ -46,9 +47,11 @@ def shelved_articles(holdings: DataFrame, catalog: Catalog) -> DataFrame:
 def suggest(offers: DataFrame, catalog: Catalog, count: int) -> DataFrame:
     """Each customer's ``count`` best food articles among those offered only to others."""
     food_offers = catalog.food_offers(offers.where(F.col("customer_hash").isNotNull()))
-    holdings = stage(food_offers.select(_HOLDING).distinct(), "holdings")
-    shelves = stage(shelved_articles(holdings, catalog), "shelves")
+    customers = stage(_materials_per_customer(food_offers), "holdings")
+    shelves = stage(shelved_articles(basket_members(customers), catalog), "shelves")
     small = fits_broadcast(shelves)
+    # With broadcast shelves, this one shuffle serves all the steps below.
+    holdings = basket_members(customers.repartition(*CUSTOMER) if small else customers)
 
     liking = F.size("held")
     first_places = F.sequence(F.lit(1).cast("long"), liking + count)
@@ -68,6 +71,11 @@ def suggest(offers: DataFrame, catalog: Catalog, count: int) -> DataFrame:
     return top_per_group(scored, CUSTOMER, [F.desc("score"), "material_number"], count)
 
 
+def _materials_per_customer(food_offers: DataFrame) -> DataFrame:
+    """Each customer's set of ``materials``, which the food assortment bounds."""
+    return food_offers.groupBy(CUSTOMER).agg(F.collect_set("material_number").alias("materials"))
+
+
 def suggest_extra_ingredients(
     spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY
 ) -> DataFrame:
@@ -77,10 +85,10 @@ def suggest_extra_ingredients(
     """
     data = Dataset(spark, data_dir)
     is_earlier = F.col("offer_date") < parse_day(day)
-    later = data.offers.where(~is_earlier).groupBy(_HOLDING).count()
+    later = _materials_per_customer(data.catalog.food_offers(data.offers.where(~is_earlier)))
     return (
         suggest(data.offers.where(is_earlier), data.catalog, EXTRA_INGREDIENTS)
-        .join(later, _HOLDING, "left")
-        .withColumn("hit", F.col("count").isNotNull())
+        .join(later, CUSTOMER, "left")
+        .withColumn("hit", F.array_contains("materials", F.col("material_number")).eqNullSafe(True))
         .select("opco", "customer_hash", "place", "material_number", "hit")
     )

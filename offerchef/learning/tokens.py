@@ -1,31 +1,36 @@
-"""How prompt length turns into billed tokens."""
+"""How prompt length turns into billed tokens, and what a run will therefore cost."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.keys import REQUEST
+from offerchef.keys import COMPANY_DAY, REQUEST
 from offerchef.operators.joins import lookup
 from offerchef.operators.replies import distinct_replies
 
+_MILLIS_PER_HOUR = 3_600_000
 
-def token_lines(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per company, the least-squares line from ``prompt_chars`` to ``prompt_tokens``.
+
+def call_rates(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per company: the least-squares line from ``prompt_chars`` to ``prompt_tokens``, and means.
 
     Spark's regression aggregates merge centred moments, so one pass is accurate at any size.
     """
     x, y = F.col("prompt_chars"), F.col("prompt_tokens")
     billed = replies.where((F.col("outcome") == "ok") & y.isNotNull())
+    billed = distinct_replies(billed, "prompt_tokens", "completion_tokens", "latency_ms")
     measured = requests.where(x.isNotNull()).select(*REQUEST, "opco", "prompt_chars")
     squared_error = F.regr_syy(y, x) - F.regr_slope(y, x) * F.regr_sxy(y, x)
     return (
-        lookup(distinct_replies(billed, "prompt_tokens"), measured, on=REQUEST)
+        lookup(billed, measured, on=REQUEST)
         .groupBy("opco")
         .agg(
             F.count("*").alias("n_points"),
             F.regr_intercept(y, x).alias("intercept"),
             F.regr_slope(y, x).alias("tokens_per_char"),
             F.sqrt(F.greatest(squared_error, F.lit(0.0)) / F.count("*")).alias("rmse"),
+            F.avg("completion_tokens").alias("tokens_per_answer"),
+            F.avg("latency_ms").alias("millis_per_answer"),
             (F.min(x) < F.max(x)).alias("has_slope"),
         )
         .where("has_slope")
@@ -33,7 +38,32 @@ def token_lines(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def forecast(prompt_lengths: DataFrame, rates: DataFrame) -> DataFrame:
+    """Expected tokens and summed call time per company and day; null without rates."""
+    n_prompts = F.col("n_prompts")
+    prompt_tokens = n_prompts * F.col("intercept") + F.col("n_chars") * F.col("tokens_per_char")
+    return (
+        prompt_lengths.groupBy(COMPANY_DAY)
+        .agg(F.count("*").alias("n_prompts"), F.sum("prompt_chars").alias("n_chars"))
+        .join(rates, "opco", "left")
+        .select(
+            *COMPANY_DAY,
+            "n_prompts",
+            prompt_tokens.alias("prompt_tokens"),
+            (n_prompts * F.col("tokens_per_answer")).alias("completion_tokens"),
+            (n_prompts * F.col("millis_per_answer") / _MILLIS_PER_HOUR).alias("call_hours"),
+        )
+    )
+
+
 def prompt_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's tokens per character of prompt, to forecast a run's cost before it starts."""
+    """Each company's tokens per character of prompt, learned from the calls it was billed for."""
+    data = Dataset(spark, data_dir)
+    return call_rates(data.requests, data.replies).drop("tokens_per_answer", "millis_per_answer")
+
+
+def run_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens and call hours that serving every customer of a day would take."""
     data = Dataset(spark, data_dir)
-    return token_lines(data.requests, data.replies)
+    lengths = data.prompter.prompt_lengths(data.offers, data.catalog)
+    return forecast(lengths, call_rates(data.requests, data.replies))

@@ -53,6 +53,11 @@ class Catalog:
         """The offers with a match in a food department, each once."""
         return self.join(offers, self.food_articles().select(ARTICLE), how="left_semi")
 
+    def listed_offers(self, offers: DataFrame) -> DataFrame:
+        """The offers that put something on a customer's list, each once."""
+        listed = self.profile().where(F.col("n_listed_matches") > 0).select(ARTICLE)
+        return self.join(offers, listed, how="left_semi")
+
     def food_articles(self) -> DataFrame:
         """One row per article with a food match, with its smallest name."""
         return self.profile().where(F.col("n_food_matches") > 0).select(*ARTICLE, "article_ft")
@@ -71,6 +76,10 @@ class Catalog:
             F.min("article_ft").alias("article_ft"),
         )
 
+    def departments(self) -> DataFrame:
+        """Per article and ``department``, the ``copies`` of that row in the hierarchy."""
+        return self.hierarchy.groupBy(*ARTICLE, "department").agg(F.count("*").alias("copies"))
+
     def listed_names(self) -> DataFrame:
         """Per article and ``name``, the ``copies`` that one offer puts on a customer's list."""
         departments = self.hierarchy.where("is_listed").groupBy(ARTICLE).count()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from offerchef.models.chat import ChatModel, ChatRequest, ModelError, TransientModelError
 from offerchef.models.stand_in import StandInModel
-from offerchef.sources.scratch import ship_library, stage
+from offerchef.sources.scratch import new_folder, ship_library, store
 
 _MESSAGES = ["system_message", "prompt"]
 
@@ -43,8 +43,9 @@ class Generator:
         """Replace ``system_message`` and ``prompt`` by ``recipe``, ``error`` and ``attempts``.
 
         The answers are stored before they are returned, so using them twice does not pay twice.
+        They stay in the shared folder after the run, in case a later step fails.
         """
-        return stage(self.calls(requests), "answers")
+        return store(self.calls(requests), new_folder(requests.sparkSession, "answers"))
 
     def calls(self, requests: DataFrame) -> DataFrame:
         """The lazy form of ``generate``, for a caller that writes the result exactly once."""

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -56,6 +56,11 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
+def longs_fit_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a single ``bigint`` column of a known length is small enough to broadcast."""
+    return n_rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD) <= broadcast_bytes(spark)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

@@ -10,6 +10,7 @@ from offerchef.keys import CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import join_null_safe, union_all
 from offerchef.operators.skew import hot_keys
+from offerchef.session import together
 
 
 def listable_offers(offers: DataFrame) -> DataFrame:
@@ -35,10 +36,12 @@ def article_lists(
     """
     offers = listable_offers(offers)
     names = catalog.listed_names().withColumn("shown", show(F.col("name")))
-    hot = hot_keys(offers, CUSTOMER_DAY)
+    hot, broadcasts = together(
+        offers.sparkSession, lambda: hot_keys(offers, CUSTOMER_DAY), lambda: catalog.is_small
+    )
 
     usual = offers.where(~hot.matches())
-    if catalog.is_small:
+    if broadcasts:
         usual = usual.repartition(*CUSTOMER_DAY)
     lists = _gather(catalog.join(usual, names, how="left"), separator)
     if not hot:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
+from offerchef.functions.per_company import by_opco
 from offerchef.keys import CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.lists import article_lists, listable_offers
@@ -96,7 +97,4 @@ class Prompter:
         return settings.template.replace(_EXTRA_SLOT, str(self.extra_ingredients))
 
     def _by_opco(self, value: Callable[[PromptSettings], object], kind: str = "string") -> Column:
-        chosen = F.when(F.lit(False), F.lit(None).cast(kind))
-        for opco, settings in self.settings.items():
-            chosen = chosen.when(F.col("opco") == opco, F.lit(value(settings)))
-        return chosen
+        return by_opco({opco: value(own) for opco, own in self.settings.items()}).cast(kind)

@@ -12,6 +12,7 @@ from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.lists import article_lists
 from offerchef.sources.dated import days_in, replace_partitions
 from offerchef.sources.files import read_or_empty
+from offerchef.sources.keyed_table import KeyedTable
 from offerchef.sources.scratch import new_folder
 
 _SCHEMA = "opco string, offer_date date, customer_hash string, n_items bigint, recipe string"
@@ -45,26 +46,34 @@ class Backfill:
     def redo(self, opco: str, day: date | str) -> DataFrame:
         """Replace one company's day, for instance after late offers, and return the table."""
         self.data.prompter.check(opco)
-        self._generate(self.data.offers_of(day).where(F.col("opco") == opco))
+        offers = self.data.offers_of(day).where(F.col("opco") == opco)
+        reopened = offers.select(*COMPANY_DAY, F.lit(False).alias("is_finished")).distinct()
+        self._ledger.upsert(reopened)
+        self._generate(offers)
         return self.read()
 
     def read(self) -> DataFrame:
         return read_or_empty(self.data.spark, f"{self.folder}/recipes", _SCHEMA).select(_COLUMNS)
 
     def finished_days(self) -> DataFrame:
-        schema = "opco string, offer_date date"
-        return read_or_empty(self.data.spark, f"{self.folder}/finished_days", schema).distinct()
+        return self._ledger.read().where("is_finished").select(COMPANY_DAY)
+
+    @property
+    def _ledger(self) -> KeyedTable:
+        schema = "opco string, offer_date date, is_finished boolean"
+        return KeyedTable(self.data.spark, f"{self.folder}/ledger", schema, COMPANY_DAY)
 
     def _generate(self, offers: DataFrame) -> None:
         lists = article_lists(offers, self.data.catalog).drop("n_unnamed")
         answers = self.generator.generate(self.data.prompter.render(lists))
         replace_partitions(answers.select(_COLUMNS), f"{self.folder}/recipes", COMPANY_DAY)
-        days = answers.groupBy(COMPANY_DAY).agg(F.count("error").alias("n_failed"))
-        finished = days.where(F.col("n_failed") == 0).select(COMPANY_DAY)
-        finished.write.mode("append").parquet(f"{self.folder}/finished_days")
+        is_finished = (F.count("error") == 0).alias("is_finished")
+        self._ledger.upsert(answers.groupBy(COMPANY_DAY).agg(is_finished))
 
 
-def recipe_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A dry run of the daily job for all days and companies, into a dated recipe table."""
+def recipe_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None, generator: Generator = DRY_RUN
+) -> DataFrame:
+    """Run the daily job for all unfinished days and companies, into a dated recipe table."""
     folder = folder or new_folder(spark, "backfill")
-    return Backfill(Dataset(spark, data_dir), folder, DRY_RUN).run()
+    return Backfill(Dataset(spark, data_dir), folder, generator).run()

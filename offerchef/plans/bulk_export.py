@@ -47,8 +47,8 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_request_batches(
-    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY, path: str | None = None
+    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY, folder: str | None = None
 ) -> DataFrame:
     """Write a day's chat requests as files of about one megabyte of prompt text each."""
     prompts = Dataset(spark, data_dir).prompts(day)
-    return write_batches(prompts, path or new_folder(spark, "request-batches"))
+    return write_batches(prompts, folder or new_folder(spark, "request-batches"))

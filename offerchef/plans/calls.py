@@ -17,7 +17,7 @@ from offerchef.sources.scratch import new_folder
 def generate_distinct_prompts(
     spark: SparkSession,
     data_dir: str,
-    cache_path: str | None = None,
+    folder: str | None = None,
     generator: Generator = DRY_RUN,
 ) -> DataFrame:
     """Ask once per distinct prompt of all days, and keep the answers as a cache for later runs."""
@@ -27,7 +27,7 @@ def generate_distinct_prompts(
         .groupBy("prompt", "opco", "system_message")
         .agg(F.count("*").alias("n_lists"), F.min("offer_date").alias("first_date"))
     )
-    cache = AnswerCache(spark, cache_path or new_folder(spark, "answer-cache"))
+    cache = AnswerCache(spark, folder or new_folder(spark, "answer-cache"))
     answered = cache.answer(prompts, generator)
     return answered.select("opco", "prompt", "recipe", "n_lists", "first_date")
 
@@ -60,7 +60,7 @@ def generate_with_failures(
     spark: SparkSession,
     data_dir: str,
     day: date | str = DEFAULT_DAY,
-    failure_path: str | None = None,
+    folder: str | None = None,
     max_in_flight: int | None = None,
 ) -> DataFrame:
     """Rehearse a day against a model that fails: retry passing errors, set lasting ones aside.
@@ -70,5 +70,5 @@ def generate_with_failures(
     limit = max_in_flight or spark.sparkContext.defaultParallelism
     generator = Generator(UnreliableStandInModel(), max_in_flight=limit)
     answers = generator.generate(Dataset(spark, data_dir).prompts(day))
-    set_failures_aside(answers, failure_path or new_folder(spark, "failures"))
+    set_failures_aside(answers, folder or new_folder(spark, "failures"))
     return answers.select("opco", "customer_hash", "recipe", "error", "attempts")

@@ -17,7 +17,7 @@ from offerchef.operators.prompts import Prompter
 from offerchef.plans.inputs import restore_inputs, scratch_lake
 from offerchef.session import side_by_side
 from offerchef.sources.lake import Lake
-from offerchef.sources.publish import PublishError, publish, stamped
+from offerchef.sources.publish import RECIPE_SCHEMA, PublishError, publish, stamped
 
 TRIAL_CUSTOMERS = 20
 
@@ -49,14 +49,15 @@ class DailyJob:
         inputs = self.lake.load(opco, day)
         catalog = Catalog(inputs.articles, inputs.article_hierarchy, self.lake.companies)
         prompts = self.prompter.prompts(offers_of_sample(inputs.offers, customers), catalog)
-        answers = self.generator.generate(prompts)
+        answers = stamped(self.generator.generate(prompts), run_time)
 
         failure_path = self.lake.failure_path(opco, day)
         recipes, n_failed = set_failures_aside(answers, failure_path)
         if n_failed and recipes.isEmpty():
             raise PublishError(f"All {n_failed} calls for {opco} failed; see {failure_path}")
-        recipes = stamped(recipes.select("customer_hash", "recipe"), run_time)
-        return publish(recipes, self.lake, opco)
+        table = publish(recipes.select(RECIPE_SCHEMA.names), self.lake, opco)
+        log.info("Published the recipes of %s in %s", day, self.lake.recipe_table(opco))
+        return table
 
     def run_all(self, day: date | str, customers: int | None = None) -> DataFrame:
         """Run every company that has settings, and return their tables tagged with ``opco``.
@@ -73,10 +74,10 @@ class DailyJob:
 
 
 def set_failures_aside(answers: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write the failed calls to a table at ``path``; return the others and how many failed."""
+    """Add the failed calls to a table at ``path``; return the others and how many failed."""
     failures = Observation()
     failed = answers.where(F.col("error").isNotNull()).drop("recipe")
-    failed.observe(failures, F.count("*").alias("n")).write.mode("overwrite").parquet(path)
+    failed.observe(failures, F.count("*").alias("n")).write.mode("append").parquet(path)
     n_failed = failures.get["n"]
     if n_failed:
         log.warning("%d model calls failed; the customers are listed in %s", n_failed, path)

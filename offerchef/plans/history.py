@@ -53,7 +53,7 @@ def _merge_neighbours(stretches: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def recipe_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def recipe_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the saved publications as a history table with validity ranges, and read it back."""
     stretches = recipe_stretches(Dataset(spark, data_dir).table("past_recipes"))
-    return store(stretches, path or new_folder(spark, "recipe-history"))
+    return store(stretches, folder or new_folder(spark, "recipe-history"))

@@ -11,6 +11,7 @@ from offerchef.operators.catalog import Catalog
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.joins import join_null_safe, lookup, union_all, unseen
 from offerchef.operators.prompts import Prompter
+from offerchef.session import together
 from offerchef.sources.dated import days_in, partitioned_writer
 from offerchef.sources.deliveries import Deliveries
 from offerchef.sources.files import read_or_empty
@@ -21,26 +22,29 @@ from offerchef.sources.tables import ALLOCATION_SCHEMA
 
 def offer_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each delivered file before a run: its path, its header and its damaged lines."""
-    return Deliveries(Dataset(spark, data_dir).table("offer_file_lines")).audit()
+    return Dataset(spark, data_dir).deliveries.audit()
 
 
 def offer_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, with the reason, for their senders to repair."""
-    return Deliveries(Dataset(spark, data_dir).table("offer_file_lines")).quarantine()
+    return Dataset(spark, data_dir).deliveries.quarantine()
 
 
 def load_deliveries(deliveries: Deliveries, folder: str) -> DataFrame:
     """Write ``folder/offers`` by company and day, and ``folder/quarantine``; return the offers."""
     offers = deliveries.offers()
-    partitioned_writer(offers, COMPANY_DAY).parquet(f"{folder}/offers")
-    deliveries.quarantine().write.parquet(f"{folder}/quarantine")
+    together(
+        offers.sparkSession,
+        lambda: partitioned_writer(offers, COMPANY_DAY).parquet(f"{folder}/offers"),
+        lambda: deliveries.quarantine().write.parquet(f"{folder}/quarantine"),
+    )
     stored = offers.sparkSession.read.schema(offers.schema).parquet(f"{folder}/offers")
     return stored.select(offers.columns)
 
 
 def offer_files_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read all delivered files by their headers into one table of offers."""
-    deliveries = Deliveries(Dataset(spark, data_dir).table("offer_file_lines"))
+    deliveries = Dataset(spark, data_dir).deliveries
     return load_deliveries(deliveries, folder or new_folder(spark, "deliveries"))
 
 
@@ -77,8 +81,11 @@ class OfferStore:
         Only the delivered days are read. The offers are written last: after a stop the allocations
         still count as new, so no recipe is left out of date.
         """
-        self.quarantine.upsert(deliveries.quarantine())
-        delivered = stage(deliveries.offers().select(ALLOCATION), "delivered")
+        delivered, _ = together(
+            self.spark,
+            lambda: stage(deliveries.offers().select(ALLOCATION), "delivered"),
+            lambda: self.quarantine.upsert(deliveries.quarantine()),
+        )
         stored = self.offers().where(F.col("offer_date").isin(days_in(delivered)))
         merged = stage(_merged_offers(stored, delivered), "merged-offers")
         inserts = merged.where("is_new")
@@ -98,10 +105,12 @@ def _merged_offers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return union_all([known, unseen(delivered, known).withColumn("is_new", F.lit(True))])
 
 
-def merge_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, generator: Generator = DRY_RUN
+) -> DataFrame:
     """Merge the delivered files into a copy of the offers, and redo the recipes that change."""
     data = Dataset(spark, data_dir)
-    store = OfferStore(spark, new_folder(spark, "offer-store"))
-    store.append(data.offers)
-    deliveries = Deliveries(data.table("offer_file_lines"))
-    return store.merge(deliveries, data.catalog, data.prompter, DRY_RUN)
+    store = OfferStore(spark, folder or new_folder(spark, "offer-store"))
+    if store.offers().isEmpty():
+        store.append(data.offers)
+    return store.merge(data.deliveries, data.catalog, data.prompter, generator)

@@ -10,7 +10,7 @@ from offerchef.functions.articles import article_key
 from offerchef.functions.dates import parse_day
 from offerchef.keys import ALLOCATION, COMPANY_DAY
 from offerchef.operators.joins import union_all
-from offerchef.session import side_by_side
+from offerchef.session import side_by_side, together
 from offerchef.sources.lake import Lake
 from offerchef.sources.scratch import new_folder
 
@@ -23,14 +23,13 @@ def scratch_lake(data: Dataset) -> Lake:
 
 def restore_inputs(data: Dataset, lake: Lake, opco: str, day: date) -> None:
     """Lay one company's stored offers of a day, and its masters, out the way a run expects them."""
-    exports = [
+    articles, hierarchy = data.table("articles"), data.table("article_hierarchy")
+    together(
+        data.spark,
         lambda: lake.export_offers(data.offers, opco, day),
-        lambda: lake.export_master(data.table("articles"), opco, lake.article_path(opco)),
-        lambda: lake.export_master(
-            data.table("article_hierarchy"), opco, lake.hierarchy_path(opco)
-        ),
-    ]
-    side_by_side(data.spark, lambda export: export(), exports)
+        lambda: lake.export_master(articles, opco, lake.article_path(opco)),
+        lambda: lake.export_master(hierarchy, opco, lake.hierarchy_path(opco)),
+    )
 
 
 def describe_views(spark: SparkSession, views: dict[tuple[str, str], str]) -> DataFrame:

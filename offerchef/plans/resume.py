@@ -16,7 +16,7 @@ from offerchef.plans.inputs import scratch_lake
 from offerchef.session import side_by_side
 from offerchef.sources.lake import Lake
 from offerchef.sources.publish import PublishError, publish, stamped
-from offerchef.sources.scratch import new_folder, stage
+from offerchef.sources.scratch import stage
 
 
 def pair_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,17 @@ def resume_day(
 
 
 def recipe_job_resume(
-    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
+    generator: Generator = DRY_RUN,
 ) -> DataFrame:
-    """A dry run of finishing a stopped day; ``reused`` marks the answers already paid for."""
+    """Finish a stopped day; ``reused`` marks the answers that were already paid for.
+
+    ``folder`` is the root of the lake to publish to. It also keeps the new answers.
+    """
     data = Dataset(spark, data_dir)
-    cache = AnswerCache(spark, new_folder(spark, "answer-cache"), commits=3)
-    return resume_day(data, day, scratch_lake(data), cache, DRY_RUN)
+    lake = Lake(spark, folder, data.companies) if folder else scratch_lake(data)
+    cache = AnswerCache(spark, f"{lake.root}/AnswerCache", commits=3)
+    return resume_day(data, day, lake, cache, generator)

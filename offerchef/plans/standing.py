@@ -46,7 +46,7 @@ def recipe_upsert(
     data_dir: str,
     day: date | str = DEFAULT_DAY,
     run_time: datetime | None = None,
-    path: str | None = None,
+    folder: str | None = None,
     generator: Generator = DRY_RUN,
 ) -> DataFrame:
     """Merge a day's recipes into the standing table, which starts from the past publications.
@@ -55,7 +55,7 @@ def recipe_upsert(
     whose call fails keeps the old recipe.
     """
     data, day = Dataset(spark, data_dir), parse_day(day)
-    table = standing_table(spark, path or new_folder(spark, "standing-recipes"))
+    table = standing_table(spark, folder or new_folder(spark, "standing-recipes"))
     if table.last_revision() < 0:
         table.upsert(last_publications(data.table("past_recipes")))
     recipes = generator.generate(data.prompts(day)).where(F.col("error").isNull())

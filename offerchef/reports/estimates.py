@@ -21,10 +21,10 @@ def daily_reach_sketches(offers: DataFrame, catalog: Catalog) -> DataFrame:
     # The sketch skips empty strings, so it is given a number for each customer.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_hash"), _SKETCH_BITS)
     return (
-        catalog.with_departments(offers.where(F.col("customer_hash").isNotNull()))
-        .where(F.col("department").isNotNull())
+        catalog.join(offers, catalog.departments())
+        .where(F.col("customer_hash").isNotNull() & F.col("department").isNotNull())
         .groupBy("department", *COMPANY_DAY)
-        .agg(F.count("*").alias("n_rows"), sketch.alias("customers"))
+        .agg(F.sum("copies").alias("n_rows"), sketch.alias("customers"))
     )
 
 
@@ -42,12 +42,12 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_department_reach(
-    spark: SparkSession, data_dir: str, sketch_path: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Estimated distinct customers per department and week, from stored daily sketches."""
     data = Dataset(spark, data_dir)
     sketches = daily_reach_sketches(data.offers, data.catalog)
-    return weekly_reach(store(sketches, sketch_path or new_folder(spark, "reach-sketches")))
+    return weekly_reach(store(sketches, folder or new_folder(spark, "reach-sketches")))
 
 
 def approx_prompt_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

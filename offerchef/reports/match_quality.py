@@ -7,15 +7,15 @@ from offerchef.dataset import Dataset
 from offerchef.functions.articles import article_key, repaired_key
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import ARTICLE, COMPANY_DAY, CUSTOMER_DAY
+from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import union_all
 
 
-def offer_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and day: at which step offers drop out, and how many rows the rest become.
+def match_funnel(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per company and day, the offers by the first step at which they drop out.
 
     Offers are counted per article and day before the join, so a hot article joins once per day.
     """
-    data = Dataset(spark, data_dir)
     fates = {
         "n_no_material": ~has_text("material_number"),
         "n_no_hierarchy": F.zeroifnull("n_hierarchy_rows") == 0,
@@ -26,9 +26,9 @@ def offer_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     first_fate = F.coalesce(*[F.when(applies, fate) for fate, applies in fates.items()])
     n_offers = F.col("count")
     return (
-        data.offers.groupBy(*ARTICLE, "offer_date")
+        offers.groupBy(*ARTICLE, "offer_date")
         .count()
-        .join(data.catalog.profile(), ARTICLE, "left")
+        .join(catalog.profile(), ARTICLE, "left")
         .withColumn("fate", first_fate)
         .groupBy(COMPANY_DAY)
         .agg(
@@ -40,11 +40,10 @@ def offer_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_materials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offered material numbers that the masters cannot resolve, with cause and reach."""
-    data = Dataset(spark, data_dir)
+def unresolved_materials(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per material number that is not a key of both masters, with the ``reason``."""
     unmatched = (
-        data.catalog.unmatched(data.offers.where(F.col("material_number").isNotNull()))
+        catalog.unmatched(offers.where(F.col("material_number").isNotNull()))
         .groupBy(ARTICLE)
         .agg(
             F.count("*").alias("n_offers"),
@@ -53,7 +52,7 @@ def unmatched_materials(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("offer_date").alias("last_date"),
         )
     )
-    profile = data.catalog.profile()
+    profile = catalog.profile()
     repairable = profile.where(F.col("n_matches") > 0).select(
         F.col("material_number").alias("repaired"), "opco", F.lit(True).alias("is_repairable")
     )
@@ -79,13 +78,15 @@ def unmatched_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def article_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article keys that do not have exactly one row, one name and one department."""
-    data = Dataset(spark, data_dir)
+def master_conflicts(articles: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """The keys of two raw masters for which any count of rows or values is not 1.
+
+    Grouping by value first gives both distinct counts without copying the rows for each.
+    """
     masters = union_all(
         [
-            data.table("articles").withColumn("n_article_rows", F.lit(1)),
-            data.table("article_hierarchy").withColumn("n_hierarchy_rows", F.lit(1)),
+            articles.withColumn("n_article_rows", F.lit(1)),
+            hierarchy.withColumn("n_hierarchy_rows", F.lit(1)),
         ]
     )
     row_counts = [F.sum(name).alias(name) for name in ("n_article_rows", "n_hierarchy_rows")]
@@ -107,9 +108,8 @@ def article_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customers_without_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose prompt would name no article, and why; their model calls are wasted."""
-    data = Dataset(spark, data_dir)
+def nameless_lists(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """The customer days whose list holds no name, with the first ``reason`` that applies."""
     reason = (
         F.when(F.col("customer_hash").isNull(), "null_customer")
         .when(F.col("n_matches") == 0, "no_match")
@@ -117,17 +117,17 @@ def customers_without_ingredients(spark: SparkSession, data_dir: str) -> DataFra
         .when(F.col("n_named_offers") == 0, "no_name")
     )
     return (
-        _matches_per_customer(data)
+        _matches_per_customer(offers, catalog)
         .select(*COMPANY_DAY, "customer_hash", reason.alias("reason"), "n_offers")
         .where(F.col("reason").isNotNull())
     )
 
 
-def food_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and day: how many lists a food filter shortens, and how many it empties."""
+def filter_impact(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per company and day, the matches and lists with and without a food filter."""
     n_all, n_food = F.col("n_matches"), F.col("n_food_matches")
     return (
-        _matches_per_customer(Dataset(spark, data_dir))
+        _matches_per_customer(offers, catalog)
         .where(F.col("customer_hash").isNotNull())
         .groupBy(COMPANY_DAY)
         .agg(
@@ -140,12 +140,12 @@ def food_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _matches_per_customer(data: Dataset) -> DataFrame:
+def _matches_per_customer(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """Counts of each customer's offers and matches per day, without multiplying any rows."""
     kinds = ["n_matches", "n_food_matches", "n_listed_matches"]
     gives_a_name = (F.col("n_listed_matches") > 0) & F.col("is_named")
     return (
-        data.catalog.join(data.offers, data.catalog.profile(), how="left")
+        catalog.join(offers, catalog.profile(), how="left")
         .groupBy(CUSTOMER_DAY)
         .agg(
             F.count("*").alias("n_offers"),
@@ -153,3 +153,33 @@ def _matches_per_customer(data: Dataset) -> DataFrame:
             *[F.sum(F.zeroifnull(kind)).alias(kind) for kind in kinds],
         )
     )
+
+
+def offer_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and day: at which step offers drop out, and how many rows the rest become."""
+    data = Dataset(spark, data_dir)
+    return match_funnel(data.offers, data.catalog)
+
+
+def unmatched_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offered material numbers that the masters cannot resolve, with cause and reach."""
+    data = Dataset(spark, data_dir)
+    return unresolved_materials(data.offers, data.catalog)
+
+
+def article_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article keys that do not have exactly one row, one name and one department."""
+    data = Dataset(spark, data_dir)
+    return master_conflicts(data.table("articles"), data.table("article_hierarchy"))
+
+
+def customers_without_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose prompt would name no article, and why; their model calls are wasted."""
+    data = Dataset(spark, data_dir)
+    return nameless_lists(data.offers, data.catalog)
+
+
+def food_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and day: how many lists a food filter shortens, and how many it empties."""
+    data = Dataset(spark, data_dir)
+    return filter_impact(data.offers, data.catalog)

@@ -7,14 +7,14 @@ from offerchef.dataset import Dataset
 from offerchef.functions.dates import utc_date
 from offerchef.keys import COMPANY_DAY, CUSTOMER_DAY, REQUEST
 from offerchef.operators.joins import lookup
+from offerchef.operators.ordering import with_total_before
 from offerchef.operators.replies import distinct_replies, reply_counts
 
 
-def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who were sent to the model but never got a usable recipe."""
-    data = Dataset(spark, data_dir)
+def unserved_customers(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The customer days for which no request of any run has a usable reply."""
     return (
-        data.requests.join(reply_counts(data.replies), REQUEST, "left")
+        requests.join(reply_counts(replies), REQUEST, "left")
         .groupBy(CUSTOMER_DAY)
         .agg(
             F.count("*").alias("n_requests"),
@@ -30,9 +30,8 @@ def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: whether customers and answers pair one to one, as pairing by position assumes."""
-    data = Dataset(spark, data_dir)
+def reconciled_runs(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per run, its requests by how they were answered, and its replies that answer none."""
     was_sent, n_usable = F.col("sent_at").isNotNull(), F.col("n_usable")
     one_to_one = (
         (F.col("n_answered") == F.col("n_requests"))
@@ -40,7 +39,7 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("n_orphans") == 0)
     )
     return (
-        data.requests.join(reply_counts(data.replies), REQUEST, "full")
+        requests.join(reply_counts(replies), REQUEST, "full")
         .groupBy("run_id")
         .agg(
             F.count_if(was_sent).alias("n_requests"),
@@ -54,17 +53,16 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model calls, tokens and exact latency percentiles per company and day.
+def daily_usage(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Calls, tokens and exact latency percentiles per company and UTC day.
 
     The percentiles come from a histogram with one row per millisecond value, so the window does not
     grow with the number of calls.
     """
-    data = Dataset(spark, data_dir)
     day, tokens = ["opco", "call_date"], ["prompt_tokens", "completion_tokens"]
-    replies = distinct_replies(data.replies, "replied_at", "outcome", "latency_ms", *tokens)
+    replies = distinct_replies(replies, "replied_at", "outcome", "latency_ms", *tokens)
     histogram = (
-        lookup(replies, data.requests.select(*REQUEST, "opco"), on=REQUEST, how="left")
+        lookup(replies, requests.select(*REQUEST, "opco"), on=REQUEST, how="left")
         .groupBy("latency_ms", "opco", utc_date("replied_at").alias("call_date"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -87,3 +85,57 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     totals = [F.sum(name).alias(name) for name in ("n_calls", "n_ok", *tokens)]
     return ranked.groupBy(day).agg(*totals, percentile(50), percentile(95))
+
+
+def open_calls(replies: DataFrame) -> DataFrame:
+    """Per run, the most calls that were open at once, when that first was, and the mean number.
+
+    A call is open from ``latency_ms`` before its reply up to the reply. A running total of starts
+    and ends gives the open calls at every instant, without comparing calls with each other.
+    """
+    latency, ended = F.col("latency_ms").cast("long") * 1000, F.unix_micros("replied_at")
+    start_and_end = F.stack(F.lit(2), ended - latency, F.lit(1), latency, ended, F.lit(-1))
+    changes = (
+        distinct_replies(replies.where(latency > 0), "replied_at", "latency_ms")
+        .select("run_id", start_and_end.alias("at", "change", "micros"))
+        .groupBy("at", "run_id")
+        .agg(
+            F.sum("change").alias("change"),
+            F.count("micros").alias("n_started"),
+            F.sum(F.col("micros").cast("double")).alias("micros"),
+        )
+    )
+    n_open = F.col("open_before") + F.col("change")
+    return (
+        with_total_before(changes, ["run_id"], "at", F.col("change"), "open_before")
+        .groupBy("run_id")
+        .agg(
+            F.sum("n_started").alias("n_calls"),
+            F.max(n_open).alias("peak_in_flight"),
+            F.timestamp_micros(F.min_by("at", F.struct(-n_open, "at"))).alias("peak_at"),
+            (F.sum("micros") / (F.max("at") - F.min("at"))).alias("mean_in_flight"),
+        )
+    )
+
+
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who were sent to the model but never got a usable recipe."""
+    data = Dataset(spark, data_dir)
+    return unserved_customers(data.requests, data.replies)
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: whether customers and answers pair one to one, as pairing by position assumes."""
+    data = Dataset(spark, data_dir)
+    return reconciled_runs(data.requests, data.replies)
+
+
+def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model calls, tokens and latency per company and day, to share out the bill."""
+    data = Dataset(spark, data_dir)
+    return daily_usage(data.requests, data.replies)
+
+
+def run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls each run kept open, at its peak and on average, to set the limit on them."""
+    return open_calls(Dataset(spark, data_dir).replies)

@@ -1,51 +1,21 @@
-"""What is offered, to how many customers, and when it arrives."""
+"""What is offered, and to how many customers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.functions.dates import utc_date
-from offerchef.keys import ALLOCATION, ARTICLE, COMPANY_DAY
+from offerchef.keys import ARTICLE, COMPANY_DAY
+from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import join_null_safe
 from offerchef.operators.ordering import top_per_group
 
 
-def offer_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and calendar day: whether offers came, how many late and how many twice."""
-    offers = Dataset(spark, data_dir).offers
-    allocations = offers.groupBy(ALLOCATION).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(utc_date("received_at") > F.col("offer_date")).alias("n_late_rows"),
-        F.max("received_at").alias("received_at"),
-    )
-    late_customer = F.when(F.col("n_late_rows") > 0, F.col("customer_hash"))
-    days = allocations.groupBy(COMPANY_DAY).agg(
-        F.sum("n_rows").alias("n_offers"),
-        F.sum("n_late_rows").alias("n_late"),
-        F.count_distinct(late_customer).alias("n_late_customers"),
-        F.sum(F.col("n_rows") - 1).alias("n_repeats"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    calendar = (
-        offers.select(COMPANY_DAY)
-        .distinct()
-        .agg(
-            F.collect_set("opco").alias("opco"),
-            F.sequence(F.min("offer_date"), F.max("offer_date")).alias("offer_date"),
-        )
-        .withColumn("opco", F.explode("opco"))
-        .withColumn("offer_date", F.explode("offer_date"))
-    )
-    return calendar.join(days, COMPANY_DAY, "left").fillna(0)
-
-
-def department_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers, customers and articles per department, with day and company totals.
+def department_mix(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """Matches, customers and articles at the three grains of department, day and company.
 
     Articles and customers are rolled up separately. One roll-up with two distinct counts would
     shuffle nine copies of every offer.
     """
-    data = Dataset(spark, data_dir)
     levels = [*COMPANY_DAY, "department"]
     grain = (
         F.when(F.grouping("department") == 0, "department")
@@ -55,18 +25,18 @@ def department_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grains = [levels, COMPANY_DAY, ["opco"]]
     articles = (
-        data.offers.groupBy(*ARTICLE, "offer_date")
+        offers.groupBy(*ARTICLE, "offer_date")
         .count()
-        .join(data.catalog.hierarchy, ARTICLE)
+        .join(catalog.departments(), ARTICLE)
         .groupingSets(grains, *levels)
         .agg(
             grain,
-            F.sum("count").alias("n_rows"),
+            F.sum(F.col("count") * F.col("copies")).alias("n_rows"),
             F.count_distinct("material_number").alias("n_materials"),
         )
     )
     customers = (
-        data.catalog.with_departments(data.offers)
+        catalog.join(offers, catalog.departments())
         .groupingSets(grains, *levels)
         .agg(grain, F.count_distinct("customer_hash").alias("n_customers"))
     )
@@ -74,31 +44,29 @@ def department_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("grain", *levels, "n_rows", "n_customers", "n_materials")
 
 
-def top_food_articles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The food articles offered to most customers, per company and day."""
-    data = Dataset(spark, data_dir)
+def most_offered_food(offers: DataFrame, catalog: Catalog, count: int) -> DataFrame:
+    """Per company and day, the ``count`` food articles with most customers."""
     reach = (
-        data.offers.where(F.col("customer_hash").isNotNull())
+        offers.where(F.col("customer_hash").isNotNull())
         .groupBy(*ARTICLE, "offer_date")
         .agg(F.count_distinct("customer_hash").alias("n_customers"))
-        .join(data.catalog.food_articles(), ARTICLE)
+        .join(catalog.food_articles(), ARTICLE)
     )
     ranked = top_per_group(reach, COMPANY_DAY, [F.desc("n_customers"), "material_number"], count)
     return ranked.select(*COMPANY_DAY, "place", "material_number", "article_ft", "n_customers")
 
 
-def promotion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per promotion: how many customers it reached, and how many of them with food."""
-    data = Dataset(spark, data_dir)
+def reach_by_promotion(offers: DataFrame, catalog: Catalog) -> DataFrame:
+    """Offers, articles, customers and days per promotion. Null is a promotion of its own."""
     promotion = ["opco", "promotion_header_id"]
-    articles = data.offers.groupBy(promotion).agg(
+    articles = offers.groupBy(promotion).agg(
         F.count("*").alias("n_offers"),
         F.count_distinct("material_number").alias("n_materials"),
         F.min("offer_date").alias("first_date"),
         F.max("offer_date").alias("last_date"),
     )
     customers = (
-        data.catalog.join(data.offers, data.catalog.profile(), how="left")
+        catalog.join(offers, catalog.profile(), how="left")
         .groupBy("customer_hash", *promotion)
         .agg(F.bool_or(F.col("n_food_matches") > 0).alias("got_food"))
         .groupBy(promotion)
@@ -116,3 +84,21 @@ def promotion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_date",
         "last_date",
     )
+
+
+def department_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, customers and articles per department, with day and company totals."""
+    data = Dataset(spark, data_dir)
+    return department_mix(data.offers, data.catalog)
+
+
+def top_food_articles(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The food articles offered to most customers each day, which will dominate the recipes."""
+    data = Dataset(spark, data_dir)
+    return most_offered_food(data.offers, data.catalog, count)
+
+
+def promotion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promotion: how many customers it reached, and how many of them with food."""
+    data = Dataset(spark, data_dir)
+    return reach_by_promotion(data.offers, data.catalog)

@@ -1,10 +1,4 @@
-WITH used AS (
-    SELECT DISTINCT opco, customer_hash, published_at, offer_date,
-           upper(trim(split_part(ltrim(line, ' ')[3:], ':', 1), ' ' || chr(13))) AS ingredient
-    FROM (SELECT *, unnest(string_split(recipe, chr(10))) AS line FROM publications)
-    WHERE ltrim(line, ' ')[:2] IN ('- ', '* ') AND ingredient <> ''
-),
-classed AS (
+WITH classed AS (
     SELECT opco, customer_hash, published_at,
            CASE WHEN EXISTS (
                     FROM matches
@@ -18,7 +12,7 @@ classed AS (
                 ) THEN 'pantry'
                 ELSE 'extra'
            END AS class
-    FROM used
+    FROM ingredients AS used
     UNION ALL
     SELECT opco, customer_hash, published_at, NULL FROM past_recipes
 )

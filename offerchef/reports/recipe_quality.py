@@ -1,79 +1,37 @@
-"""Whether published recipes reached the right customers and kept to their prompts."""
+"""Whether published recipes are fit to show, and whether they reached the right customers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerchef.companies import Companies
 from offerchef.dataset import Dataset
-from offerchef.functions.dates import utc_date
-from offerchef.functions.recipe_text import SCRIPTS, has_text, ingredients, letters_in_script
-from offerchef.keys import CUSTOMER_DAY
-from offerchef.operators.joins import salted_join, union_all
-from offerchef.operators.lists import article_lists
-from offerchef.sources.dated import days_in
+from offerchef.functions.recipe_text import SCRIPTS, defect, has_text, letters_in_script
+from offerchef.keys import CUSTOMER_DAY, PUBLICATION
+from offerchef.operators.joins import union_all
 
-_PUBLICATION = ["opco", "customer_hash", "published_at"]
+MAX_RECIPE_CHARS = 3_000
 
 
-def _publications(data: Dataset) -> DataFrame:
-    """Past recipes with the day of their offers, which is the UTC day they were published."""
-    return data.table("past_recipes").withColumn("offer_date", utc_date("published_at"))
-
-
-def recipe_ingredient_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort each recipe's ingredients into offered, pantry and extra, and check the extras' limit."""
-    data = Dataset(spark, data_dir)
-    recipes = _publications(data)
-    offers = data.offers.where(F.col("offer_date").isin(days_in(recipes)))
-    # No ingredient holds a line feed, so none can match across two joined names.
-    lists = article_lists(offers, data.catalog, F.upper, separator="\n")
-
-    def is_not_offered(ingredient: Column) -> Column:
-        return F.col("items").isNull() | ~F.col("items").contains(ingredient)
-
-    def count(column: str) -> Column:
-        return F.size(column).cast("long")
-
-    pantry = F.transform(data.prompter.pantry(), lambda staple: F.upper(staple))
-    return (
-        salted_join(
-            recipes.withColumn("used", ingredients("recipe")), lists, on=CUSTOMER_DAY, how="left"
-        )
-        .withColumn("not_offered", F.filter("used", is_not_offered))
-        .withColumn("extra", F.array_except("not_offered", pantry))
-        .select(
-            *_PUBLICATION,
-            count("used").alias("n_ingredients"),
-            (count("used") - count("not_offered")).alias("n_offered"),
-            (count("not_offered") - count("extra")).alias("n_pantry"),
-            count("extra").alias("n_extra"),
-            (count("extra") <= data.prompter.extra_ingredients).alias("within_limit"),
-        )
-    )
-
-
-def recipe_script_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prevailing script of each recipe, and whether it is the one its company writes in."""
-    data = Dataset(spark, data_dir)
+def with_script(recipes: DataFrame, companies: Companies) -> DataFrame:
+    """Add the letters per script, the prevailing ``script``, and whether it is ``as_expected``."""
     counts = {f"n_{script}": letters_in_script("recipe", script) for script in SCRIPTS}
     most = F.greatest(*counts)
     prevailing = F.when(most == 0, "none")
     for script in SCRIPTS:
         prevailing = prevailing.when(F.col(f"n_{script}") == most, script)
     return (
-        data.table("past_recipes")
-        .withColumns(counts)
-        .select(*_PUBLICATION, *counts, prevailing.alias("script"))
-        .withColumn("as_expected", F.col("script").eqNullSafe(data.companies.script()))
+        recipes.withColumns(counts)
+        .withColumn("script", prevailing)
+        .withColumn("as_expected", F.col("script").eqNullSafe(companies.script()))
     )
 
 
-def recipe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company and day: who got a recipe, who was missed, and who got one without offers."""
-    data = Dataset(spark, data_dir)
+def coverage(offers: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per company and day, the customers by whether they had offers and got a recipe."""
     seen = union_all(
         [
-            data.offers.select(*CUSTOMER_DAY, F.lit(True).alias("offered")),
-            _publications(data).select(*CUSTOMER_DAY, has_text("recipe").alias("served")),
+            offers.select(*CUSTOMER_DAY, F.lit(True).alias("offered")),
+            publications.select(*CUSTOMER_DAY, has_text("recipe").alias("served")),
         ]
     )
     offered, served = F.col("offered"), F.col("served")
@@ -89,3 +47,24 @@ def recipe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(offered.isNull()).alias("n_unexpected"),
         )
     )
+
+
+def recipe_script_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prevailing script of each recipe, and whether it is the one its company writes in."""
+    data = Dataset(spark, data_dir)
+    recipes = data.publications.select(*PUBLICATION, "recipe")
+    return with_script(recipes, data.companies).drop("recipe")
+
+
+def recipe_defects(
+    spark: SparkSession, data_dir: str, max_chars: int = MAX_RECIPE_CHARS
+) -> DataFrame:
+    """The published texts that are no usable recipe: blank, cut off, a refusal or too long."""
+    flaw = defect(F.col("recipe"), max_chars).alias("defect")
+    return Dataset(spark, data_dir).publications.select(*PUBLICATION, flaw).dropna(subset="defect")
+
+
+def recipe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and day: who got a recipe, who was missed, and who got one without offers."""
+    data = Dataset(spark, data_dir)
+    return coverage(data.offers, data.publications)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,11 +43,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Submit independent Spark jobs together, so that small ones fill the gaps of large ones.
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 
     All of them run to their end even if one fails; the first failure is then raised.
     """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [job.result() for job in started]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Do ``work`` for all items ``together``, and return the results in their order."""
+    return together(spark, *[partial(work, item) for item in items])

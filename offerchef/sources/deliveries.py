@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerchef.companies import COMPANIES, Companies
 from offerchef.functions.csv_lines import header_names, is_well_formed, sole_position, split_fields
+from offerchef.functions.per_company import by_opco
 from offerchef.keys import COMPANY_DAY
 from offerchef.operators.joins import lookup
 from offerchef.operators.ordering import with_position
@@ -92,7 +93,9 @@ def _judge_files(lines: DataFrame, companies: Companies) -> DataFrame:
         F.regexp_extract("file_path", _OFFER_PATH, 1).alias("opco"),
         F.regexp_extract("file_path", _OFFER_PATH, 2).try_cast("date").alias("offer_date"),
     )
-    customer_column = _customer_column(companies)
+    customer_column = by_opco(
+        {opco: rules.customer_column.lower() for opco, rules in companies.rules.items()}
+    )
     titles = [F.lit("promotion_header_id"), customer_column, F.lit("material_number")]
     positions = {
         f"{name}_at": sole_position(F.col("names"), title) for name, title in zip(_VALUES, titles)
@@ -104,11 +107,3 @@ def _judge_files(lines: DataFrame, companies: Companies) -> DataFrame:
         .withColumn("refusal", F.when(bad_path, "bad_path").when(bad_header, "bad_header"))
         .drop("names")
     )
-
-
-def _customer_column(companies: Companies) -> Column:
-    """The title of the customer column in a row's opco; null for an opco without rules."""
-    title = F.lit(None).cast("string")
-    for opco, rules in companies.rules.items():
-        title = F.when(F.col("opco") == opco, rules.customer_column.lower()).otherwise(title)
-    return title

@@ -4,30 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` of a path, with the session's storage credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The one spelling of a path that includes its scheme and authority."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -35,7 +36,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file; fails if it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)

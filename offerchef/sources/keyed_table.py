@@ -1,5 +1,6 @@
 """Upserts into plain Parquet."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,9 @@ class KeyedTable:
         compact = len(self._live_revisions()) >= self.compact_every
         if compact:
             rows = self._newest(self.read().unionByName(rows))
-        folder = f"{self.path}/{revision:010}-{'whole' if compact or last < 0 else 'changes'}"
-        rows.write.mode("overwrite").parquet(folder)
+        content = "whole" if compact or last < 0 else "changes"
+        folder = f"{self.path}/{revision:010}-{uuid.uuid4().hex}-{content}"
+        rows.write.parquet(folder)
         files.create_file(self.spark, f"{folder}/{_COMMITTED}")
         return revision
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.companies import COMPANIES, Companies
+from offerchef.session import together
 from offerchef.sources import files
 
 _CSV = {
@@ -80,11 +81,13 @@ class Lake:
 
     def load(self, opco: str, day: date) -> RunInputs:
         """Open a run's three inputs, with every value an untrimmed string."""
-        return RunInputs(
-            self.read_offers(opco, day),
-            self._read_master(opco, self.article_path(opco), "article_ft"),
-            self._read_master(opco, self.hierarchy_path(opco), "department"),
+        inputs = together(
+            self.spark,
+            lambda: self.read_offers(opco, day),
+            lambda: self._read_master(opco, self.article_path(opco), "article_ft"),
+            lambda: self._read_master(opco, self.hierarchy_path(opco), "department"),
         )
+        return RunInputs(*inputs)
 
     def read_offers(self, opco: str, day: date) -> DataFrame:
         """One day's offer file, read by its header. Empty fields are null."""

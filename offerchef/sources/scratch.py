@@ -5,6 +5,8 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +42,28 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` exactly once, into the shared folder.
+    """Compute ``rows`` exactly once, into a new working table that ends with the application.
 
     This cuts the lineage, fixes values that would differ if computed again, and gives later plans
     column pruning and a true size.
     """
-    return store(rows, new_folder(rows.sparkSession, purpose), *partition_by)
+    own_folder = new_folder(rows.sparkSession, purpose)
+    table = store(rows, own_folder, *partition_by)
+    file_system, location = files.resolve(rows.sparkSession, own_folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A working table that ends with the ``with`` block, for streams, which never end."""
+    own_folder = new_folder(rows.sparkSession, purpose)
+    table = store(rows, own_folder)
+    try:
+        yield table
+    finally:
+        file_system, location = files.resolve(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
 
 
 def ship_library(spark: SparkSession) -> None:

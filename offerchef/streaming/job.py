@@ -11,8 +11,11 @@ class StreamJob(ABC):
 
     A job started again on the same folder goes on where it stopped. Spark then repeats the last
     unfinished batch under the same id, so ``write_batch`` must be safe to repeat.
+
+    ``inputs`` names the tables whose streams the job takes, in order.
     """
 
+    inputs = ("personal_offers",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -7,9 +7,9 @@ from offerchef.dataset import Dataset
 from offerchef.keys import ALLOCATION, COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import union_all, unseen
-from offerchef.sources.dated import days_in
+from offerchef.session import together
 from offerchef.sources.scratch import new_folder
-from offerchef.sources.tables import ALLOCATION_SCHEMA, with_customer
+from offerchef.sources.tables import ALLOCATION_SCHEMA
 from offerchef.streaming.day_log import DayLog, last_written
 from offerchef.streaming.job import StreamJob
 from offerchef.streaming.source import replay
@@ -32,8 +32,12 @@ class OfferNaming(StreamJob):
         return offers.select(*ALLOCATION, "received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.write(self.catalog.matches(batch).drop("is_listed"), batch_id)
-        self.quarantine.write(self.catalog.unmatched(batch), batch_id)
+        matches, unmatched = self.catalog.matches(batch), self.catalog.unmatched(batch)
+        together(
+            self.spark,
+            lambda: self.matches.write(matches.drop("is_listed"), batch_id),
+            lambda: self.quarantine.write(unmatched, batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.matches.read().select(
@@ -59,7 +63,7 @@ class OfferDeduplication(StreamJob):
         return offers.select(ALLOCATION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        passed = self.allocations.read_before(batch_id, days_in(batch))
+        passed = self.allocations.related(batch, CUSTOMER_DAY, before=batch_id)
         self.allocations.write(unseen(batch, passed), batch_id)
 
     def read(self) -> DataFrame:
@@ -92,8 +96,8 @@ class OfferBursts(StreamJob):
             F.max("received_at").alias("last_at"),
             F.count("*").alias("n_offers"),
         )
-        stored = self.bursts.read_before(batch_id, days_in(batch))
-        affected = last_written(stored.join(pieces, CUSTOMER_DAY, "left_semi"), CUSTOMER_DAY)
+        stored = self.bursts.related(batch, CUSTOMER_DAY, before=batch_id)
+        affected = last_written(stored, CUSTOMER_DAY)
         self.bursts.write(self._merge(union_all([affected, pieces])), batch_id)
 
     def read(self) -> DataFrame:
@@ -117,25 +121,20 @@ class OfferBursts(StreamJob):
         )
 
 
-def replayed_offers(data: Dataset) -> DataFrame:
-    """The stored offers as a stream, with ``customer_hash``."""
-    return with_customer(replay(data, "personal_offers"), data.companies)
-
-
 def stream_offer_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the offers, and return them with department, name and food flag."""
     data = Dataset(spark, data_dir)
     job = OfferNaming(spark, new_folder(spark, "offer-naming"), data.catalog)
-    return job.catch_up(replayed_offers(data))
+    return job.catch_up(replay(data, "personal_offers"))
 
 
 def stream_offer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the offers, and return each allocation once so that resent rows double no names."""
     job = OfferDeduplication(spark, new_folder(spark, "offer-dedup"))
-    return job.catch_up(replayed_offers(Dataset(spark, data_dir)))
+    return job.catch_up(replay(Dataset(spark, data_dir), "personal_offers"))
 
 
 def stream_offer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the offers, and return the bursts after each of which a recipe can be asked for."""
     job = OfferBursts(spark, new_folder(spark, "offer-bursts"))
-    return job.catch_up(replayed_offers(Dataset(spark, data_dir)))
+    return job.catch_up(replay(Dataset(spark, data_dir), "personal_offers"))

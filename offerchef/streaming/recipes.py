@@ -11,10 +11,10 @@ from offerchef.operators.joins import lookup, union_all
 from offerchef.operators.prompts import Prompter
 from offerchef.sources.dated import days_in
 from offerchef.sources.keyed_table import KeyedTable
-from offerchef.sources.scratch import new_folder, stage
+from offerchef.sources.scratch import new_folder, staged
 from offerchef.streaming.day_log import DayLog
 from offerchef.streaming.job import StreamJob
-from offerchef.streaming.offers import replayed_offers
+from offerchef.streaming.source import replay
 
 _CUSTOMER_DAY_SCHEMA = "opco string, customer_hash string, offer_date date"
 
@@ -46,12 +46,12 @@ class RecipePublishing(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.recipes.last_revision() >= batch_id:
             return
-        due = stage(self._due(batch), "due-customers")
         self.offers.write(batch, batch_id)
-        day_offers = self.offers.read_before(batch_id + 1, days_in(due))
-        offers = lookup(day_offers, due, on=CUSTOMER_DAY, how="left_semi", null_safe=True)
-        answers = self.generator.calls(self.prompter.prompts(offers, self.catalog))
-        self.recipes.upsert(answers.drop("attempts"), batch_id)
+        with staged(self._due(batch), "due-customers") as due:
+            day_offers = self.offers.read_before(batch_id + 1, days_in(due))
+            offers = lookup(day_offers, due, on=CUSTOMER_DAY, how="left_semi", null_safe=True)
+            answers = self.generator.calls(self.prompter.prompts(offers, self.catalog))
+            self.recipes.upsert(answers.drop("attempts"), batch_id)
 
     def read(self) -> DataFrame:
         return self.recipes.read().drop("error", "revision")
@@ -77,4 +77,4 @@ def stream_recipe_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = new_folder(spark, "recipe-publishing")
     job = RecipePublishing(spark, folder, data.catalog, data.prompter, DRY_RUN)
-    return job.catch_up(replayed_offers(data))
+    return job.catch_up(replay(data, "personal_offers"))

@@ -2,23 +2,23 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
 from offerchef.functions.dates import utc_date
 from offerchef.keys import REQUEST
 from offerchef.operators.joins import salted_join, union_all
-from offerchef.operators.replies import keyed_replies
-from offerchef.sources.dated import days_in
+from offerchef.session import together
 from offerchef.sources.keyed_table import KeyedTable
 from offerchef.sources.scratch import new_folder
-from offerchef.streaming.day_log import DayLog, last_written
+from offerchef.streaming.day_log import DayLog
 from offerchef.streaming.job import StreamJob
 from offerchef.streaming.source import replay
 
 REPLY_DEADLINE = timedelta(minutes=15)
 
+_FILED_REQUEST = [*REQUEST, "day"]
 _PAIR = ["run_id", "c_id", "opco", "customer_hash", "reply_id", "replied_at", "recipe"]
 _PAIR_SCHEMA = (
     "run_id bigint, c_id bigint, opco string, customer_hash string, sent_at timestamp,"
@@ -33,6 +33,8 @@ class ReplyPairing(StreamJob):
     sides are filed under the day of the request, so a batch reads only the days that it touches.
     """
 
+    inputs = ("recipe_requests", "model_replies")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = DayLog(spark, f"{folder}/events", _PAIR_SCHEMA, "day")
@@ -50,30 +52,51 @@ class ReplyPairing(StreamJob):
         return union_all([sent, usable])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = [*REQUEST, "day"]
-        self.events.write(batch, batch_id)
-        events = self.events.read_before(batch_id + 1, days_in(batch, "day"))
-        is_request = F.col("reply_id").isNull()
-        requests = (
-            events.where(is_request)
-            .select(*key, "opco", "customer_hash", "sent_at")
-            .join(batch.select(key).distinct(), key, "left_semi")
+        earlier = self.events.related(batch, _FILED_REQUEST, before=batch_id)
+        new_rows = union_all([batch.where(_is_request()), _new_pairs(batch, earlier)])
+        together(
+            self.spark,
+            lambda: self.events.write(batch, batch_id),
+            lambda: self.pairs.write(new_rows, batch_id),
         )
-        replies = events.where(~is_request).select(*key, "reply_id", "replied_at", "recipe")
-        is_timely = F.col("replied_at").between(F.col("sent_at"), F.col("sent_at") + REPLY_DEADLINE)
-        answered = salted_join(replies, requests, on=key).where(is_timely).distinct()
-        waiting = requests.join(answered.select(key).distinct(), key, "left_anti")
-        self.pairs.write(union_all([answered, waiting]), batch_id)
 
     def read(self) -> DataFrame:
-        return last_written(self.pairs.read(), REQUEST).select(_PAIR)
+        answered = self.pairs.read().where(~_is_request())
+        return union_all([answered, self._waiting()]).select(_PAIR)
 
     def overdue(self, now: datetime) -> DataFrame:
         """The requests whose deadline has passed without a usable reply."""
-        pairs = last_written(self.pairs.read(), REQUEST)
-        late = pairs.where(F.col("reply_id").isNull() & (F.col("sent_at") < now - REPLY_DEADLINE))
+        late = self._waiting().where(F.col("sent_at") < now - REPLY_DEADLINE)
         return late.select("run_id", "c_id", "opco", "customer_hash", "sent_at")
 
+    def _waiting(self) -> DataFrame:
+        rows = self.pairs.read()
+        answered = rows.where(~_is_request()).select(REQUEST).distinct()
+        return rows.where(_is_request()).join(answered, REQUEST, "left_anti")
+
+
+def _is_request() -> Column:
+    return F.col("reply_id").isNull()
+
+
+def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The timely pairs whose request, or the first copy of whose reply, is in ``batch``."""
+    events = union_all([batch, earlier]).withColumn("is_new", F.col("batch_id").isNull())
+    requests = events.where(_is_request()).select(
+        *_FILED_REQUEST, "opco", "customer_hash", "sent_at", "is_new"
+    )
+    replies = (
+        events.where(~_is_request())
+        .groupBy("reply_id", *_FILED_REQUEST, "replied_at", "recipe")
+        .agg(F.bool_and("is_new").alias("is_new_reply"))
+    )
+    is_timely = F.col("replied_at").between(F.col("sent_at"), F.col("sent_at") + REPLY_DEADLINE)
+    return (
+        salted_join(replies, requests, on=_FILED_REQUEST)
+        .where(is_timely & (F.col("is_new") | F.col("is_new_reply")))
+        .drop("is_new", "is_new_reply")
+    )
+
 
 class ReplyHealth(StreamJob):
     """Calls, failures, throttling and tokens in ten-minute windows that start every five.
@@ -82,6 +105,7 @@ class ReplyHealth(StreamJob):
     ``max_lateness``, such as ``3 days``, bounds that state and drops anything later.
     """
 
+    inputs = ("model_replies",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
@@ -128,11 +152,10 @@ def stream_pair_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs, and return each request with its timely recipes, or with none."""
     data = Dataset(spark, data_dir)
     job = ReplyPairing(spark, new_folder(spark, "reply-pairing"))
-    replies = keyed_replies(replay(data, "model_replies"))
-    return job.catch_up(replay(data, "recipe_requests"), replies)
+    return job.catch_up(replay(data, "recipe_requests"), replay(data, "model_replies"))
 
 
 def stream_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reply log, and return the health of the model service per sliding window."""
     job = ReplyHealth(spark, new_folder(spark, "reply-health"))
-    return job.catch_up(keyed_replies(replay(Dataset(spark, data_dir), "model_replies")))
+    return job.catch_up(replay(Dataset(spark, data_dir), "model_replies"))

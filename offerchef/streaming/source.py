@@ -4,25 +4,40 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerchef.companies import COMPANIES, Companies
 from offerchef.dataset import Dataset
+from offerchef.operators.replies import keyed_replies
 from offerchef.sources.scratch import new_folder
-from offerchef.sources.tables import SCHEMAS
+from offerchef.sources.tables import SCHEMAS, with_customer
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the declared schema of a table."""
+def arriving(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int,
+    companies: Companies = COMPANIES,
+) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder, with the declared schema of a table.
+
+    Offers and replies come in the shapes that ``Dataset`` gives them.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    rows = reader.parquet(folder)
+    if table == "personal_offers":
+        return with_customer(rows, companies)
+    return keyed_replies(rows) if table == "model_replies" else rows
 
 
 def replay(data: Dataset, table: str, batches: int = 3) -> DataFrame:
     """Play a stored table back as a stream of about ``batches`` batches, with its rows unchanged.
 
-    A table that already has enough files is streamed in place; otherwise it is cut into files first.
+    A table that already has enough files is streamed in place; any other is first cut into files.
     """
     spark, rows, folder = data.spark, data.table(table), data.path(table)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = new_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return arriving(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return arriving(spark, folder, table, files_per_batch, data.companies)

@@ -25,6 +25,7 @@ _OPCOS = ["RS", "RS", "RS", "GR", "GR", "RO", "XX"]
 _CUSTOMERS = [None, "", "a", "A", "a ", "'a", 'q"q', "x,y", "two\nlines", "ž", "😀", "ｚ"] + [
     f"c{number}" for number in range(22)
 ]
+_FULL_HASHES = ["ab" * 32, "AB" * 32, f"'{'aB' * 32}", f"{'ab' * 32}\n", f"{'cd' * 32} ", "ab" * 16]
 _DEPARTMENTS = ["S01", "S01", "S46", "GS01", "GS01", "GS17", "S07", "GS20", "s01", "S01 ", "", None]
 _BROKEN_MATERIALS = [None, "", "0", "01", "1 ", " 02.0 ", "3.0", "3.0.0", "3.0\n", "999", "1A"]
 _DAYS = [DAY + timedelta(days) for days in (0, 0, 0, -9, -2, -1, 2)]
@@ -87,7 +88,8 @@ def _offers(chance: random.Random) -> list[tuple]:
                 utc(f"{day} 00:00") + timedelta(minutes=minutes),
             )
         )
-    return offers + chance.choices(offers, k=60)
+    offers += chance.choices(offers, k=60)
+    return offers + [("7", customer, *offers[0][2:]) for customer in _FULL_HASHES]
 
 
 def _requests(chance: random.Random) -> list[tuple]:

@@ -1,9 +1,11 @@
 """Writing small tables, and comparing results as bags of rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -58,8 +60,7 @@ def read_rows(data_dir: str, table: str) -> list[tuple]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with timestamps that carry their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -82,9 +83,9 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> Non
         assert not surplus and not missing, f"surplus {[*surplus][:3]}, missing {[*missing][:3]}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, rows_of(expected))
 
@@ -104,6 +105,41 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Outcome(NamedTuple):
+    plan: str
+    table: pa.Table
+
+
+@contextmanager
+def running_queries(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str):
+    """Run each ``query`` of a test class, and give a function that waits for one's outcome.
+
+    A query on small tables leaves most cores idle, so several run at a time.
+    """
+
+    def run(query) -> Outcome:
+        result = query(spark, data_dir)
+        return Outcome(plan_of(result), result.toArrow())
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        started = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: started[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 

@@ -53,23 +53,30 @@ def test_every_similar_pair_is_found_once(spark, both_plans):
     assert any(min(len(a), len(b)) <= 15 < max(len(a), len(b)) for _, a, b, _ in expected)
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_families_are_the_chains_of_similar_pairs(spark, both_plans, seed):
+@pytest.mark.parametrize("seed, crowd", [(3, 64), (4, 64), (3, 2)])
+def test_families_are_the_chains_of_similar_pairs(spark, both_plans, seed, crowd):
     baskets = drifting_baskets(seed)
     family = {basket: {basket} for basket in baskets}
     for opco, a, b, _ in all_similar_pairs(baskets):
         merged = family[opco, a] | family[opco, b]
         family.update(dict.fromkeys(merged, merged))
     found = {}
-    for row in families(frame(spark, baskets)).collect():
+    for row in families(frame(spark, baskets), crowd).collect():
         found.setdefault(row.component, []).append((row.opco, tuple(row.materials)))
     expected = {frozenset(members) for members in family.values()}
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("short, band_size", [(0, 10**6), (0, 700), (10, 700), (64, 10**6), (1000, 1)])
-def test_companions_do_not_depend_on_what_counts_as_long(spark, short, band_size):
-    baskets, together = drifting_baskets(), Counter()
+@pytest.mark.parametrize("n_shared", [6, 30])
+def test_a_crowd_of_near_copies_becomes_a_family_without_listing_its_pairs(spark, n_shared):
+    shared = [f"a{number:02}" for number in range(n_shared)]
+    baskets = {("RS", (*shared, f"b{number}")): 1 for number in range(20_000)}
+    sizes = families(frame(spark, baskets)).groupBy("component").count()
+    assert rows_of(sizes.select("count")) == [(20_000,)]
+
+
+def assert_best_companions(spark, baskets, **limits):
+    together = Counter()
     for (opco, materials), weight in baskets.items():
         for pair in permutations(materials, 2):
             together[(opco, *pair)] += weight
@@ -78,11 +85,26 @@ def test_companions_do_not_depend_on_what_counts_as_long(spark, short, band_size
         places[opco, a] += 1
         if count >= 2 and places[opco, a] <= 2:
             expected.append((opco, a, places[opco, a], b, count))
-    found = top_companions(frame(spark, baskets), 2, short, band_size)
+    found = top_companions(frame(spark, baskets), 2, **limits)
     columns = ["opco", "material_number", "place", "companion", "n_together"]
     assert_same_rows(found.select(columns), expected)
 
 
+@pytest.mark.parametrize("short", [0, 10, 64, 1000])
+def test_companions_do_not_depend_on_what_counts_as_long(spark, short):
+    assert_best_companions(spark, drifting_baskets(), short=short)
+
+
+def test_companions_do_not_depend_on_how_long_baskets_are_shared_out(spark, as_if_huge):
+    assert_best_companions(spark, drifting_baskets(), short=10, band_size=700)
+
+
+def test_the_best_companion_may_come_last_in_a_long_basket(spark):
+    common, last = tuple(f"{number:03}" for number in range(530)), ("w", "x", "y", "z")
+    baskets = {("RS", common + last): 2, ("RS", last): 1, ("RS", ("529", "z")): 1}
+    assert_best_companions(spark, baskets, short=0)
+
+
 def test_giant_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     materials = tuple(f"{number:05}" for number in range(60_000))
     baskets = {("RS", materials): 1, ("RS", materials[10:]): 1, ("RS", ("00020", "59999")): 1}

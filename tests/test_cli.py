@@ -2,7 +2,7 @@ import pytest
 
 from offerchef.cli import main
 from tests.by_hand import stand_in_recipe
-from tests.helpers import rows_of
+from tests.helpers import rows_of, write_rows
 from tests.shop import BREAD, MILK, offer, write_shop
 
 
@@ -41,6 +41,23 @@ def test_query_passes_on_only_the_options_it_takes(data_dir, capsys):
     assert main(["query", "offer_articles", "--data", data_dir, "--day", "2024-05-14"]) == 1
 
 
+def test_a_job_keeps_its_tables_in_the_given_folder(spark, tmp_path, data_dir, capsys):
+    backfill = ["query", "recipe_backfill", "--data", data_dir, "--folder", f"{tmp_path}/kept"]
+    assert main(backfill) == 1
+    assert "No model" in capsys.readouterr().err
+    assert main([*backfill, "--stand-in"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/kept/recipes").count() == 2
+
+
+def test_a_stream_goes_on_where_the_last_command_stopped(tmp_path, data_dir, capsys):
+    folders = ["--data", data_dir, "--landing", f"{tmp_path}/in", "--folder", f"{tmp_path}/job"]
+    for material, prompt in [(MILK, "['MILK']"), (BREAD, "['BREAD', 'MILK']")]:
+        file = tmp_path / f"in/personal_offers/{material}.parquet"
+        write_rows(file, "personal_offers", [offer("a", material)])
+        assert main(["stream", "recipes", *folders, "--stand-in"]) == 0
+        assert stand_in_recipe(prompt) in capsys.readouterr().out
+
+
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "retry_queue" in capsys.readouterr().out

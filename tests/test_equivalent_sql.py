@@ -4,20 +4,39 @@ import pytest
 
 from offerchef.equivalent_sql import equivalent_sql, has_equivalent_sql
 from offerchef.registry import named_queries
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import AS_IF_HUGE, assert_same_table, run_sql, running_queries, session_settings
 
-pytestmark = pytest.mark.parametrize("query", list(filter(has_equivalent_sql, named_queries().values())))
+STATED = [query for query in named_queries().values() if has_equivalent_sql(query)]
 
+pytestmark = pytest.mark.parametrize("query", STATED)
 
-def check(spark, query, data_dir):
+
+def check(table, query, data_dir):
     expected = run_sql(data_dir, equivalent_sql(query))
-    assert_same_table(query(spark, data_dir), expected)
-    return expected.num_rows
+    assert expected.num_rows > 0
+    assert_same_table(table, expected)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    def outcome(self, request, spark, sample_dir):
+        with running_queries(request, spark, sample_dir) as outcome:
+            yield outcome
+
+    def test_result(self, outcome, query, sample_dir):
+        check(outcome(query).table, query, sample_dir)
 
+    def test_plan_has_no_cross_join_and_no_python_per_row(self, outcome, query):
+        for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert operator not in outcome(query).plan
 
-def test_on_sample_tables(spark, query, sample_dir):
-    assert check(spark, query, sample_dir) > 0
 
+class TestOnAwkwardRowsWithThePlansForHugeTables:
+    @pytest.fixture(scope="class")
+    def outcome(self, request, spark, awkward_dir):
+        with session_settings(spark, AS_IF_HUGE):
+            with running_queries(request, spark, awkward_dir) as outcome:
+                yield outcome
 
-def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, query, awkward_dir, as_if_huge):
-    assert check(spark, query, awkward_dir) > 0
+    def test_result(self, outcome, query, awkward_dir):
+        check(outcome(query).table, query, awkward_dir)

@@ -2,16 +2,21 @@
 
 import pytest
 
+from offerchef.plans.inputs import load_run_inputs
 from offerchef.registry import named_queries
-from tests.helpers import rows_of
+from tests.helpers import rows_of, running_queries
 
-QUERIES = named_queries()
 
+@pytest.mark.parametrize("query", named_queries().values())
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    def outcome(self, request, spark, empty_dir):
+        with running_queries(request, spark, empty_dir) as outcome:
+            yield outcome
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
-    if name == "load_run_inputs":
-        assert [row[3:] for row in rows] == [(0, 0, 0)] * 21
-    else:
-        assert rows == []
+    def test_gives_no_rows(self, outcome, query):
+        rows = rows_of(outcome(query).table)
+        if query is load_run_inputs:
+            assert [row[3:] for row in rows] == [(0, 0, 0)] * 21
+        else:
+            assert rows == []

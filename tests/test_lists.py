@@ -2,13 +2,13 @@ from dataclasses import replace
 
 import pytest
 
-from offerchef.companies import COMPANIES, Companies
+from offerchef.companies import COMPANIES, COMPANY_RULES, Companies
 from offerchef.dataset import Dataset
 from offerchef.operators.lists import article_lists
 from offerchef.plans.customers import customer_article_lists, recipe_prompts
 from offerchef.plans.matching import offers_for_customer
 from tests import by_hand
-from tests.helpers import assert_same_rows, rows_of, write_tables
+from tests.helpers import assert_same_rows, rows_of, session_settings, write_tables
 from tests.shop import BREAD, MILK, SOAP, offer, write_shop
 
 
@@ -73,6 +73,20 @@ def test_food_filter_is_configuration(spark, tmp_path):
     assert Dataset(spark, data_dir, filtering).prompts().first().prompt == "GR ['MILK']"
 
 
+def test_the_session_can_change_a_company_s_rules(spark, tmp_path):
+    data_dir = write_shop(tmp_path, [offer("a", MILK, opco="GR"), offer("a", SOAP, opco="GR")])
+    rules = '{"GR": {"food_only": true, "food_departments": ["GS20"]}}'
+    with session_settings(spark, {COMPANY_RULES: rules}):
+        assert recipe_prompts(spark, data_dir).first().prompt == "GR ['SOAP']"
+
+
+@pytest.mark.parametrize("rules", ["{", '{"GR": {"fod_only": true}}', '["GR"]'])
+def test_faulty_rules_are_refused(spark, tmp_path, rules):
+    with session_settings(spark, {COMPANY_RULES: rules}):
+        with pytest.raises(ValueError, match=COMPANY_RULES):
+            Dataset(spark, str(tmp_path))
+
+
 def test_quotes_in_a_looked_up_hash_are_plain_text(spark, tmp_path):
     # A made-up hash that would change the meaning of SQL it was pasted into.
     tricky = "x' OR '1'='1"

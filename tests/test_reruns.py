@@ -68,6 +68,12 @@ def test_redoing_a_day_replaces_only_that_day(spark, tmp_path, two_days):
     assert_same_rows(table, [TWO_DAYS_RECIPES[0], tuesday])
 
 
+def test_a_day_whose_redoing_fails_is_no_longer_finished(two_days, spy):
+    two_days.run()
+    replace(two_days, generator=Generator(replace(spy, refuses="MILK"))).redo("RS", MONDAY)
+    assert rows_of(two_days.finished_days()) == [("RS", TUESDAY)]
+
+
 def test_resume_reuses_answers_and_publishes_only_a_complete_day(spark, tmp_path, spy):
     morning = utc("2024-05-14 06:00")
     data_dir = write_shop(
@@ -93,14 +99,14 @@ def test_resume_reuses_answers_and_publishes_only_a_complete_day(spark, tmp_path
 
 def test_merging_a_day_twice_changes_nothing(spark, tmp_path, awkward_dir):
     def merge():
-        return standing.recipe_upsert(spark, awkward_dir, path=str(tmp_path)).drop("action")
+        return standing.recipe_upsert(spark, awkward_dir, folder=str(tmp_path)).drop("action")
 
     once = rows_of(merge())
     assert_same_rows(merge(), once)
 
 
 def test_failed_merge_leaves_the_old_table(spark, tmp_path, awkward_dir):
-    before = rows_of(standing.recipe_upsert(spark, awkward_dir, path=str(tmp_path)).drop("action"))
+    before = rows_of(standing.recipe_upsert(spark, awkward_dir, folder=str(tmp_path)).drop("action"))
     table = standing.standing_table(spark, str(tmp_path))
     doomed = table.read().withColumn("recipe", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
@@ -128,7 +134,11 @@ def test_distinct_prompts_are_asked_once_across_runs(spark, tmp_path, spy):
 
 def test_lasting_failures_get_a_table_of_their_own(spark, tmp_path):
     data_dir = write_shop(tmp_path, [offer("a", MILK)] + [offer("trade", MILK)] * 600)
-    calls.generate_with_failures(spark, data_dir, failure_path=f"{tmp_path}/failures")
+    note = tmp_path / "failures" / "_note"
+    note.parent.mkdir()
+    note.touch()
+    calls.generate_with_failures(spark, data_dir, folder=f"{tmp_path}/failures")
+    assert note.exists()
     failures = spark.read.parquet(f"{tmp_path}/failures").select("customer_hash", "error")
     assert rows_of(failures) == [("trade", "too_long")]
 

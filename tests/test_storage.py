@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from offerchef.sources.files import exists
 from offerchef.sources.keyed_table import KeyedTable
-from offerchef.sources.scratch import shared_folder, stage
+from offerchef.sources.scratch import shared_folder, stage, staged
 from tests.helpers import assert_same_rows, session_settings
 
 SCHEMA = "key string, value int"
@@ -32,6 +33,14 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert files and all(str(tmp_path) in path for path in files)
 
 
+def test_a_working_table_of_a_block_takes_nothing_else_with_it(spark):
+    lasting = stage(spark.range(3), "numbers")
+    with staged(spark.range(5), "numbers") as passing:
+        assert passing.count() == 5
+    assert not any(exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

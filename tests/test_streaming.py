@@ -8,8 +8,6 @@ from pyspark.errors import StreamingQueryException
 from offerchef.dataset import Dataset
 from offerchef.equivalent_sql import equivalent_sql
 from offerchef.operators.generation import DRY_RUN, Generator
-from offerchef.operators.replies import keyed_replies
-from offerchef.sources.tables import with_customer
 from offerchef.streaming import offers, recipes, replies
 from offerchef.streaming.source import arriving, replay
 from tests.by_hand import stand_in_recipe
@@ -39,8 +37,7 @@ class Landing:
         write_rows(self.folder / table / f"{self.n_files}.parquet", table, rows)
 
     def stream(self, table):
-        rows = arriving(self.spark, str(self.folder / table), table, files_per_batch=1)
-        return {OFFERS: with_customer, REPLIES: keyed_replies}.get(table, lambda same: same)(rows)
+        return arriving(self.spark, str(self.folder / table), table, files_per_batch=1)
 
 
 @pytest.fixture
@@ -89,7 +86,7 @@ def test_shuffled_rows_and_a_crash_after_writing(
 
 def test_replay_cuts_a_table_into_batches(spark, awkward_dir, folder):
     data, job = Dataset(spark, awkward_dir), offers.OfferDeduplication(spark, folder)
-    job.catch_up(with_customer(replay(data, OFFERS, batches=3)))
+    job.catch_up(replay(data, OFFERS, batches=3))
     assert_same_rows(job.allocations.read().select("batch_id").distinct(), [(0,), (1,), (2,)])
 
 
