@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_members, basket_totals, food_baskets
+from offerchef.baskets.food import basket_members, food_baskets, with_basket_total
 from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
 from offerchef.operators.joins import fits_broadcast, lookup, union_all
 from offerchef.operators.ordering import top_per_group
+from offerchef.session import shuffle_partitions, together
 from offerchef.sources.scratch import ship_library, stage
 
 SHORT_BASKET = 32
@@ -31,6 +32,7 @@ MIN_TOGETHER = 2
 _MEMBERS_PER_BAND = 200_000
 _PAIR = ["material_number", "companion", "opco"]
 _COMPANION = ["companion", "opco"]
+_TILE = ["opco", "seekers_band", "companions_band"]
 
 
 def top_companions(
@@ -47,13 +49,14 @@ def top_companions(
     limits = stage(reach.join(bars, ARTICLE, "left").fillna({"bar": MIN_TOGETHER}), "limits")
     small = fits_broadcast(limits)
 
-    # Each source gives at most a pair's true count, and some source gives that of every winner.
-    sources = [
-        leaders,
-        _completed_counts(pairs, members, limits, small),
-        _best_in_long_baskets(members, limits, small, count, band_size),
-    ]
-    best = union_all(sources).groupBy(_PAIR).agg(F.max("n_together").alias("n_together"))
+    from_long = together(
+        baskets.sparkSession,
+        lambda: _completed_counts(pairs, members, limits, small),
+        lambda: _best_in_long_baskets(members, limits, small, count, band_size),
+    )
+    # No candidate overstates its pair's count, and every winner comes with its true count.
+    candidates = union_all([leaders, *from_long])
+    best = candidates.groupBy(_PAIR).agg(F.max("n_together").alias("n_together"))
     return top_per_group(best, ARTICLE, order, count)
 
 
@@ -74,18 +77,20 @@ def _completed_counts(
 ) -> DataFrame:
     """The short pairs that reach their bar with the help of long baskets, and their full counts."""
     other_limits = limits.select(*ARTICLE, "n_long").toDF(*_COMPANION, "other_n_long")
-    is_rarer = F.col("n_long") <= F.col("other_n_long")
+    rarer_first = F.when(
+        F.col("n_long") <= F.col("other_n_long"), F.array("material_number", "companion")
+    ).otherwise(F.array("companion", "material_number"))
     pairs = lookup(pairs, limits, on=ARTICLE, small=small)
     contenders = (
         lookup(pairs, other_limits, on=_COMPANION, small=small)
         .where(F.col("n_together") + F.least("n_long", "other_n_long") >= F.col("bar"))
-        .withColumn("rare", F.when(is_rarer, F.col("material_number")).otherwise(F.col("companion")))
-        .withColumn("other", F.when(is_rarer, F.col("companion")).otherwise(F.col("material_number")))
+        .withColumns({"rarer": rarer_first[0], "other": rarer_first[1]})
     )
-    held = members.select("basket_id", F.col("material_number").alias("other"))
+    holders_of_rarer = members.withColumnRenamed("material_number", "rarer")
+    holders_of_other = members.select("basket_id", F.col("material_number").alias("other"))
     return (
-        lookup(contenders, members.withColumnRenamed("material_number", "rare"), on=["rare", "opco"])
-        .join(held, ["other", "basket_id"], "left_semi")
+        lookup(contenders, holders_of_rarer, on=["rarer", "opco"])
+        .join(holders_of_other, ["other", "basket_id"], "left_semi")
         .groupBy(*_PAIR, "bar")
         .agg((F.max("n_together") + F.sum("weight")).alias("n_together"))
         .where(F.col("n_together") >= F.col("bar"))
@@ -98,7 +103,8 @@ def _best_in_long_baskets(
     """The best companions by long baskets alone, for the materials to which that can matter.
 
     Seekers and companions are each hashed into bands of about ``band_size`` members. A task gets
-    one band of each, so a basket of any size is shared among tasks.
+    one band of each, a *tile*, so a basket of any size is shared among tasks. Baskets that are
+    equal within a tile are merged, which also keeps the tile of two hot materials small.
     """
     n_long = F.col("n_long")
     roles = {"seekers": n_long >= F.col("bar"), "companions": n_long >= MIN_TOGETHER}
@@ -110,7 +116,7 @@ def _best_in_long_baskets(
         return (
             lookup(members, limits.where(roles[role]), on=ARTICLE, how="left_semi", small=small)
             .groupBy("basket_id", "opco", "weight", band.alias(f"{role}_band"))
-            .agg(F.collect_list("material_number").alias(role))
+            .agg(F.sort_array(F.collect_list("material_number")).alias(role))
         )
 
     def search(tile: pa.Table) -> pa.Table:
@@ -118,12 +124,19 @@ def _best_in_long_baskets(
 
     ship_library(members.sparkSession)
     schema = "material_number string, companion string, opco string, n_together long"
-    tiles = banded("seekers").join(banded("companions"), ["basket_id", "opco", "weight"])
-    return tiles.groupBy("opco", "seekers_band", "companions_band").applyInArrow(search, schema)
+    tiles = (
+        banded("seekers")
+        .join(banded("companions"), ["basket_id", "opco", "weight"])
+        .groupBy(*_TILE, *roles)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    # A tile is much work for few bytes, so adaptive execution must not merge their partitions.
+    tiles = tiles.repartition(shuffle_partitions(members.sparkSession), *_TILE)
+    return tiles.groupBy(_TILE).applyInArrow(search, schema)
 
 
 def _search_tile(tile: pa.Table, count: int) -> pa.Table:
-    """Each seeker's best companions in a tile, which has one row per basket."""
+    """Each seeker's best companions in a tile, whose rows are weighted baskets."""
     companions, weights = tile["companions"].combine_chunks(), tile["weight"].to_numpy()
     names = sorted(companions.flatten().unique().to_pylist())
     ranks = pc.index_in(companions.flatten(), pa.array(names)).to_numpy()
@@ -170,12 +183,14 @@ def companion_articles(spark: SparkSession, data_dir: str, count: int = 2) -> Da
     """For each food article the others most often offered with it, and the lift of each pairing."""
     data = Dataset(spark, data_dir)
     baskets = food_baskets(data.offers, data.catalog)
-    counts = basket_members(baskets).groupBy(ARTICLE).agg(F.sum("weight").alias("n_material"))
-    counts = stage(counts, "material-counts")
+    materials = basket_members(baskets).groupBy(ARTICLE)
+    counts, ranked = together(
+        spark,
+        lambda: stage(materials.agg(F.sum("weight").alias("n_material")), "material-counts"),
+        lambda: stage(top_companions(baskets, count), "companions"),
+    )
+    ranked = lookup(ranked, counts.toDF(*_COMPANION, "n_companion"), on=_COMPANION)
     lift = F.col("n_together") / F.col("n_material") * F.col("total") / F.col("n_companion")
-    ranked = stage(top_companions(baskets, count).join(counts, ARTICLE), "companions")
-    return (
-        lookup(ranked, counts.toDF(*_COMPANION, "n_companion"), on=_COMPANION)
-        .join(F.broadcast(basket_totals(baskets)), "opco")
-        .select("opco", "material_number", "place", "companion", "n_together", lift.alias("lift"))
+    return with_basket_total(ranked.join(counts, ARTICLE), baskets).select(
+        "opco", "material_number", "place", "companion", "n_together", lift.alias("lift")
     )

@@ -5,11 +5,12 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_members, basket_totals, food_baskets
+from offerchef.baskets.food import basket_members, food_baskets, with_basket_total
 from offerchef.dataset import Dataset
 from offerchef.functions.per_company import by_opco
 from offerchef.keys import ARTICLE
 from offerchef.operators.ordering import top_per_group
+from offerchef.sources.literals import literal_frame
 
 
 def greedy_cover(baskets: DataFrame, steps: int) -> DataFrame:
@@ -29,7 +30,7 @@ def greedy_cover(baskets: DataFrame, steps: int) -> DataFrame:
             chosen[pick.opco].append(pick.material_number)
         uncovered = baskets.where(~F.arrays_overlap("materials", by_opco(chosen)))
     schema = "opco string, step int, material_number string, n_new bigint"
-    return baskets.sparkSession.createDataFrame(picks, schema)
+    return literal_frame(baskets.sparkSession, picks, schema)
 
 
 def fallback_ingredient_cover(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
@@ -37,9 +38,5 @@ def fallback_ingredient_cover(spark: SparkSession, data_dir: str, steps: int = 1
     data = Dataset(spark, data_dir)
     baskets = food_baskets(data.offers, data.catalog)
     covered = F.sum("n_new").over(Window.partitionBy("opco").orderBy("step"))
-    return (
-        greedy_cover(baskets, steps)
-        .join(F.broadcast(basket_totals(baskets)), "opco")
-        .withColumn("covered_share", covered / F.col("total"))
-        .drop("total")
-    )
+    picks = with_basket_total(greedy_cover(baskets, steps), baskets)
+    return picks.withColumn("covered_share", covered / F.col("total")).drop("total")

@@ -30,9 +30,10 @@ def basket_members(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("material_number", F.explode("materials")).drop("materials")
 
 
-def basket_totals(baskets: DataFrame) -> DataFrame:
-    """Each company's number of baskets as ``total``, equal ones counted separately."""
-    return baskets.groupBy("opco").agg(F.sum("weight").alias("total"))
+def with_basket_total(rows: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add the company's number of baskets as ``total``, equal ones counted separately."""
+    one_row_per_company = baskets.groupBy("opco").agg(F.sum("weight").alias("total"))
+    return rows.join(F.broadcast(one_row_per_company), "opco")
 
 
 def basket_text(materials: Column | str) -> Column:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.baskets.food import basket_text, basket_totals, food_baskets
+from offerchef.baskets.food import basket_text, food_baskets, with_basket_total
 from offerchef.dataset import Dataset
 from offerchef.operators.joins import lookup, union_all
 from offerchef.sources.scratch import stage
@@ -28,8 +28,8 @@ def frequent_sets(
     is_frequent = (n_baskets >= min_baskets) & (
         n_baskets * min_support.denominator >= F.col("total") * min_support.numerator
     )
-    growing = baskets.join(F.broadcast(basket_totals(baskets)), "opco")
-    growing = growing.withColumn("stem", F.array().cast("array<string>"))
+    empty_set = F.array().cast("array<string>")
+    growing = with_basket_total(baskets.withColumn("stem", empty_set), baskets)
     levels = []
     for size in range(1, max_size + 1):
         if levels:

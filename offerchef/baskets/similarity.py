@@ -121,7 +121,8 @@ def _at_least(share: Fraction, size: Column) -> Column:
 def _cores(baskets: DataFrame) -> DataFrame:
     """Each short basket's cores, with how many materials it ``dropped`` and has left to ``spare``.
 
-    A core is identified by two 64-bit hashes, which keeps the shuffle narrow.
+    A core is identified by two 64-bit hashes, which keeps the shuffle narrow. The broadcast ways to
+    drop materials are a fixed table of fewer than 2,000 rows.
     """
     size, mask = F.col("size"), F.col("mask")
     kept = size - F.bit_count(mask)

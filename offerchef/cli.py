@@ -176,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--format", default=Lake.table_format, help="of masters and recipes")
         options.add_argument("--master-subfolder", default="", help="if masters lie a level deeper")
         options.add_argument("--recipe-folder", default=Lake.recipe_folder, help="in each company")
-        options.add_argument("--table-prefix", default=Lake.table_prefix, help="may name a database")
+        options.add_argument("--table-prefix", default=Lake.table_prefix, help="of recipe tables")
 
     daily.add_argument("--settings", required=True, help="Parquet table of the companies' prompts")
     companies = daily.add_mutually_exclusive_group(required=True)

@@ -22,7 +22,7 @@ from offerchef.operators.ordering import top_per_group
 from offerchef.sources.scratch import ship_library, stage
 
 # Each of a company's largest departments gets an axis of its own, and any others share axis 0. This
-# bounds the size of the centres. Reported distances keep all departments apart.
+# bounds the centres and the broadcast list of axes. Reported distances keep all departments apart.
 _AXES = 256
 
 _SEGMENT = ["opco", "segment"]
@@ -135,7 +135,7 @@ def _nearest(centres: dict[str, np.ndarray]) -> Column:
 
 
 def customer_taste_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Each customer's segment by offered departments, so that recipe styles can be set per segment."""
+    """Each customer's segment by offered departments, for setting a recipe style per segment."""
     data = Dataset(spark, data_dir)
     vectors = stage(taste_vectors(data.offers, data.catalog), "taste-vectors")
     return with_distances(assign_segments(vectors, k))

@@ -32,7 +32,11 @@ class TransientModelError(ModelError):
 
 
 class ChatModel(Protocol):
-    """Any picklable object with this method. Each task gets a copy and may call it from threads."""
+    """Any picklable object of this shape. Each task gets a copy and may call it from threads."""
+
+    @property
+    def label(self) -> str:
+        """Who answers. Cached answers are reused only by a model with the same label."""
 
     def complete(self, request: ChatRequest) -> str:
         """Return the model's answer, or raise ``ModelError``."""

@@ -33,6 +33,10 @@ class HostedChatModel:
         if not self.url.startswith("https://"):
             raise ValueError("The model's address must start with https://")
 
+    @property
+    def label(self) -> str:
+        return self.name or self.url.partition("?")[0]
+
     def complete(self, request: ChatRequest) -> str:
         try:
             with urllib.request.urlopen(self._post(request), timeout=self.timeout_seconds) as reply:

@@ -14,6 +14,8 @@ def _digest(prompt: str) -> str:
 class StandInModel:
     """Answers with a digest of the prompt, which shows exactly what was asked."""
 
+    label = "stand-in"
+
     def complete(self, request: ChatRequest) -> str:
         return f"recipe:{_digest(request.prompt)}"
 

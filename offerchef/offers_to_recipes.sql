@@ -2,7 +2,7 @@
 WITH
 offers AS (
     SELECT opco, offer_date, promotion_header_id,
-           CASE opco WHEN 'RS' THEN loyalty_card_hash ELSE customer_public_hash END AS customer_hash,
+           if(opco = 'RS', loyalty_card_hash, customer_public_hash) AS customer_hash,
            material_number, received_at
     FROM personal_offers
 ),

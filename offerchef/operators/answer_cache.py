@@ -15,37 +15,29 @@ _SCHEMA = "request_key string, recipe string"
 
 @dataclass(frozen=True)
 class AnswerCache:
-    """One model's answers at ``path``, keyed by a digest of company, system message and prompt.
+    """Answers at ``path``, keyed by a digest of model, company, system message and prompt.
 
-    New answers are appended in ``commits`` instalments, so a stop loses at most one of them.
+    New answers are appended in the generator's instalments, so a stop loses at most one of them.
     Failed calls are not stored and are made again next time. One job at a time may fill a cache.
     """
 
     spark: SparkSession
     path: str
-    commits: int = 1
 
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, _SCHEMA)
 
     def answer(self, requests: DataFrame, generator: Generator) -> DataFrame:
         """Add ``recipe`` to each request, null if its call failed. Only new prompts are asked."""
-        key = F.sha2(F.to_json(F.array("opco", "system_message", "prompt")), 256)
-        keyed = stage(requests.withColumn("request_key", key), "requests")
+        request = F.array(F.lit(generator.model.label), "opco", "system_message", "prompt")
+        keyed = stage(requests.withColumn("request_key", F.sha2(F.to_json(request), 256)), "keyed")
         self._fill(keyed, generator)
         answered = salted_join(keyed, self.read(), on=["request_key"], how="left")
         return answered.drop("request_key")
 
     def _fill(self, keyed: DataFrame, generator: Generator) -> None:
-        missing = (
-            keyed.select("request_key", "system_message", "prompt")
-            .distinct()
-            .join(self.read(), "request_key", "left_anti")
-            .withColumn("instalment", F.pmod(F.xxhash64("request_key"), F.lit(self.commits)))
-        )
-        if self.commits > 1:
-            missing = stage(missing, "missing", "instalment")
-        for instalment in range(self.commits):
-            answers = generator.calls(missing.where(F.col("instalment") == instalment))
-            usable = answers.where(F.col("error").isNull()).select("request_key", "recipe")
-            usable.write.mode("append").parquet(self.path)
+        distinct = keyed.select("request_key", "system_message", "prompt").distinct()
+        missing = distinct.join(self.read(), "request_key", "left_anti")
+        for instalment in generator.instalments(missing):
+            usable = generator.calls(instalment).where(F.col("error").isNull())
+            usable.select("request_key", "recipe").write.mode("append").parquet(self.path)

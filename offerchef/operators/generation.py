@@ -12,7 +12,11 @@ from pyspark.sql.types import StructType
 
 from offerchef.models.chat import ChatModel, ChatRequest, ModelError, TransientModelError
 from offerchef.models.stand_in import StandInModel
-from offerchef.sources.scratch import new_folder, ship_library, store
+from offerchef.sources.files import data_files, read_or_empty
+from offerchef.sources.scratch import new_folder, ship_library, stage
+
+# About half an hour of one task's work, at eight open calls of six seconds each.
+COMMIT_EVERY = 2_000
 
 _MESSAGES = ["system_message", "prompt"]
 
@@ -26,6 +30,9 @@ class Generator:
 
     Each task keeps ``calls_per_task`` calls open. ``max_in_flight`` limits the open calls of the
     whole cluster by limiting the number of tasks; None uses every task slot and saves a shuffle.
+
+    With ``commit_every``, answers are stored after about that many calls per task, which bounds
+    what a lost executor or a stop can cost.
     """
 
     model: ChatModel
@@ -33,11 +40,13 @@ class Generator:
     backoff_seconds: float = 1.0
     max_in_flight: int | None = None
     calls_per_task: int = 1
+    commit_every: int | None = None
 
     def __post_init__(self) -> None:
-        limits = (self.max_attempts, self.max_in_flight, self.calls_per_task)
-        if any(limit is not None and limit < 1 for limit in limits):
-            raise ValueError("max_attempts, max_in_flight and calls_per_task must be at least 1")
+        for limit in ("max_attempts", "max_in_flight", "calls_per_task", "commit_every"):
+            value = getattr(self, limit)
+            if value is not None and value < 1:
+                raise ValueError(f"{limit} must be at least 1, not {value}")
 
     def generate(self, requests: DataFrame) -> DataFrame:
         """Replace ``system_message`` and ``prompt`` by ``recipe``, ``error`` and ``attempts``.
@@ -45,21 +54,37 @@ class Generator:
         The answers are stored before they are returned, so using them twice does not pay twice.
         They stay in the shared folder after the run, in case a later step fails.
         """
-        return store(self.calls(requests), new_folder(requests.sparkSession, "answers"))
+        path = new_folder(requests.sparkSession, "answers")
+        for instalment in self.instalments(requests):
+            self.calls(instalment).write.mode("append").parquet(path)
+        return read_or_empty(requests.sparkSession, path, _answer_schema(requests))
+
+    def instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Cut the requests into the parts whose answers are to be stored one after the other."""
+        if self.commit_every is None:
+            yield requests
+            return
+        spark = requests.sparkSession
+        paths = data_files(stage(requests, "requests", rows_per_file=self.commit_every))
+        n_tasks = self._tasks or spark.sparkContext.defaultParallelism
+        for start in range(0, len(paths), n_tasks):
+            yield spark.read.schema(requests.schema).parquet(*paths[start : start + n_tasks])
 
     def calls(self, requests: DataFrame) -> DataFrame:
         """The lazy form of ``generate``, for a caller that writes the result exactly once."""
         ship_library(requests.sparkSession)
-        if self.max_in_flight is not None:
-            requests = requests.repartition(self.max_in_flight // self._threads)
-        answered = StructType([field for field in requests.schema if field.name not in _MESSAGES])
-        answered.add("recipe", "string").add("error", "string").add("attempts", "integer")
-        return requests.mapInArrow(self._answer_batches, answered)
+        if self._tasks:
+            requests = requests.repartition(self._tasks)
+        return requests.mapInArrow(self._answer_batches, _answer_schema(requests))
 
     @property
     def _threads(self) -> int:
         return min(self.calls_per_task, self.max_in_flight or self.calls_per_task)
 
+    @property
+    def _tasks(self) -> int | None:
+        return self.max_in_flight // self._threads if self.max_in_flight else None
+
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self._threads) as pool:
             ask_each = pool.map if self._threads > 1 else map
@@ -96,4 +121,9 @@ class Generator:
         return self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)
 
 
+def _answer_schema(requests: DataFrame) -> StructType:
+    kept = StructType([field for field in requests.schema if field.name not in _MESSAGES])
+    return kept.add("recipe", "string").add("error", "string").add("attempts", "integer")
+
+
 DRY_RUN = Generator(StandInModel())

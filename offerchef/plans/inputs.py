@@ -11,7 +11,8 @@ from offerchef.functions.dates import parse_day
 from offerchef.keys import ALLOCATION, COMPANY_DAY
 from offerchef.operators.joins import union_all
 from offerchef.session import side_by_side, together
-from offerchef.sources.lake import Lake
+from offerchef.sources.lake import Lake, sql_name
+from offerchef.sources.literals import literal_frame
 from offerchef.sources.scratch import new_folder
 
 
@@ -50,7 +51,8 @@ def describe_views(spark: SparkSession, views: dict[tuple[str, str], str]) -> Da
             F.count_distinct("value").alias("n_distinct"),
         )
     )
-    return spark.createDataFrame(columns, key).join(counts, key, "left").fillna(0)
+    expected = literal_frame(spark, columns, "opco string, input_name string, column_name string")
+    return expected.join(counts, key, "left").fillna(0)
 
 
 def load_run_inputs(spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY) -> DataFrame:
@@ -60,7 +62,7 @@ def load_run_inputs(spark: SparkSession, data_dir: str, day: date | str = DEFAUL
 
     def load(opco: str) -> dict[str, str]:
         restore_inputs(data, lake, opco, day)
-        return lake.load(opco, day).register_views(opco.lower())
+        return lake.load(opco, day).register_views(sql_name(opco))
 
     loaded = zip(data.prompter.opcos, side_by_side(spark, load, data.prompter.opcos))
     return describe_views(
@@ -90,3 +92,12 @@ def article_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     key = article_key("article_number").alias("article_key")
     articles = Dataset(spark, data_dir).table("articles")
     return articles.select("opco", "article_number", key, "article_ft")
+
+
+def hierarchy_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hierarchy row with its key, and whether its company takes the department for food."""
+    data = Dataset(spark, data_dir)
+    key = article_key("article_number").alias("article_key")
+    return data.table("article_hierarchy").select(
+        "opco", "article_number", key, "department", data.companies.is_food().alias("is_food")
+    )

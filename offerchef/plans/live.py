@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.models.hosted import HostedChatModel
-from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.generation import COMMIT_EVERY, DRY_RUN, Generator
 from offerchef.plans.daily import rehearsal
 
 MODEL_SETTINGS = "spark.offerchef.model"
@@ -35,21 +35,25 @@ def hosted_generator(spark: SparkSession) -> Generator | None:
         max_attempts=int(setting("maxAttempts", "5")),
         max_in_flight=int(setting("maxInFlight", "64")),
         calls_per_task=int(setting("callsPerTask", "8")),
+        commit_every=int(setting("commitEvery", str(COMMIT_EVERY))),
     )
 
 
 def recipe_job_live_model(
-    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    generator: Generator | None = None,
 ) -> DataFrame:
     """The daily job for every company with real recipes from the configured hosted model.
 
     It publishes to a scratch lake. If no model is configured it warns and makes a dry run; the
     ``model`` column always says who wrote the text.
     """
-    generator = hosted_generator(spark)
+    generator = generator or hosted_generator(spark)
     if generator is None:
         log.warning("%s.url is not set: these are stand-in answers, not recipes", MODEL_SETTINGS)
-    author = (generator.model.name or "hosted") if generator else "stand-in"
+        generator = DRY_RUN
     data = Dataset(spark, data_dir)
-    job = rehearsal(data, data.prompter.opcos, day, generator or DRY_RUN)
-    return job.run_all(day).withColumn("model", F.lit(author))
+    job = rehearsal(data, data.prompter.opcos, day, generator)
+    return job.run_all(day).withColumn("model", F.lit(generator.model.label))

@@ -1,5 +1,6 @@
 """Recovering recipes from the logs of runs that were stopped or never published."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.dates import parse_day
 from offerchef.keys import COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.answer_cache import AnswerCache
-from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.generation import COMMIT_EVERY, DRY_RUN, Generator
 from offerchef.operators.joins import join_null_safe, union_all
 from offerchef.operators.replies import answered_requests, latest_recipe
 from offerchef.plans.inputs import scratch_lake
@@ -79,5 +80,5 @@ def recipe_job_resume(
     """
     data = Dataset(spark, data_dir)
     lake = Lake(spark, folder, data.companies) if folder else scratch_lake(data)
-    cache = AnswerCache(spark, f"{lake.root}/AnswerCache", commits=3)
-    return resume_day(data, day, lake, cache, generator)
+    generator = replace(generator, commit_every=generator.commit_every or COMMIT_EVERY)
+    return resume_day(data, day, lake, AnswerCache(spark, f"{lake.root}/AnswerCache"), generator)

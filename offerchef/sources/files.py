@@ -1,8 +1,12 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop-style path."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from offerchef.sources.literals import literal_frame
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a path, with the session's storage credentials."""
@@ -34,6 +38,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(table: DataFrame) -> list[str]:
+    """The files that a table is read from, spelled as paths and not as URIs."""
+    return sorted(map(unquote, table.inputFiles()))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file; fails if it exists."""
     file_system, location = resolve(spark, path)
@@ -44,13 +53,8 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that may not have been written yet."""
     if not exists(spark, path):
-        return empty_frame(spark, schema)
+        return literal_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)

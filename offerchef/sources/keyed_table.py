@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.sources import files
+from offerchef.sources.literals import literal_frame
 
 _COMMITTED = "_committed"
 
@@ -32,7 +33,7 @@ class KeyedTable:
         folders = [f"{self.path}/{name}" for name in self._live_revisions()]
         schema = f"{self.schema}, revision bigint"
         if not folders:
-            return files.empty_frame(self.spark, schema)
+            return literal_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*folders)
         return rows if len(folders) == 1 else self._newest(rows)
 

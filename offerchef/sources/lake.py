@@ -1,5 +1,6 @@
 """The folders of the daily job: one dated offer file and two master tables per company."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -28,6 +29,11 @@ class InputError(Exception):
     """An input of a run is missing or lacks a column."""
 
 
+def sql_name(opco: str) -> str:
+    """A company's code as part of a table or view name. No two codes give the same name."""
+    return opco.lower() if re.fullmatch("[A-Z0-9]+", opco) else f"x_{opco.encode().hex()}"
+
+
 class RunInputs(NamedTuple):
     """What one company's run reads. Each frame carries ``opco``, and offers ``offer_date`` too."""
 
@@ -77,7 +83,7 @@ class Lake:
         return self._path(opco, "RecipeFailures", day.isoformat())
 
     def recipe_table(self, opco: str) -> str:
-        return f"{self.table_prefix}_{opco.lower()}"
+        return f"{self.table_prefix}_{sql_name(opco)}"
 
     def load(self, opco: str, day: date) -> RunInputs:
         """Open a run's three inputs, with every value an untrimmed string."""
@@ -127,8 +133,10 @@ class Lake:
             raise InputError(f"The input {path} does not exist")
         return path
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *filter(None, parts)])
+    def _path(self, opco: str, *parts: str) -> str:
+        if "/" in opco or not opco.strip("."):
+            raise ValueError(f"The opco {opco!r} cannot be the name of a folder")
+        return "/".join([self.root.rstrip("/"), opco, *filter(None, parts)])
 
 
 def _needed_columns(rows: DataFrame, path: str, needed: list[str]) -> DataFrame:

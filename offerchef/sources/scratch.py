@@ -35,20 +35,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/offerchef/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` exactly once, into a new working table that ends with the application.
 
     This cuts the lineage, fixes values that would differ if computed again, and gives later plans
     column pruning and a true size.
     """
     own_folder = new_folder(rows.sparkSession, purpose)
-    table = store(rows, own_folder, *partition_by)
+    table = store(rows, own_folder, rows_per_file)
     file_system, location = files.resolve(rows.sparkSession, own_folder)
     file_system.deleteOnExit(location)
     return table

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from offerchef.operators.joins import longs_fit_broadcast, lookup
 from offerchef.sources import files
-from offerchef.sources.dated import replace_partitions
+from offerchef.sources.literals import literal_frame
 
 
 @dataclass(frozen=True)
 class DayLog:
-    """Rows of ``schema`` at ``path``, partitioned by its date column ``day`` and by ``batch_id``."""
+    """Rows of ``schema`` at ``path``, partitioned by its date column ``day`` and ``batch_id``."""
 
     spark: SparkSession
     path: str
@@ -26,9 +26,13 @@ class DayLog:
     day: str = "offer_date"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows. Writing the same batch again replaces them."""
-        rows = rows.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(rows, self.path, [self.day, "batch_id"])
+        """Add a batch's rows, without a shuffle. Writing the same batch again replaces them."""
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .write.partitionBy(self.day, "batch_id")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite")
+        )
 
     def read(self) -> DataFrame:
         return files.read_or_empty(self.spark, self.path, self._stored_schema)
@@ -38,7 +42,7 @@ class DayLog:
         folders = [f"{self.path}/{self.day}={day}" for day in days]
         folders = [folder for folder in folders if files.exists(self.spark, folder)]
         if not folders:
-            return files.empty_frame(self.spark, self._stored_schema)
+            return literal_frame(self.spark, [], self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*folders).where(F.col("batch_id") < batch_id)
 
@@ -53,7 +57,8 @@ class DayLog:
         key_hash = F.xxhash64(*key).alias("key_hash")
         stored = self.read_before(before, rows_per_day).select("*", key_hash)
         wanted = batch.select(key_hash).distinct()
-        return lookup(stored, wanted, on=["key_hash"], how="left_semi", small=small).drop("key_hash")
+        related = lookup(stored, wanted, on=["key_hash"], how="left_semi", small=small)
+        return related.drop("key_hash")
 
     @property
     def _stored_schema(self) -> str:
@@ -61,6 +66,6 @@ class DayLog:
 
 
 def last_written(rows: DataFrame, key: list[str]) -> DataFrame:
-    """For a log in which a batch rewrites all rows of a key: each key's rows from its last batch."""
+    """Each key's rows from its last batch, in a log where a batch rewrites all rows of a key."""
     age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("batch_id")))
     return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")

@@ -22,7 +22,7 @@ _CUSTOMER_DAY_SCHEMA = "opco string, customer_hash string, offer_date date"
 class RecipePublishing(StreamJob):
     """Gives each customer the recipe for their newest offer day, redone when that day grows.
 
-    Offers for a day that a newer one has superseded cost no call. A failed call leaves a null recipe.
+    Offers for a superseded day cost no call. A failed call leaves a null recipe.
     """
 
     def __init__(

@@ -145,12 +145,13 @@ def _file_lines() -> list[tuple]:
         return f"{folder}/{opco}/PersonalOffers/{day}/offer_allocations_{name}"
 
     header = "promotion_header_id,loyalty_card_hash,material_number"
+    reordered_header = '"MATERIAL_NUMBER",x,Loyalty_Card_Hash,promotion_header_id'
     greek_header = "promotion_header_id,customer_public_hash,material_number"
     body = ["7,a,1", "9,a,2", "9,a,2", "", ",,", '"","x,y","3"', "9,new", "9,c1,4,more", " 9, a,5 "]
     damaged = ['9,"open,1', '9,a"b,1', '"a""b",c,1', '"a"b,c,1', ' "a",b,1']
     files = {
         path(): [header, *body, *damaged],
-        path("bom"): [f'{_BOM}"MATERIAL_NUMBER",x,Loyalty_Card_Hash,promotion_header_id', "6,,c2,9"],
+        path("bom"): [_BOM + reordered_header, "6,,c2,9"],
         path(opco="GR", day="2024-02-29"): [greek_header, *body],
         path("header-only"): [header],
         path("wrong-customer", "GR"): [header, *body],

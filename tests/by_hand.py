@@ -16,9 +16,10 @@ def is_food(opco: str, department: str | None) -> bool:
 
 def offers(data_dir: str) -> list[tuple]:
     """(opco, day, customer, material) of every offer."""
+    columns = ["opco", "offer_date", "loyalty_card_hash", "customer_public_hash", "material_number"]
     return [
         (opco, day, card if opco == "RS" else public, material)
-        for _, card, public, material, opco, day, _ in read_rows(data_dir, "personal_offers")
+        for opco, day, card, public, material in read_rows(data_dir, "personal_offers", columns)
     ]
 
 

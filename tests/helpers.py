@@ -54,8 +54,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def read_rows(data_dir: str, table: str) -> list[tuple]:
-    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet"))
+def read_rows(data_dir: str, table: str, columns: list[str] | None = None) -> list[tuple]:
+    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet", columns=columns))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -1,6 +1,7 @@
 """A model that keeps a record of its calls where the test can read it."""
 
 import json
+import os
 import sys
 import time
 import uuid
@@ -24,6 +25,7 @@ class SpyModel:
     throttles: str | None = None
     crashes: str | None = None
     seconds: float = 0.0
+    label: str = "spy"
 
     def complete(self, request: ChatRequest) -> str:
         started = time.time()
@@ -45,3 +47,17 @@ class SpyModel:
 
     def prompts(self) -> list[str]:
         return sorted(call["prompt"] for call in self.calls())
+
+
+@dataclass(frozen=True)
+class DyingModel(SpyModel):
+    """Takes its whole task down the first time that it has answered ``fatal_prompt``."""
+
+    fatal_prompt: str = ""
+
+    def complete(self, request: ChatRequest) -> str:
+        answer, grave = super().complete(request), self.folder.with_suffix(".died")
+        if request.prompt == self.fatal_prompt and not grave.exists():
+            grave.touch()
+            os._exit(1)
+        return answer

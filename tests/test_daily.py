@@ -93,6 +93,14 @@ def test_bad_parameters_are_refused(shop, opco, day):
         daily.rehearsal(shop, [], TUESDAY).run(opco, day)
 
 
+def test_no_company_code_leads_into_another_s_folder_or_table(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    assert len({lake.recipe_table(opco).lower() for opco in ("RS", "rs", "R-S", "R S")}) == 4
+    for opco in ("", "..", "RS/../GR"):
+        with pytest.raises(ValueError):
+            lake.recipe_path(opco)
+
+
 def test_failed_customers_are_set_aside(spark, shop, tmp_path):
     job = daily.rehearsal(shop, ["RS"], TUESDAY, Generator(SpyModel(tmp_path / "calls", "MILK")))
     assert_same_rows(job.run("RS", TUESDAY).select("customer_hash"), [("b",), ("c",)])

@@ -19,7 +19,8 @@ def check(table, query, data_dir):
 
 class TestOnSampleTables:
     @pytest.fixture(scope="class")
-    def outcome(self, request, spark, sample_dir):
+    @classmethod
+    def outcome(cls, request, spark, sample_dir):
         with running_queries(request, spark, sample_dir) as outcome:
             yield outcome
 
@@ -33,7 +34,8 @@ class TestOnSampleTables:
 
 class TestOnAwkwardRowsWithThePlansForHugeTables:
     @pytest.fixture(scope="class")
-    def outcome(self, request, spark, awkward_dir):
+    @classmethod
+    def outcome(cls, request, spark, awkward_dir):
         with session_settings(spark, AS_IF_HUGE):
             with running_queries(request, spark, awkward_dir) as outcome:
                 yield outcome

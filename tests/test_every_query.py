@@ -10,7 +10,8 @@ from tests.helpers import rows_of, running_queries
 @pytest.mark.parametrize("query", named_queries().values())
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def outcome(self, request, spark, empty_dir):
+    @classmethod
+    def outcome(cls, request, spark, empty_dir):
         with running_queries(request, spark, empty_dir) as outcome:
             yield outcome
 

@@ -1,10 +1,10 @@
 import pytest
 
 from offerchef.operators.answer_cache import AnswerCache
-from offerchef.operators.generation import Generator
+from offerchef.operators.generation import DRY_RUN, Generator
 from tests.by_hand import stand_in_recipe
 from tests.helpers import assert_same_rows
-from tests.spy import SpyModel
+from tests.spy import DyingModel, SpyModel
 
 
 def requests(spark, prompts):
@@ -47,9 +47,9 @@ def test_limits_must_be_positive(tmp_path):
 
 
 def test_cache_asks_only_for_what_it_lacks(spark, tmp_path, both_plans):
-    cache = AnswerCache(spark, str(tmp_path / "cache"), commits=2)
+    cache = AnswerCache(spark, str(tmp_path / "cache"))
     first = SpyModel(tmp_path / "first", refuses="b")
-    answers = cache.answer(requests(spark, "aaaaaab"), Generator(first))
+    answers = cache.answer(requests(spark, "aaaaaab"), Generator(first, commit_every=1))
     expected = [("a", stand_in_recipe("a"))] * 6 + [("b", None)]
     assert_same_rows(answers.select("label", "recipe"), expected)
     assert first.prompts() == ["a", "b"]
@@ -60,19 +60,47 @@ def test_cache_asks_only_for_what_it_lacks(spark, tmp_path, both_plans):
     assert second.prompts() == ["b", "c"]
 
 
+def test_cache_keeps_the_answers_of_different_models_apart(spark, tmp_path):
+    cache, spy = AnswerCache(spark, str(tmp_path / "cache")), SpyModel(tmp_path / "calls")
+    cache.answer(requests(spark, "a"), DRY_RUN)
+    assert cache.answer(requests(spark, "a"), Generator(spy)).count() == 1
+    assert spy.prompts() == ["a"]
+
+
+def test_instalments_are_bounded_and_hold_every_request_once(spark, tmp_path):
+    generator = Generator(SpyModel(tmp_path), max_in_flight=2, commit_every=4)
+    prompts = sorted(map(str, range(30)))
+    parts = list(generator.instalments(requests(spark, prompts).coalesce(1)))
+    assert [part.count() for part in parts] == [8, 8, 8, 6]
+    answers = generator.generate(requests(spark, prompts)).select("label", "recipe")
+    assert_same_rows(answers, [(prompt, stand_in_recipe(prompt)) for prompt in prompts])
+    assert generator.model.prompts() == prompts
+
+
+def test_a_lost_task_repeats_only_its_uncommitted_calls(spark, tmp_path):
+    model = DyingModel(tmp_path / "calls", fatal_prompt="27")
+    prompts = sorted(map(str, range(30)))
+    generator = Generator(model, max_in_flight=2, commit_every=5)
+    answers = generator.generate(requests(spark, prompts).coalesce(1)).select("label", "recipe")
+    assert_same_rows(answers, [(prompt, stand_in_recipe(prompt)) for prompt in prompts])
+    assert model.prompts().count("27") == 2
+    assert len(model.calls()) <= len(prompts) + 2 * 5
+
+
 def test_a_stop_keeps_the_instalments_already_stored(spark, tmp_path):
-    cache = AnswerCache(spark, str(tmp_path / "cache"), commits=3)
+    cache = AnswerCache(spark, str(tmp_path / "cache"))
     prompts = sorted(map(str, range(30)))
     spy = SpyModel(tmp_path / "calls")
 
-    class StopsAfterOneInstalment:
+    class StopsAfterOneInstalment(Generator):
         def calls(self, pending):
             if spy.calls():
                 raise KeyboardInterrupt
             return Generator(spy).calls(pending)
 
+    stopping = StopsAfterOneInstalment(spy, max_in_flight=2, commit_every=5)
     with pytest.raises(KeyboardInterrupt):
-        cache.answer(requests(spark, prompts), StopsAfterOneInstalment())
+        cache.answer(requests(spark, prompts), stopping)
     assert 0 < cache.read().count() < 30
     cache.answer(requests(spark, prompts), Generator(spy))
     assert spy.prompts() == prompts

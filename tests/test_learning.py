@@ -60,7 +60,8 @@ def test_segments(spark, request, tables, error_left):
     assert sorted(zip(result.opco, result.customer_hash)) == sorted(counts)
 
     for opco, rows in result.groupby("opco"):
-        matrix = np.array([[counts[opco, who][axis] for axis in axes] for who in rows.customer_hash])
+        tallies = [counts[opco, customer] for customer in rows.customer_hash]
+        matrix = np.array([[tally[axis] for axis in axes] for tally in tallies])
         vectors, segments = matrix / matrix.sum(axis=1, keepdims=True), rows.segment.to_numpy()
         means = {segment: vectors[segments == segment].mean(axis=0) for segment in set(segments)}
         distances = ((vectors - [means[segment] for segment in segments]) ** 2).sum(axis=1)

@@ -63,7 +63,8 @@ def test_lengths_equal_those_of_the_rendered_prompts(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     lengths = data.prompter.prompt_lengths(data.offers, data.catalog)
     expected = [(*key, len(prompt)) for key, prompt in by_hand.prompts(awkward_dir).items()]
-    assert_same_rows(lengths.select("opco", "offer_date", "customer_hash", "prompt_chars"), expected)
+    columns = ["opco", "offer_date", "customer_hash", "prompt_chars"]
+    assert_same_rows(lengths.select(columns), expected)
 
 
 def test_food_filter_is_configuration(spark, tmp_path):

@@ -54,8 +54,9 @@ def test_damaged_hashes_are_traced_within_their_company(spark, tmp_path):
 
 
 def test_a_request_is_outdated_only_by_a_listed_offer_after_the_last_one(spark, tmp_path):
-    offers = [offer("late", MILK), offer("late", BREAD, at="13:00"), offer("soap", SOAP, at="13:00")]
-    offers += [offer("resent", MILK, at="13:00"), offer("just", MILK, at="12:00")]
+    offers = [offer("late", MILK), offer("just", MILK, at="12:00")]
+    afternoon = {"late": BREAD, "soap": SOAP, "resent": MILK}
+    offers += [offer(customer, material, at="13:00") for customer, material in afternoon.items()]
     sent = [(name, NOON) for name in ("late", "soap", "resent", "just")]
     sent += [("resent", utc("2024-05-14 14:00"))]
     requests = [(1, c_id, name, "RS", TUESDAY, at, 9) for c_id, (name, at) in enumerate(sent)]
@@ -64,9 +65,9 @@ def test_a_request_is_outdated_only_by_a_listed_offer_after_the_last_one(spark,
 
 
 def test_a_call_that_starts_as_another_ends_does_not_overlap_it(spark, tmp_path):
-    calls = [(0, 2), (2, 6), (3, 5), (5, 8)]
+    calls, failed = [(0, 2), (2, 6), (3, 5), (5, 8)], ("timeout", None, None, None)
     replies = [
-        (end, 1, 1, NOON + timedelta(seconds=end), "timeout", None, None, None, 1000 * (end - start))
+        (end, 1, 1, NOON + timedelta(seconds=end), *failed, 1000 * (end - start))
         for start, end in calls * 2
     ]
     result = run_concurrency(spark, write_tables(tmp_path, model_replies=replies))

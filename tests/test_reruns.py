@@ -106,7 +106,8 @@ def test_merging_a_day_twice_changes_nothing(spark, tmp_path, awkward_dir):
 
 
 def test_failed_merge_leaves_the_old_table(spark, tmp_path, awkward_dir):
-    before = rows_of(standing.recipe_upsert(spark, awkward_dir, folder=str(tmp_path)).drop("action"))
+    merged = standing.recipe_upsert(spark, awkward_dir, folder=str(tmp_path))
+    before = rows_of(merged.drop("action"))
     table = standing.standing_table(spark, str(tmp_path))
     doomed = table.read().withColumn("recipe", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
