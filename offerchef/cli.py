@@ -7,11 +7,13 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerchef.companies import configured_companies
 from offerchef.dataset import Dataset
 from offerchef.functions.dates import parse_day
+from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.operators.prompts import Prompter
 from offerchef.plans.daily import DailyJob
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(build_session(args.master, dict(args.conf)), args)
-    except (ValueError, InputError, PublishError) as refusal:
+    except (ValueError, InputError, PublishError, AnalysisException) as refusal:
         print(f"offerchef: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -60,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     prompter = Prompter.from_table(spark.read.parquet(args.settings))
-    job = DailyJob(_lake(spark, args), prompter, _generator(spark, args))
+    cache = AnswerCache(spark, args.cache) if args.cache else None
+    job = DailyJob(_lake(spark, args), prompter, _generator(spark, args), cache)
     if args.opco:
         _preview(job.run(args.opco, args.day, args.customers))
     else:
@@ -183,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     companies.add_argument("--opco", help="the company to run")
     companies.add_argument("--all", action="store_true", help="run every company with settings")
     daily.add_argument("--customers", type=int, help="serve only this many customers, as a trial")
+    daily.add_argument("--cache", help="folder of earlier answers, to pay for no prompt twice")
 
     ingest.add_argument("--landing", required=True, help="folder of the delivered files")
     ingest.add_argument("--out", help="new folder for the offers and the quarantined lines")

@@ -10,15 +10,15 @@ from offerchef.operators.joins import salted_join
 from offerchef.sources.files import read_or_empty
 from offerchef.sources.scratch import stage
 
-_SCHEMA = "request_key string, recipe string"
+_SCHEMA = "request_key string, recipe string, error string, attempts int, asked_at timestamp"
 
 
 @dataclass(frozen=True)
 class AnswerCache:
-    """Answers at ``path``, keyed by a digest of model, company, system message and prompt.
+    """A log of calls at ``path``, keyed by a digest of model, company, system message and prompt.
 
-    New answers are appended in the generator's instalments, so a stop loses at most one of them.
-    Failed calls are not stored and are made again next time. One job at a time may fill a cache.
+    Calls are appended in the generator's instalments, so a stop loses at most one of them. A prompt
+    whose calls have all failed is asked again next time. One job at a time may fill a cache.
     """
 
     spark: SparkSession
@@ -28,16 +28,24 @@ class AnswerCache:
         return read_or_empty(self.spark, self.path, _SCHEMA)
 
     def answer(self, requests: DataFrame, generator: Generator) -> DataFrame:
-        """Add ``recipe`` to each request, null if its call failed. Only new prompts are asked."""
+        """Add ``recipe``, ``error`` and ``attempts`` to the requests, asking only new prompts."""
         request = F.array(F.lit(generator.model.label), "opco", "system_message", "prompt")
         keyed = stage(requests.withColumn("request_key", F.sha2(F.to_json(request), 256)), "keyed")
         self._fill(keyed, generator)
-        answered = salted_join(keyed, self.read(), on=["request_key"], how="left")
-        return answered.drop("request_key")
+        return salted_join(keyed, self._outcomes(), on=["request_key"]).drop("request_key")
 
     def _fill(self, keyed: DataFrame, generator: Generator) -> None:
-        distinct = keyed.select("request_key", "system_message", "prompt").distinct()
-        missing = distinct.join(self.read(), "request_key", "left_anti")
+        missing = (
+            keyed.select("request_key", "system_message", "prompt")
+            .distinct()
+            .join(self.read().where(F.col("error").isNull()), "request_key", "left_anti")
+        )
         for instalment in generator.instalments(missing):
-            usable = generator.calls(instalment).where(F.col("error").isNull())
-            usable.select("request_key", "recipe").write.mode("append").parquet(self.path)
+            calls = generator.calls(instalment).withColumn("asked_at", F.current_timestamp())
+            calls.write.mode("append").parquet(self.path)
+
+    def _outcomes(self) -> DataFrame:
+        """Each prompt's answer, or else its latest failure."""
+        preference = F.struct(F.col("error").isNull(), "asked_at")
+        outcome = F.max_by(F.struct("recipe", "error", "attempts"), preference).alias("outcome")
+        return self.read().groupBy("request_key").agg(outcome).select("request_key", "outcome.*")

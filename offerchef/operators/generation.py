@@ -18,7 +18,7 @@ from offerchef.sources.scratch import new_folder, ship_library, stage
 # About half an hour of one task's work, at eight open calls of six seconds each.
 COMMIT_EVERY = 2_000
 
-_MESSAGES = ["system_message", "prompt"]
+MESSAGES = ["system_message", "prompt"]
 
 
 @dataclass(frozen=True)
@@ -89,13 +89,13 @@ class Generator:
         with ThreadPoolExecutor(self._threads) as pool:
             ask_each = pool.map if self._threads > 1 else map
             for batch in filter(len, batches):
-                messages = [batch.column(name).to_pylist() for name in _MESSAGES]
+                messages = [batch.column(name).to_pylist() for name in MESSAGES]
                 recipes, errors, attempts = zip(*ask_each(self._ask, *messages))
                 yield (
                     batch.append_column("recipe", pa.array(recipes, pa.string()))
                     .append_column("error", pa.array(errors, pa.string()))
                     .append_column("attempts", pa.array(attempts, pa.int32()))
-                    .drop_columns(_MESSAGES)
+                    .drop_columns(MESSAGES)
                 )
 
     def _ask(self, system_message: str, prompt: str) -> tuple[str | None, str | None, int]:
@@ -122,7 +122,7 @@ class Generator:
 
 
 def _answer_schema(requests: DataFrame) -> StructType:
-    kept = StructType([field for field in requests.schema if field.name not in _MESSAGES])
+    kept = StructType([field for field in requests.schema if field.name not in MESSAGES])
     return kept.add("recipe", "string").add("error", "string").add("attempts", "integer")
 
 

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -56,11 +56,6 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
-def longs_fit_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a single ``bigint`` column of a known length is small enough to broadcast."""
-    return n_rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD) <= broadcast_bytes(spark)
-
-
 def _row_bytes(table: DataFrame) -> Column:
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
@@ -118,3 +113,15 @@ def lookup(
     for table in tables:
         rows = join(rows, F.broadcast(table), list(on), how)
     return rows
+
+
+def sharing_key(rows: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+    """Narrow a large table to the keys of a ``batch`` that has ``batch_rows`` rows.
+
+    Keys are compared by hash, so the rows of some other key may come along. The hashes of a small
+    batch are broadcast, and the table is then filtered without being shuffled.
+    """
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    small = batch_rows * (_BYTES_PER_ROW + _BYTES_PER_FIELD) <= broadcast_bytes(rows.sparkSession)
+    hashed, wanted = rows.select("*", key_hash), batch.select(key_hash).distinct()
+    return lookup(hashed, wanted, on=["_key_hash"], how="left_semi", small=small).drop("_key_hash")

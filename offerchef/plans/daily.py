@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.dates import parse_day
+from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.generation import DRY_RUN, MESSAGES, Generator
 from offerchef.operators.joins import union_all
 from offerchef.operators.lists import offers_of_sample
 from offerchef.operators.prompts import Prompter
@@ -18,6 +19,7 @@ from offerchef.plans.inputs import restore_inputs, scratch_lake
 from offerchef.session import side_by_side
 from offerchef.sources.lake import Lake
 from offerchef.sources.publish import RECIPE_SCHEMA, PublishError, publish, stamped
+from offerchef.sources.scratch import stage
 
 TRIAL_CUSTOMERS = 20
 
@@ -26,11 +28,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyJob:
-    """Reads from and publishes to ``lake``. Companies differ only by configuration."""
+    """Reads from and publishes to ``lake``. Companies differ only by configuration.
+
+    With a ``cache``, equal prompts are paid for once, and a run that was stopped can be started
+    again without paying for the answers that it already had.
+    """
 
     lake: Lake
     prompter: Prompter
     generator: Generator
+    cache: AnswerCache | None = None
 
     def run(
         self,
@@ -49,7 +56,7 @@ class DailyJob:
         inputs = self.lake.load(opco, day)
         catalog = Catalog(inputs.articles, inputs.article_hierarchy, self.lake.companies)
         prompts = self.prompter.prompts(offers_of_sample(inputs.offers, customers), catalog)
-        answers = stamped(self.generator.generate(prompts), run_time)
+        answers = stamped(self._answers(prompts), run_time)
 
         failure_path = self.lake.failure_path(opco, day)
         recipes, n_failed = set_failures_aside(answers, failure_path)
@@ -62,16 +69,21 @@ class DailyJob:
     def run_all(self, day: date | str, customers: int | None = None) -> DataFrame:
         """Run every company that has settings, and return their tables tagged with ``opco``.
 
-        Companies run side by side, unless that would exceed a limit on calls in flight.
+        Companies run side by side, unless they share a limit on calls in flight or a cache.
         """
 
         def run(opco: str) -> DataFrame:
             return self.run(opco, day, customers).select(F.lit(opco).alias("opco"), "*")
 
-        if self.generator.max_in_flight is None:
+        if self.generator.max_in_flight is None and self.cache is None:
             return union_all(side_by_side(self.lake.spark, run, self.prompter.opcos))
         return union_all(map(run, self.prompter.opcos))
 
+    def _answers(self, prompts: DataFrame) -> DataFrame:
+        if self.cache is None:
+            return self.generator.generate(prompts)
+        return stage(self.cache.answer(prompts, self.generator).drop(*MESSAGES), "answers")
+
 
 def set_failures_aside(answers: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Add the failed calls to a table at ``path``; return the others and how many failed."""

@@ -19,6 +19,8 @@ from offerchef.sources.lake import Lake
 from offerchef.sources.publish import PublishError, publish, stamped
 from offerchef.sources.scratch import stage
 
+_COLUMNS = ["opco", "customer_hash", "recipe", "reused"]
+
 
 def pair_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put logged answers back with their customers, by position within the run."""
@@ -51,12 +53,12 @@ def resume_day(
         "customers",
     )
     unanswered = data.prompter.render(customers.where(~F.col("reused")).drop("recipe"))
-    fresh = stage(cache.answer(unanswered, generator).drop("system_message", "prompt"), "answers")
+    fresh = stage(cache.answer(unanswered, generator).select(_COLUMNS), "answers")
     n_missing = fresh.where(F.col("recipe").isNull()).count()
     if n_missing:
         raise PublishError(f"{n_missing} customers still have no recipe; resume the day again")
 
-    recipes = union_all([customers.where("reused").drop("items"), fresh])
+    recipes = union_all([customers.where("reused").select(_COLUMNS), fresh])
     run_time = datetime.now(timezone.utc)
 
     def publish_company(opco: str) -> None:

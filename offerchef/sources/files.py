@@ -30,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A qualified path with spaces and other special characters escaped."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)

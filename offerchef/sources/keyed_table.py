@@ -62,9 +62,9 @@ class KeyedTable:
         return revision
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in self.key])
-        newest = rows.groupBy(self.key).agg(F.max_by(values, "revision").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(rows.columns)
+        values = [name for name in rows.columns if name not in self.key]
+        newest = [F.max_by(name, "revision").alias(name) for name in values]
+        return rows.groupBy(self.key).agg(*newest).select(rows.columns)
 
     def _live_revisions(self) -> list[str]:
         live = []

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerchef.sources import files
 
 _ARCHIVE = "offerchef.zip"
+_RUN_ID = uuid.uuid4().hex
 _shipping = threading.Lock()
 
 
@@ -31,10 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses, for output that is kept."""
     return f"{shared_folder(spark)}/offerchef/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this run's own folder, which is removed when the application ends."""
+    own_folder = f"{shared_folder(spark)}/offerchef/working-{_RUN_ID}"
+    file_system, location = files.resolve(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
+
+
 def store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
@@ -48,17 +58,13 @@ def stage(rows: DataFrame, purpose: str, rows_per_file: int | None = None) -> Da
     This cuts the lineage, fixes values that would differ if computed again, and gives later plans
     column pruning and a true size.
     """
-    own_folder = new_folder(rows.sparkSession, purpose)
-    table = store(rows, own_folder, rows_per_file)
-    file_system, location = files.resolve(rows.sparkSession, own_folder)
-    file_system.deleteOnExit(location)
-    return table
+    return store(rows, working_folder(rows.sparkSession, purpose), rows_per_file)
 
 
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A working table that ends with the ``with`` block, for streams, which never end."""
-    own_folder = new_folder(rows.sparkSession, purpose)
+    own_folder = working_folder(rows.sparkSession, purpose)
     table = store(rows, own_folder)
     try:
         yield table
@@ -72,9 +78,9 @@ def ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _shipping:
         if not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-            path = files.qualified(spark, f"{new_folder(spark, 'library')}/{_ARCHIVE}")
+            path = f"{working_folder(spark, 'library')}/{_ARCHIVE}"
             files.create_file(spark, path, _zipped_package())
-            context.addPyFile(path)
+            context.addPyFile(files.uri(spark, path))
 
 
 def _zipped_package() -> bytes:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerchef.operators.joins import longs_fit_broadcast, lookup
+from offerchef.operators.joins import sharing_key
 from offerchef.sources import files
 from offerchef.sources.literals import literal_frame
 
@@ -47,18 +47,10 @@ class DayLog:
         return reader.parquet(*folders).where(F.col("batch_id") < batch_id)
 
     def related(self, batch: DataFrame, key: list[str], before: int) -> DataFrame:
-        """The rows from before batch ``before`` whose ``key`` occurs in ``batch``.
-
-        Keys are compared by hash, so the rows of some other key may come along. The hashes of a
-        small batch are broadcast, and the log is then filtered without being shuffled.
-        """
+        """The rows from before batch ``before`` that may share their ``key`` with ``batch``."""
         rows_per_day = dict(batch.groupBy(self.day).count().collect())
-        small = longs_fit_broadcast(self.spark, sum(rows_per_day.values()))
-        key_hash = F.xxhash64(*key).alias("key_hash")
-        stored = self.read_before(before, rows_per_day).select("*", key_hash)
-        wanted = batch.select(key_hash).distinct()
-        related = lookup(stored, wanted, on=["key_hash"], how="left_semi", small=small)
-        return related.drop("key_hash")
+        stored = self.read_before(before, rows_per_day)
+        return sharing_key(stored, batch, key, sum(rows_per_day.values()))
 
     @property
     def _stored_schema(self) -> str:

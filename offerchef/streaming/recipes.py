@@ -7,7 +7,7 @@ from offerchef.dataset import Dataset
 from offerchef.keys import CUSTOMER, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.generation import DRY_RUN, Generator
-from offerchef.operators.joins import lookup, union_all
+from offerchef.operators.joins import lookup, sharing_key, union_all
 from offerchef.operators.prompts import Prompter
 from offerchef.sources.dated import days_in
 from offerchef.sources.keyed_table import KeyedTable
@@ -62,7 +62,8 @@ class RecipePublishing(StreamJob):
 
     def _due(self, batch: DataFrame) -> DataFrame:
         """The customers of a batch with their newest day, unless they already have a newer one."""
-        current = self.recipes.read().select(*CUSTOMER, F.col("offer_date").alias("current_day"))
+        served = sharing_key(self.recipes.read(), batch, CUSTOMER, batch.count())
+        current = served.select(*CUSTOMER, F.col("offer_date").alias("current_day"))
         return (
             union_all([batch.select(CUSTOMER_DAY), current])
             .groupBy(CUSTOMER)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerchef.companies import COMPANIES, Companies
 from offerchef.dataset import Dataset
 from offerchef.operators.replies import keyed_replies
-from offerchef.sources.scratch import new_folder, store
+from offerchef.sources.scratch import store, working_folder
 from offerchef.sources.tables import SCHEMAS, with_customer
 
 # A batch is cut into a file per core, unless that leaves the files with fewer rows than this.
@@ -39,7 +39,7 @@ def replay(data: Dataset, table: str, batches: int = 3) -> DataFrame:
     """
     spark, rows, folder = data.spark, data.table(table), data.path(table)
     if len(rows.inputFiles()) < max(batches, 2):
-        folder, batch_rows = new_folder(spark, "replay"), math.ceil(rows.count() / batches)
+        folder, batch_rows = working_folder(spark, "replay"), math.ceil(rows.count() / batches)
         n_files = min(spark.sparkContext.defaultParallelism, batch_rows // _SMALLEST_FILE_ROWS)
         rows = store(rows, folder, rows_per_file=math.ceil(batch_rows / max(n_files, 1)))
     files_per_batch = math.ceil(len(rows.inputFiles()) / batches)

@@ -1,5 +1,10 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import offerchef
 from offerchef.cli import main
 from tests.by_hand import stand_in_recipe
 from tests.helpers import rows_of, write_rows
@@ -58,6 +63,20 @@ def test_a_stream_goes_on_where_the_last_command_stopped(tmp_path, data_dir, cap
         assert stand_in_recipe(prompt) in capsys.readouterr().out
 
 
+def test_an_application_ships_the_package_and_removes_only_its_working_tables(tmp_path, data_dir):
+    shared = tmp_path / "shared folder"
+    (shared / "offerchef" / "foreign-table").mkdir(parents=True)
+    # Only the application's own process can import the package; its Python tasks cannot.
+    home = str(Path(offerchef.__file__).parents[1])
+    launch = f"import sys; sys.path.append({home!r}); import offerchef.cli; offerchef.cli.main()"
+    options = ["--data", data_dir, "--stand-in", "--conf", f"spark.checkpoint.dir={shared}"]
+    command = [sys.executable, "-c", launch, "query", "recipe_job_resume", *options]
+    run = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert stand_in_recipe("['MILK']") in run.stdout, run.stderr
+    left = {path.name.partition("-")[0] for path in shared.glob("offerchef/*")}
+    assert left == {"foreign", "lake"}
+
+
 def test_list_describes_the_queries(capsys):
     assert main(["list"]) == 0
     assert "retry_queue" in capsys.readouterr().out

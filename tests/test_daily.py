@@ -1,9 +1,11 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from offerchef.dataset import Dataset
-from offerchef.operators.generation import Generator
+from offerchef.operators.answer_cache import AnswerCache
+from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.plans import daily
 from offerchef.plans.inputs import restore_inputs, scratch_lake
 from offerchef.sources.lake import InputError, Lake
@@ -108,6 +110,35 @@ def test_failed_customers_are_set_aside(spark, shop, tmp_path):
     assert rows_of(failures.select("customer_hash", "error")) == [("a", "refused")]
 
 
+def test_with_a_cache_a_second_run_asks_only_for_what_failed(spark, shop, tmp_path):
+    spy, cache = SpyModel(tmp_path / "calls"), AnswerCache(spark, str(tmp_path / "cache"))
+    job = replace(daily.rehearsal(shop, ["RS"], TUESDAY, Generator(spy)), cache=cache)
+    replace(job, generator=Generator(replace(spy, refuses="MILK"))).run("RS", TUESDAY)
+    failures = spark.read.parquet(job.lake.failure_path("RS", TUESDAY))
+    assert rows_of(failures.select("customer_hash", "error")) == [("a", "refused")]
+
+    prompts = {"a": "['MILK']", "b": "['BREAD']", "c": "[]"}
+    expected = [(customer, stand_in_recipe(prompt)) for customer, prompt in prompts.items()]
+    assert_same_rows(job.run("RS", TUESDAY).drop("timestamp"), expected)
+    assert spy.prompts() == ["['BREAD']", "['MILK']", "['MILK']", "[]"]
+
+
+def test_companies_can_share_a_cache(spark, shop, tmp_path):
+    cache = AnswerCache(spark, str(tmp_path / "cache"))
+    tables = replace(daily.rehearsal(shop, ["RS", "GR"], TUESDAY), cache=cache).run_all(TUESDAY)
+    assert_same_rows(tables.drop("timestamp"), by_hand.daily_recipes(shop.data_dir, TUESDAY))
+
+
+def test_format_and_folders_of_a_lake_are_configuration(spark, shop, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), table_format="orc", table_prefix="orc_recipes")
+    lake = replace(lake, master_subfolder="current", recipe_folder="out")
+    restore_inputs(shop, lake, "GR", TUESDAY)
+    table = daily.DailyJob(lake, shop.prompter, DRY_RUN).run("GR", TUESDAY)
+    assert rows_of(table.drop("timestamp")) == [("a", stand_in_recipe("GR ['SOAP']"))]
+    folders = {str(file.parent.relative_to(lake.root)) for file in tmp_path.rglob("*.orc")}
+    assert folders == {"GR/Article/current", "GR/ArticleHierarchy/current", "GR/out"}
+
+
 def test_old_recipes_stay_when_every_call_fails(spark, shop, tmp_path):
     job = daily.rehearsal(shop, ["RS"], TUESDAY)
     before = rows_of(job.run("RS", TUESDAY))

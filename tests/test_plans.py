@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
+from offerchef.operators.joins import sharing_key
 from offerchef.operators.lists import article_lists
 from offerchef.plans.matching import food_offer_articles, offer_articles
 from offerchef.reports.estimates import daily_reach_sketches
 from offerchef.session import HOT_KEY_ROWS
+from offerchef.sources.keyed_table import KeyedTable
 from tests.helpers import plan_of, rows_of, session_settings, write_tables
 from tests.shop import BREAD, MILK, TUESDAY, offer, write_shop
 
@@ -56,6 +58,17 @@ def test_a_hot_customer_is_counted_by_name_before_being_gathered(spark, tmp_path
     assert dict(rows_of(lists.select("customer_hash", "n_items"))) == {"hot": 500, "a": 1}
 
 
+def test_a_small_batch_narrows_a_keyed_table_before_its_revisions_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, day long, recipe string", ["id"])
+    for day in (1, 2):
+        table.upsert(spark.range(100).selectExpr("id", f"{day}L AS day", "'text' AS recipe"))
+    days = sharing_key(table.read(), spark.range(2), ["id"], batch_rows=2).select("id", "day")
+    plan = plan_of(days)
+    assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+    assert "recipe" not in plan
+    assert sorted(rows_of(days)) == [(0, 2), (1, 2)]
+
+
 def test_repeated_master_rows_are_counted_and_not_multiplied(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
