@@ -15,7 +15,7 @@ from offerchef.dataset import Dataset
 from offerchef.functions.dates import parse_day
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
-from offerchef.operators.prompts import Prompter
+from offerchef.operators.prompts import EXTRA_INGREDIENTS, Prompter
 from offerchef.plans.daily import DailyJob
 from offerchef.plans.ingest import load_deliveries
 from offerchef.plans.inputs import restore_inputs
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    prompter = Prompter.from_table(spark.read.parquet(args.settings))
+    prompter = Prompter.from_table(spark.read.parquet(args.settings), args.extra)
     cache = AnswerCache(spark, args.cache) if args.cache else None
     job = DailyJob(_lake(spark, args), prompter, _generator(spark, args), cache)
     if args.opco:
@@ -119,7 +119,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
         table_format=args.format,
         master_subfolder=args.master_subfolder,
         recipe_folder=args.recipe_folder,
-        table_prefix=args.table_prefix,
+        table_name=args.table,
     )
 
 
@@ -179,13 +179,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--format", default=Lake.table_format, help="of masters and recipes")
         options.add_argument("--master-subfolder", default="", help="if masters lie a level deeper")
         options.add_argument("--recipe-folder", default=Lake.recipe_folder, help="in each company")
-        options.add_argument("--table-prefix", default=Lake.table_prefix, help="of recipe tables")
+        options.add_argument("--table", default=Lake.table_name, help="default: %(default)s")
 
     daily.add_argument("--settings", required=True, help="Parquet table of the companies' prompts")
     companies = daily.add_mutually_exclusive_group(required=True)
     companies.add_argument("--opco", help="the company to run")
     companies.add_argument("--all", action="store_true", help="run every company with settings")
     daily.add_argument("--customers", type=int, help="serve only this many customers, as a trial")
+    daily.add_argument("--extra", type=int, default=EXTRA_INGREDIENTS, help="ingredients to allow")
     daily.add_argument("--cache", help="folder of earlier answers, to pay for no prompt twice")
 
     ingest.add_argument("--landing", required=True, help="folder of the delivered files")

@@ -38,7 +38,10 @@ class Dataset:
     def offers(self) -> DataFrame:
         return with_customer(self.table("personal_offers"), self.companies)
 
-    def offers_of(self, day: date | str) -> DataFrame:
+    def offers_of(self, day: date | str | None) -> DataFrame:
+        """The offers of one day; of all days if ``day`` is None."""
+        if day is None:
+            return self.offers
         return self.offers.where(F.col("offer_date") == parse_day(day))
 
     @cached_property
@@ -51,8 +54,7 @@ class Dataset:
 
     def prompts(self, day: date | str | None = None) -> DataFrame:
         """The messages for every customer of one day, or of all days."""
-        offers = self.offers if day is None else self.offers_of(day)
-        return self.prompter.prompts(offers, self.catalog)
+        return self.prompter.prompts(self.offers_of(day), self.catalog)
 
     @cached_property
     def requests(self) -> DataFrame:

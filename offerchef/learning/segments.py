@@ -3,7 +3,7 @@
 Spark assigns customers and sums their vectors, for all companies in the same passes; only the
 centres come back. The start is not random: customers are grouped by their leading department, and
 the closest groups are merged (Ward's method) until ``k`` are left. That makes runs repeatable and
-keeps centres from being spent on outliers.
+keeps centres from being spent on outliers. Spark ML's k-means cannot be given a start.
 """
 
 from typing import NamedTuple

@@ -37,12 +37,12 @@ def article_lists(
     offers = listable_offers(offers)
     names = catalog.listed_names().withColumn("shown", show(F.col("name")))
     hot, broadcasts = together(
-        offers.sparkSession, lambda: hot_keys(offers, CUSTOMER_DAY), lambda: catalog.is_small
+        offers.sparkSession, lambda: hot_keys(offers, ["customer_hash"]), lambda: catalog.is_small
     )
 
     usual = offers.where(~hot.matches())
     if broadcasts:
-        usual = usual.repartition(*CUSTOMER_DAY)
+        usual = usual.repartition("customer_hash")
     lists = _gather(catalog.join(usual, names, how="left"), separator)
     if not hot:
         return lists

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerchef.operators.joins import lookup
 from offerchef.sources.scratch import stage
 
 
@@ -23,11 +24,12 @@ def top_per_group(
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into ranges of about equal size, numbered in order as ``slice``.
 
-    The range bounds come from a sample, so the result is stored: every reader, and every task that
-    runs again, must see the same slices.
+    ``serial`` counts up by one within a slice. The range bounds come from a sample, so the result
+    is stored: every reader, and every task that runs again, must see the same slices.
     """
-    sliced = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
-    return stage(sliced, "slices")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return stage(in_order.withColumns(numbers), "slices")
 
 
 def with_total_before(
@@ -38,23 +40,25 @@ def with_total_before(
     A window over the group would run in one task. Here each slice sums its own rows and adds the
     total of the slices before it. ``group`` must not be null, and ``order`` unique within it.
     """
-    sliced = ordered_slices(rows, [*group, order])
-    part = ["slice", *group]
-    offsets = (
-        sliced.groupBy(part)
-        .agg(F.sum(weight).alias("total"))
-        .select(*part, _sum_before(F.col("total"), group, "slice").alias("offset"))
-    )
-    return (
-        sliced.join(offsets, part)
-        .withColumn(name, F.col("offset") + _sum_before(weight, part, order))
-        .select(*rows.columns, name)
-    )
+    total = F.col("offset") + _sum_before(weight, ["slice", *group], "serial")
+    return _with_offsets(rows, group, order, weight).select(*rows.columns, total.alias(name))
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
     """Add each row's gapless position within its group, from 1, as ``name``."""
-    return with_total_before(rows, group, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+    position = F.col("offset") + F.col("serial") - F.col("first_serial") + 1
+    return _with_offsets(rows, group, order, F.lit(1)).select(*rows.columns, position.alias(name))
+
+
+def _with_offsets(rows: DataFrame, group: Sequence[str], order: str, weight: Column) -> DataFrame:
+    """Slice the rows, and add the ``weight`` of their group's earlier slices as ``offset``."""
+    sliced, part = ordered_slices(rows, [*group, order]), ["slice", *group]
+    offsets = (
+        sliced.groupBy(part)
+        .agg(F.sum(weight).alias("total"), F.min("serial").alias("first_serial"))
+        .select(*part, "first_serial", _sum_before(F.col("total"), group, "slice").alias("offset"))
+    )
+    return lookup(sliced, offsets, on=part)
 
 
 def _sum_before(value: Column, group: Sequence[str], order: str) -> Column:

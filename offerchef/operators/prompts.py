@@ -36,14 +36,15 @@ class Prompter:
     extra_ingredients: int = EXTRA_INGREDIENTS
 
     @classmethod
-    def from_table(cls, opco_settings: DataFrame) -> "Prompter":
+    def from_table(
+        cls, opco_settings: DataFrame, extra_ingredients: int = EXTRA_INGREDIENTS
+    ) -> "Prompter":
         """Load the settings table, which is configuration with one row per company."""
-        return cls(
-            {
-                row.opco: PromptSettings(row.system_message, row.prompt_template, tuple(row.pantry))
-                for row in opco_settings.collect()
-            }
-        )
+        settings = {
+            row.opco: PromptSettings(row.system_message, row.prompt_template, tuple(row.pantry))
+            for row in opco_settings.collect()
+        }
+        return cls(settings, extra_ingredients)
 
     @property
     def opcos(self) -> list[str]:

@@ -1,5 +1,6 @@
 """A run's inputs: restoring them from the stored tables, loading them, and looking at them."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from offerchef.sources.scratch import new_folder
 def scratch_lake(data: Dataset) -> Lake:
     """An empty lake in the shared folder, with table names that no other lake uses."""
     root = new_folder(data.spark, "lake")
-    return Lake(data.spark, root, data.companies, table_prefix=f"recipes_{root.split('-')[-1]}")
+    return Lake(data.spark, root, data.companies, table_name="recipes_{opco}_" + uuid.uuid4().hex)
 
 
 def restore_inputs(data: Dataset, lake: Lake, opco: str, day: date) -> None:

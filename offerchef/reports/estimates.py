@@ -1,5 +1,7 @@
 """Figures for planning, from summaries of bounded size."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from offerchef.dataset import Dataset
 from offerchef.functions.dates import week_start
 from offerchef.keys import COMPANY_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.sources.scratch import new_folder, store
+from offerchef.sources.dated import replace_partitions
+from offerchef.sources.files import read_or_empty
+from offerchef.sources.scratch import new_folder
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -42,12 +46,16 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_department_reach(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, day: date | str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Estimated distinct customers per department and week, from stored daily sketches."""
-    data = Dataset(spark, data_dir)
-    sketches = daily_reach_sketches(data.offers, data.catalog)
-    return weekly_reach(store(sketches, folder or new_folder(spark, "reach-sketches")))
+    """Estimated distinct customers per department and week, from stored daily sketches.
+
+    Given a ``day``, only that day's offers are read; ``folder`` has the sketches of the others.
+    """
+    data, folder = Dataset(spark, data_dir), folder or new_folder(spark, "reach-sketches")
+    sketches = daily_reach_sketches(data.offers_of(day), data.catalog)
+    replace_partitions(sketches, folder, ["offer_date"])
+    return weekly_reach(read_or_empty(spark, folder, sketches.schema))
 
 
 def approx_prompt_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Lake:
 
     ``table_format`` applies to masters and recipes; use ``delta`` where the cluster has it.
     ``master_subfolder`` is for masters that lie one level below their usual folder.
-    ``table_prefix`` may name a database, as in ``loyalty.recipes``.
+    ``table_name`` has a slot for the company and may name a database: ``loyalty.recipes_{opco}``.
     """
 
     spark: SparkSession
@@ -64,7 +64,7 @@ class Lake:
     table_format: str = "parquet"
     master_subfolder: str = ""
     recipe_folder: str = "Recipes"
-    table_prefix: str = "recipes"
+    table_name: str = "recipes_{opco}"
 
     def offer_path(self, opco: str, day: date) -> str:
         name = f"offer_allocations_{opco}_{day:%Y%m%d}.csv"
@@ -83,7 +83,7 @@ class Lake:
         return self._path(opco, "RecipeFailures", day.isoformat())
 
     def recipe_table(self, opco: str) -> str:
-        return f"{self.table_prefix}_{sql_name(opco)}"
+        return self.table_name.format(opco=sql_name(opco))
 
     def load(self, opco: str, day: date) -> RunInputs:
         """Open a run's three inputs, with every value an untrimmed string."""

@@ -130,7 +130,7 @@ def test_companies_can_share_a_cache(spark, shop, tmp_path):
 
 
 def test_format_and_folders_of_a_lake_are_configuration(spark, shop, tmp_path):
-    lake = Lake(spark, str(tmp_path / "lake"), table_format="orc", table_prefix="orc_recipes")
+    lake = Lake(spark, str(tmp_path / "lake"), table_format="orc", table_name="orc_recipes")
     lake = replace(lake, master_subfolder="current", recipe_folder="out")
     restore_inputs(shop, lake, "GR", TUESDAY)
     table = daily.DailyJob(lake, shop.prompter, DRY_RUN).run("GR", TUESDAY)
@@ -157,11 +157,11 @@ def test_table_over_another_folder_is_not_mistaken_for_ours(spark, shop, tmp_pat
     lake, recipes = scratch_lake(shop), spark.createDataFrame([], RECIPE_SCHEMA)
     publish(recipes, lake, "RS")
     with pytest.raises(PublishError, match="exists"):
-        publish(recipes, Lake(spark, str(tmp_path), table_prefix=lake.table_prefix), "RS")
+        publish(recipes, Lake(spark, str(tmp_path), table_name=lake.table_name), "RS")
 
 
 def test_republishing_under_a_path_with_special_characters(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "our lake's 100% č"), table_prefix="special_recipes")
+    lake = Lake(spark, str(tmp_path / "our lake's 100% č"), table_name="special_recipes")
     for customer in "ab":
         row = (customer, "text", utc("2024-05-14 12:00"))
         assert rows_of(publish(spark.createDataFrame([row], RECIPE_SCHEMA), lake, "RS")) == [row]

@@ -5,7 +5,8 @@ import pytest
 
 from offerchef.reports.estimates import approx_department_reach, approx_prompt_size_quantiles
 from tests import by_hand
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
+from tests.shop import MILK, MONDAY, TUESDAY, offer, write_shop
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -28,6 +29,15 @@ def test_reach_is_within_five_percent_of_the_exact_count(spark, data_dir):
         assert n_customers == pytest.approx(len(set(exact)), rel=0.05, abs=2)
 
 
+def test_one_day_s_sketches_are_renewed_without_the_offers_of_the_others(spark, tmp_path):
+    folder = str(tmp_path / "sketches")
+    first = write_shop(tmp_path / "first", [offer("a", MILK, MONDAY), offer("withdrawn", MILK)])
+    approx_department_reach(spark, first, folder=folder)
+    tuesday = write_shop(tmp_path / "second", [offer("a", MILK), offer("b", MILK)])
+    reach = approx_department_reach(spark, tuesday, TUESDAY, folder)
+    assert_same_rows(reach, [("RS", "S01", MONDAY, 3, 2), ("RS", "S01", None, 3, 2)])
+
+
 def test_quantiles_are_lengths_of_nearly_the_right_rank(spark, data_dir):
     lengths = defaultdict(list)
     for (opco, day, _), prompt in by_hand.prompts(data_dir).items():

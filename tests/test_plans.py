@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerchef.dataset import Dataset
 from offerchef.operators.joins import sharing_key
 from offerchef.operators.lists import article_lists
+from offerchef.plans.calls import changed_lists
 from offerchef.plans.matching import food_offer_articles, offer_articles
 from offerchef.reports.estimates import daily_reach_sketches
 from offerchef.session import HOT_KEY_ROWS
@@ -38,6 +39,19 @@ def test_prompts_shuffle_the_offers_once(spark, sample_dir):
     assert shuffle_keys(plan_of(Dataset(spark, sample_dir).prompts())).count("customer_hash") == 1
 
 
+def test_a_file_s_constant_company_and_day_cost_no_second_shuffle(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    offers = data.offers.withColumns({"opco": F.lit("RS"), "offer_date": F.lit(TUESDAY)})
+    plan = plan_of(data.prompter.prompts(offers, data.catalog))
+    assert shuffle_keys(plan).count("customer_hash") == 1
+
+
+def test_comparing_a_customer_s_days_reuses_that_shuffle(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    plan = plan_of(changed_lists(data.prompter.lists(data.offers, data.catalog)))
+    assert shuffle_keys(plan).count("customer_hash") == 1
+
+
 def test_small_masters_are_joined_without_a_shuffle(spark, sample_dir):
     assert shuffle_keys(plan_of(food_offer_articles(spark, sample_dir))) == []
 
