@@ -41,7 +41,8 @@ def top_companions(
     """Each material's ``count`` most frequent companions, with ``n_together`` and ``place``."""
     is_short, order = F.size("materials") <= short, [F.desc("n_together"), "companion"]
     pairs = stage(_short_pair_counts(baskets.where(is_short)), "short-pairs")
-    leaders = top_per_group(pairs.where(F.col("n_together") >= MIN_TOGETHER), ARTICLE, order, count)
+    repeated = pairs.where(F.col("n_together") >= MIN_TOGETHER)
+    leaders = stage(top_per_group(repeated, ARTICLE, order, count), "leaders")
     bars = leaders.where(F.col("place") == count).select(*ARTICLE, F.col("n_together").alias("bar"))
 
     members = basket_members(baskets.where(~is_short))

@@ -19,7 +19,6 @@ def printed_name(name: Column) -> Column:
     escaped = _escape(name)
     return (
         F.when(name.isNull(), "None")
-        .when(~name.rlike(rf"['\\]|[^{_PRINTABLE}]"), F.concat(single, name, single))
         .when(name.contains("'") & ~name.contains('"'), F.concat(double, escaped, double))
         .otherwise(F.concat(single, F.replace(escaped, single, F.lit("\\'")), single))
     )
@@ -28,7 +27,8 @@ def printed_name(name: Column) -> Column:
 def _escape(text: Column) -> Column:
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     pieces = F.regexp_extract_all(text, F.lit(f"[{_PRINTABLE}]+|(?s:.)"), 0)
-    return F.concat_ws("", F.transform(pieces, _escape_piece))
+    piece_by_piece = F.concat_ws("", F.transform(pieces, _escape_piece))
+    return F.when(text.rlike(f"[^{_PRINTABLE}]"), piece_by_piece).otherwise(text)
 
 
 def _escape_piece(piece: Column) -> Column:

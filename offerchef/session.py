@@ -19,7 +19,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(conf or {}),
         }

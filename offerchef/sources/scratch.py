@@ -25,9 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="offerchef-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="offerchef-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

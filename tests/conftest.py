@@ -6,7 +6,13 @@ from offerchef.session import build_session
 from tests import awkward
 from tests.helpers import AS_IF_HUGE, session_settings, write_tables
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of small plans, so planning and compiling take most of their time.
+_FOR_MANY_SMALL_PLANS = {
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,12 +23,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Most plans run once on a few rows, so the JVM's slow optimizing compiler never pays.
-            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.log.level": "ERROR",
             # Far from UTC, so that a day taken from the session's zone shows up as wrong.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            **_FOR_MANY_SMALL_PLANS,
         },
     )
     yield session

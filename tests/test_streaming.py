@@ -90,6 +90,13 @@ def test_replay_cuts_a_table_into_batches(spark, awkward_dir, folder):
     assert_same_rows(job.allocations.read().select("batch_id").distinct(), [(0,), (1,), (2,)])
 
 
+def test_a_partitioned_table_is_streamed_in_place(spark, tmp_path, awkward_dir):
+    stored = Dataset(spark, awkward_dir).table(OFFERS)
+    stored.write.partitionBy("opco", "offer_date").parquet(f"{tmp_path}/{OFFERS}.parquet")
+    expected = run_sql(awkward_dir, equivalent_sql(offers.stream_offer_dedup))
+    assert_same_table(offers.stream_offer_dedup(spark, str(tmp_path)), expected)
+
+
 def test_offers_without_a_match_are_quarantined(spark, tmp_path, landing, folder):
     job = offers.OfferNaming(spark, folder, Dataset(spark, write_shop(tmp_path, [])).catalog)
     landing.deliver(OFFERS, [offer("a", material) for material in (MILK, "01", None, None)])
