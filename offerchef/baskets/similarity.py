@@ -11,6 +11,8 @@ searches are exact, and neither meets baskets just because they share a popular
 """
 
 from fractions import Fraction
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from offerchef.keys import ARTICLE
 from offerchef.operators.components import connected_components
 from offerchef.operators.joins import salted_join, union_all
 from offerchef.session import together
+from offerchef.sources.literals import literal_frame
 from offerchef.sources.scratch import stage
 
 SIMILARITY = Fraction(3, 4)
@@ -121,35 +124,48 @@ def _at_least(share: Fraction, size: Column) -> Column:
 def _cores(baskets: DataFrame) -> DataFrame:
     """Each short basket's cores, with how many materials it ``dropped`` and has left to ``spare``.
 
-    A core is identified by two 64-bit hashes, which keeps the shuffle narrow. The broadcast ways to
-    drop materials are a fixed table of fewer than 2,000 rows.
+    A core is identified by two 64-bit hashes, which keeps the shuffle narrow. Each is the XOR of
+    its materials' hashes, so it follows from the basket's by taking the dropped ones out.
     """
-    size, mask = F.col("size"), F.col("mask")
-    kept = size - F.bit_count(mask)
-    largest_union = F.floor(kept * SIMILARITY.denominator / SIMILARITY.numerator).cast("int")
-    ways_to_drop = (
-        baskets.sparkSession.range(2**_SHORT, numPartitions=1)
-        .toDF("mask")
-        .where(F.bit_count(mask) <= int(_SHORT * (1 - SIMILARITY)))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(_SHORT))))
-        .withColumns({"dropped": F.bit_count(mask), "spare": largest_union - size})
-        .where((mask < F.pow(2, size)) & (F.col("spare") >= 0))
-    )
-    # Hashing skips nulls, so this is the core without building an array for it.
-    core = [F.when(F.bit_get(mask, F.lit(i)) == 0, F.get("materials", i)) for i in range(_SHORT)]
+    schema = "size int, dropped int, spare int, positions array<int>"
+    ways_to_drop = literal_frame(baskets.sparkSession, _ways_to_drop(), schema)
+    positions = [F.get("positions", index) for index in range(_most_dropped(_SHORT))]
+    per_basket, per_core = {"size": F.size("materials")}, []
+    for name in _CORE:
+        each, whole = f"{name}_of_each", f"{name}_of_all"
+        per_basket[each] = _material_hashes(salt=name)
+        per_basket[whole] = F.aggregate(per_basket[each], F.xxhash64("opco"), _xor)
+        dropped = [F.zeroifnull(F.get(each, position)) for position in positions]
+        per_core.append(reduce(_xor, dropped, F.col(whole)).alias(name))
     return (
-        baskets.withColumn("size", F.size("materials"))
+        baskets.withColumns(per_basket)
         .join(F.broadcast(ways_to_drop), "size")
-        .select(
-            F.xxhash64("opco", *core).alias("core_hash"),
-            F.xxhash64(*core, "opco").alias("core_check"),
-            "basket_id",
-            "dropped",
-            "spare",
-        )
+        .select(*per_core, "basket_id", "dropped", "spare")
     )
 
 
+def _ways_to_drop() -> list[tuple[int, int, int, tuple[int, ...]]]:
+    """For each size of a short basket, the positions it can drop: about 2,000 rows in all."""
+    return [
+        (size, dropped, int((size - dropped) / SIMILARITY) - size, positions)
+        for size in range(1, _SHORT + 1)
+        for dropped in range(_most_dropped(size) + 1)
+        for positions in combinations(range(size), dropped)
+    ]
+
+
+def _most_dropped(size: int) -> int:
+    return int(size * (1 - SIMILARITY))
+
+
+def _material_hashes(salt: str) -> Column:
+    return F.transform("materials", lambda material: F.xxhash64(F.lit(salt), material))
+
+
+def _xor(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)
+
+
 def _rare_members(baskets: DataFrame) -> DataFrame:
     """The rarest materials of long and nearly long baskets; two similar ones share one of them.
 

@@ -20,18 +20,20 @@ _REMAINDER_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = _REMAINDER_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``: longs) with one node of its ``component``."""
+    """Label each ``node`` of the edges (``a``, ``b``: longs) with one node of its ``component``.
+
+    The cluster contracts the graph at least once, and again until only a remainder is left.
+    """
     edges = stage(edges.select("a", "b").distinct(), "edges")
     passes = []
-    while edges.count() > remainder_edges:
+    while not passes or edges.count() > remainder_edges:
         passes.append(stage(_lowest_neighbours(edges, seed=len(passes)), "merges"))
         edges = stage(_contract(edges, passes[-1]), "edges")
 
     ship_library(edges.sparkSession)
-    remainder = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
-    labels = stage(remainder, "components")
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
     for merges in reversed(passes):
-        labels = stage(_relabel(merges, "component", labels), "components")
+        labels = _relabel(merges, stage(labels, "components"), "component")
     return labels
 
 
@@ -47,15 +49,18 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = _relabel(_relabel(edges, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
+    merged = _relabel(edges, merges, "a", "b").where(F.col("a") != F.col("b"))
     return merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components; nodes without a label stay."""
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    labelled = lookup(rows, renamed, on=[column], how="left")
-    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their components; nodes without a label stay."""
+    small = fits_broadcast(labels)
+    for column in columns:
+        renamed = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
+        labelled = lookup(rows, renamed, on=[column], how="left", small=small)
+        rows = labelled.withColumn(column, F.coalesce("label", column)).drop("label")
+    return rows
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

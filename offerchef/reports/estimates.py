@@ -9,8 +9,6 @@ from offerchef.dataset import Dataset
 from offerchef.functions.dates import week_start
 from offerchef.keys import COMPANY_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.sources.dated import replace_partitions
-from offerchef.sources.files import read_or_empty
 from offerchef.sources.scratch import new_folder
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of about 0.8%.
@@ -54,8 +52,11 @@ def approx_department_reach(
     """
     data, folder = Dataset(spark, data_dir), folder or new_folder(spark, "reach-sketches")
     sketches = daily_reach_sketches(data.offers_of(day), data.catalog)
-    replace_partitions(sketches, folder, ["offer_date"])
-    return weekly_reach(read_or_empty(spark, folder, sketches.schema))
+    sketches = sketches.withColumn("made_at", F.current_timestamp())
+    sketches.write.mode("append").parquet(folder)
+    stored = spark.read.schema(sketches.schema).parquet(folder)
+    newest = stored.groupBy("offer_date").agg(F.max("made_at").alias("made_at"))
+    return weekly_reach(stored.join(newest, ["offer_date", "made_at"], "left_semi"))
 
 
 def approx_prompt_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
