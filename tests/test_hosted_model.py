@@ -10,6 +10,7 @@ import pytest
 from offerchef.models.chat import ChatRequest, ModelError, TransientModelError
 from offerchef.models.hosted import HostedChatModel
 from offerchef.plans.live import MODEL_SETTINGS, hosted_generator, recipe_job_live_model
+from offerchef.sources.publish import PublishError
 from tests.helpers import rows_of, session_settings
 from tests.shop import MILK, offer, write_shop
 
@@ -104,3 +105,12 @@ def test_live_job_without_a_model_says_so(spark, tmp_path, caplog):
     result = recipe_job_live_model(spark, write_shop(tmp_path, [offer("a", MILK)]))
     assert rows_of(result.select("opco", "customer_hash", "model")) == [("RS", "a", "stand-in")]
     assert "not recipes" in caplog.text
+
+
+def test_live_job_publishes_nothing_when_the_executors_lack_the_key(spark, tmp_path):
+    given = {"url": URL, "keyVariable": "OFFERCHEF_UNSET_KEY"}
+    with session_settings(spark, {f"{MODEL_SETTINGS}.{key}": given[key] for key in given}):
+        with pytest.raises(PublishError, match="All 1 calls for RS failed") as refusal:
+            recipe_job_live_model(spark, write_shop(tmp_path, [offer("a", MILK)]))
+    failures = spark.read.parquet(str(refusal.value).rpartition("see ")[2])
+    assert rows_of(failures.select("customer_hash", "error")) == [("a", "no_key")]
