@@ -1,78 +1,55 @@
 """Connected components by repeated contraction.
 
 The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Every pass merges each node into the neighbour that hashes lowest, which removes a fixed share of
-the nodes in expectation. Even one long chain therefore takes only logarithmically many passes.
+Every pass merges each node into the neighbour that ranks lowest. Under a random ranking that removes
+a fixed share of the nodes in expectation, so even one long chain takes logarithmically many passes.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.operators.joins import fits_broadcast, lookup
-from offerchef.sources.scratch import ship_library, stage
-
-# Two longs per edge: a remainder of this size is 16 MB, and is finished in one task.
-_REMAINDER_EDGES = 1_000_000
+from offerchef.sources.scratch import stage
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = _REMAINDER_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``: longs) with one node of its ``component``.
-
-    The cluster contracts the graph at least once, and again until only a remainder is left.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``: longs) with one node of its ``component``."""
     edges = stage(edges.select("a", "b").distinct(), "edges")
-    passes = []
-    while not passes or edges.count() > remainder_edges:
-        passes.append(stage(_lowest_neighbours(edges, seed=len(passes)), "merges"))
-        edges = stage(_contract(edges, passes[-1]), "edges")
+    passes, small = [], False
+    while not passes or not edges.isEmpty():
+        # Two passes under one ranking finish any star, the usual shape of a group of copies.
+        merges = stage(_lowest_neighbours(edges, seed=len(passes) // 2), "merges")
+        small = small or fits_broadcast(merges)
+        passes.append((merges, small))
+        edges = stage(_contract(edges, merges, small), "edges")
 
-    ship_library(edges.sparkSession)
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
-    for merges in reversed(passes):
-        labels = _relabel(merges, stage(labels, "components"), "component")
-    return labels
+    (labels, _), *later = passes
+    for merges, small in later:
+        labels = _relabel(labels if small else stage(labels, "labels"), merges, small, "component")
+    return stage(labels, "components") if later else labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ("a", "b")]
-    )
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end"))
+
+    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
         .agg(F.min("lower_end")["end"].alias("component"))
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = _relabel(edges, merges, "a", "b").where(F.col("a") != F.col("b"))
+def _contract(edges: DataFrame, merges: DataFrame, small: bool) -> DataFrame:
+    merged = _relabel(edges, merges, small, "a", "b").where(F.col("a") != F.col("b"))
     return merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+def _relabel(rows: DataFrame, labels: DataFrame, small: bool, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their components; nodes without a label stay."""
-    small = fits_broadcast(labels)
     for column in columns:
         renamed = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
         labelled = lookup(rows, renamed, on=[column], how="left", small=small)
         rows = labelled.withColumn(column, F.coalesce("label", column)).drop("label")
     return rows
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of each edge under the smaller and flatten, until no edge is open."""
-    chunks = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.hstack(chunks), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

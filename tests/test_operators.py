@@ -71,12 +71,11 @@ def test_running_totals_cross_slices(spark, as_if_huge):
     assert_same_rows(with_position(frame, ["group"], "key", "position"), positions)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 50, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 702)
     chain, star, pair = nodes[:600], nodes[600:700], nodes[700:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), remainder_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == sorted(map(sorted, [chain, star, pair]))
     assert all(label in members for label, members in groups)
