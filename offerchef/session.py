@@ -27,10 +27,14 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest decoded size of a broadcast table; negative if the session forbids broadcasts."""
+    """The largest decoded size of a broadcast table; negative if the session forbids broadcasts.
+
+    Building a broadcast takes several times its size, so the default shrinks with a small heap.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_BYTES, str(min(128 * 2**20, heap // 32))))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
