@@ -1,13 +1,23 @@
 """The corpus operators applied to the tables of a data folder, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.llm.contamination import contained_items
+from offerchef.llm.jaccard import JaccardJoin
+from offerchef.llm.likelihood import MaskedLanguageModel
+from offerchef.llm.main_text import MainTextExtractor
+from offerchef.llm.mixing import SourceMixer
+from offerchef.llm.neighbours import NeighbourIndex
+from offerchef.llm.paragraphs import ParagraphDeduplicator
 from offerchef.llm.quality import QualityClassifier
+from offerchef.llm.secret_patterns import PATTERN_KINDS
+from offerchef.llm.secrets import SecretScanner
 from offerchef.llm.suffixes import remove_repeated_passages
 from offerchef.llm.tables import is_held_out, read_table, training_labels
 
+TRAINING_MIX = SourceMixer(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether its label was kept out of training."""
@@ -43,3 +53,58 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of 50 words that the corpus had before."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def paragraph_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages that the corpus nearly had before."""
+    return ParagraphDeduplicator().deduplicate(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its pattern matches as counts and a digest, and all spans as a list."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        written = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(written, ",")
+
+    documents = read_table(spark, data_dir, "documents")
+    scanned = SecretScanner.fit(documents).scan(documents)
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return MainTextExtractor.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a masked language model of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = MaskedLanguageModel.fit(documents).score(documents)
+    return scored.select("doc_id", "n_words", "log_likelihood", "perplexity")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words the training mix takes, repeats counted."""
+    plan = TRAINING_MIX.plan(read_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
