@@ -34,7 +34,11 @@ class Catalog:
 
     def join(self, offers: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
         """Join offers by article to the masters, or to summaries that are no larger than them."""
-        return lookup(offers, *tables, on=ARTICLE, how=how, small=self.is_small)
+        return lookup(offers, *tables, on=ARTICLE, how=how, small=self.can_broadcast(*tables))
+
+    def can_broadcast(self, *tables: DataFrame) -> bool:
+        """Whether parts of the masters measure small; each is measured only if the whole is not."""
+        return self._is_small or fits_broadcast(*tables)
 
     def with_departments(self, offers: DataFrame) -> DataFrame:
         """One row per offer and hierarchy row of its article."""
@@ -88,8 +92,7 @@ class Catalog:
         return names.join(departments, ARTICLE).select(*ARTICLE, "name", copies.alias("copies"))
 
     @cached_property
-    def is_small(self) -> bool:
-        """Whether the masters measure small enough for ``join`` to broadcast them."""
+    def _is_small(self) -> bool:
         return fits_broadcast(self.articles, self.hierarchy)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from offerchef.operators.skew import hot_keys
+from offerchef.operators.skew import HotKeys, hot_keys
 from offerchef.session import broadcast_bytes, hot_key_rows, shuffle_partitions
+from offerchef.sources.scratch import stage
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
@@ -72,29 +73,64 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each table in turn, spreading the rows of every hot key over many tasks.
 
     A hot row's salt is the number of its input partition. Unlike a hash of the row this also
     spreads exact copies, and unlike a random number it is the same when a lost task runs again.
     Only the table rows of hot keys are repeated, and ``rows`` is shuffled once for all tables.
+    Pass ``hot`` if the hot keys of ``rows`` are known already.
     """
     join = join_null_safe if null_safe else DataFrame.join
-    hot = hot_keys(rows, on)
+    if hot is None:
+        [hot] = hot_keys(rows, on)
     if hot:
         spark = rows.sparkSession
-        needed = math.ceil(hot.most_rows / hot_key_rows(spark))
-        n_salts = min(needed, 4 * shuffle_partitions(spark))
-        salts = F.when(hot.matches(), n_salts).otherwise(1)
+        needed = F.coalesce(F.ceil(F.col("_salt") / hot_key_rows(spark)), F.lit(1))
+        salts = F.least(needed, F.lit(4 * shuffle_partitions(spark)))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        tables = [table.withColumn("_salt", every_salt) for table in tables]
+        rows = hot.with_estimate(rows, "_salt").withColumn("_salt", F.spark_partition_id() % salts)
+        tables = [hot.with_estimate(t, "_salt").withColumn("_salt", every_salt) for t in tables]
         on = [*on, "_salt"]
     for table in tables:
         rows = join(rows, table, list(on), how)
     return rows.drop("_salt")
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides repeat keys, so that a key's work is a product.
+
+    Both sides of a crowded key are cut into slices, and each two slices meet in a tile of their own.
+    """
+    slice_rows = math.isqrt(10 * hot_key_rows(left.sparkSession))
+    sides = union_all([left.select(*on, F.lit(True).alias("_is_left")), right.select(*on)])
+    n_left = F.count("_is_left")
+    crowded = (
+        sides.groupBy(*on)
+        .agg(
+            F.ceil(n_left / slice_rows).alias("_left"),
+            F.ceil((F.count("*") - n_left) / slice_rows).alias("_right"),
+        )
+        .where(F.col("_left") * F.col("_right") > 1)
+    )
+    crowded = stage(crowded, "crowded-keys")
+    if crowded.isEmpty():
+        return left.join(right, list(on))
+    small = fits_broadcast(crowded)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, crowded, on=on, how="left", small=small)
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    tile = ["_left", "_right"]
+    return tiled(left, *tile).join(tiled(right, *reversed(tile)), [*on, *tile]).drop(*tile)
+
+
 def lookup(
     rows: DataFrame,
     *tables: DataFrame,
@@ -102,13 +138,14 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
     small: bool | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to look-up tables: by broadcast if they measure small, else by salted shuffle.
 
     Pass ``small`` if ``fits_broadcast`` has already been asked about something at least as large.
     """
     if not (fits_broadcast(*tables) if small is None else small):
-        return salted_join(rows, *tables, on=on, how=how, null_safe=null_safe)
+        return salted_join(rows, *tables, on=on, how=how, null_safe=null_safe, hot=hot)
     join = join_null_safe if null_safe else DataFrame.join
     for table in tables:
         rows = join(rows, F.broadcast(table), list(on), how)

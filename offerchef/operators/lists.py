@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
-from offerchef.keys import CUSTOMER_DAY
+from offerchef.keys import ARTICLE, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import join_null_safe, union_all
+from offerchef.operators.joins import join_null_safe, lookup, union_all
 from offerchef.operators.skew import hot_keys
 from offerchef.session import together
 
@@ -36,18 +36,22 @@ def article_lists(
     """
     offers = listable_offers(offers)
     names = catalog.listed_names().withColumn("shown", show(F.col("name")))
-    hot, broadcasts = together(
-        offers.sparkSession, lambda: hot_keys(offers, ["customer_hash"]), lambda: catalog.is_small
+    (hot_customers, hot_articles), small = together(
+        offers.sparkSession,
+        lambda: hot_keys(offers, ["customer_hash"], ARTICLE),
+        lambda: catalog.can_broadcast(names),
     )
 
-    usual = offers.where(~hot.matches())
-    if broadcasts:
-        usual = usual.repartition("customer_hash")
-    lists = _gather(catalog.join(usual, names, how="left"), separator)
-    if not hot:
+    def named(rows: DataFrame) -> DataFrame:
+        return lookup(rows, names, on=ARTICLE, how="left", small=small, hot=hot_articles)
+
+    offers, is_hot = hot_customers.with_estimate(offers, "n_rows"), F.col("n_rows").isNotNull()
+    usual = offers.where(~is_hot)
+    lists = _gather(named(usual.repartition("customer_hash") if small else usual), separator)
+    if not hot_customers:
         return lists
     counted = (
-        catalog.join(offers.where(hot.matches()), names, how="left")
+        named(offers.where(is_hot))
         .groupBy("name", "shown", *CUSTOMER_DAY)
         .agg(F.sum("copies").alias("copies"))
     )

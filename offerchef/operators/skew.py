@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,40 +12,50 @@ from offerchef.session import hot_key_rows
 
 _SAMPLES_PER_HOT_KEY = 100
 
-# Any further key holds less than a ten-thousandth of the rows, and takes the ordinary plan.
-_MAX_HOT_KEYS = 10_000
+# Hot keys are noted by the slot that they hash to. That bounds their table at 16 MB however many
+# there are, and leaves none out; a key that merely shares a slot is split without need.
+_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns ``key``: estimated row counts by ``xxhash64`` of the value."""
+    """The hot values of the columns ``key``: by ``slot``, an estimate of their ``n_rows``."""
 
     key: Sequence[str]
-    estimated_rows: dict[int, int]
+    slots: pa.Table
 
     def __bool__(self) -> bool:
-        return bool(self.estimated_rows)
+        return self.slots.num_rows > 0
 
-    @property
-    def most_rows(self) -> int:
-        return max(self.estimated_rows.values(), default=0)
+    def with_estimate(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the estimate for each row's key as ``name``; null if the key is not hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(None).cast("long"))
+        slots = F.broadcast(rows.sparkSession.createDataFrame(self.slots).toDF("_slot", name))
+        is_own = _slot(F.xxhash64(*self.key)) == F.col("_slot")
+        return rows.join(slots, is_own, "left").drop("_slot")
 
-    def matches(self) -> Column:
-        """Whether a row has a hot key; never null."""
-        return F.xxhash64(*self.key).isin(*self.estimated_rows) if self else F.lit(False)
 
-
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample, which chooses between plans but changes no result."""
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """The hot values of each key, from one sample. They choose a plan but change no result."""
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    hottest = (
-        rows.select(*key)
+    found = (
+        rows.select(*dict.fromkeys(column for key in keys for column in key))
         .sample(fraction, seed=1)
-        .groupBy(F.xxhash64(*key))
+        .select(F.posexplode(F.array([F.xxhash64(*key) for key in keys])).alias("key", "value"))
+        .groupBy("value", "key")
         .agg(F.ceil(F.count("*") / fraction).alias("n_rows"))
         .where(F.col("n_rows") >= threshold)
-        .orderBy(F.desc("n_rows"))
-        .limit(_MAX_HOT_KEYS)
+        .groupBy("key", _slot("value").alias("slot"))
+        .agg(F.max("n_rows").alias("n_rows"))
+        .toArrow()
     )
-    return HotKeys(key, dict(hottest.collect()))
+    return [
+        HotKeys(key, found.filter(pc.field("key") == number).drop_columns("key"))
+        for number, key in enumerate(keys)
+    ]
+
+
+def _slot(key_hash: Column | str) -> Column:
+    return F.pmod(key_hash, F.lit(_SLOTS))

@@ -26,7 +26,7 @@ def recipe_stretches(past_recipes: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(1).alias("n_publications"),
     )
-    if not hot_keys(single, CUSTOMER):
+    if not any(hot_keys(single, CUSTOMER)):
         return _merge_neighbours(single, CUSTOMER).select(_COLUMNS)
     sliced = ordered_slices(single, [*CUSTOMER, "valid_from"])
     partial = stage(_merge_neighbours(sliced, [*CUSTOMER, "slice"]), "stretches")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerchef.operators.components import connected_components
-from offerchef.operators.joins import fits_broadcast, lookup, salted_join, unseen
+from offerchef.operators.joins import fits_broadcast, lookup, pair_join, salted_join, unseen
 from offerchef.operators.ordering import ordered_slices, with_position, with_total_before
 from offerchef.operators.skew import hot_keys
 from offerchef.session import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -38,9 +38,25 @@ def test_salting_spreads_copies_of_one_row(spark, as_if_huge):
 
 
 def test_only_hot_keys_are_reported(spark):
-    [estimate] = hot_keys(skewed(spark, 3_000_000), ["key"]).estimated_rows.values()
-    assert estimate == pytest.approx(1_000_000, rel=0.2)
-    assert not hot_keys(spark.range(3_000_000), ["id"])
+    rows = skewed(spark, 3_000_000).withColumn("id", F.monotonically_increasing_id())
+    by_key, by_id = hot_keys(rows, ["key"], ["id"])
+    assert by_key.slots["n_rows"].to_pylist() == [pytest.approx(1_000_000, rel=0.2)]
+    assert not by_id
+
+
+def test_no_hot_key_is_left_out_however_many_there_are(spark, as_if_huge):
+    rows = spark.range(150_000).select((F.col("id") % 30_000).alias("key"))
+    [hot] = hot_keys(rows, ["key"])
+    assert hot.with_estimate(rows, "n_rows").where("n_rows = 5").count() == 150_000
+
+
+def test_a_crowded_key_s_pairs_are_spread_over_tiles(spark, as_if_huge):
+    left = spark.range(450).select(F.greatest(F.col("id") - 299, F.lit(0)).alias("key"), "id")
+    right = left.where("id % 2 = 0").toDF("key", "other")
+    with session_settings(spark, {HOT_KEY_ROWS: "100"}):
+        pairs = pair_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+        assert_same_rows(pairs.drop("task"), rows_of(left.join(right, "key")))
+        assert pairs.groupBy("task").count().agg(F.max("count")).first()[0] < 300 * 150 / 3
 
 
 def test_broadcast_depends_on_decoded_size_not_file_size(spark, tmp_path):

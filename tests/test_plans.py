@@ -60,7 +60,8 @@ def test_large_masters_are_not_broadcast_and_share_one_shuffle_of_the_offers(
     spark, awkward_dir, as_if_huge
 ):
     plan = plan_of(offer_articles(spark, awkward_dir))
-    assert "Broadcast" not in plan
+    broadcast_joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("[_slot#" in join for join in broadcast_joins)
     assert shuffle_keys(plan) == ["material_number"] * 3
 
 
