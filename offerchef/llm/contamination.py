@@ -19,14 +19,15 @@ from offerchef.llm.arrays import Ragged, ranges
 from offerchef.llm.frames import (
     DOCUMENT,
     DOCUMENT_SCHEMA,
-    attach,
     document_columns,
+    sparse_join,
     with_id,
     without,
 )
 from offerchef.llm.minhash import Banding, permutations
 from offerchef.llm.tasks import Columns, frees_shuffles, map_pieces, struct_of
 from offerchef.llm.words import MARKS_DROPPED, SHINGLE_WORDS, Words, shingles
+from offerchef.operators.joins import lookup
 from offerchef.sources.scratch import stage
 
 _BITS_PER_KEY = 256
@@ -63,8 +64,8 @@ def contained_items(
     search = partial(sketcher.window_keys, partitions=partitions, wanted=_KeyFilter.of(index))
 
     documents = with_id(documents)
-    hits = map_pieces(documents, search, f"{DOCUMENT_SCHEMA}, key long")
-    candidates = attach(hits, index, ["key"]).select(*DOCUMENT, "item").distinct()
+    hits = stage(map_pieces(documents, search, f"{DOCUMENT_SCHEMA}, key long"), "hits")
+    candidates = lookup(hits, index, on=["key"]).select(*DOCUMENT, "item").distinct()
     verified = _with_containment(stage(candidates, "candidates"), documents, items, sketcher)
     return stage(
         verified.where(F.col("containment") >= threshold)
@@ -168,9 +169,9 @@ def _with_containment(
     candidates: DataFrame, documents: DataFrame, items: DataFrame, sketcher: _Sketcher
 ) -> DataFrame:
     held = struct_of(sketcher.sets, "shingles array<long>", "text")["shingles"].alias("held")
-    suspects = attach(documents, candidates.select(DOCUMENT), DOCUMENT, "left_semi")
-    pairs = attach(candidates, items.select("item", "item_id", "shingles"), ["item"])
+    suspects = sparse_join(documents, candidates.select(DOCUMENT), DOCUMENT, "left_semi")
+    pairs = lookup(candidates, items.select("item", "item_id", "shingles"), on=["item"])
     shared = F.size(F.array_intersect("held", "shingles"))
-    return attach(suspects.select(*DOCUMENT, held), pairs, DOCUMENT).select(
+    return pairs.join(suspects.select(*DOCUMENT, held), DOCUMENT).select(
         "doc_id", "item_id", F.try_divide(shared, F.size("shingles")).alias("containment")
     )

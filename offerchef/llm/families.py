@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged
-from offerchef.llm.frames import attach, slice_of
+from offerchef.llm.frames import slice_of
 from offerchef.llm.tasks import Columns, map_pieces
 from offerchef.sources.scratch import stage
 
@@ -73,7 +73,7 @@ class FamilyLinker:
         n_private = (F.col("size") - F.size("tokens")).alias("n_private")
         typical = F.struct(n_private, "id", "size", "tokens")
         anchors = stage(sets.groupBy("family").agg(F.min(typical).alias("anchor")), "anchors")
-        members = attach(sets, anchors, ["family"])
+        members = sets.join(anchors, "family")
         if not keep_together:
             common = F.size(F.array_intersect("tokens", "anchor.tokens"))
             stays = 2 * common >= F.size("anchor.tokens")
@@ -154,13 +154,15 @@ class FamilyLinker:
             ),
             "family-parts",
         )
-        sizes = parts.select("family", "core", "n_blocks")
+        block = ["family", "core", "block"]
         blocks = (
-            attach(members.select("family", "core", "member"), sizes, ["family", "core"])
-            .groupBy("family", "core", slice_of("n_blocks", "member.id").alias("block"))
+            members.join(parts, ["family", "core"])
+            .select("family", "core", slice_of("n_blocks", "member.id").alias("block"), "member")
+            .repartition(*block)
+            .groupBy(block)
             .agg(F.collect_list("member").alias("members"))
         )
-        return stage(attach(blocks, parts, ["family", "core"]), "family-blocks")
+        return stage(blocks.join(parts, ["family", "core"]), "family-blocks")
 
     def _compare(self, piece: pa.RecordBatch) -> Columns:
         found = []

@@ -7,13 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.operators.joins import fits_broadcast
+from offerchef.operators.joins import fits_broadcast, union_all
 
 # What identifies a document where an operator comes back to it. Rows that agree in both are copies
 # of one document, and rows that share only the id cannot be given each other's results.
 DOCUMENT = ["doc_id", "text_hash"]
 DOCUMENT_SCHEMA = "doc_id long, text_hash int"
 
+_FILTER_WORDS = 2**18
+
 
 def identified(documents: DataFrame) -> DataFrame:
     """The ``DOCUMENT`` columns and ``text``, and no other."""
@@ -37,10 +39,30 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(on), how)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join a stored table that matches only some of the rows, without shuffling most of the others.
+
+    A Bloom filter of the table's keys picks out the rows that may match. It has a fixed largest size,
+    so with very many keys it lets more and more rows through, up to a plain join.
+    """
+    key = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key, 18), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.shiftright(key, n) % 64) for n in (0, 6, 12)]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+
+    keys = table.select([F.col(name).cast(rows.schema[name].dataType) for name in on])
+    bloom = keys.groupBy(word.alias("_bloom_word")).agg(F.bit_or(mask).alias("_bloom_bits"))
+    may_match = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(mask) == mask)
+    joined = rows.join(F.broadcast(bloom), may_match, "left_semi").join(table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([rows.join(F.broadcast(bloom), may_match, "left_anti"), joined])
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in a stored table, with their columns as they were."""
-    kept = attach(documents, rejected.select("doc_id"), ["doc_id"], "left_anti")
-    return kept.select(documents["*"])
+    return sparse_join(documents, rejected.select("doc_id"), ["doc_id"], "left_anti")
 
 
 def bounded_sample(rows: DataFrame, key: Sequence[str], limit: int, seed: int) -> DataFrame:

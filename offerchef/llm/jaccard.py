@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, portions, ranges, starts_run
 from offerchef.llm.families import FamilyLinker, Threshold
-from offerchef.llm.frames import DOCUMENT, attach, slice_of, with_id, without
+from offerchef.llm.frames import DOCUMENT, slice_of, sparse_join, with_id, without
 from offerchef.llm.tasks import Columns, frees_shuffles, map_groups, map_pieces, numbers, struct_of
 from offerchef.llm.words import SHINGLE_WORDS, Words, shingles
 from offerchef.operators.components import connected_components
@@ -57,12 +57,11 @@ class JaccardJoin:
         members, blocks = linker.relate(contenders, keep_together=False)
         links = stage(linker.links(blocks, self._family_pairs(members)), "links")
 
-        linked = stage(_linked_sets(links), "linked-sets")
-        classed = stage(attach(sets, linked, ["id"], "left"), "classes")
+        classed = stage(sets.join(_linked_sets(links), "id", "left"), "classes")
         has_shingles = F.col("size") > 0
         component = F.coalesce(F.when(has_shingles, F.coalesce("smallest", "id")), "doc_id")
         n_links = F.when(has_shingles, F.col("copies") - 1 + F.zeroifnull("n_links")).otherwise(0)
-        return attach(profiles, classed, ["digest", "size"]).select(
+        return profiles.join(classed, ["digest", "size"]).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             component.alias("component_id"),
@@ -147,14 +146,14 @@ class JaccardJoin:
     def _ranked_tokens(self, texts: DataFrame, contenders: DataFrame) -> DataFrame:
         """The contenders with the shingles that they share, rarest first, and their families."""
         tokens = struct_of(lambda batch: {"all": self._sets(batch)}, "all array<long>", "text")
-        wanted = attach(texts, contenders.select(DOCUMENT), DOCUMENT, "left_semi")
+        wanted = sparse_join(texts, contenders.select(DOCUMENT), DOCUMENT, "left_semi")
         whole = wanted.select(F.col("doc_id").alias("id"), tokens["all"].alias("tokens"))
         whole = stage(whole.dropDuplicates(["id"]), "shingles")
 
         postings = whole.select("id", F.explode("tokens").alias("token"))
         shared = stage(postings.groupBy("token").count().where(F.col("count") > 1), "frequencies")
         ranked = (
-            attach(postings, shared, ["token"])
+            postings.join(shared, "token")
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
             .join(contenders.withColumnRenamed("doc_id", "id"), "id")
@@ -195,7 +194,7 @@ class JaccardJoin:
         lists = lists.select("token", F.ceil(F.col("count") / self.block_rows).alias("n_slices"))
         own, met = slice_of("n_slices", "family"), F.col("met")
         tiles = (
-            attach(entries, stage(lists, "index-lists"), ["token"])
+            entries.join(stage(lists, "index-lists"), "token")
             .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
             .withColumn("list", F.xxhash64("token", F.least(own, met), F.greatest(own, met)))
             .select("list", "family", "size", "reach")
@@ -242,4 +241,4 @@ def _linked_sets(links: DataFrame) -> DataFrame:
     labels = connected_components(edges).withColumnRenamed("node", "id")
     smallest = stage(labels.groupBy("component").agg(F.min("id").alias("smallest")), "smallest")
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return attach(labels, smallest, ["component"]).join(counts, "id").drop("component")
+    return labels.join(smallest, "component").join(counts, "id").drop("component")

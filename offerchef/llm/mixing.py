@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerchef.llm.frames import attach, slice_of
+from offerchef.llm.frames import slice_of
 from offerchef.llm.tasks import frees_shuffles, struct_of
 from offerchef.llm.words import Words
+from offerchef.operators.joins import lookup
 from offerchef.operators.ordering import with_position
 from offerchef.sources.scratch import stage
 
@@ -30,7 +31,7 @@ def sainte_lague(parties: DataFrame) -> DataFrame:
     those are listed and ranked, however many seats there are.
     """
     houses = parties.groupBy("house").agg(F.sum("votes").alias("_all"), F.count("*").alias("_n"))
-    counted = attach(parties, stage(houses, "houses"), ["house"])
+    counted = lookup(parties, stage(houses, "houses"), on=["house"])
     share, doubt = F.zeroifnull(F.try_divide("votes", "_all")), F.col("_n") / 2
     sure = F.greatest(F.lit(0), F.floor(share * (F.col("seats") - doubt) - 0.5))
     most = F.ceil(share * (F.col("seats") + doubt) + 0.5)
@@ -41,7 +42,7 @@ def sainte_lague(parties: DataFrame) -> DataFrame:
     ranked = with_position(contested.withColumn("_order", order), ["house"], "_order", "_place")
     is_won = (F.col("_place") <= F.col("seats") - F.col("_settled")) & (F.col("votes") > 0)
     return (
-        attach(ranked, settled, ["house"])
+        lookup(ranked, settled, on=["house"])
         .groupBy(parties.columns)
         .agg((F.min("_seat") + F.count_if(is_won)).alias("quota"))
     )
@@ -81,7 +82,7 @@ class SourceMixer:
 
         sources, block = self._source_quotas(rows)
         shard = slice_of("n_shards", F.lit(self.seed), "row_hash")
-        rows = attach(rows, sources, ["house"]).withColumn("party", shard)
+        rows = lookup(rows, sources, on=["house"]).withColumn("party", shard)
         shards = rows.groupBy("house", "party", "seats").agg(F.sum("size").alias("votes"))
         shards = stage(sainte_lague(stage(shards, "shards")).drop("seats"), "shard-quotas")
 
@@ -89,7 +90,7 @@ class SourceMixer:
         end = F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         taken = F.aggregate("pieces.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
         planned = (
-            attach(rows, shards, ["house", "party"])
+            rows.join(shards, ["house", "party"])
             .withColumn("offset", end - F.col("size"))
             .withColumn("pieces", self._pieces(block))
             .withColumns({"taken": taken, "shard": F.col("party")})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, pack_rows, portions, run_sizes, starts_run, unpack_rows
 from offerchef.llm.descent import NO_BAR, Descent, best_lists
-from offerchef.llm.frames import attach, slice_of
+from offerchef.llm.frames import slice_of
 from offerchef.llm.tasks import (
     Columns,
     arrow_schema,
@@ -28,6 +28,8 @@ from offerchef.llm.tasks import (
 )
 from offerchef.llm.vectors import cosine, exact_neighbours, ranked, unit_rows, usable_vectors
 from offerchef.operators.ordering import top_per_group
+from offerchef.operators.skew import hot_keys
+from offerchef.session import hot_key_rows
 from offerchef.sources.scratch import stage
 
 _VISITS = "block long, query long, unit binary, bar float, wanted array<long>"
@@ -36,7 +38,6 @@ _BEAMS = f"{_FOUND}, newcomers array<long>, bar float"
 
 _BLOCK_NODES = 4096
 _LEAST_BLOCKS = 32
-_VISITS_PER_TASK = 20_000
 _ENTRY_POINTS = 8
 _SCORES_AT_ONCE = 20_000
 # Nodes this close to a query's last answer in single precision are ranked again exactly.
@@ -146,11 +147,11 @@ def _block_count(n_nodes: int) -> int:
 
 def _visit(blocks: DataFrame, visits: DataFrame) -> DataFrame:
     """Score the wanted nodes. A block with many visitors is copied, and they are shared out."""
-    crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITS_PER_TASK).alias("n_copies"))
-    crowds = stage(crowds, "crowds")
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    blocks = attach(blocks, crowds, ["block"]).withColumn("copy", every_copy).drop("n_copies")
-    visits = attach(visits, crowds, ["block"]).withColumn("copy", slice_of("n_copies", "query"))
+    [crowded] = hot_keys(visits, ["block"])
+    n_copies = F.coalesce(F.ceil(F.col("copy") / hot_key_rows(visits.sparkSession)), F.lit(1))
+    every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
+    blocks = crowded.with_estimate(blocks, "copy").withColumn("copy", every_copy)
+    visits = crowded.with_estimate(visits, "copy").withColumn("copy", slice_of(n_copies, "query"))
     fields = arrow_schema(_FOUND)
 
     def score(visitors: pa.Table, block: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, run_sizes
 from offerchef.llm.families import FamilyLinker, Threshold
-from offerchef.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, attach, document_columns, with_id
+from offerchef.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, document_columns, sparse_join, with_id
 from offerchef.llm.minhash import Banding
 from offerchef.llm.spans import remove_words
 from offerchef.llm.tasks import Columns, frees_shuffles, map_pieces
@@ -72,16 +72,14 @@ class ParagraphDeduplicator:
         texts = with_id(documents)
         units = stage(map_pieces(texts, self._units, _UNIT), "paragraphs")
         buckets = _buckets(units)
-        members = attach(buckets, self._sets_in(buckets, units, texts), ["id"])
+        members = buckets.join(self._sets_in(buckets, units, texts), "id")
 
         linker = FamilyLinker(Threshold.of(self.similarity), block_members=self.block_rows)
         _, blocks = linker.relate(members, keep_together=True)
         edges = linker.links(blocks).select(F.col("id").alias("a"), F.col("hub").alias("b"))
         labels = connected_components(edges).withColumnRenamed("node", "id")
 
-        units = attach(units.drop("bands"), labels, ["id"], "left")
-        units = units.withColumn("cluster", F.coalesce("component", "id"))
-        return stage(_later_copies(units), "removals")
+        return stage(_later_copies(units.drop("bands"), labels), "removals")
 
     def _units(self, piece: pa.RecordBatch) -> Columns:
         """The paragraphs with their band keys, followed by the excerpts."""
@@ -109,7 +107,7 @@ class ParagraphDeduplicator:
         """The shingles of the colliding paragraphs alone, each read from one of its copies."""
         colliding = stage(buckets.select("id").distinct(), "colliding")
         places = (
-            attach(units.drop("bands"), colliding, ["id"], "left_semi")
+            sparse_join(units.drop("bands"), colliding, ["id"], "left_semi")
             .groupBy("id")
             .agg(F.min(F.struct(*DOCUMENT, "first", "n_words")).alias("place"))
             .select("id", "place.*")
@@ -125,7 +123,7 @@ class ParagraphDeduplicator:
             sets = self._sets(hashes.slices(starts, n_words.values))
             return {"id": piece["id"].flatten(), "size": sets.sizes, "tokens": sets}
 
-        holders = attach(texts, stage(places, "places"), DOCUMENT)
+        holders = sparse_join(texts, stage(places, "places"), DOCUMENT)
         sets = map_pieces(holders, read, "id long, size long, tokens array<long>")
         return stage(sets.dropDuplicates(["id"]).withColumn("copies", F.lit(1)), "paragraph-sets")
 
@@ -139,7 +137,7 @@ def _buckets(units: DataFrame) -> DataFrame:
         .where("is_shared")
         .select("family")
     )
-    members = attach(keyed, stage(shared, "shared-bands"), ["family"], "left_semi")
+    members = sparse_join(keyed, stage(shared, "shared-bands"), ["family"], "left_semi")
     members = stage(members.distinct(), "band-members")
     distinct = (
         members.groupBy("family")
@@ -148,25 +146,25 @@ def _buckets(units: DataFrame) -> DataFrame:
         .agg(F.min("family").alias("family"))
         .select("family")
     )
-    return attach(members, stage(distinct, "distinct-buckets"), ["family"], "left_semi")
+    return stage(members.join(stage(distinct, "distinct-bands"), "family", "left_semi"), "buckets")
 
 
-def _later_copies(units: DataFrame) -> DataFrame:
-    # Numbers alone keep this aggregation over all units in a hash table; a struct would be sorted.
+def _later_copies(units: DataFrame, labels: DataFrame) -> DataFrame:
+    """All but the earliest unit of each cluster: a labelled component, or a node by itself."""
     place = F.xxhash64(*DOCUMENT, "first")
     repeated = (
-        units.groupBy("cluster")
+        units.groupBy("id")
         .agg((F.min(place) < F.max(place)).alias("is_repeated"))
         .where("is_repeated")
-        .select("cluster")
+        .join(labels, "id", "full")
+        .select("id", F.coalesce("component", "id").alias("cluster"))
     )
-    copies = attach(units, stage(repeated, "repeated"), ["cluster"], "left_semi")
-    copies = stage(copies.select(*DOCUMENT, "first", "n_words", "cluster"), "copies")
+    copies = stage(sparse_join(units, stage(repeated, "repeated"), ["id"]), "copies")
 
     place = F.struct(*DOCUMENT, "first")
     keepers = stage(copies.groupBy("cluster").agg(F.min(place).alias("keeper")), "keepers")
     return (
-        attach(copies, keepers, ["cluster"])
+        copies.join(keepers, "cluster")
         .where(place != F.col("keeper"))
         .select(
             *DOCUMENT,
