@@ -4,11 +4,11 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged
-from offerchef.llm.frames import DOCUMENT, attach, identified
+from offerchef.llm.frames import DOCUMENT, identified, sparse_join
 from offerchef.llm.tasks import Columns, struct_of
 from offerchef.llm.words import Words
 from offerchef.sources.scratch import stage
@@ -26,27 +26,24 @@ def splice(text: str, spans: Iterable[tuple[int, int]], filler: str = "") -> str
     return filler.join([*kept, text[position:]])
 
 
-def remove_words(documents: DataFrame, removals: DataFrame, *summaries: Column) -> DataFrame:
+def remove_words(documents: DataFrame, removals: DataFrame) -> DataFrame:
     """Cut the words from ``first`` up to ``end`` of each removal out of its document.
 
     Every row of ``documents`` gives ``doc_id``, ``n_removed_words``, ``spans`` (what was cut, merged,
-    in code points of the old text, end exclusive), the remaining ``text``, and the ``summaries`` of
-    its removals. The white space around a span stays.
+    in code points of the old text, end exclusive), and the remaining ``text``. The white space
+    around a span stays.
     """
-    cuts = removals.groupBy(DOCUMENT).agg(
-        F.collect_list(F.struct("first", "end")).alias("cuts"), *summaries
-    )
+    cuts = removals.groupBy(DOCUMENT).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     touched = F.when(F.col("cuts").isNotNull(), F.col("text"))
     schema = f"n_words long, spans {_SPANS}, text string"
     return (
-        attach(identified(documents), stage(cuts, "cuts"), DOCUMENT, "left")
+        sparse_join(identified(documents), stage(cuts, "cuts"), DOCUMENT, "left")
         .withColumn("cut", struct_of(_cut, schema, touched, "cuts.first", "cuts.end"))
         .select(
             "doc_id",
             F.col("cut.n_words").alias("n_removed_words"),
             "cut.spans",
             F.coalesce("cut.text", "text").alias("text"),
-            *cuts.drop(*DOCUMENT, "cuts").columns,
         )
     )
 

@@ -19,9 +19,9 @@ from offerchef.llm.arrays import Ragged, combine, pack_rows, starts_run, unpack_
 from offerchef.llm.frames import (
     DOCUMENT,
     DOCUMENT_SCHEMA,
-    attach,
     document_columns,
     slice_of,
+    sparse_join,
     with_id,
 )
 from offerchef.llm.minhash import permutations
@@ -54,7 +54,7 @@ def remove_repeated_passages(
         raise ValueError("min_words must be at least 2")
     array = _SparseSuffixes(min_words, seed_words=max(1, 2 * min_words // 5))
     texts = with_id(documents)
-    shared = attach(texts, _shared_seeds(texts, array, slice_rows), DOCUMENT)
+    shared = sparse_join(texts, _shared_seeds(texts, array, slice_rows), DOCUMENT)
     bucket = F.xxhash64("seed", slice_of("n_slices", "doc_id", "position"))
     suffixes = map_pieces(shared, array.suffixes, _SUFFIX).withColumn("bucket", bucket)
 
@@ -74,7 +74,7 @@ def _shared_seeds(texts: DataFrame, array: "_SparseSuffixes", slice_rows: int) -
     counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
     shared = counts.select("seed", F.ceil(F.col("count") / slice_rows).alias("n_slices"))
     return stage(
-        attach(seeds, stage(shared, "shared-seeds"), ["seed"])
+        sparse_join(seeds, stage(shared, "shared-seeds"), ["seed"])
         .groupBy(DOCUMENT)
         .agg(F.collect_set(F.struct("number", "n_slices")).alias("wanted"))
         .select(*DOCUMENT, "wanted.number", "wanted.n_slices"),
