@@ -1,16 +1,13 @@
 """Clustering customers by the departments they are offered, with k-means per company.
 
-Spark assigns customers and sums their vectors, for all companies in the same passes; only the
-centres come back. The start is not random: customers are grouped by their leading department, and
-the closest groups are merged (Ward's method) until ``k`` are left. That makes runs repeatable and
-keeps centres from being spent on outliers. Spark ML's k-means cannot be given a start.
-"""
+The start is not random. Everyone begins in one segment. While fewer than ``k`` are in use, each
+pass finds the departments in which the members of a segment differ most, and puts a new centre
+among the members who have much of such a department. A segment that runs empty is seeded again in
+that way.
 
-from typing import NamedTuple
+Vectors and centres are both sparse tables, so there may be any number of departments.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,26 +16,20 @@ from offerchef.keys import CUSTOMER
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import lookup
 from offerchef.operators.ordering import top_per_group
-from offerchef.sources.scratch import ship_library, stage
-
-# Each of a company's largest departments gets an axis of its own, and any others share axis 0. This
-# bounds the centres and the broadcast list of axes. Reported distances keep all departments apart.
-_AXES = 256
+from offerchef.sources.literals import literal_frame
+from offerchef.sources.scratch import stage
 
 _SEGMENT = ["opco", "segment"]
-
-
-class _Groups(NamedTuple):
-    sizes: np.ndarray
-    centres: np.ndarray
+_SEED_SCHEMA = "opco string, segment int, centre int, raised string, by double"
+_NO_ERROR = 1e-9
+# Products are summed as integers of this scale, so equal vectors get equal sums in any order.
+_SCALE = 2**40
 
 
 def taste_vectors(offers: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per customer: ``n_matches``, and ``shares`` as sorted (department, axis, share) entries."""
+    """Per customer: ``n_matches``, and ``shares`` as (department, share) entries."""
     departments = catalog.departments().where(F.col("department").isNotNull())
-    sizes = departments.groupBy("opco", "department").count()
-    axes = top_per_group(sizes, ["opco"], [F.desc("count"), "department"], _AXES - 1)
-    entry = F.struct("department", F.zeroifnull("place").alias("axis"), F.col("n").alias("share"))
+    entry = F.struct("department", F.col("n").alias("share"))
 
     def as_share(entry: Column) -> Column:
         return entry.withField("share", entry["share"] / F.col("n_matches"))
@@ -47,95 +38,102 @@ def taste_vectors(offers: DataFrame, catalog: Catalog) -> DataFrame:
         catalog.join(offers.where(F.col("customer_hash").isNotNull()), departments)
         .groupBy(*CUSTOMER, "department")
         .agg(F.sum("copies").alias("n"))
-        .join(F.broadcast(axes), ["opco", "department"], "left")
         .groupBy(CUSTOMER)
-        .agg(F.sum("n").alias("n_matches"), F.sort_array(F.collect_list(entry)).alias("shares"))
+        .agg(F.sum("n").alias("n_matches"), F.collect_list(entry).alias("shares"))
         .withColumn("shares", F.transform("shares", as_share))
     )
 
 
-def assign_segments(vectors: DataFrame, k: int, passes: int = 3) -> DataFrame:
-    """Add each customer's ``segment``, from 0 to ``k`` - 1, after ``passes`` k-means updates."""
-    ship_library(vectors.sparkSession)
-    leading = F.array_max(F.transform("shares", lambda entry: F.struct(entry.share, entry.axis)))
-    groups = _summarise(vectors.withColumn("segment", leading["axis"]))
-    centres = {opco: _merge_closest(found, k) for opco, found in groups.items()}
-    for _ in range(passes):
-        groups = _summarise(vectors.withColumn("segment", _nearest(centres)))
-        centres = {opco: found.centres for opco, found in groups.items()}
-    return vectors.withColumn("segment", _nearest(centres))
+def assign_segments(vectors: DataFrame, k: int, settling_passes: int = 1) -> DataFrame:
+    """Add each customer's ``segment``, from 0 to ``k`` - 1.
+
+    Each pass seeds half of the unused segments; ``settling_passes`` more follow once all could be.
+    """
+    assigned = stage(vectors.withColumn("segment", F.lit(0)), "taste-vectors")
+    for _ in range((k - 1).bit_length() + settling_passes):
+        moments = _moments(assigned)
+        assigned = stage(_reassigned(assigned, moments, _seeds(moments, k), k), "segments")
+    return assigned
 
 
 def with_distances(assigned: DataFrame) -> DataFrame:
     """Replace ``shares`` by ``sq_distance``, the squared distance to the mean of the segment."""
-    entries = assigned.select(*CUSTOMER, "n_matches", "segment", F.inline("shares"))
-    sums = stage(entries.groupBy(*_SEGMENT, "department").agg(F.sum("share").alias("sum")), "sums")
-    # Each member's shares add up to 1, so all sums of a segment add up to its number of members.
-    members = F.sum("sum")
-    segments = sums.groupBy(_SEGMENT).agg(
-        members.alias("members"), (F.sum(F.col("sum") ** 2) / members**2).alias("sq_length")
-    )
-    share, mean = F.col("share"), F.col("sum") / F.col("members")
+    means = _moments(assigned).select(*_SEGMENT, "department", "mean")
+    share, mean = F.col("share"), F.col("mean")
+    k_rows_per_company = means.groupBy(_SEGMENT).agg(F.sum(mean**2).alias("sq_length"))
     distance = F.max("sq_length") + F.sum(share * (share - 2 * mean))
     return (
-        lookup(entries, sums, on=[*_SEGMENT, "department"])
-        .join(F.broadcast(segments), _SEGMENT)
+        lookup(_entries(assigned), means, on=[*_SEGMENT, "department"])
+        .join(F.broadcast(k_rows_per_company), _SEGMENT)
         .groupBy("opco", "customer_hash", "n_matches", "segment")
         .agg(F.greatest(distance, F.lit(0.0)).alias("sq_distance"))
     )
 
 
-def _summarise(assigned: DataFrame) -> dict[str, _Groups]:
-    """The size and mean of each company's non-empty segments."""
-    entries = assigned.select(*_SEGMENT, F.inline("shares"))
-    sums = {}
-    for opco, segment, axis, total in entries.groupBy(*_SEGMENT, "axis").sum("share").collect():
-        if opco not in sums:
-            sums[opco] = np.zeros((_AXES, _AXES))
-        sums[opco][segment, axis] = total
-    groups = {}
-    for opco, matrix in sums.items():
-        matrix = matrix[matrix.any(axis=1)]
-        sizes = matrix.sum(axis=1)
-        groups[opco] = _Groups(sizes, matrix / sizes[:, None])
-    return groups
-
-
-def _merge_closest(groups: _Groups, k: int) -> np.ndarray:
-    """Merge the two groups whose union adds least squared error, until ``k`` centres are left."""
-    sizes, centres = groups.sizes.copy(), groups.centres.copy()
-    while len(sizes) > k:
-        lengths = (centres**2).sum(axis=1)
-        distances = np.add.outer(lengths, lengths) - 2 * centres @ centres.T
-        cost = distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(cost, np.inf)
-        kept, gone = pair = list(np.unravel_index(cost.argmin(), cost.shape))
-        centres[kept] = np.average(centres[pair], axis=0, weights=sizes[pair])
-        sizes[kept] += sizes[gone]
-        sizes, centres = np.delete(sizes, gone), np.delete(centres, gone, axis=0)
-    return centres
-
-
-def _nearest(centres: dict[str, np.ndarray]) -> Column:
-    """The number of the centre of a row's company that lies nearest to its shares."""
-
-    @F.arrow_udf("int")
-    def nearest(opcos: pa.Array, axes: pa.Array, shares: pa.Array) -> pa.Array:
-        segments = np.zeros(len(opcos), np.int32)
-        for opco in pc.unique(opcos).to_pylist():
-            own, points = pc.equal(opcos, opco), centres[opco]
-            own_axes, own_shares = axes.filter(own), shares.filter(own).flatten().to_numpy()
-            lengths = own_axes.value_lengths().to_numpy()
-            products = points.T[own_axes.flatten().to_numpy()] * own_shares[:, None]
-            dots = np.add.reduceat(products, lengths.cumsum() - lengths)
-            segments[np.asarray(own)] = ((points**2).sum(axis=1) - 2 * dots).argmin(axis=1)
-        return pa.array(segments)
-
-    return nearest("opco", "shares.axis", "shares.share")
+def _entries(assigned: DataFrame) -> DataFrame:
+    return assigned.select(*CUSTOMER, "n_matches", "segment", F.inline("shares"))
+
+
+def _moments(assigned: DataFrame) -> DataFrame:
+    """Per segment and department: the ``mean`` share, its squared ``error``, a ``high`` one."""
+    total, squares = F.col("total"), F.col("squares")
+    sums = (
+        _entries(assigned)
+        .groupBy(*_SEGMENT, "department")
+        .agg(F.sum("share").alias("total"), F.sum(F.col("share") ** 2).alias("squares"))
+    )
+    k_rows_per_company = assigned.groupBy(_SEGMENT).count()
+    moments = sums.join(F.broadcast(k_rows_per_company), _SEGMENT).select(
+        *_SEGMENT,
+        "department",
+        (total / F.col("count")).alias("mean"),
+        (squares - total**2 / F.col("count")).alias("error"),
+        (squares / total).alias("high"),
+    )
+    return stage(moments, "moments")
+
+
+def _seeds(moments: DataFrame, k: int) -> DataFrame:
+    """The next centres: each is the mean of a segment, perhaps with one department ``raised``."""
+    order = [F.round("error", 6).desc(), "department"]
+    widest = top_per_group(moments, _SEGMENT, order, k).orderBy(*order, "segment").collect()
+    seeds = []
+    for opco in {row.opco for row in widest}:
+        own = [row for row in widest if row.opco == opco]
+        centres = [(segment, None, 0.0) for segment in sorted({row.segment for row in own})]
+        splits = [row for row in own if row.error > _NO_ERROR][: (k - len(centres) + 1) // 2]
+        centres += [(row.segment, row.department, row.high - row.mean) for row in splits]
+        seeds += [(opco, segment, n, *change) for n, (segment, *change) in enumerate(centres)]
+    return literal_frame(moments.sparkSession, seeds, _SEED_SCHEMA)
+
+
+def _reassigned(assigned: DataFrame, moments: DataFrame, seeds: DataFrame, k: int) -> DataFrame:
+    """Move every customer to the nearest of their company's centres."""
+    value = F.col("mean") + F.when(F.col("department") == F.col("raised"), F.col("by")).otherwise(0)
+    cells = moments.join(F.broadcast(seeds), _SEGMENT)
+
+    def per_centre(part: Column) -> Column:
+        return F.array([F.sum(F.when(F.col("centre") == n, part)) for n in range(k)])
+
+    centres = cells.groupBy("opco", "department").agg(per_centre(value).alias("centres"))
+    one_row_per_company = cells.groupBy("opco").agg(per_centre(value**2).alias("sq_lengths"))
+    products = [(F.col("share") * F.col("centres")[n] * _SCALE).cast("long") for n in range(k)]
+    distances = F.zip_with("sq_lengths", "dots", lambda length, dot: length - 2 * dot / _SCALE)
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return (
+        lookup(_entries(assigned), centres, on=["department", "opco"])
+        .repartition(*CUSTOMER)
+        .groupBy(*CUSTOMER, "n_matches")
+        .agg(
+            F.collect_list(F.struct("department", "share")).alias("shares"),
+            F.array([F.zeroifnull(F.sum(product)) for product in products]).alias("dots"),
+        )
+        .join(F.broadcast(one_row_per_company), "opco")
+        .select(*CUSTOMER, "n_matches", "shares", nearest.alias("segment"))
+    )
 
 
 def customer_taste_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Each customer's segment by offered departments, for setting a recipe style per segment."""
     data = Dataset(spark, data_dir)
-    vectors = stage(taste_vectors(data.offers, data.catalog), "taste-vectors")
-    return with_distances(assign_segments(vectors, k))
+    return with_distances(assign_segments(taste_vectors(data.offers, data.catalog), k))

@@ -72,6 +72,22 @@ def test_segments(spark, request, tables, error_left):
         assert distances.sum() <= error_left * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("n_shared_offers, n_unoffered", [(3, 0), (0, 600)])
+def test_eight_distinct_tastes_become_eight_segments(spark, tmp_path, n_shared_offers, n_unoffered):
+    """Neither a department that everyone leads with nor many large unoffered ones hide them."""
+    hierarchy = [(str(taste), f"own {taste}", "RS") for taste in range(1, 9)] + [("9", "all", "RS")]
+    hierarchy += [(str(100 + n), f"unoffered {n // 2}", "RS") for n in range(n_unoffered)]
+    offers = [
+        offer(str(customer), material)
+        for customer in range(800)
+        for material in ["9"] * n_shared_offers + [str(1 + customer % 8)] * 2
+    ]
+    data_dir = write_tables(tmp_path, personal_offers=offers, article_hierarchy=hierarchy)
+    result = customer_taste_segments(spark, data_dir).toPandas()
+    assert list(result.segment.value_counts()) == [100] * 8
+    assert result.sq_distance.sum() == pytest.approx(0, abs=1e-9)
+
+
 @pytest.mark.parametrize("tables, gain", [("sample_dir", 3), ("awkward_dir", 0)])
 def test_suggestions(spark, request, tables, gain):
     data_dir = request.getfixturevalue(tables)
