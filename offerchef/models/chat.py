@@ -5,6 +5,10 @@ from typing import NamedTuple, Protocol
 # Equal prompts must give equal recipes, which is what makes caching and reruns safe.
 TEMPERATURE = 0
 
+# The errors that lie in the prompt. Any other may be gone by the next run, once a service is back
+# or a key is mended.
+PROMPT_FAULTS = ("too_long", "filtered", "cut_off", "empty")
+
 
 class ChatRequest(NamedTuple):
     """One call. ``attempt`` counts the tries for the same customer, from 1."""

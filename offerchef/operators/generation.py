@@ -7,13 +7,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerchef.models.chat import ChatModel, ChatRequest, ModelError, TransientModelError
+from offerchef.models.chat import (
+    PROMPT_FAULTS,
+    ChatModel,
+    ChatRequest,
+    ModelError,
+    TransientModelError,
+)
 from offerchef.models.stand_in import StandInModel
 from offerchef.sources.files import data_files, read_or_empty
-from offerchef.sources.scratch import new_folder, ship_library, stage
+from offerchef.sources.scratch import new_folder, ship_library, stage, working_folder
 
 # About half an hour of one task's work, at eight open calls of six seconds each.
 COMMIT_EVERY = 2_000
@@ -21,12 +28,18 @@ COMMIT_EVERY = 2_000
 MESSAGES = ["system_message", "prompt"]
 
 
+def may_pass() -> Column:
+    """Whether a row has an ``error`` that is worth another call in a later run; never null."""
+    return F.col("error").isNotNull() & ~F.col("error").isin(*PROMPT_FAULTS)
+
+
 @dataclass(frozen=True)
 class Generator:
     """A model, and how hard to press it.
 
     A failed call never fails its task: it becomes a row with a null ``recipe`` and an ``error``.
-    Passing errors are tried up to ``max_attempts`` times with growing pauses.
+    Passing errors are tried up to ``max_attempts`` times, with growing pauses of at most
+    ``max_pause_seconds``, whatever wait the service asks for.
 
     Each task keeps ``calls_per_task`` calls open. ``max_in_flight`` limits the open calls of the
     whole cluster by limiting the number of tasks; None uses every task slot and saves a shuffle.
@@ -41,6 +54,7 @@ class Generator:
     max_in_flight: int | None = None
     calls_per_task: int = 1
     commit_every: int | None = None
+    max_pause_seconds: float = 60.0
 
     def __post_init__(self) -> None:
         for limit in ("max_attempts", "max_in_flight", "calls_per_task", "commit_every"):
@@ -48,13 +62,18 @@ class Generator:
             if value is not None and value < 1:
                 raise ValueError(f"{limit} must be at least 1, not {value}")
 
+    @property
+    def is_dry_run(self) -> bool:
+        """Whether the answers are digests that cost nothing and never fail."""
+        return self.model == StandInModel()
+
     def generate(self, requests: DataFrame) -> DataFrame:
         """Replace ``system_message`` and ``prompt`` by ``recipe``, ``error`` and ``attempts``.
 
         The answers are stored before they are returned, so using them twice does not pay twice.
-        They stay in the shared folder after the run, in case a later step fails.
+        Paid answers stay in the shared folder after the run, in case a later step fails.
         """
-        path = new_folder(requests.sparkSession, "answers")
+        path = (working_folder if self.is_dry_run else new_folder)(requests.sparkSession, "answers")
         for instalment in self.instalments(requests):
             self.calls(instalment).write.mode("append").parquet(path)
         return read_or_empty(requests.sparkSession, path, _answer_schema(requests))
@@ -107,7 +126,7 @@ class Generator:
             except TransientModelError as failure:
                 if attempt == self.max_attempts:
                     return None, failure.code, attempt
-                time.sleep(self._pause(failure, attempt))
+                time.sleep(min(self._pause(failure, attempt), self.max_pause_seconds))
                 attempt += 1
             except ModelError as failure:
                 return None, failure.code, attempt

@@ -1,45 +1,41 @@
 """Upserts into plain Parquet."""
 
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.sources import files
-from offerchef.sources.literals import literal_frame
-
-_COMMITTED = "_committed"
+from offerchef.sources.revisions import RevisionLog
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key`` (null equals null), kept as numbered revision folders.
+    """A table with one row per ``key`` (null equals null), kept as a ``RevisionLog``.
 
-    An upsert writes only its own rows, and readers take each key's newest. Every
-    ``compact_every``-th revision holds the whole table, so readers never open more folders than
-    that. A revision counts once it is marked as committed, so a failed upsert changes nothing.
-    Folders before the newest ``-whole`` one are no longer read and may be expired.
+    An upsert writes only its own rows, and readers take each key's newest from at most
+    ``compact_every`` folders. Readers see all of a write or none, and a failed one changes nothing.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: list[str]
-    compact_every: int = 16
+    compact_every: int = 8
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows with the ``revision`` that last wrote each; at least of ``buckets``."""
+        rows = self._log.read(buckets)
+        n_folders = len({path.rpartition("/")[0] for path in rows.inputFiles()})
+        return self._newest(rows) if n_folders > 1 else rows
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the ``revision`` that last wrote it."""
-        folders = [f"{self.path}/{name}" for name in self._live_revisions()]
-        schema = f"{self.schema}, revision bigint"
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if len(folders) == 1 else self._newest(rows)
+    def keys_ever(self, condition: Column) -> DataFrame:
+        """At least the keys whose current row meets a condition, found without merging any rows."""
+        return self._log.read().where(condition).select(self.key)
 
     def last_revision(self) -> int:
         """The number of the newest committed revision; -1 if there is none."""
-        return max((int(name.partition("-")[0]) for name in self._live_revisions()), default=-1)
+        return self._log.last()
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Insert or replace rows with distinct keys, and return the number of the revision.
@@ -47,30 +43,20 @@ class KeyedTable:
         A revision that is already committed is not written again, so a stream can pass its batch
         id and be replayed safely.
         """
-        last = self.last_revision()
-        revision = last + 1 if revision is None else revision
-        if revision <= last:
-            return revision
-        rows = rows.withColumn("revision", F.lit(revision).cast("long"))
-        compact = len(self._live_revisions()) >= self.compact_every
-        if compact:
-            rows = self._newest(self.read().unionByName(rows))
-        content = "whole" if compact or last < 0 else "changes"
-        folder = f"{self.path}/{revision:010}-{uuid.uuid4().hex}-{content}"
-        rows.write.parquet(folder)
-        files.create_file(self.spark, f"{folder}/{_COMMITTED}")
+        revision = self.last_revision() + 1 if revision is None else revision
+        self._log.append(rows, revision)
         return revision
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in one step."""
+        self._log.append(rows, self.last_revision() + 1, replacing=True)
+
+    @property
+    def _log(self) -> RevisionLog:
+        layout = self.spark, self.path, self.schema, self.key
+        return RevisionLog(*layout, fold=self._newest, max_folders=self.compact_every)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]
         newest = [F.max_by(name, "revision").alias(name) for name in values]
         return rows.groupBy(self.key).agg(*newest).select(rows.columns)
-
-    def _live_revisions(self) -> list[str]:
-        live = []
-        for name in reversed(files.child_names(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/{_COMMITTED}"):
-                live.append(name)
-                if name.endswith("-whole"):
-                    break
-        return live

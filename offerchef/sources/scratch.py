@@ -16,6 +16,7 @@ from offerchef.sources import files
 _ARCHIVE = "offerchef.zip"
 _RUN_ID = uuid.uuid4().hex
 _shipping = threading.Lock()
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,24 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Note that this run is about to make a folder, which it may therefore remove again."""
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run has made it, and tell whether it did. No other is touched."""
+    if folder not in _own_folders:
+        return False
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)
+    _own_folders.discard(folder)
+    return True
+
+
 def store(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
@@ -63,13 +82,12 @@ def stage(rows: DataFrame, purpose: str, rows_per_file: int | None = None) -> Da
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A working table that ends with the ``with`` block, for streams, which never end."""
-    own_folder = working_folder(rows.sparkSession, purpose)
-    table = store(rows, own_folder)
+    spark = rows.sparkSession
+    folder = claim(spark, working_folder(spark, purpose))
     try:
-        yield table
+        yield store(rows, folder)
     finally:
-        file_system, location = files.resolve(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
+        remove_if_own(spark, folder)
 
 
 def ship_library(spark: SparkSession) -> None:

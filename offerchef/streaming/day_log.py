@@ -1,63 +1,35 @@
-"""Stream output and state as a plain Parquet table, divided by day and batch.
+"""Stream output and state as a plain Parquet table, divided by day.
 
 Offers come up to a week late and must still count, so a watermark cannot bound Spark's state store
 without losing rows. Kept in a table, a day's state costs nothing until a batch touches that day.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerchef.operators.joins import sharing_key
-from offerchef.sources import files
-from offerchef.sources.literals import literal_frame
+from offerchef.sources.revisions import RevisionLog, bucket_of
 
 
 @dataclass(frozen=True)
-class DayLog:
-    """Rows of ``schema`` at ``path``, partitioned by its date column ``day`` and ``batch_id``."""
+class DayLog(RevisionLog):
+    """A log whose revisions are the batches of a stream. About a day of them settles for good."""
 
-    spark: SparkSession
-    path: str
-    schema: str
     day: str = "offer_date"
+    settled_after: float = 1024
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, without a shuffle. Writing the same batch again replaces them."""
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .write.partitionBy(self.day, "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-
-    def read(self) -> DataFrame:
-        return files.read_or_empty(self.spark, self.path, self._stored_schema)
-
-    def read_before(self, batch_id: int, days: Iterable[date]) -> DataFrame:
-        """What earlier batches wrote for some days. No other day's folder is even listed."""
-        folders = [f"{self.path}/{self.day}={day}" for day in days]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not folders:
-            return literal_frame(self.spark, [], self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(*folders).where(F.col("batch_id") < batch_id)
-
-    def related(self, batch: DataFrame, key: list[str], before: int) -> DataFrame:
+    def related(self, batch: DataFrame, before: int) -> DataFrame:
         """The rows from before batch ``before`` that may share their ``key`` with ``batch``."""
-        rows_per_day = dict(batch.groupBy(self.day).count().collect())
-        stored = self.read_before(before, rows_per_day)
-        return sharing_key(stored, batch, key, sum(rows_per_day.values()))
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, batch_id bigint"
+        n_rows, buckets, days = batch.agg(
+            F.count("*"), F.collect_set(bucket_of(self.key)), F.collect_set(self.day)
+        ).first()
+        stored = self.read(buckets, days).where(F.col("revision") < before)
+        return sharing_key(stored, batch, self.key, n_rows)
 
 
 def last_written(rows: DataFrame, key: list[str]) -> DataFrame:
     """Each key's rows from its last batch, in a log where a batch rewrites all rows of a key."""
-    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("batch_id")))
-    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
+    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("revision")))
+    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -16,7 +16,6 @@ class StreamJob(ABC):
     """
 
     inputs = ("personal_offers",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -39,8 +38,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .writeStream.foreachBatch(self._read_once_and_write)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -50,3 +48,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return the output."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _read_once_and_write(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self.write_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()

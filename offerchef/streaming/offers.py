@@ -1,5 +1,7 @@
 """Arriving offers: named, freed of repeats, and grouped into bursts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ class OfferNaming(StreamJob):
         offer = f"{ALLOCATION_SCHEMA}, received_at timestamp"
         match = f"{offer}, department string, article_ft string, is_food boolean"
         self.catalog = catalog
-        self.matches = DayLog(spark, f"{folder}/matches", match)
-        self.quarantine = DayLog(spark, f"{folder}/quarantine", offer)
+        self.matches = DayLog(spark, f"{folder}/matches", match, CUSTOMER_DAY)
+        self.quarantine = DayLog(spark, f"{folder}/quarantine", offer, CUSTOMER_DAY)
 
     def transform(self, offers: DataFrame) -> DataFrame:
         return offers.select(*ALLOCATION, "received_at")
@@ -35,8 +37,8 @@ class OfferNaming(StreamJob):
         matches, unmatched = self.catalog.matches(batch), self.catalog.unmatched(batch)
         together(
             self.spark,
-            lambda: self.matches.write(matches.drop("is_listed"), batch_id),
-            lambda: self.quarantine.write(unmatched, batch_id),
+            lambda: self.matches.append(matches.drop("is_listed"), batch_id),
+            lambda: self.quarantine.append(unmatched, batch_id),
         )
 
     def read(self) -> DataFrame:
@@ -57,14 +59,14 @@ class OfferDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.allocations = DayLog(spark, f"{folder}/allocations", ALLOCATION_SCHEMA)
+        self.allocations = DayLog(spark, f"{folder}/allocations", ALLOCATION_SCHEMA, CUSTOMER_DAY)
 
     def transform(self, offers: DataFrame) -> DataFrame:
         return offers.select(ALLOCATION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        passed = self.allocations.related(batch, CUSTOMER_DAY, before=batch_id)
-        self.allocations.write(unseen(batch, passed), batch_id)
+        passed = self.allocations.related(batch, before=batch_id)
+        self.allocations.append(unseen(batch, passed), batch_id)
 
     def read(self) -> DataFrame:
         return self.allocations.read().select(ALLOCATION)
@@ -82,7 +84,8 @@ class OfferBursts(StreamJob):
             " first_at timestamp, last_at timestamp, n_offers bigint"
         )
         self.gap_micros = gap_minutes * 60_000_000
-        self.bursts = DayLog(spark, f"{folder}/bursts", schema)
+        current = partial(last_written, key=CUSTOMER_DAY)
+        self.bursts = DayLog(spark, f"{folder}/bursts", schema, CUSTOMER_DAY, fold=current)
 
     def transform(self, offers: DataFrame) -> DataFrame:
         return offers.where(F.col("customer_hash").isNotNull()).select(*CUSTOMER_DAY, "received_at")
@@ -96,9 +99,9 @@ class OfferBursts(StreamJob):
             F.max("received_at").alias("last_at"),
             F.count("*").alias("n_offers"),
         )
-        stored = self.bursts.related(batch, CUSTOMER_DAY, before=batch_id)
+        stored = self.bursts.related(batch, before=batch_id)
         affected = last_written(stored, CUSTOMER_DAY)
-        self.bursts.write(self._merge(union_all([affected, pieces])), batch_id)
+        self.bursts.append(self._merge(union_all([affected, pieces])), batch_id)
 
     def read(self) -> DataFrame:
         bursts = last_written(self.bursts.read(), CUSTOMER_DAY)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from offerchef.dataset import Dataset
 from offerchef.keys import CUSTOMER, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.generation import DRY_RUN, Generator
-from offerchef.operators.joins import lookup, sharing_key, union_all
+from offerchef.operators.generation import DRY_RUN, Generator, may_pass
+from offerchef.operators.joins import join_null_safe, sharing_key, union_all
 from offerchef.operators.prompts import Prompter
-from offerchef.sources.dated import days_in
+from offerchef.session import together
 from offerchef.sources.keyed_table import KeyedTable
+from offerchef.sources.revisions import bucket_of
 from offerchef.sources.scratch import new_folder, staged
 from offerchef.streaming.day_log import DayLog
 from offerchef.streaming.job import StreamJob
@@ -22,7 +23,8 @@ _CUSTOMER_DAY_SCHEMA = "opco string, customer_hash string, offer_date date"
 class RecipePublishing(StreamJob):
     """Gives each customer the recipe for their newest offer day, redone when that day grows.
 
-    Offers for a superseded day cost no call. A failed call leaves a null recipe.
+    Offers for a superseded day cost no call. After a failed call the customer keeps the old recipe,
+    and every later batch asks again unless the prompt itself was at fault.
     """
 
     def __init__(
@@ -36,8 +38,8 @@ class RecipePublishing(StreamJob):
         super().__init__(spark, folder)
         self.catalog, self.prompter, self.generator = catalog, prompter, generator
         offer = f"{_CUSTOMER_DAY_SCHEMA}, material_number string"
-        recipe = f"{_CUSTOMER_DAY_SCHEMA}, recipe string, error string"
-        self.offers = DayLog(spark, f"{folder}/offers", offer)
+        recipe = f"{_CUSTOMER_DAY_SCHEMA}, recipe string, recipe_date date, error string"
+        self.offers = DayLog(spark, f"{folder}/offers", offer, CUSTOMER_DAY)
         self.recipes = KeyedTable(spark, f"{folder}/recipes", recipe, CUSTOMER)
 
     def transform(self, offers: DataFrame) -> DataFrame:
@@ -46,30 +48,45 @@ class RecipePublishing(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.recipes.last_revision() >= batch_id:
             return
-        self.offers.write(batch, batch_id)
-        with staged(self._due(batch), "due-customers") as due:
-            day_offers = self.offers.read_before(batch_id + 1, days_in(due))
-            offers = lookup(day_offers, due, on=CUSTOMER_DAY, how="left_semi", null_safe=True)
-            answers = self.generator.calls(self.prompter.prompts(offers, self.catalog))
-            self.recipes.upsert(answers.drop("attempts"), batch_id)
+        _, due = together(
+            self.spark, lambda: self.offers.append(batch, batch_id), lambda: self._due(batch)
+        )
+        with staged(due, "due-customers") as due:
+            prompts = self.prompter.prompts(self.offers.related(due, batch_id + 1), self.catalog)
+            answers = self.generator.calls(join_null_safe(prompts, due, CUSTOMER_DAY))
+            new = F.struct("recipe", F.col("offer_date").alias("recipe_date"))
+            kept = F.when(F.col("error").isNull(), new).otherwise(F.col("old"))
+            rows = answers.withColumn("kept", kept).select(*CUSTOMER_DAY, "kept.*", "error")
+            self.recipes.upsert(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self.recipes.read().drop("error", "revision")
+        """The customers who have a recipe, with the ``offer_date`` that it was made for."""
+        served = self.recipes.read().where(F.col("recipe").isNotNull())
+        day = F.col("recipe_date").alias("offer_date")
+        return served.select("opco", "customer_hash", day, "recipe")
 
     def failures(self) -> DataFrame:
-        """The customers whose latest call failed, with the ``error``."""
-        return self.recipes.read().where(F.col("error").isNotNull()).drop("recipe", "revision")
+        """The customers whose latest call failed, with its ``offer_date`` and ``error``."""
+        failed = self.recipes.read().where(F.col("error").isNotNull())
+        return failed.select("opco", "customer_hash", "offer_date", "error")
 
     def _due(self, batch: DataFrame) -> DataFrame:
-        """The customers of a batch with their newest day, unless they already have a newer one."""
-        served = sharing_key(self.recipes.read(), batch, CUSTOMER, batch.count())
-        current = served.select(*CUSTOMER, F.col("offer_date").alias("current_day"))
+        """The customers whose newest day grew or is still unanswered, with their ``old`` recipe."""
+        touched = union_all([batch.select(CUSTOMER), self.recipes.keys_ever(may_pass())])
+        n_rows, buckets = touched.agg(F.count("*"), F.collect_set(bucket_of(CUSTOMER))).first()
+        known = sharing_key(self.recipes.read(buckets), touched, CUSTOMER, n_rows).select(
+            *CUSTOMER,
+            F.when(may_pass(), F.col("offer_date")).alias("offer_date"),
+            F.col("offer_date").alias("newest_known"),
+            F.struct("recipe", "recipe_date").alias("old"),
+        )
+        arrived = batch.groupBy(CUSTOMER).agg(F.max("offer_date").alias("offer_date"))
         return (
-            union_all([batch.select(CUSTOMER_DAY), current])
+            union_all([arrived, known])
             .groupBy(CUSTOMER)
-            .agg(F.max("offer_date").alias("offer_date"), F.max("current_day").alias("current_day"))
-            .where(F.col("offer_date") == F.greatest("offer_date", "current_day"))
-            .select(CUSTOMER_DAY)
+            .agg(*[F.max(name).alias(name) for name in ("offer_date", "newest_known", "old")])
+            .where(F.col("offer_date") == F.greatest("offer_date", "newest_known"))
+            .drop("newest_known")
         )
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from offerchef.dataset import Dataset
 from offerchef.functions.dates import utc_date
 from offerchef.keys import REQUEST
-from offerchef.operators.joins import salted_join, union_all
+from offerchef.operators.joins import salted_join, union_all, unseen
 from offerchef.session import together
-from offerchef.sources.keyed_table import KeyedTable
 from offerchef.sources.scratch import new_folder
 from offerchef.streaming.day_log import DayLog
 from offerchef.streaming.job import StreamJob
@@ -18,6 +17,7 @@ from offerchef.streaming.source import replay
 
 REPLY_DEADLINE = timedelta(minutes=15)
 
+_HEALTH = ["n_calls", "n_failed", "n_rate_limited", "tokens"]
 _FILED_REQUEST = [*REQUEST, "day"]
 _PAIR = ["run_id", "c_id", "opco", "customer_hash", "reply_id", "replied_at", "recipe"]
 _PAIR_SCHEMA = (
@@ -37,8 +37,8 @@ class ReplyPairing(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = DayLog(spark, f"{folder}/events", _PAIR_SCHEMA, "day")
-        self.pairs = DayLog(spark, f"{folder}/pairs", _PAIR_SCHEMA, "day")
+        self.events = DayLog(spark, f"{folder}/events", _PAIR_SCHEMA, _FILED_REQUEST, "day")
+        self.pairs = DayLog(spark, f"{folder}/pairs", _PAIR_SCHEMA, _FILED_REQUEST, "day")
 
     def transform(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
         sent = requests.select(
@@ -52,12 +52,12 @@ class ReplyPairing(StreamJob):
         return union_all([sent, usable])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.events.related(batch, _FILED_REQUEST, before=batch_id)
+        earlier = self.events.related(batch, before=batch_id)
         new_rows = union_all([batch.where(_is_request()), _new_pairs(batch, earlier)])
         together(
             self.spark,
-            lambda: self.events.write(batch, batch_id),
-            lambda: self.pairs.write(new_rows, batch_id),
+            lambda: self.events.append(batch, batch_id),
+            lambda: self.pairs.append(new_rows, batch_id),
         )
 
     def read(self) -> DataFrame:
@@ -81,7 +81,7 @@ def _is_request() -> Column:
 
 def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The timely pairs whose request, or the first copy of whose reply, is in ``batch``."""
-    events = union_all([batch, earlier]).withColumn("is_new", F.col("batch_id").isNull())
+    events = union_all([batch, earlier]).withColumn("is_new", F.col("revision").isNull())
     requests = events.where(_is_request()).select(
         *_FILED_REQUEST, "opco", "customer_hash", "sent_at", "is_new"
     )
@@ -101,51 +101,54 @@ def _new_pairs(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 class ReplyHealth(StreamJob):
     """Calls, failures, throttling and tokens in ten-minute windows that start every five.
 
-    By default every reply counts however late it is, so all reply ids stay in Spark's state store.
-    ``max_lateness``, such as ``3 days``, bounds that state and drops anything later.
+    Every reply counts once, however late it or a copy of it is. The ids that have been counted are
+    filed by the day of the reply, and each batch logs what its new replies add to their windows.
     """
 
     inputs = ("model_replies",)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = (
-            "window_start timestamp, n_calls bigint, n_failed bigint, n_rate_limited bigint,"
-            " tokens bigint"
-        )
-        self.max_lateness = max_lateness
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, ["window_start"])
+        reply = "reply_id bigint, day date"
+        window = ", ".join(["window_start timestamp, day date", *(f"{n} bigint" for n in _HEALTH)])
+        self.counted = DayLog(spark, f"{folder}/counted", reply, ["reply_id"], "day")
+        self.windows = DayLog(spark, f"{folder}/windows", window, ["window_start"], "day", _summed)
 
     def transform(self, replies: DataFrame) -> DataFrame:
         tokens = F.zeroifnull("prompt_tokens").cast("long") + F.zeroifnull("completion_tokens")
-        calls = replies.select(
-            "reply_id", "replied_at", "outcome", "is_usable", tokens.alias("tokens")
-        )
-        if self.max_lateness:
-            calls = calls.withWatermark("replied_at", self.max_lateness)
-        return (
-            calls.dropDuplicates(["reply_id", "replied_at"])
-            .groupBy(F.window("replied_at", "10 minutes", "5 minutes"))
-            .agg(
-                F.count("*").alias("n_calls"),
-                F.count_if(~F.col("is_usable")).alias("n_failed"),
-                F.count_if(F.col("outcome") == "rate_limited").alias("n_rate_limited"),
-                F.sum("tokens").alias("tokens"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
+        counts = [F.lit(1), ~F.col("is_usable"), F.col("outcome") == "rate_limited", tokens]
+        return replies.select(
+            "reply_id",
+            "replied_at",
+            utc_date("replied_at").alias("day"),
+            *[count.cast("long").alias(name) for name, count in zip(_HEALTH, counts)],
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.windows.last_revision():
-            self.windows.upsert(batch, batch_id)
-        else:
-            # The table has this batch, but Spark saves its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        ids = batch.select("reply_id", "day")
+        new_ids = unseen(ids, self.counted.related(ids, before=batch_id))
+        start = F.window("replied_at", "10 minutes", "5 minutes")["start"].alias("window_start")
+        additions = (
+            batch.dropDuplicates(["reply_id", "day"])
+            .join(new_ids, ["reply_id", "day"], "left_semi")
+            .groupBy(start)
+            .agg(*[F.sum(name).alias(name) for name in _HEALTH])
+            .withColumn("day", utc_date("window_start"))
+        )
+        together(
+            self.spark,
+            lambda: self.counted.append(new_ids, batch_id),
+            lambda: self.windows.append(additions, batch_id),
+        )
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("revision")
+        return _summed(self.windows.read()).select("window_start", *_HEALTH)
+
+
+def _summed(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("window_start", "day").agg(
+        F.max("revision").alias("revision"), *[F.sum(name).alias(name) for name in _HEALTH]
+    )
 
 
 def stream_pair_replies(spark: SparkSession, data_dir: str) -> DataFrame:

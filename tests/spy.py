@@ -26,6 +26,7 @@ class SpyModel:
     crashes: str | None = None
     seconds: float = 0.0
     label: str = "spy"
+    refusal: str = "refused"
 
     def complete(self, request: ChatRequest) -> str:
         started = time.time()
@@ -34,7 +35,7 @@ class SpyModel:
         self.folder.mkdir(exist_ok=True)
         (self.folder / uuid.uuid4().hex).write_text(json.dumps(call))
         for text, failure in [
-            (self.refuses, ModelError("refused")),
+            (self.refuses, ModelError(self.refusal)),
             (self.throttles, TransientModelError("rate_limited")),
             (self.crashes, KeyError("choices")),
         ]:
@@ -61,3 +62,14 @@ class DyingModel(SpyModel):
             grave.touch()
             os._exit(1)
         return answer
+
+
+@dataclass(frozen=True)
+class CannedService:
+    """A transport for the hosted client that makes up an answer, and cuts off the one for bread."""
+
+    def __call__(self, post, timeout_seconds: float) -> bytes:
+        prompt = json.loads(post.data)["messages"][1]["content"]
+        ending = "length" if "BREAD" in prompt else "stop"
+        choice = {"message": {"content": f"Stew of {prompt}"}, "finish_reason": ending}
+        return json.dumps({"choices": [choice]}).encode()

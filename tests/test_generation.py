@@ -1,5 +1,8 @@
+import time
+
 import pytest
 
+from offerchef.models.chat import TransientModelError
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
 from tests.by_hand import stand_in_recipe
@@ -41,6 +44,17 @@ def test_calls_in_flight_are_limited(spark, tmp_path, max_in_flight, calls_per_t
     assert min(calls_per_task, max_in_flight) <= max(in_flight) <= max_in_flight
 
 
+def test_the_service_cannot_make_a_task_wait_for_ever(spark):
+    class Overloaded:
+        def complete(self, request):
+            raise TransientModelError("rate_limited", retry_after=3_600)
+
+    started = time.monotonic()
+    answers = Generator(Overloaded(), max_pause_seconds=0.01).generate(requests(spark, "a"))
+    assert_same_rows(answers.select("error", "attempts"), [("rate_limited", 3)])
+    assert time.monotonic() - started < 600
+
+
 def test_limits_must_be_positive(tmp_path):
     with pytest.raises(ValueError):
         Generator(SpyModel(tmp_path), max_attempts=0)

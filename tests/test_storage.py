@@ -2,10 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from offerchef.sources import scratch
 from offerchef.sources.files import exists
 from offerchef.sources.keyed_table import KeyedTable
+from offerchef.sources.revisions import RevisionLog, bucket_of
 from offerchef.sources.scratch import shared_folder, stage, staged
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows, plan_of, session_settings
 
 SCHEMA = "key string, value int"
 
@@ -19,6 +21,31 @@ def test_upserts_survive_compaction(spark, tmp_path):
         assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
+def test_a_log_merges_its_newest_folders_and_leaves_a_long_old_one_alone(spark, tmp_path):
+    log, lengths = RevisionLog(spark, str(tmp_path), "id long", ["id"], max_folders=2), []
+    for revision in range(8):
+        log.append(spark.range(revision, revision + 1), revision)
+        lengths.append([span.length for span in log.live()])
+    assert lengths == [[1], [1, 1], [3], [3, 1], [3, 2], [6], [6, 1], [6, 2]]
+    assert_same_rows(log.read(), [(revision, revision) for revision in range(8)])
+    assert len(list(tmp_path.iterdir())) == 4
+
+    [bucket] = spark.range(3, 4).select(bucket_of(["id"])).first()
+    assert f"EqualTo(bucket,{bucket})" in plan_of(log.read([bucket]))
+    assert_same_rows(log.read([bucket]), [(3, 3)])
+
+
+def test_folders_that_another_run_made_are_never_removed(spark, tmp_path, monkeypatch):
+    log = RevisionLog(spark, str(tmp_path), "id long", ["id"])
+    log.append(spark.range(1), 0)
+    [inherited] = log.live()
+    monkeypatch.setattr(scratch, "_own_folders", set())
+    for revision in (1, 2):
+        log.append(spark.range(1), revision, replacing=True)
+    assert log.expire() == [inherited.folder]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_committed_revision_is_not_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for value in (1, 2):

@@ -1,6 +1,8 @@
 """Row order, batch cuts and restarts do not change what a stream gives."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,7 +89,7 @@ def test_shuffled_rows_and_a_crash_after_writing(
 def test_replay_cuts_a_table_into_batches(spark, awkward_dir, folder):
     data, job = Dataset(spark, awkward_dir), offers.OfferDeduplication(spark, folder)
     job.catch_up(replay(data, OFFERS, batches=3))
-    assert_same_rows(job.allocations.read().select("batch_id").distinct(), [(0,), (1,), (2,)])
+    assert_same_rows(job.allocations.read().select("revision").distinct(), [(0,), (1,), (2,)])
 
 
 def test_a_partitioned_table_is_streamed_in_place(spark, tmp_path, awkward_dir):
@@ -139,10 +141,45 @@ def test_an_overdue_request_is_cleared_by_a_reply_logged_late(spark, landing, fo
     assert job.overdue(utc("2024-05-15 00:11")).isEmpty()
 
 
-def test_health_with_bounded_state_drops_only_what_is_later_than_allowed(spark, landing, folder):
-    job = replies.ReplyHealth(spark, folder, max_lateness="3 days")
-    for days in ([14], [15], [13, 1]):
-        times = {day: utc(f"2024-05-{day:02} 06:00") for day in days}
-        landing.deliver(REPLIES, [(day, 1, 1, times[day], "timeout", *[None] * 4) for day in days])
-        windows = job.catch_up(landing.stream(REPLIES))
-    assert {start.day for start, *_ in rows_of(windows)} == {13, 14, 15}
+@pytest.mark.parametrize(
+    "query, job_class, table",
+    [
+        (offers.stream_offer_bursts, offers.OfferBursts, OFFERS),
+        (replies.stream_reply_health, replies.ReplyHealth, REPLIES),
+    ],
+)
+def test_many_small_batches_are_read_once_and_leave_few_folders_and_no_state_store(
+    spark, awkward_dir, landing, folder, query, job_class, table
+):
+    rows = read_rows(awkward_dir, table)
+    random.Random(6).shuffle(rows)
+    for start in range(19):
+        landing.deliver(table, rows[start::19])
+    job = job_class(spark, folder)
+    stream = job.start(landing.stream(table))
+    stream.awaitTermination()
+
+    assert_same_table(job.read(), run_sql(awkward_dir, equivalent_sql(query)))
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == len(rows)
+    assert not any(progress.stateOperators for progress in stream.recentProgress)
+    assert all(len(list(log.iterdir())) <= 12 for log in Path(folder).iterdir())
+
+
+def test_a_failed_call_keeps_the_old_recipe_until_a_later_batch_mends_it(
+    spark, tmp_path, landing, folder
+):
+    data, spy = Dataset(spark, write_shop(tmp_path, [])), SpyModel(tmp_path / "calls")
+
+    def publish(arrivals, model):
+        job = recipes.RecipePublishing(spark, folder, data.catalog, data.prompter, Generator(model))
+        landing.deliver(OFFERS, arrivals)
+        table = job.catch_up(landing.stream(OFFERS)).where("customer_hash = 'a'")
+        return rows_of(table.select("offer_date", "recipe")), job.failures().count()
+
+    monday, last = [(MONDAY, stand_in_recipe("['MILK']"))], SpyModel(tmp_path / "last calls")
+    assert publish([offer("a", MILK, MONDAY)], spy) == (monday, 0)
+    failing = replace(spy, refuses="BREAD")
+    assert publish([offer("a", BREAD), offer("b", MILK)], failing) == (monday, 1)
+    tuesday = [(TUESDAY, stand_in_recipe("['BREAD']"))]
+    assert publish([offer("a", MILK, MONDAY)], last) == (tuesday, 0)
+    assert last.prompts() == ["['BREAD']"]
