@@ -35,7 +35,7 @@ _STREAMS: dict[str, Callable[[Dataset, argparse.Namespace], StreamJob]] = {
     "articles": lambda data, args: OfferNaming(data.spark, args.folder, data.catalog),
     "bursts": lambda data, args: OfferBursts(data.spark, args.folder),
     "dedup": lambda data, args: OfferDeduplication(data.spark, args.folder),
-    "health": lambda data, args: ReplyHealth(data.spark, args.folder, args.max_lateness),
+    "health": lambda data, args: ReplyHealth(data.spark, args.folder),
     "pairs": lambda data, args: ReplyPairing(data.spark, args.folder),
     "recipes": lambda data, args: RecipePublishing(
         data.spark, args.folder, data.catalog, data.prompter, _generator(data.spark, args)
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     prompter = Prompter.from_table(spark.read.parquet(args.settings), args.extra)
     cache = AnswerCache(spark, args.cache) if args.cache else None
-    job = DailyJob(_lake(spark, args), prompter, _generator(spark, args), cache)
+    job = DailyJob(_lake(spark, args), prompter, _generator(spark, args), cache, args.max_failed)
     if args.opco:
         _preview(job.run(args.opco, args.day, args.customers))
     else:
@@ -187,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     companies.add_argument("--all", action="store_true", help="run every company with settings")
     daily.add_argument("--customers", type=int, help="serve only this many customers, as a trial")
     daily.add_argument("--extra", type=int, default=EXTRA_INGREDIENTS, help="ingredients to allow")
-    daily.add_argument("--cache", help="folder of earlier answers, to pay for no prompt twice")
+    daily.add_argument("--cache", help="folder in which all days share their answers")
+    daily.add_argument("--max-failed", type=float, default=0.0, help="share of calls that may fail")
 
     ingest.add_argument("--landing", required=True, help="folder of the delivered files")
     ingest.add_argument("--out", help="new folder for the offers and the quarantined lines")
@@ -197,7 +198,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="keeps the job's tables and progress")
     stream.add_argument("--every", help="such as '1 minute'; otherwise stop when the input is used")
     stream.add_argument("--files-per-batch", type=int, default=1000)
-    stream.add_argument("--max-lateness", help="for health: such as '3 days', to bound its state")
 
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--day", type=_day, help="for queries about one day")

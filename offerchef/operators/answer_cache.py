@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.operators.generation import Generator
-from offerchef.operators.joins import salted_join
+from offerchef.operators.generation import MESSAGES, Generator
+from offerchef.operators.joins import salted_join, sharing_key
 from offerchef.sources.files import read_or_empty
 from offerchef.sources.scratch import stage
 
@@ -31,21 +31,38 @@ class AnswerCache:
         """Add ``recipe``, ``error`` and ``attempts`` to the requests, asking only new prompts."""
         request = F.array(F.lit(generator.model.label), "opco", "system_message", "prompt")
         keyed = stage(requests.withColumn("request_key", F.sha2(F.to_json(request), 256)), "keyed")
-        self._fill(keyed, generator)
-        return salted_join(keyed, self._outcomes(), on=["request_key"]).drop("request_key")
+        n_requests = keyed.count()
 
-    def _fill(self, keyed: DataFrame, generator: Generator) -> None:
+        def logged() -> DataFrame:
+            return sharing_key(self.read(), keyed, ["request_key"], n_requests)
+
+        self._fill(keyed, logged(), generator)
+        return salted_join(keyed, _outcomes(logged()), on=["request_key"]).drop("request_key")
+
+    def _fill(self, keyed: DataFrame, logged: DataFrame, generator: Generator) -> None:
         missing = (
-            keyed.select("request_key", "system_message", "prompt")
+            keyed.select("request_key", *MESSAGES)
             .distinct()
-            .join(self.read().where(F.col("error").isNull()), "request_key", "left_anti")
+            .join(logged.where(F.col("error").isNull()), "request_key", "left_anti")
         )
         for instalment in generator.instalments(missing):
             calls = generator.calls(instalment).withColumn("asked_at", F.current_timestamp())
             calls.write.mode("append").parquet(self.path)
 
-    def _outcomes(self) -> DataFrame:
-        """Each prompt's answer, or else its latest failure."""
-        preference = F.struct(F.col("error").isNull(), "asked_at")
-        outcome = F.max_by(F.struct("recipe", "error", "attempts"), preference).alias("outcome")
-        return self.read().groupBy("request_key").agg(outcome).select("request_key", "outcome.*")
+
+def _outcomes(calls: DataFrame) -> DataFrame:
+    """Each prompt's answer, or else its latest failure."""
+    preference = F.struct(F.col("error").isNull(), "asked_at")
+    outcome = F.max_by(F.struct("recipe", "error", "attempts"), preference).alias("outcome")
+    return calls.groupBy("request_key").agg(outcome).select("request_key", "outcome.*")
+
+
+def pay_once(requests: DataFrame, generator: Generator, cache_path: str) -> DataFrame:
+    """Like ``generate``, but a job that runs again asks only for what failed or is new.
+
+    A dry run has nothing to save, and leaves the cache alone.
+    """
+    if generator.is_dry_run:
+        return generator.generate(requests)
+    answers = AnswerCache(requests.sparkSession, cache_path).answer(requests, generator)
+    return stage(answers.drop(*MESSAGES), "answers")

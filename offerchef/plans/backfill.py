@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.keys import COMPANY_DAY
-from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.keys import COMPANY_DAY, CUSTOMER_DAY
+from offerchef.operators.answer_cache import pay_once
+from offerchef.operators.generation import DRY_RUN, Generator, may_pass
+from offerchef.operators.joins import join_null_safe
 from offerchef.operators.lists import article_lists
+from offerchef.plans.daily import set_failures_aside
 from offerchef.sources.dated import days_in, replace_partitions
 from offerchef.sources.files import read_or_empty
 from offerchef.sources.keyed_table import KeyedTable
-from offerchef.sources.scratch import new_folder
+from offerchef.sources.scratch import new_folder, stage
 
 _SCHEMA = "opco string, offer_date date, customer_hash string, n_items bigint, recipe string"
 _COLUMNS = [*COMPANY_DAY, "customer_hash", "n_items", "recipe"]
@@ -23,8 +26,11 @@ _COLUMNS = [*COMPANY_DAY, "customer_hash", "n_items", "recipe"]
 class Backfill:
     """Keeps ``folder/recipes``, divided by company and day, and a ledger of finished days.
 
-    A day enters the ledger only after all its customers' recipes are written. A day that was
-    half-written or had failed calls is therefore redone by the next run.
+    A day is written only once its calls are settled: answered, or refused because of the prompt.
+    Until then its old rows stay, and the next run asks only for what failed. A refused customer
+    keeps any old recipe. Every failed call is listed in ``folder/failures``.
+
+    A day enters the ledger only after it is written, so a half-written day is redone.
     """
 
     data: Dataset
@@ -65,10 +71,22 @@ class Backfill:
 
     def _generate(self, offers: DataFrame) -> None:
         lists = article_lists(offers, self.data.catalog).drop("n_unnamed")
-        answers = self.generator.generate(self.data.prompter.render(lists))
-        replace_partitions(answers.select(_COLUMNS), f"{self.folder}/recipes", COMPANY_DAY)
-        is_finished = (F.count("error") == 0).alias("is_finished")
-        self._ledger.upsert(answers.groupBy(COMPANY_DAY).agg(is_finished))
+        requests = self.data.prompter.render(lists)
+        answers = pay_once(requests, self.generator, f"{self.folder}/answers")
+        _, n_failed = set_failures_aside(answers, f"{self.folder}/failures")
+
+        days = answers.groupBy(COMPANY_DAY).agg((F.count_if(may_pass()) == 0).alias("is_finished"))
+        rows = self._settled(answers, days.where("is_finished")) if n_failed else answers
+        replace_partitions(rows.select(_COLUMNS), f"{self.folder}/recipes", COMPANY_DAY)
+        self._ledger.upsert(days)
+
+    def _settled(self, answers: DataFrame, days: DataFrame) -> DataFrame:
+        """The answers of some days, with the old recipe where there is no new one."""
+        old = self.read().where(F.col("offer_date").isin(days_in(days)))
+        old = old.select(*CUSTOMER_DAY, F.col("recipe").alias("old_recipe"))
+        answers = answers.join(F.broadcast(days), COMPANY_DAY, "left_semi")
+        merged = join_null_safe(answers, old, CUSTOMER_DAY, "left")
+        return stage(merged.withColumn("recipe", F.coalesce("recipe", "old_recipe")), "settled")
 
 
 def recipe_backfill(

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.dates import parse_day
-from offerchef.operators.answer_cache import AnswerCache
+from offerchef.operators.answer_cache import AnswerCache, pay_once
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.generation import DRY_RUN, MESSAGES, Generator
-from offerchef.operators.joins import union_all
+from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.joins import join_null_safe, union_all
 from offerchef.operators.lists import offers_of_sample
 from offerchef.operators.prompts import Prompter
 from offerchef.plans.inputs import restore_inputs, scratch_lake
 from offerchef.session import side_by_side
+from offerchef.sources import files
 from offerchef.sources.lake import Lake
+from offerchef.sources.literals import literal_frame
 from offerchef.sources.publish import RECIPE_SCHEMA, PublishError, publish, stamped
-from offerchef.sources.scratch import stage
 
 TRIAL_CUSTOMERS = 20
+ALL_RECIPES_SCHEMA = "opco string, customer_hash string, recipe string, timestamp timestamp"
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +32,19 @@ log = logging.getLogger(__name__)
 class DailyJob:
     """Reads from and publishes to ``lake``. Companies differ only by configuration.
 
-    With a ``cache``, equal prompts are paid for once, and a run that was stopped can be started
-    again without paying for the answers that it already had.
+    Paid answers are kept in the lake by company and day, so equal prompts are paid for once, and a
+    run that was stopped or refused asks only for what it lacks. A ``cache`` shares them across
+    days.
+
+    If more than ``max_failed_share`` of the calls fail, nothing is published. Within that share,
+    the customers whose call failed keep their old recipes.
     """
 
     lake: Lake
     prompter: Prompter
     generator: Generator
     cache: AnswerCache | None = None
+    max_failed_share: float = 0.0
 
     def run(
         self,
@@ -48,20 +55,25 @@ class DailyJob:
     ) -> DataFrame:
         """Replace the company's recipes with those for ``day``, and return its table.
 
-        ``customers`` limits a trial to that many. Customers whose call failed go to the day's
-        failure table instead. If every call fails, the old recipes stay and the run raises.
+        ``customers`` limits a trial to that many. Customers whose call failed are listed in the
+        day's failure table. If they are too many, the old table stays and the run raises.
         """
         day, run_time = parse_day(day), run_time or datetime.now(timezone.utc)
         self.prompter.check(opco)
         inputs = self.lake.load(opco, day)
         catalog = Catalog(inputs.articles, inputs.article_hierarchy, self.lake.companies)
         prompts = self.prompter.prompts(offers_of_sample(inputs.offers, customers), catalog)
-        answers = stamped(self._answers(prompts), run_time)
+        cache_path = self.cache.path if self.cache else self.lake.answer_path(opco, day)
+        answers = stamped(pay_once(prompts, self.generator, cache_path), run_time)
 
         failure_path = self.lake.failure_path(opco, day)
         recipes, n_failed = set_failures_aside(answers, failure_path)
-        if n_failed and recipes.isEmpty():
-            raise PublishError(f"All {n_failed} calls for {opco} failed; see {failure_path}")
+        if n_failed:
+            n_calls = answers.count()
+            if n_failed > self.max_failed_share * n_calls:
+                failed = f"{n_failed} of {n_calls} calls for {opco} failed"
+                raise PublishError(f"{failed}, so nothing is published; see {failure_path}")
+            recipes = self._with_old_recipes(recipes, answers.where("error IS NOT NULL"), opco)
         table = publish(recipes.select(RECIPE_SCHEMA.names), self.lake, opco)
         log.info("Published the recipes of %s in %s", day, self.lake.recipe_table(opco))
         return table
@@ -69,20 +81,24 @@ class DailyJob:
     def run_all(self, day: date | str, customers: int | None = None) -> DataFrame:
         """Run every company that has settings, and return their tables tagged with ``opco``.
 
-        Companies run side by side, unless they share a limit on calls in flight or a cache.
+        Companies run side by side, unless they share a limit on calls in flight or a cache. One
+        company's failure is raised only after the others have run.
         """
 
         def run(opco: str) -> DataFrame:
             return self.run(opco, day, customers).select(F.lit(opco).alias("opco"), "*")
 
-        if self.generator.max_in_flight is None and self.cache is None:
-            return union_all(side_by_side(self.lake.spark, run, self.prompter.opcos))
-        return union_all(map(run, self.prompter.opcos))
+        if not self.prompter.opcos:
+            return literal_frame(self.lake.spark, [], ALL_RECIPES_SCHEMA)
+        at_once = 1 if self.generator.max_in_flight or self.cache else None
+        return union_all(side_by_side(self.lake.spark, run, self.prompter.opcos, at_once))
 
-    def _answers(self, prompts: DataFrame) -> DataFrame:
-        if self.cache is None:
-            return self.generator.generate(prompts)
-        return stage(self.cache.answer(prompts, self.generator).drop(*MESSAGES), "answers")
+    def _with_old_recipes(self, recipes: DataFrame, failed: DataFrame, opco: str) -> DataFrame:
+        spark, path = self.lake.spark, self.lake.recipe_path(opco)
+        if not files.exists(spark, path):
+            return recipes
+        old = spark.read.format(self.lake.table_format).load(path)
+        return union_all([recipes, join_null_safe(old, failed, ["customer_hash"], "left_semi")])
 
 
 def set_failures_aside(answers: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -97,33 +113,51 @@ def set_failures_aside(answers: DataFrame, path: str) -> tuple[DataFrame, int]:
 
 
 def rehearsal(
-    data: Dataset, opcos: list[str], day: date | str, generator: Generator = DRY_RUN
+    data: Dataset,
+    opcos: list[str],
+    day: date | str,
+    generator: Generator = DRY_RUN,
+    folder: str | None = None,
 ) -> DailyJob:
-    """A job over a scratch lake that holds the companies' inputs of one stored day."""
-    lake, day = scratch_lake(data), parse_day(day)
+    """A job over a lake at ``folder``, or a scratch one, that holds the inputs of a stored day."""
+    lake, day = scratch_lake(data, folder, keep=not generator.is_dry_run), parse_day(day)
     for opco in opcos:
         data.prompter.check(opco)
     side_by_side(data.spark, lambda opco: restore_inputs(data, lake, opco, day), opcos)
     return DailyJob(lake, data.prompter, generator)
 
 
-def recipe_job_food(spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY) -> DataFrame:
-    """A dry run of the daily job for RS, whose prompts name food articles only."""
-    return rehearsal(Dataset(spark, data_dir), ["RS"], day).run("RS", day)
+def recipe_job_food(
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
+    generator: Generator = DRY_RUN,
+) -> DataFrame:
+    """The daily job on a stored day for RS, whose prompts name food articles only."""
+    return rehearsal(Dataset(spark, data_dir), ["RS"], day, generator, folder).run("RS", day)
 
 
 def recipe_job_all_articles(
-    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
+    generator: Generator = DRY_RUN,
 ) -> DataFrame:
-    """A dry run of the daily job for GR, whose prompts name articles of every department."""
-    return rehearsal(Dataset(spark, data_dir), ["GR"], day).run("GR", day)
+    """The daily job on a stored day for GR, whose prompts name articles of every department."""
+    return rehearsal(Dataset(spark, data_dir), ["GR"], day, generator, folder).run("GR", day)
 
 
 def recipe_job_by_opco(
-    spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
+    generator: Generator = DRY_RUN,
 ) -> DataFrame:
-    """A dry run of the daily job for every company, each into its own table."""
-    return recipe_job_trial(spark, data_dir, day, customers=None)
+    """The daily job on a stored day for every company, each into its own table."""
+    return recipe_job_trial(spark, data_dir, day, None, folder, generator)
 
 
 def recipe_job_trial(
@@ -131,7 +165,9 @@ def recipe_job_trial(
     data_dir: str,
     day: date | str = DEFAULT_DAY,
     customers: int | None = TRIAL_CUSTOMERS,
+    folder: str | None = None,
+    generator: Generator = DRY_RUN,
 ) -> DataFrame:
     """A repeatable trial of the daily job on a few customers per company."""
     data = Dataset(spark, data_dir)
-    return rehearsal(data, data.prompter.opcos, day).run_all(day, customers)
+    return rehearsal(data, data.prompter.opcos, day, generator, folder).run_all(day, customers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerchef.dataset import Dataset
 from offerchef.keys import ALLOCATION, COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.generation import DRY_RUN, Generator, may_pass
 from offerchef.operators.joins import join_null_safe, lookup, union_all, unseen
 from offerchef.operators.prompts import Prompter
 from offerchef.session import together
@@ -79,7 +79,8 @@ class OfferStore:
         """Insert the delivered allocations that are new, and redo the recipes they affect.
 
         Only the delivered days are read. The offers are written last: after a stop the allocations
-        still count as new, so no recipe is left out of date.
+        still count as new, so no recipe is left out of date. A customer whose call fails keeps any
+        older recipe, and is left to ``retry``.
         """
         delivered, _ = together(
             self.spark,
@@ -93,10 +94,25 @@ class OfferStore:
         gains = inserts.groupBy(CUSTOMER_DAY).agg(F.count("*").alias("n_inserted"))
         requests = join_null_safe(prompter.prompts(merged, catalog), gains, CUSTOMER_DAY)
         answers = generator.generate(requests)
-        self.redone_recipes.upsert(answers.select(*CUSTOMER_DAY, "recipe", "error"))
+        self._record(answers)
         self.append(inserts)
         return answers.select(*COMPANY_DAY, "customer_hash", "n_inserted", "recipe")
 
+    def retry(self, catalog: Catalog, prompter: Prompter, generator: Generator) -> None:
+        """Ask again for the recipes that earlier merges could not redo, and for no other."""
+        pending = self.redone_recipes.read().where(may_pass()).select(CUSTOMER_DAY)
+        if days := days_in(pending):
+            stored = self.offers().where(F.col("offer_date").isin(days))
+            offers = lookup(stored, pending, on=CUSTOMER_DAY, how="left_semi", null_safe=True)
+            self._record(generator.generate(prompter.prompts(offers, catalog)))
+
+    def _record(self, answers: DataFrame) -> None:
+        old = self.redone_recipes.read().select(*CUSTOMER_DAY, F.col("recipe").alias("old_recipe"))
+        old = old.where(F.col("offer_date").isin(days_in(answers.where("error IS NOT NULL"))))
+        recipe = F.coalesce("recipe", "old_recipe").alias("recipe")
+        merged = join_null_safe(answers, old, CUSTOMER_DAY, "left")
+        self.redone_recipes.upsert(merged.select(*CUSTOMER_DAY, recipe, "error"))
+
 
 def _merged_offers(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored offers of the delivered customers and days, plus each new allocation once."""
@@ -113,4 +129,5 @@ def merge_late_files(
     store = OfferStore(spark, folder or new_folder(spark, "offer-store"))
     if store.offers().isEmpty():
         store.append(data.offers)
+    store.retry(data.catalog, data.prompter, generator)
     return store.merge(data.deliveries, data.catalog, data.prompter, generator)

@@ -1,7 +1,9 @@
 """A run's inputs: restoring them from the stored tables, loading them, and looking at them."""
 
-import uuid
+import atexit
+import hashlib
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +14,50 @@ from offerchef.functions.dates import parse_day
 from offerchef.keys import ALLOCATION, COMPANY_DAY
 from offerchef.operators.joins import union_all
 from offerchef.session import side_by_side, together
+from offerchef.sources import files
 from offerchef.sources.lake import Lake, sql_name
 from offerchef.sources.literals import literal_frame
-from offerchef.sources.scratch import new_folder
+from offerchef.sources.scratch import new_folder, working_folder
+from offerchef.sources.tables import ALLOCATION_SCHEMA
 
 
-def scratch_lake(data: Dataset) -> Lake:
-    """An empty lake in the shared folder, with table names that no other lake uses."""
-    root = new_folder(data.spark, "lake")
-    return Lake(data.spark, root, data.companies, table_name="recipes_{opco}_" + uuid.uuid4().hex)
+def scratch_lake(data: Dataset, folder: str | None = None, keep: bool = False) -> Lake:
+    """A lake for rehearsals at ``folder``, with table names that no other lake uses.
+
+    Without a folder it is a new lake in the shared folder. Unless the caller would ``keep`` it,
+    that one goes when the application ends, and so do its tables.
+    """
+    root = folder or (new_folder if keep else working_folder)(data.spark, "lake")
+    suffix = hashlib.sha256(files.qualified(data.spark, root).encode()).hexdigest()[:16]
+    lake = Lake(data.spark, root, data.companies, table_name="recipes_{opco}_" + suffix)
+    if not (folder or keep):
+        atexit.register(_forget_tables, [lake.recipe_table(opco) for opco in data.prompter.opcos])
+    return lake
+
+
+def _forget_tables(names: list[str]) -> None:
+    if spark := SparkSession.getActiveSession():
+        for name in names:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
 def restore_inputs(data: Dataset, lake: Lake, opco: str, day: date) -> None:
-    """Lay one company's stored offers of a day, and its masters, out the way a run expects them."""
-    articles, hierarchy = data.table("articles"), data.table("article_hierarchy")
-    together(
-        data.spark,
-        lambda: lake.export_offers(data.offers, opco, day),
-        lambda: lake.export_master(articles, opco, lake.article_path(opco)),
-        lambda: lake.export_master(hierarchy, opco, lake.hierarchy_path(opco)),
-    )
+    """Lay one company's stored offers of a day, and its masters, out the way a run expects them.
+
+    An input that the lake has already is left as it is.
+    """
+    exports = {lake.offer_path(opco, day): partial(lake.export_offers, data.offers, opco, day)}
+    masters = {"articles": lake.article_path(opco), "article_hierarchy": lake.hierarchy_path(opco)}
+    for name, path in masters.items():
+        exports[path] = partial(lake.export_master, data.table(name), opco, path)
+    together(data.spark, *[exports[path] for path in exports if not files.exists(data.spark, path)])
 
 
 def describe_views(spark: SparkSession, views: dict[tuple[str, str], str]) -> DataFrame:
     """Rows, nulls and distinct values of each column, for views given by opco and input name."""
     key = ["opco", "input_name", "column_name"]
-    columns, cells = [], []
+    key_schema = ", ".join(f"{name} string" for name in key)
+    columns, cells = [], [literal_frame(spark, [], f"{key_schema}, value string")]
     for (opco, input_name), view in views.items():
         rows = spark.table(view).drop(*COMPANY_DAY)
         columns += [(opco, input_name, name) for name in rows.columns]
@@ -52,8 +72,7 @@ def describe_views(spark: SparkSession, views: dict[tuple[str, str], str]) -> Da
             F.count_distinct("value").alias("n_distinct"),
         )
     )
-    expected = literal_frame(spark, columns, "opco string, input_name string, column_name string")
-    return expected.join(counts, key, "left").fillna(0)
+    return literal_frame(spark, columns, key_schema).join(counts, key, "left").fillna(0)
 
 
 def load_run_inputs(spark: SparkSession, data_dir: str, day: date | str = DEFAULT_DAY) -> DataFrame:
@@ -80,7 +99,8 @@ def offers_for_run(spark: SparkSession, data_dir: str, day: date | str = DEFAULT
         lake.export_offers(data.offers, opco, day)
         return lake.read_offers(opco, day)
 
-    return union_all(side_by_side(spark, restore, data.prompter.opcos))
+    no_offers = literal_frame(spark, [], ALLOCATION_SCHEMA)
+    return union_all(side_by_side(spark, restore, data.prompter.opcos) or [no_offers])
 
 
 def offers_scan(spark: SparkSession, data_dir: str) -> DataFrame:

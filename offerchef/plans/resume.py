@@ -81,6 +81,7 @@ def recipe_job_resume(
     ``folder`` is the root of the lake to publish to. It also keeps the new answers.
     """
     data = Dataset(spark, data_dir)
-    lake = Lake(spark, folder, data.companies) if folder else scratch_lake(data)
+    is_paid = not generator.is_dry_run
+    lake = Lake(spark, folder, data.companies) if folder else scratch_lake(data, keep=is_paid)
     generator = replace(generator, commit_every=generator.commit_every or COMMIT_EVERY)
     return resume_day(data, day, lake, AnswerCache(spark, f"{lake.root}/AnswerCache"), generator)

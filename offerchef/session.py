@@ -46,16 +46,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones.
 
     All of them run to their end even if one fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
 
 
-def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+def side_by_side(
+    spark: SparkSession, work: Callable, items: Iterable, at_once: int | None = None
+) -> list:
     """Do ``work`` for all items ``together``, and return the results in their order."""
-    return together(spark, *[partial(work, item) for item in items])
+    return together(spark, *[partial(work, item) for item in items], at_once=at_once)

@@ -19,9 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = resolve(spark, path)
-    return file_system.isDirectory(location)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -20,9 +20,11 @@ _CSV = {
 }
 
 # A delivered file has one offer per line, which lets Spark split it. An exported one is a folder of
-# bounded parts that need no splitting, so its values may hold line breaks.
+# bounded parts that need no splitting, so its values may hold line breaks. A mark in the folder
+# tells it from a folder of delivered files.
 _CSV_PARTS = {**_CSV, "multiLine": True, "lineSep": "\n"}
 _ROWS_PER_PART = 2_000_000
+_EXPORT_MARK = "_exported"
 
 
 class InputError(Exception):
@@ -82,6 +84,12 @@ class Lake:
     def failure_path(self, opco: str, day: date) -> str:
         return self._path(opco, "RecipeFailures", day.isoformat())
 
+    def answer_path(self, opco: str, day: date) -> str:
+        return self._path(opco, "Answers", day.isoformat())
+
+    def standing_path(self, opco: str) -> str:
+        return self._path(opco, "StandingRecipes")
+
     def recipe_table(self, opco: str) -> str:
         return self.table_name.format(opco=sql_name(opco))
 
@@ -98,7 +106,7 @@ class Lake:
     def read_offers(self, opco: str, day: date) -> DataFrame:
         """One day's offer file, read by its header. Empty fields are null."""
         path = self._existing(self.offer_path(opco, day))
-        options = _CSV_PARTS if files.is_folder(self.spark, path) else _CSV
+        options = _CSV_PARTS if files.exists(self.spark, f"{path}/{_EXPORT_MARK}") else _CSV
         rows = self.spark.read.options(**options).csv(path)
         return (
             _needed_columns(rows, path, self._offer_columns(opco))
@@ -115,6 +123,7 @@ class Lake:
             .write.options(**_CSV_PARTS, maxRecordsPerFile=_ROWS_PER_PART)
             .csv(self.offer_path(opco, day))
         )
+        files.create_file(self.spark, f"{self.offer_path(opco, day)}/{_EXPORT_MARK}")
 
     def export_master(self, master: DataFrame, opco: str, path: str) -> None:
         """Write one company's rows of a stored master to ``article_path`` or ``hierarchy_path``."""

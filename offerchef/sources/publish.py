@@ -1,12 +1,14 @@
 """Publishing a company's recipes as an external table."""
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerchef.sources import files
+from offerchef.sources.keyed_table import KeyedTable
 from offerchef.sources.lake import Lake
 
 RECIPE_SCHEMA = (
@@ -16,6 +18,9 @@ RECIPE_SCHEMA = (
     .add("timestamp", "timestamp")
 )
 
+# Formats that are plain files. Spark overwrites those by deleting first; others commit atomically.
+_PLAIN_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 class PublishError(Exception):
     """Recipes were not published; the table is as it was."""
@@ -29,8 +34,7 @@ def stamped(recipes: DataFrame, run_time: datetime) -> DataFrame:
 def publish(recipes: DataFrame, lake: Lake, opco: str) -> DataFrame:
     """Replace the company's recipes, create its table if absent, and return the table.
 
-    Plain Parquet neither enforces a schema nor keeps the old rows while new ones are computed, so
-    the schema is checked here and ``recipes`` should come from answers that are already stored.
+    The schema is checked first, and the old rows are not touched until all new ones are written.
     """
     expected, actual = RECIPE_SCHEMA.simpleString(), recipes.schema.simpleString()
     if actual != expected:
@@ -41,7 +45,10 @@ def publish(recipes: DataFrame, lake: Lake, opco: str) -> DataFrame:
     if table_exists and _location(lake, table) != path:
         raise PublishError(f"The table {table} exists, but not over {path}")
 
-    recipes.write.format(lake.table_format).mode("overwrite").save(path)
+    if lake.table_format in _PLAIN_FORMATS:
+        _write_and_swap(recipes, lake.table_format, path)
+    else:
+        recipes.write.format(lake.table_format).mode("overwrite").save(path)
     if table_exists:
         spark.catalog.refreshTable(table)
     else:
@@ -49,6 +56,29 @@ def publish(recipes: DataFrame, lake: Lake, opco: str) -> DataFrame:
     return spark.table(table)
 
 
+def standing_recipes(lake: Lake, opco: str) -> KeyedTable:
+    """A company's recipe table that changes in single steps, even in plain Parquet."""
+    path = lake.standing_path(opco)
+    return KeyedTable(lake.spark, path, RECIPE_SCHEMA.toDDL(), ["customer_hash"])
+
+
+def _write_and_swap(rows: DataFrame, file_format: str, path: str) -> None:
+    """Write beside ``path``, then swap the folders. The old one is kept under ``PATH.replaced``."""
+    spark = rows.sparkSession
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming, replaced = f"{path}.incoming-{name}", f"{path}.replaced/{name}"
+    rows.write.format(file_format).save(incoming)
+    if not files.exists(spark, path):
+        files.move(spark, incoming, path)
+        return
+    files.move(spark, path, replaced)
+    try:
+        files.move(spark, incoming, path)
+    except BaseException:
+        files.move(spark, replaced, path)
+        raise
+
+
 def _location(lake: Lake, table: str) -> str | None:
     details = lake.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table})
     location = details.where(F.col("col_name") == "Location").first()

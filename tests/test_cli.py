@@ -74,7 +74,7 @@ def test_an_application_ships_the_package_and_removes_only_its_working_tables(tm
     run = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
     assert stand_in_recipe("['MILK']") in run.stdout, run.stderr
     left = {path.name.partition("-")[0] for path in shared.glob("offerchef/*")}
-    assert left == {"foreign", "lake"}
+    assert left == {"foreign"}
 
 
 def test_list_describes_the_queries(capsys):

@@ -2,12 +2,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.plans import daily
 from offerchef.plans.inputs import restore_inputs, scratch_lake
+from offerchef.sources import files
 from offerchef.sources.lake import InputError, Lake
 from offerchef.sources.publish import RECIPE_SCHEMA, PublishError, publish
 from tests import by_hand
@@ -103,17 +105,66 @@ def test_no_company_code_leads_into_another_s_folder_or_table(spark, tmp_path):
             lake.recipe_path(opco)
 
 
-def test_failed_customers_are_set_aside(spark, shop, tmp_path):
-    job = daily.rehearsal(shop, ["RS"], TUESDAY, Generator(SpyModel(tmp_path / "calls", "MILK")))
-    assert_same_rows(job.run("RS", TUESDAY).select("customer_hash"), [("b",), ("c",)])
-    failures = spark.read.parquet(job.lake.failure_path("RS", TUESDAY))
+def test_tolerated_failures_are_set_aside_and_keep_their_old_recipes(spark, shop, tmp_path):
+    healthy, noon = daily.rehearsal(shop, ["RS"], TUESDAY), utc("2024-05-14 12:00")
+    failing = Generator(SpyModel(tmp_path / "calls", refuses="MILK"))
+    tolerant = replace(healthy, generator=failing, max_failed_share=0.4)
+    assert_same_rows(tolerant.run("RS", TUESDAY).select("customer_hash"), [("b",), ("c",)])
+    failures = spark.read.parquet(healthy.lake.failure_path("RS", TUESDAY))
     assert rows_of(failures.select("customer_hash", "error")) == [("a", "refused")]
 
+    healthy.run("RS", TUESDAY, run_time=noon)
+    table = rows_of(tolerant.run("RS", TUESDAY))
+    assert len(table) == 3
+    assert [row for row in table if row[2] == noon] == [("a", stand_in_recipe("['MILK']"), noon)]
+
+
+def test_one_failed_call_keeps_the_table_and_only_it_is_asked_again(spark, shop, tmp_path):
+    def run(day, model):
+        lake = f"{tmp_path}/lake"
+        return daily.recipe_job_food(spark, shop.data_dir, day, lake, Generator(model))
+
+    spy, last = SpyModel(tmp_path / "calls"), SpyModel(tmp_path / "last calls")
+    table = run(MONDAY, spy)
+    monday = rows_of(table)
+    with pytest.raises(PublishError, match="1 of 3 calls for RS failed"):
+        run(TUESDAY, replace(spy, refuses="MILK"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lake/RS/Recipes")) == monday
+    assert_same_rows(run(TUESDAY, last).select("customer_hash"), [("a",), ("b",), ("c",)])
+    assert last.prompts() == ["['MILK']"]
+
+
+def test_two_runs_on_one_folder_leave_one_table(spark, shop, tmp_path):
+    n_tables = spark.sql("SHOW TABLES").count()
+    for _ in range(2):
+        table = daily.recipe_job_food(spark, shop.data_dir, folder=f"{tmp_path}/lake")
+    assert table.count() == 3 and spark.sql("SHOW TABLES").count() == n_tables + 1
+
+
+def test_a_write_or_a_swap_that_fails_midway_leaves_the_old_table(spark, shop, monkeypatch):
+    job, move = daily.rehearsal(shop, ["RS"], TUESDAY), files.move
+    before = rows_of(job.run("RS", TUESDAY))
+    recipe = F.when(F.col("id") < 99, "text").otherwise(F.raise_error("lost"))
+    doomed = spark.range(100).select(F.col("id").cast("string"), recipe, F.current_timestamp())
+    doomed = doomed.toDF(*RECIPE_SCHEMA.names)
+
+    def fail_to_move_in(spark, source, target):
+        if ".incoming" in source:
+            raise OSError("lost")
+        move(spark, source, target)
+
+    monkeypatch.setattr(files, "move", fail_to_move_in)
+    for recipes in (doomed, doomed.where("customer_hash = '1'")):
+        with pytest.raises(Exception, match="lost"):
+            publish(recipes, job.lake, "RS")
+        assert_same_rows(spark.table(job.lake.recipe_table("RS")), before)
+
 
 def test_with_a_cache_a_second_run_asks_only_for_what_failed(spark, shop, tmp_path):
     spy, cache = SpyModel(tmp_path / "calls"), AnswerCache(spark, str(tmp_path / "cache"))
     job = replace(daily.rehearsal(shop, ["RS"], TUESDAY, Generator(spy)), cache=cache)
-    replace(job, generator=Generator(replace(spy, refuses="MILK"))).run("RS", TUESDAY)
+    with pytest.raises(PublishError):
+        replace(job, generator=Generator(replace(spy, refuses="MILK"))).run("RS", TUESDAY)
     failures = spark.read.parquet(job.lake.failure_path("RS", TUESDAY))
     assert rows_of(failures.select("customer_hash", "error")) == [("a", "refused")]
 
@@ -167,8 +218,8 @@ def test_republishing_under_a_path_with_special_characters(spark, tmp_path):
         assert rows_of(publish(spark.createDataFrame([row], RECIPE_SCHEMA), lake, "RS")) == [row]
 
 
-def deliver(lake, text):
-    path = Path(lake.offer_path("RS", TUESDAY))
+def deliver(lake, text, part=""):
+    path = Path(lake.offer_path("RS", TUESDAY), part)
     path.parent.mkdir(parents=True)
     path.write_text(text, "utf-8")
 
@@ -184,6 +235,17 @@ def test_a_delivered_file_is_read_by_its_header(spark, tmp_path):
     assert_same_rows(offers, [("1", "a ", "007"), (None, None, "7")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_the_same_bytes_are_read_alike_as_a_file_and_in_a_folder(spark, tmp_path, line_end):
+    # The stray quote is there on purpose.
+    lines = ["promotion_header_id,loyalty_card_hash,material_number", '1,"a,1', "1,b,2", "1,c,3"]
+    as_file, as_folder = (Lake(spark, str(tmp_path / name)) for name in ("file", "folder"))
+    deliver(as_file, line_end.join(lines))
+    deliver(as_folder, line_end.join(lines), "part-1.csv")
+    offers = rows_of(as_file.read_offers("RS", TUESDAY))
+    assert len(offers) == 3 and rows_of(as_folder.read_offers("RS", TUESDAY)) == offers
+
+
 def test_exported_offers_come_back_unchanged(spark, tmp_path):
     values = [" a ", '"', '""', "a,b", "\\", '\\"', "#", "x\ny", "x\r\ny", "\r", "\t", "\0", "null"]
     offers = [(value, value, None, value, *offer("", "")[4:]) for value in [*values, None]]

@@ -9,7 +9,7 @@ from offerchef.dataset import Dataset
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
 from offerchef.plans import backfill, calls, standing
-from offerchef.plans.ingest import OfferStore
+from offerchef.plans.ingest import OfferStore, merge_late_files
 from offerchef.plans.inputs import scratch_lake
 from offerchef.plans.resume import resume_day
 from offerchef.sources.deliveries import Deliveries
@@ -68,10 +68,24 @@ def test_redoing_a_day_replaces_only_that_day(spark, tmp_path, two_days):
     assert_same_rows(table, [TWO_DAYS_RECIPES[0], tuesday])
 
 
-def test_a_day_whose_redoing_fails_is_no_longer_finished(two_days, spy):
+def test_a_day_whose_redoing_fails_keeps_its_recipes_and_costs_one_call_more(two_days, spy):
     two_days.run()
-    replace(two_days, generator=Generator(replace(spy, refuses="MILK"))).redo("RS", MONDAY)
-    assert rows_of(two_days.finished_days()) == [("RS", TUESDAY)]
+    failing = replace(two_days, generator=Generator(replace(spy, refuses="BREAD")))
+    assert_same_rows(failing.redo("RS", TUESDAY), TWO_DAYS_RECIPES)
+    assert rows_of(two_days.finished_days()) == [("RS", MONDAY)]
+
+    assert_same_rows(replace(two_days, generator=Generator(spy)).run(), TWO_DAYS_RECIPES)
+    assert spy.prompts() == ["['BREAD']", "['BREAD']", "[]"]
+    assert two_days.finished_days().count() == 2
+
+
+def test_a_refused_prompt_is_set_aside_and_does_not_keep_its_day_open(spark, two_days, spy):
+    two_days.run()
+    refusing = Generator(replace(spy, refuses="BREAD", refusal="filtered"))
+    assert_same_rows(replace(two_days, generator=refusing).redo("RS", TUESDAY), TWO_DAYS_RECIPES)
+    assert two_days.finished_days().count() == 2
+    failures = spark.read.parquet(f"{two_days.folder}/failures")
+    assert rows_of(failures.select("customer_hash", "error")) == [("a", "filtered")]
 
 
 def test_resume_reuses_answers_and_publishes_only_a_complete_day(spark, tmp_path, spy):
@@ -162,3 +176,22 @@ def test_late_files_are_merged_once(spark, tmp_path, spy):
         assert spy.prompts() == ["['BREAD', 'MILK', 'MILK']"]
         assert (store.offers().count(), store.redone_recipes.read().count()) == (4, 1)
         assert rows_of(store.quarantine.read().select("line_no")) == [(3,)]
+
+
+def test_a_late_merge_whose_call_fails_keeps_the_recipe_and_is_made_good(spark, tmp_path, spy):
+    path = "late/RS/PersonalOffers/2024-05-14/offer_allocations_RS_20240514.csv"
+    lines = ["promotion_header_id,loyalty_card_hash,material_number", "7,a,2", "8,a,2", "7,b,1"]
+    store, last = OfferStore(spark, f"{tmp_path}/store"), SpyModel(tmp_path / "last calls")
+
+    def recipe_after_merging(n_lines, model):
+        delivered = [(path, number, line) for number, line in enumerate(lines[:n_lines])]
+        folder = tmp_path / str(n_lines)
+        data_dir = write_shop(folder, [offer("a", MILK)], offer_file_lines=delivered)
+        merge_late_files(spark, data_dir, store.folder, Generator(model))
+        return store.redone_recipes.read().where("customer_hash = 'a'").first().recipe
+
+    first = stand_in_recipe("['BREAD', 'MILK']")
+    assert recipe_after_merging(2, spy) == first
+    assert recipe_after_merging(4, replace(spy, refuses="BREAD")) == first
+    assert recipe_after_merging(4, last) == stand_in_recipe("['BREAD', 'BREAD', 'MILK']")
+    assert last.prompts() == ["['BREAD', 'BREAD', 'MILK']"]
