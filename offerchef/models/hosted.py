@@ -4,6 +4,7 @@ import json
 import os
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
@@ -12,6 +13,12 @@ from offerchef.models.chat import ChatRequest, ModelError, TransientModelError
 
 # Error codes of the protocol, and what they are called in the ``error`` column.
 _REFUSALS = {"context_length_exceeded": "too_long", "content_filter": "filtered"}
+_BAD_ENDINGS = {"length": "cut_off", "content_filter": "filtered"}
+
+
+def send_over_https(post: urllib.request.Request, timeout_seconds: float) -> bytes:
+    with urllib.request.urlopen(post, timeout=timeout_seconds) as reply:
+        return reply.read()
 
 
 @dataclass(frozen=True)
@@ -21,6 +28,9 @@ class HostedChatModel:
     The key is read on the executor from the environment variable ``key_variable``, so it never
     enters a plan, a log or a pickled task. ``Authorization`` carries it as a bearer token; any
     other ``key_header`` carries it bare. ``name`` may be None if the address selects the model.
+    ``transport`` delivers a post and returns the body of the reply, or raises as ``urllib`` does.
+
+    An answer that the model did not finish is an error. A reply that cannot be read is tried again.
     """
 
     url: str
@@ -28,6 +38,7 @@ class HostedChatModel:
     key_variable: str = "OFFERCHEF_MODEL_KEY"
     key_header: str = "Authorization"
     timeout_seconds: float = 60.0
+    transport: Callable[[urllib.request.Request, float], bytes] = send_over_https
 
     def __post_init__(self) -> None:
         if not self.url.startswith("https://"):
@@ -39,17 +50,14 @@ class HostedChatModel:
 
     def complete(self, request: ChatRequest) -> str:
         try:
-            with urllib.request.urlopen(self._post(request), timeout=self.timeout_seconds) as reply:
-                choice = json.load(reply)["choices"][0]
+            body = self.transport(self._post(request), self.timeout_seconds)
         except urllib.error.HTTPError as failure:
             raise _model_error(failure) from failure
         except TimeoutError as failure:
             raise TransientModelError("timeout") from failure
         except (OSError, HTTPException) as failure:
             raise TransientModelError("unreachable") from failure
-        if choice.get("finish_reason") == "content_filter":
-            raise ModelError("filtered")
-        return choice["message"]["content"]
+        return _answer(body)
 
     def _post(self, request: ChatRequest) -> urllib.request.Request:
         key = os.environ.get(self.key_variable)
@@ -72,6 +80,17 @@ class HostedChatModel:
         return post
 
 
+def _answer(body: bytes) -> str:
+    try:
+        choice = json.loads(body)["choices"][0]
+        if choice.get("finish_reason") in _BAD_ENDINGS:
+            raise ModelError(_BAD_ENDINGS[choice["finish_reason"]])
+        # Encoding also fails for what is not text, and for half of a surrogate pair.
+        return (choice["message"]["content"] or "").encode().decode()
+    except (ValueError, LookupError, TypeError, AttributeError) as flaw:
+        raise TransientModelError("broken_reply") from flaw
+
+
 def _model_error(failure: urllib.error.HTTPError) -> ModelError:
     wait = failure.headers.get("Retry-After", "")
     retry_after = float(wait) if wait.isdecimal() else None

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.models.hosted import HostedChatModel
+from offerchef.models.stand_in import StandInModel
 from offerchef.operators.generation import COMMIT_EVERY, DRY_RUN, Generator
-from offerchef.plans.daily import rehearsal
+from offerchef.plans.daily import DailyJob, rehearsal
+from offerchef.sources.lake import Lake
 
 MODEL_SETTINGS = "spark.offerchef.model"
 
@@ -43,17 +45,22 @@ def recipe_job_live_model(
     spark: SparkSession,
     data_dir: str,
     day: date | str = DEFAULT_DAY,
+    folder: str | None = None,
     generator: Generator | None = None,
 ) -> DataFrame:
     """The daily job for every company with real recipes from the configured hosted model.
 
-    It publishes to a scratch lake. If no model is configured it warns and makes a dry run; the
-    ``model`` column always says who wrote the text.
+    With a ``folder``, it reads and publishes in the lake there, and refuses to run without a real
+    model. Without one it rehearses the stored day in a scratch lake, with stand-in answers if no
+    model is configured. The ``model`` column says who wrote the text.
     """
-    generator = generator or hosted_generator(spark)
-    if generator is None:
+    data, generator = Dataset(spark, data_dir), generator or hosted_generator(spark) or DRY_RUN
+    if isinstance(generator.model, StandInModel):
+        if folder:
+            raise ValueError(f"Digests must not be published in {folder}: set {MODEL_SETTINGS}.url")
         log.warning("%s.url is not set: these are stand-in answers, not recipes", MODEL_SETTINGS)
-        generator = DRY_RUN
-    data = Dataset(spark, data_dir)
-    job = rehearsal(data, data.prompter.opcos, day, generator)
+    if folder:
+        job = DailyJob(Lake(spark, folder, data.companies), data.prompter, generator)
+    else:
+        job = rehearsal(data, data.prompter.opcos, day, generator)
     return job.run_all(day).withColumn("model", F.lit(generator.model.label))

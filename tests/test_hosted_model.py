@@ -7,12 +7,17 @@ import urllib.request
 
 import pytest
 
+from offerchef.dataset import Dataset
 from offerchef.models.chat import ChatRequest, ModelError, TransientModelError
 from offerchef.models.hosted import HostedChatModel
+from offerchef.operators.generation import Generator
+from offerchef.plans.inputs import restore_inputs
 from offerchef.plans.live import MODEL_SETTINGS, hosted_generator, recipe_job_live_model
+from offerchef.sources.lake import Lake
 from offerchef.sources.publish import PublishError
 from tests.helpers import rows_of, session_settings
-from tests.shop import MILK, offer, write_shop
+from tests.shop import BREAD, MILK, MONDAY, TUESDAY, offer, write_shop
+from tests.spy import CannedService
 
 URL = "https://models.example/v1/chat/completions"
 REQUEST = ChatRequest("Kuvaj.", "['ČAJ']")
@@ -30,6 +35,8 @@ def respond(monkeypatch):
             posts.append(post)
             if isinstance(response, Exception):
                 raise response
+            if isinstance(response, bytes):
+                return io.BytesIO(response)
             return io.BytesIO(json.dumps({"choices": [response]}).encode())
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
@@ -72,6 +79,10 @@ def test_key_can_go_into_another_header(respond):
         (http_error(400, '{"error": {"code": "context_length_exceeded"}}'), ModelError, "too_long"),
         (http_error(401, "<html>"), ModelError, "http_401"),
         ({"finish_reason": "content_filter"}, ModelError, "filtered"),
+        ({"message": {"content": "Soup\n- Mil"}, "finish_reason": "length"}, ModelError, "cut_off"),
+        (b'{"choices": [{"mess', TransientModelError, "broken_reply"),
+        (b'{"choices": []}', TransientModelError, "broken_reply"),
+        ({"message": {"content": 7}}, TransientModelError, "broken_reply"),
     ],
 )
 def test_passing_and_lasting_failures_are_told_apart(respond, response, kind, code):
@@ -110,7 +121,30 @@ def test_live_job_without_a_model_says_so(spark, tmp_path, caplog):
 def test_live_job_publishes_nothing_when_the_executors_lack_the_key(spark, tmp_path):
     given = {"url": URL, "keyVariable": "OFFERCHEF_UNSET_KEY"}
     with session_settings(spark, {f"{MODEL_SETTINGS}.{key}": given[key] for key in given}):
-        with pytest.raises(PublishError, match="All 1 calls for RS failed") as refusal:
+        with pytest.raises(PublishError, match="1 of 1 calls for RS failed") as refusal:
             recipe_job_live_model(spark, write_shop(tmp_path, [offer("a", MILK)]))
     failures = spark.read.parquet(str(refusal.value).rpartition("see ")[2])
     assert rows_of(failures.select("customer_hash", "error")) == [("a", "no_key")]
+
+
+def test_hosted_answers_reach_a_real_lake_but_cut_off_ones_and_digests_do_not(
+    spark, tmp_path, monkeypatch, request
+):
+    data = Dataset(spark, write_shop(tmp_path, [offer("a", MILK, MONDAY), offer("a", BREAD)]))
+    lake = Lake(spark, f"{tmp_path}/lake")
+    for opco in data.prompter.opcos:
+        for day in (MONDAY, TUESDAY):
+            restore_inputs(data, lake, opco, day)
+    spark.sql("CREATE DATABASE hosted")
+    spark.catalog.setCurrentDatabase("hosted")
+    request.addfinalizer(lambda: spark.catalog.setCurrentDatabase("default"))
+    monkeypatch.setitem(spark.sparkContext.environment, "OFFERCHEF_MODEL_KEY", "made-up-key")
+    generator = Generator(HostedChatModel(URL, "cook", transport=CannedService()))
+
+    result = recipe_job_live_model(spark, data.data_dir, MONDAY, lake.root, generator)
+    assert rows_of(result.drop("timestamp")) == [("RS", "a", "Stew of ['MILK']", "cook")]
+    with pytest.raises(PublishError):
+        recipe_job_live_model(spark, data.data_dir, TUESDAY, lake.root, generator)
+    with pytest.raises(ValueError, match="Digests must not be published"):
+        recipe_job_live_model(spark, data.data_dir, TUESDAY, lake.root)
+    assert rows_of(spark.table("recipes_rs").select("recipe")) == [("Stew of ['MILK']",)]
