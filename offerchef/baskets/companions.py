@@ -10,18 +10,15 @@ pair than the number of them that hold either material. That leaves two small jo
 """
 
 import math
-from collections import defaultdict
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.baskets.food import basket_members, food_baskets, with_basket_total
+from offerchef.baskets.tile_search import best_companions
 from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
-from offerchef.operators.joins import fits_broadcast, lookup, union_all
+from offerchef.operators.joins import fits_broadcast, lookup, pair_join, union_all
 from offerchef.operators.ordering import top_per_group
 from offerchef.session import shuffle_partitions, together
 from offerchef.sources.scratch import ship_library, stage
@@ -30,9 +27,11 @@ SHORT_BASKET = 32
 MIN_TOGETHER = 2
 
 _MEMBERS_PER_BAND = 200_000
+# A tile may hold this many times the members of its band.
+_TILE_FACTOR = 10
 _PAIR = ["material_number", "companion", "opco"]
 _COMPANION = ["companion", "opco"]
-_TILE = ["opco", "seekers_band", "companions_band"]
+_TILE = ["opco", "band"]
 
 
 def top_companions(
@@ -45,8 +44,12 @@ def top_companions(
     leaders = stage(top_per_group(repeated, ARTICLE, order, count), "leaders")
     bars = leaders.where(F.col("place") == count).select(*ARTICLE, F.col("n_together").alias("bar"))
 
-    members = basket_members(baskets.where(~is_short))
-    reach = members.groupBy(ARTICLE).agg(F.sum("weight").alias("n_long"))
+    members = basket_members(baskets.where(~is_short).withColumn("size", F.size("materials")))
+    reach = members.groupBy(ARTICLE).agg(
+        F.sum("weight").alias("n_long"),
+        F.sum("size").alias("load"),
+        F.bit_xor(F.xxhash64("basket_id")).alias("holders"),
+    )
     limits = stage(reach.join(bars, ARTICLE, "left").fillna({"bar": MIN_TOGETHER}), "limits")
     small = fits_broadcast(limits)
 
@@ -90,7 +93,7 @@ def _completed_counts(
     holders_of_rarer = members.withColumnRenamed("material_number", "rarer")
     holders_of_other = members.select("basket_id", F.col("material_number").alias("other"))
     return (
-        lookup(contenders, holders_of_rarer, on=["rarer", "opco"])
+        pair_join(contenders, holders_of_rarer, on=["rarer", "opco"])
         .join(holders_of_other, ["other", "basket_id"], "left_semi")
         .groupBy(*_PAIR, "bar")
         .agg((F.max("n_together") + F.sum("weight")).alias("n_together"))
@@ -103,81 +106,53 @@ def _best_in_long_baskets(
 ) -> DataFrame:
     """The best companions by long baskets alone, for the materials to which that can matter.
 
-    Seekers and companions are each hashed into bands of about ``band_size`` members. A task gets
-    one band of each, a *tile*, so a basket of any size is shared among tasks. Baskets that are
-    equal within a tile are merged, which also keeps the tile of two hot materials small.
+    Those *seekers* are hashed into bands, and a task gets one band with all its baskets, a *tile*.
+    A basket thus goes to no more tiles than it has members. A seeker whose baskets would overfill a
+    tile is counted across the cluster instead; its high bar leaves it few possible companions.
     """
-    n_long = F.col("n_long")
-    roles = {"seekers": n_long >= F.col("bar"), "companions": n_long >= MIN_TOGETHER}
-    sizes = limits.agg(*[F.sum(F.when(rule, n_long)).alias(role) for role, rule in roles.items()])
-    n_members = sizes.fillna(1).first()
-
-    def banded(role: str) -> DataFrame:
-        band = F.pmod(F.xxhash64("material_number"), F.lit(math.ceil(n_members[role] / band_size)))
-        return (
-            lookup(members, limits.where(roles[role]), on=ARTICLE, how="left_semi", small=small)
-            .groupBy("basket_id", "opco", "weight", band.alias(f"{role}_band"))
-            .agg(F.sort_array(F.collect_list("material_number")).alias(role))
+    tile_size, is_seeker = _TILE_FACTOR * band_size, F.col("n_long") >= F.col("bar")
+    fits = is_seeker & (F.col("load") <= tile_size)
+    load = limits.agg(F.zeroifnull(F.sum(F.when(fits, F.col("load"))))).first()[0]
+    n_members = members.count()
+    n_bands = math.ceil(n_members / band_size if n_members <= tile_size else load / tile_size) or 1
+
+    # Seekers that lie in the same baskets share a band, where they are searched for as one.
+    band = F.when(fits, F.pmod("holders", F.lit(n_bands))).alias("band")
+    usable = lookup(members, limits.where(F.col("n_long") >= MIN_TOGETHER), on=ARTICLE, small=small)
+    wanted = (
+        usable.where(is_seeker)
+        .groupBy("basket_id", "opco", "weight", band)
+        .agg(
+            F.collect_list(F.struct("material_number", "holders", "bar")).alias("seekers"),
+            F.min("bar").alias("least_bar"),
         )
+    )
+    held = F.collect_list(F.struct("material_number", "n_long")).alias("held")
+    visits = wanted.join(usable.groupBy("basket_id").agg(held), "basket_id")
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, count)
+    def reaching(bar: Column) -> Column:
+        return F.filter("held", lambda member: member["n_long"] >= bar)["material_number"]
 
-    ship_library(members.sparkSession)
-    schema = "material_number string, companion string, opco string, n_together long"
-    tiles = (
-        banded("seekers")
-        .join(banded("companions"), ["basket_id", "opco", "weight"])
-        .groupBy(*_TILE, *roles)
-        .agg(F.sum("weight").alias("weight"))
+    spread_out = (
+        visits.where(F.col("band").isNull())
+        .select("*", F.inline("seekers"))
+        .withColumn("companion", F.explode(reaching(F.col("bar"))))
+        .where(F.col("companion") != F.col("material_number"))
+        .groupBy(_PAIR)
+        .agg(F.sum("weight").alias("n_together"))
     )
+    tiled = visits.where(F.col("band").isNotNull())
+    tiled = tiled.select(*_TILE, "weight", "seekers", reaching(F.col("least_bar")).alias("held"))
+    return union_all([spread_out, _search_tiles(tiled, count)])
+
+
+def _search_tiles(rows: DataFrame, count: int) -> DataFrame:
+    ship_library(rows.sparkSession)
+    schema = "material_number string, companion string, opco string, n_together long"
     # A tile is much work for few bytes, so adaptive execution must not merge their partitions.
-    tiles = tiles.repartition(shuffle_partitions(members.sparkSession), *_TILE)
-    return tiles.groupBy(_TILE).applyInArrow(search, schema)
-
-
-def _search_tile(tile: pa.Table, count: int) -> pa.Table:
-    """Each seeker's best companions in a tile, whose rows are weighted baskets."""
-    companions, weights = tile["companions"].combine_chunks(), tile["weight"].to_numpy()
-    names = sorted(companions.flatten().unique().to_pylist())
-    ranks = pc.index_in(companions.flatten(), pa.array(names)).to_numpy()
-    held = [np.sort(part) for part in np.split(ranks, np.cumsum(companions.value_lengths())[:-1])]
-
-    baskets_of, seekers_of = defaultdict(list), defaultdict(list)
-    for basket, seekers in enumerate(tile["seekers"].to_pylist()):
-        for seeker in seekers:
-            baskets_of[seeker].append(basket)
-    for seeker, baskets in baskets_of.items():
-        seekers_of[tuple(baskets)].append(seeker)
-
-    opco, found = tile["opco"][0].as_py(), []
-    for baskets, seekers in seekers_of.items():
-        # One more than asked for, because a material is not its own companion.
-        best = _most_held([held[basket] for basket in baskets], weights[list(baskets)], count + 1)
-        found += [
-            (seeker, names[rank], opco, n_together)
-            for rank, n_together in best
-            for seeker in seekers
-            if n_together >= MIN_TOGETHER and names[rank] != seeker
-        ]
-    row = pa.struct([*[(name, pa.string()) for name in _PAIR], ("n_together", pa.int64())])
-    return pa.Table.from_struct_array(pa.array(found, row))
-
-
-def _most_held(baskets: list[np.ndarray], weights: np.ndarray, count: int) -> list[tuple[int, int]]:
-    """The ``count`` ranks that sorted baskets hold most often, lowest first among equals.
-
-    The search widens from the lowest ranks, and stops once enough are held by every basket.
-    """
-    end = 512
-    while True:
-        heads = [basket[: basket.searchsorted(end)] for basket in baskets]
-        ranks, slots = np.unique(np.concatenate(heads), return_inverse=True)
-        totals = np.bincount(slots, np.repeat(weights, list(map(len, heads)))).astype(np.int64)
-        if (totals == weights.sum()).sum() >= count or all(basket[-1] < end for basket in baskets):
-            best = np.argsort(-totals, kind="stable")[:count]
-            return list(zip(ranks[best].tolist(), totals[best].tolist()))
-        end *= 8
+    tiles = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(_TILE)
+    found = tiles.applyInArrow(lambda tile: best_companions(tile, count), schema)
+    return found.where(F.col("n_together") >= MIN_TOGETHER)
 
 
 def companion_articles(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:

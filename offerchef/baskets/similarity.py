@@ -6,8 +6,10 @@ searches are exact, and neither meets baskets just because they share a popular
 
 * A short basket lists the *cores* it could share: itself less a few materials. Baskets with the
   same core that together dropped few enough are similar, so the join yields only true pairs.
-* A long basket has too many cores. It is found through its rarest materials instead, by the prefix
-  filter of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008).
+* A long basket has too many cores. Its materials are hashed into a few *parts*, and it lists every
+  four of its rarer materials that lie in one part. Similar baskets share so many of their rarer
+  materials that four of them must fall together. These are the k-wise signatures of Wang et al.,
+  "Local similarity search for unstructured text" (2016).
 """
 
 from fractions import Fraction
@@ -21,7 +23,8 @@ from offerchef.baskets.food import basket_members, basket_text, food_baskets
 from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
 from offerchef.operators.components import connected_components
-from offerchef.operators.joins import salted_join, union_all
+from offerchef.operators.joins import lookup, pair_join, salted_join, union_all
+from offerchef.operators.skew import hot_keys
 from offerchef.session import together
 from offerchef.sources.literals import literal_frame
 from offerchef.sources.scratch import stage
@@ -32,7 +35,11 @@ SIMILARITY = Fraction(3, 4)
 _SHORT = 15
 _CORE = ["core_hash", "core_check"]
 
-# When more long baskets than this share a rare material, they are probably copies of one another.
+_SIGNATURE_SIZE = 4
+# A basket has one part for about this many materials, which makes a few signatures per material.
+_MATERIALS_PER_PART = 8
+
+# When more long baskets than this share a signature, they are probably copies of one another.
 _CROWD = 64
 
 
@@ -41,7 +48,7 @@ def similar_pairs(baskets: DataFrame) -> DataFrame:
     candidates = together(
         baskets.sparkSession,
         lambda: _short_pairs(baskets),
-        lambda: _long_candidates(_rare_members(baskets)),
+        lambda: _long_candidates(_signatures(baskets)),
     )
     return _verified(union_all(candidates), baskets)
 
@@ -68,7 +75,7 @@ def _short_pairs(baskets: DataFrame) -> DataFrame:
     )
     partners = cores.where(dropped <= spare).withColumnRenamed("basket_id", "b")
     return (
-        salted_join(seekers, partners, on=[*_CORE, "dropped"])
+        pair_join(seekers, partners, on=[*_CORE, "dropped"])
         .where((dropped < F.col("dropped_a")) | (F.col("a") < F.col("b")))
         .select("a", "b")
     )
@@ -96,25 +103,25 @@ def _short_links(baskets: DataFrame) -> DataFrame:
 def _long_links(baskets: DataFrame, crowd: int) -> DataFrame:
     """Enough similar pairs with a long basket to connect what all of them would.
 
-    A crowd of baskets around a rare material is first compared with one hub among them. Those that
-    are similar to it are then connected, and need not be compared with each other.
+    A crowd of baskets around a signature is first compared with one hub among them. Those that are
+    similar to it are then connected, and need not be compared with each other.
     """
-    members = _rare_members(baskets)
-    hubs = (
-        members.groupBy(ARTICLE)
-        .agg(F.count_if(F.col("size") > _SHORT).alias("n_long"), F.min("basket_id").alias("b"))
-        .where(F.col("n_long") > crowd)
+    holders = _signatures(baskets)
+    hubs = stage(
+        holders.groupBy("signature")
+        .agg(F.count_if("leads").alias("n_long"), F.min("basket_id").alias("b"))
+        .where(F.col("n_long") > crowd),
+        "hubs",
     )
     if hubs.isEmpty():
-        return _verified(_long_candidates(members), baskets).select("a", "b")
+        return _verified(_long_candidates(holders), baskets).select("a", "b")
 
-    spoke = ["a", "b", "material_number"]
-    tries = salted_join(members.withColumnRenamed("basket_id", "a"), hubs, on=ARTICLE)
-    spokes = stage(_verified(tries.select(spoke), baskets).select(spoke), "spokes")
-    members = members.join(
-        spokes.withColumnRenamed("a", "basket_id"), ["basket_id", "material_number"], "left"
-    ).withColumn("is_linked", F.col("b").isNotNull())
-    return union_all([spokes, _verified(_long_candidates(members), baskets)]).select("a", "b")
+    tries = lookup(holders.drop("is_linked"), hubs, on=["signature"], how="left")
+    with_hub = tries.where(F.col("b").isNotNull()).select(F.col("basket_id").alias("a"), "b")
+    spokes = stage(_verified(with_hub, baskets).select("a", "b"), "spokes")
+    linked = spokes.toDF("basket_id", "b").withColumn("is_linked", F.lit(True))
+    holders = lookup(tries, linked, on=["basket_id", "b"], how="left").fillna({"is_linked": False})
+    return union_all([spokes, _verified(_long_candidates(holders), baskets)]).select("a", "b")
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -166,52 +173,75 @@ def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 
 
-def _rare_members(baskets: DataFrame) -> DataFrame:
-    """The rarest materials of long and nearly long baskets; two similar ones share one of them.
+def _signatures(baskets: DataFrame) -> DataFrame:
+    """The signatures of long and nearly long baskets; two similar ones have one in common.
 
-    ``rest`` counts the basket's materials from this one on, in order of rarity.
+    The longer basket of a pair sets the number of parts: it ``leads``. A basket therefore also
+    lists its signatures for the number of parts of its longest possible partner.
     """
-    size = F.col("size")
+    size, n_parts = F.col("size"), F.col("n_parts")
     sized = baskets.select("opco", "basket_id", "materials", F.size("materials").alias("size"))
     members = basket_members(sized.where(size >= _at_least(SIMILARITY, F.lit(_SHORT + 1))))
+    longest_partner = F.floor(size * SIMILARITY.denominator / SIMILARITY.numerator)
+    part_counts = F.array(_n_parts(size), _n_parts(longest_partner))
     rarest_first = Window.partitionBy("basket_id").orderBy("count", "material_number")
-    rare = (
+    # A partner lacks only so many; of those that remain, one part gets a whole signature.
+    n_rare = size - _at_least(SIMILARITY, size) + (_SIGNATURE_SIZE - 1) * n_parts + 1
+    material = F.xxhash64(*ARTICLE)
+    subsets = (
         salted_join(members, members.groupBy(ARTICLE).count(), on=ARTICLE)
-        .withColumn("rest", size - F.row_number().over(rarest_first) + 1)
-        .where(F.col("rest") >= _at_least(SIMILARITY, size))
+        .withColumn("place", F.row_number().over(rarest_first))
+        .withColumn("n_parts", F.explode(F.array_distinct(part_counts)))
+        .where(F.col("place") <= n_rare)
+        .groupBy("basket_id", "size", "n_parts", F.pmod(material, n_parts).alias("part"))
+        .agg(F.sort_array(F.collect_list(material)).alias("later"))
+        .withColumn("signature", F.xxhash64("n_parts"))
     )
-    return stage(rare.drop("count"), "rare-members").withColumn("is_linked", F.lit(False))
+    for _ in range(_SIGNATURE_SIZE):
+        subsets = subsets.select("*", F.posexplode("later").alias("index", "next")).select(
+            *("basket_id", "size", "n_parts"),
+            F.xxhash64("signature", "next").alias("signature"),
+            F.slice("later", F.col("index") + 2, F.size("later")).alias("later"),
+        )
+    leads = (size > _SHORT) & (n_parts == _n_parts(size))
+    signatures = subsets.select("signature", "basket_id", "size", leads.alias("leads"))
+    return stage(signatures, "signatures").withColumn("is_linked", F.lit(False))
+
+
+def _n_parts(size: Column) -> Column:
+    """A power of two, so that baskets of nearly one size mostly agree on it."""
+    doublings = F.length(F.bin(F.floor(F.greatest(size, F.lit(_SHORT + 1)) / _MATERIALS_PER_PART)))
+    return F.pow(2, doublings - 1).cast("long")
 
 
-def _long_candidates(members: DataFrame) -> DataFrame:
-    """Pairs of a long basket ``a`` and a no longer ``b`` that share one of their rarest materials.
+def _long_candidates(holders: DataFrame) -> DataFrame:
+    """Pairs of a long basket ``a`` and a no longer ``b`` that share a signature.
 
-    Two members that both have ``is_linked`` set are not paired.
+    Two holders that both have ``is_linked`` set are not paired.
     """
-    key, basket = [*ARTICLE, "is_linked"], ["basket_id", "size", "rest"]
+    key, size_a, size_b = ["signature", "is_linked"], F.col("size_a"), F.col("size_b")
     partners = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_linked"))))
-    longer = members.where(F.col("size") > _SHORT).select(*ARTICLE, partners, *basket)
-    shorter = members.select(*key, *basket).toDF(*key, "b", "size_b", "rest_b")
-    overlap = SIMILARITY / (1 + SIMILARITY)
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    longer = holders.where("leads").select("signature", partners, "basket_id", "size")
+    shorter = holders.select(*key, "basket_id", "size").toDF(*key, "b", "size_b")
     return (
-        salted_join(longer.toDF(*key, "a", "size_a", "rest_a"), shorter, on=key)
-        .where(F.col("rest_b") >= _at_least(overlap, 2 * size_b))
+        pair_join(longer.toDF(*key, "a", "size_a"), shorter, on=key)
+        .where(size_b >= _at_least(SIMILARITY, size_a))
         .where((size_b < size_a) | ((size_b == size_a) & (F.col("b") < F.col("a"))))
-        .where(F.least("rest_a", "rest_b") >= _at_least(overlap, size_a + size_b))
         .select("a", "b")
     )
 
 
 def _verified(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The similar candidates. One basket can be in very many of them, so both joins are salted."""
+    candidates = stage(candidates.distinct(), "candidates")
     first = baskets.select("opco", "basket_id", "materials").toDF("opco", "a", "materials_a")
     second = baskets.select("basket_id", "materials").toDF("b", "materials_b")
+    hot_a, hot_b = hot_keys(candidates, ["a"], ["b"])
+    with_first = salted_join(candidates, first, on=["a"], hot=hot_a)
     shared = F.size(F.array_intersect("materials_a", "materials_b"))
     union = F.size("materials_a") + F.size("materials_b") - shared
     return (
-        candidates.distinct()
-        .join(first, "a")
-        .join(second, "b")
+        salted_join(with_first, second, on=["b"], hot=hot_b)
         .withColumn("similarity", shared / union)
         .where(F.col("similarity") >= float(SIMILARITY))
     )

@@ -1,8 +1,9 @@
 """Connected components by repeated contraction.
 
 The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Every pass merges each node into the neighbour that ranks lowest. Under a random ranking that removes
-a fixed share of the nodes in expectation, so even one long chain takes logarithmically many passes.
+Every pass merges each node into the neighbour that ranks lowest. Under a random ranking that
+removes a fixed share of the nodes in expectation, so even one long chain takes logarithmically many
+passes.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -101,7 +101,8 @@ def salted_join(
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides repeat keys, so that a key's work is a product.
 
-    Both sides of a crowded key are cut into slices, and each two slices meet in a tile of their own.
+    Both sides of a crowded key are cut into slices, and each two slices meet in a tile of their
+    own.
     """
     slice_rows = math.isqrt(10 * hot_key_rows(left.sparkSession))
     sides = union_all([left.select(*on, F.lit(True).alias("_is_left")), right.select(*on)])

@@ -7,13 +7,15 @@ from itertools import combinations, permutations
 
 import pytest
 
-from offerchef.baskets.companions import top_companions
+from offerchef.baskets import companions, similarity
+from offerchef.baskets.companions import companion_articles, top_companions
 from offerchef.baskets.cover import fallback_ingredient_cover
 from offerchef.baskets.itemsets import frequent_sets
 from offerchef.baskets.similarity import families, similar_pairs
 from offerchef.sources.scratch import stage
 from tests import by_hand
 from tests.helpers import assert_same_rows, rows_of
+from tests.shop import BREAD, MILK, SOAP, offer, write_shop
 
 
 def drifting_baskets(seed=3):
@@ -75,6 +77,27 @@ def test_a_crowd_of_near_copies_becomes_a_family_without_listing_its_pairs(spark
     assert rows_of(sizes.select("count")) == [(20_000,)]
 
 
+def row_counts(monkeypatch, module, function):
+    """Note how many rows each call of a function is given."""
+    counts, original = [], getattr(module, function)
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(module, function, counting)
+    return counts
+
+
+@pytest.mark.parametrize("search", [similar_pairs, families])
+def test_unrelated_baskets_from_a_small_range_make_few_candidates(spark, monkeypatch, search):
+    chance, assortment = random.Random(1), [str(number) for number in range(300)]
+    baskets = {("RS", tuple(sorted(chance.sample(assortment, 20)))): 1 for _ in range(8_000)}
+    n_candidates = row_counts(monkeypatch, similarity, "_verified")
+    search(frame(spark, baskets))
+    assert sum(n_candidates) < 60_000
+
+
 def assert_best_companions(spark, baskets, **limits):
     together = Counter()
     for (opco, materials), weight in baskets.items():
@@ -95,8 +118,27 @@ def test_companions_do_not_depend_on_what_counts_as_long(spark, short):
     assert_best_companions(spark, drifting_baskets(), short=short)
 
 
-def test_companions_do_not_depend_on_how_long_baskets_are_shared_out(spark, as_if_huge):
-    assert_best_companions(spark, drifting_baskets(), short=10, band_size=700)
+@pytest.mark.parametrize("band_size", [700, 150])
+def test_companions_do_not_depend_on_how_long_baskets_are_shared_out(spark, as_if_huge, band_size):
+    assert_best_companions(spark, drifting_baskets(), short=10, band_size=band_size)
+
+
+def test_a_basket_goes_to_no_more_tiles_than_it_has_members(spark, monkeypatch):
+    chance, materials = random.Random(2), [f"{number:03}" for number in range(1_000)]
+    baskets = {("RS", tuple(sorted(chance.sample(materials, 100)))): 1 for _ in range(30)}
+    tiles, search = [], companions._search_tiles
+    monkeypatch.setattr(companions, "_search_tiles", lambda *a: tiles.append(a[0]) or search(*a))
+    top_companions(frame(spark, baskets | {("RS", tuple(materials)): 7}), 2, band_size=300)
+    assert 100 < tiles[0].where("weight = 7").count() <= 1_000
+
+
+def test_lift_compares_a_pairing_with_chance(spark, tmp_path):
+    baskets = {"a": [MILK, BREAD, BREAD], "b": [MILK, BREAD], "c": [MILK, SOAP], "d": [MILK]}
+    baskets |= {"e": [BREAD], "no food": [SOAP], None: [MILK, BREAD]}
+    offers = [offer(customer, material) for customer in baskets for material in baskets[customer]]
+    lift = 2 * 5 / (4 * 3)
+    expected = [("RS", MILK, 1, BREAD, 2, lift), ("RS", BREAD, 1, MILK, 2, lift)]
+    assert_same_rows(companion_articles(spark, write_shop(tmp_path, offers)), expected)
 
 
 def test_the_best_companion_may_come_last_in_a_long_basket(spark):
