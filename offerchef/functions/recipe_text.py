@@ -10,6 +10,10 @@ SCRIPTS = {
     "cyrillic": r"\x{0400}-\x{04FF}",
 }
 
+# A text is finished if a stop or a pictograph comes last, but for closing marks and white space.
+_FINISHED = r"""[.!?…\p{So}][\s"'*_\p{Pe}\p{Pi}\p{Pf}\p{Sk}\x{FE0F}]*+\z"""
+_BARE_LAST_STEP = r"\n *+[0-9]++[.)]\s*+\z"
+
 
 def has_text(text: Column | str) -> Column:
     """Whether a value is neither null nor empty; never null itself."""
@@ -33,13 +37,14 @@ def ingredients(recipe: Column | str) -> Column:
 def defect(recipe: Column, max_chars: int) -> Column:
     """Why a text cannot be shown as a recipe; null if it can.
 
-    A whole recipe has bullet lines, then numbered steps, and ends with a full sentence. A finished
-    text without bullet lines is usually the model's refusal.
+    A whole recipe has bullet lines, then numbered steps, and ends with a full sentence, not with
+    the number of a step. A finished text without bullet lines is usually the model's refusal.
     """
     return (
         F.when(recipe.isNull() | ~recipe.rlike(r"[^ \t\r\n]"), "blank")
-        .when(~recipe.rlike(r"[.!?][ \t\r\n]*+\z"), "cut_off")
+        .when(~recipe.rlike(_FINISHED), "cut_off")
         .when(~recipe.rlike(r"(?md)^ *+[-*] "), "no_ingredients")
         .when(~recipe.rlike(r"(?md)^ *+[0-9]++[.)] "), "no_steps")
+        .when(recipe.rlike(_BARE_LAST_STEP), "cut_off")
         .when(F.length(recipe) > max_chars, "too_long")
     )

@@ -12,13 +12,13 @@ _MILLIS_PER_HOUR = 3_600_000
 
 
 def call_rates(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per company: the least-squares line from ``prompt_chars`` to ``prompt_tokens``, and means.
+    """Per company: the least-squares line from ``prompt_chars`` to ``prompt_tokens``, and more.
 
     Spark's regression aggregates merge centred moments, so one pass is accurate at any size.
     """
     x, y = F.col("prompt_chars"), F.col("prompt_tokens")
     billed = replies.where((F.col("outcome") == "ok") & y.isNotNull())
-    billed = distinct_replies(billed, "prompt_tokens", "completion_tokens", "latency_ms")
+    billed = distinct_replies(billed, "prompt_tokens", "completion_tokens")
     measured = requests.where(x.isNotNull()).select(*REQUEST, "opco", "prompt_chars")
     squared_error = F.regr_syy(y, x) - F.regr_slope(y, x) * F.regr_sxy(y, x)
     return (
@@ -30,7 +30,6 @@ def call_rates(requests: DataFrame, replies: DataFrame) -> DataFrame:
             F.regr_slope(y, x).alias("tokens_per_char"),
             F.sqrt(F.greatest(squared_error, F.lit(0.0)) / F.count("*")).alias("rmse"),
             F.avg("completion_tokens").alias("tokens_per_answer"),
-            F.avg("latency_ms").alias("millis_per_answer"),
             (F.min(x) < F.max(x)).alias("has_slope"),
         )
         .where("has_slope")
@@ -38,6 +37,18 @@ def call_rates(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def call_times(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per company, the ``millis_per_request`` that all attempts took together, failed ones too."""
+    timed = distinct_replies(replies.where(F.col("latency_ms").isNotNull()), "latency_ms")
+    return (
+        timed.groupBy(REQUEST)
+        .agg(F.sum("latency_ms").alias("millis"))
+        .join(requests.select(*REQUEST, "opco"), REQUEST)
+        .groupBy("opco")
+        .agg(F.avg("millis").alias("millis_per_request"))
+    )
+
+
 def forecast(prompt_lengths: DataFrame, rates: DataFrame) -> DataFrame:
     """Expected tokens and summed call time per company and day; null without rates."""
     n_prompts = F.col("n_prompts")
@@ -51,7 +62,7 @@ def forecast(prompt_lengths: DataFrame, rates: DataFrame) -> DataFrame:
             "n_prompts",
             prompt_tokens.alias("prompt_tokens"),
             (n_prompts * F.col("tokens_per_answer")).alias("completion_tokens"),
-            (n_prompts * F.col("millis_per_answer") / _MILLIS_PER_HOUR).alias("call_hours"),
+            (n_prompts * F.col("millis_per_request") / _MILLIS_PER_HOUR).alias("call_hours"),
         )
     )
 
@@ -59,11 +70,12 @@ def forecast(prompt_lengths: DataFrame, rates: DataFrame) -> DataFrame:
 def prompt_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's tokens per character of prompt, learned from the calls it was billed for."""
     data = Dataset(spark, data_dir)
-    return call_rates(data.requests, data.replies).drop("tokens_per_answer", "millis_per_answer")
+    return call_rates(data.requests, data.replies).drop("tokens_per_answer")
 
 
 def run_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens and call hours that serving every customer of a day would take."""
     data = Dataset(spark, data_dir)
     lengths = data.prompter.prompt_lengths(data.offers, data.catalog)
-    return forecast(lengths, call_rates(data.requests, data.replies))
+    logs = data.requests, data.replies
+    return forecast(lengths, call_rates(*logs).join(call_times(*logs), "opco", "full"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import REQUEST
+from offerchef.operators.joins import lookup
 
 
 def keyed_replies(model_replies: DataFrame) -> DataFrame:
@@ -42,5 +43,10 @@ def latest_recipe(answers: DataFrame, key: list[str]) -> DataFrame:
 
 
 def answered_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """The requests that have a usable reply, each with its latest one."""
-    return requests.join(latest_recipe(replies.where("is_usable"), REQUEST), REQUEST)
+    """The requests that have a usable reply, each with its latest one.
+
+    The log is first narrowed to the runs of these requests, so no other run's text is shuffled.
+    """
+    runs = requests.select("run_id").distinct()
+    own = lookup(replies.where("is_usable"), runs, on=["run_id"], how="left_semi")
+    return requests.join(latest_recipe(own, REQUEST), REQUEST)

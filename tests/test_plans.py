@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
+from offerchef.operators import joins, lists
+from offerchef.operators.answer_cache import AnswerCache
+from offerchef.operators.generation import DRY_RUN
 from offerchef.operators.joins import sharing_key
 from offerchef.operators.lists import article_lists
+from offerchef.operators.replies import answered_requests
+from offerchef.operators.skew import hot_keys
 from offerchef.plans.calls import changed_lists
 from offerchef.plans.matching import food_offer_articles, offer_articles
 from offerchef.reports.estimates import daily_reach_sketches
-from offerchef.session import HOT_KEY_ROWS
+from offerchef.reports.offer_feed import outdated_requests
+from offerchef.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from offerchef.sources.keyed_table import KeyedTable
 from tests.helpers import plan_of, rows_of, session_settings, write_tables
 from tests.shop import BREAD, MILK, TUESDAY, offer, write_shop
@@ -68,9 +74,9 @@ def test_large_masters_are_not_broadcast_and_share_one_shuffle_of_the_offers(
 def test_a_hot_customer_is_counted_by_name_before_being_gathered(spark, tmp_path):
     data = Dataset(spark, write_shop(tmp_path, [offer("hot", MILK)] * 500 + [offer("a", BREAD)]))
     with session_settings(spark, {HOT_KEY_ROWS: "100"}):
-        lists = article_lists(data.offers, data.catalog)
-    assert "name" in shuffle_keys(plan_of(lists))
-    assert dict(rows_of(lists.select("customer_hash", "n_items"))) == {"hot": 500, "a": 1}
+        made = article_lists(data.offers, data.catalog)
+    assert "name" in shuffle_keys(plan_of(made))
+    assert dict(rows_of(made.select("customer_hash", "n_items"))) == {"hot": 500, "a": 1}
 
 
 def test_a_small_batch_narrows_a_keyed_table_before_its_revisions_are_merged(spark, tmp_path):
@@ -92,3 +98,34 @@ def test_repeated_master_rows_are_counted_and_not_multiplied(spark, tmp_path):
     )
     data = Dataset(spark, data_dir)
     assert daily_reach_sketches(data.offers, data.catalog).agg(F.sum("n_rows")).first()[0] == 10**10
+
+
+def test_hot_customers_and_hot_articles_are_found_in_one_pass(
+    spark, awkward_dir, as_if_huge, monkeypatch
+):
+    passes = []
+    for module in (lists, joins):
+        monkeypatch.setattr(module, "hot_keys", lambda *a: passes.append(a[1:]) or hot_keys(*a))
+    Dataset(spark, awkward_dir).prompts()
+    assert passes == [(["customer_hash"], ["material_number", "opco"])]
+
+
+def test_a_small_part_of_large_masters_is_still_broadcast(spark, sample_dir):
+    with session_settings(spark, {BROADCAST_BYTES: "200000"}):
+        catalog = Dataset(spark, sample_dir).catalog
+        assert not catalog.can_broadcast(catalog.articles, catalog.hierarchy)
+        assert catalog.can_broadcast(catalog.food_articles().drop("article_ft"))
+
+
+def test_logs_are_narrowed_before_their_texts_are_shuffled(spark, sample_dir, tmp_path):
+    data = Dataset(spark, sample_dir)
+    replies = answered_requests(data.requests.where(F.col("offer_date") == TUESDAY), data.replies)
+    cached = AnswerCache(spark, f"{tmp_path}/cache").answer(data.prompts(TUESDAY), DRY_RUN)
+    for result in (replies, cached):
+        below_aggregation = plan_of(result).partition("partial_max")[2]
+        assert "LeftSemi" in below_aggregation.partition("FileScan")[0]
+
+
+def test_outdated_requests_read_only_the_days_that_have_requests(spark, sample_dir):
+    plan = plan_of(outdated_requests(spark, sample_dir))
+    assert all("In(offer_date" in line for line in plan.splitlines() if "personal_offers" in line)

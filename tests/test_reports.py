@@ -39,6 +39,14 @@ def test_each_kind_of_defect_is_named(spark, tmp_path):
     assert_same_rows(defects, [(name, name) for name in texts if name != "sound"])
 
 
+def test_closing_marks_do_not_cut_a_recipe_off_but_a_bare_step_number_does(spark, tmp_path):
+    whole = ["Boil (10 min.)", "Boil.\n**Καλή όρεξη!**", "Boil 🍵", "Boil. ❤️\n", "Say “Enjoy!”"]
+    cut_off = ["Boil.\n2.", "Boil.\r\n 2) ", "Boil (10", "Boil **"]
+    recipes = [(end, f"Tea\n- Water\n1. {end}", NOON, "RS") for end in whole + cut_off]
+    defects = recipe_defects(spark, write_tables(tmp_path, past_recipes=recipes))
+    assert_same_rows(defects.select("customer_hash", "defect"), [(e, "cut_off") for e in cut_off])
+
+
 def test_damaged_hashes_are_traced_within_their_company(spark, tmp_path):
     known, foreign = "ab" * 32, "cd" * 32
     customers = [known, known.upper(), known.upper(), f"'{foreign}", known[:32], None]
@@ -74,7 +82,7 @@ def test_a_call_that_starts_as_another_ends_does_not_overlap_it(spark, tmp_path)
     assert_same_rows(result, [(1, 4, 2, NOON + timedelta(seconds=3), 11 / 8)])
 
 
-def test_forecast_applies_each_company_s_own_rates(spark, tmp_path):
+def test_forecast_applies_each_company_s_own_rates_and_counts_failed_calls(spark, tmp_path):
     data_dir = write_shop(
         tmp_path,
         [offer("a", MILK), offer("b", SOAP), offer("a", MILK, opco="GR")],
@@ -82,10 +90,11 @@ def test_forecast_applies_each_company_s_own_rates(spark, tmp_path):
         model_replies=[
             (chars, 1, chars, NOON, "ok", "text", 3 + chars // 2, 10 * chars, 900_000)
             for chars in (10, 30)
-        ],
+        ]
+        + [(99, 1, 10, NOON, "timeout", None, None, None, 1_800_000)] * 2,
     )
     prompt_tokens = 2 * 3 + len("['MILK']" + "[]") / 2
     assert_same_rows(
         run_cost_forecast(spark, data_dir),
-        [("RS", TUESDAY, 2, prompt_tokens, 400.0, 0.5), ("GR", TUESDAY, 1, None, None, None)],
+        [("RS", TUESDAY, 2, prompt_tokens, 400.0, 1.0), ("GR", TUESDAY, 1, None, None, None)],
     )
