@@ -32,3 +32,13 @@ class UnreliableStandInModel(StandInModel):
         if request.attempt == 1 and _digest(request.prompt).startswith("0"):
             raise TransientModelError("rate_limited", retry_after=0)
         return super().complete(request)
+
+
+@dataclass(frozen=True)
+class PartlyDownStandInModel(StandInModel):
+    """Fails every attempt at one prompt in sixteen, as a service in a partial outage would."""
+
+    def complete(self, request: ChatRequest) -> str:
+        if _digest(request.prompt).startswith("0"):
+            raise TransientModelError("unavailable", retry_after=0)
+        return super().complete(request)

@@ -25,6 +25,10 @@ SCHEMAS = {
         " recipe string, prompt_tokens int, completion_tokens int, latency_ms int"
     ),
     "past_recipes": "customer_hash string, recipe string, published_at timestamp, opco string",
+    "batch_result_lines": (
+        "batch_id bigint, line_no bigint, opco string, offer_date date, delivered_at timestamp,"
+        " line_text string"
+    ),
 }
 
 ALLOCATION_SCHEMA = (

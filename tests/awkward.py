@@ -1,5 +1,6 @@
 """Small tables packed with edge cases. All of it is made up for the tests, the damage included."""
 
+import json
 import random
 from datetime import date, timedelta
 
@@ -55,6 +56,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "recipe_requests": requests,
         "model_replies": _replies(chance, requests),
         "past_recipes": _past_recipes(chance),
+        "batch_result_lines": _result_lines(chance),
     }
 
 
@@ -174,3 +176,25 @@ def _file_lines() -> list[tuple]:
         for file_path, lines in files.items()
         for index, text in reversed(list(enumerate(lines)))
     ]
+
+
+def result_line(customer, content="Jelo", ending="stop", status=200) -> str:
+    choice = {"message": {"content": content}, "finish_reason": ending}
+    return json.dumps({"customer_hash": customer, "status": status, "body": {"choices": [choice]}})
+
+
+def _result_lines(chance: random.Random) -> list[tuple]:
+    lines = []
+    for line_no in range(260):
+        line = result_line(
+            chance.choice([*_CUSTOMERS, "stranger", 7]),
+            chance.choice([*_RECIPES, 12]),
+            chance.choice(["stop", "stop", "stop", "length", "content_filter", None]),
+            chance.choice([200, 200, 200, 200, 429, "200", 200.0, None]),
+        )
+        damaged = [line[:-1], line[1:], line + line, f"{line},1", f"{line}]", f"[{line}]", "", "{}"]
+        text = chance.choice(damaged) if chance.random() < 0.2 else f" {line} "
+        delivered_at = utc("2024-05-14 09:00") + timedelta(hours=chance.randrange(2))
+        batch = chance.randrange(3), line_no, chance.choice(_OPCOS), chance.choice(_DAYS[:4])
+        lines.append((*batch, delivered_at, text))
+    return lines

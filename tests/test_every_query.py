@@ -4,7 +4,8 @@ import pytest
 
 from offerchef.plans.inputs import load_run_inputs
 from offerchef.registry import named_queries
-from tests.helpers import rows_of, running_queries
+from tests.helpers import rows_of, running_queries, write_tables
+from tests.shop import MILK, offer
 
 
 @pytest.mark.parametrize("query", named_queries().values())
@@ -21,3 +22,14 @@ class TestOnEmptyTables:
             assert [row[3:] for row in rows] == [(0, 0, 0)] * 21
         else:
             assert rows == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["recipe_job_by_opco", "recipe_job_trial", "load_run_inputs", "offers_for_run"]
+    + ["recipe_job_live_model", "publish_all_or_nothing", "import_batch_answers"],
+)
+def test_without_any_settings_no_company_is_served(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, personal_offers=[offer("a", MILK)])
+    result = named_queries()[name](spark, data_dir)
+    assert "opco" in result.columns and result.isEmpty()
