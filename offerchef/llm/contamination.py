@@ -1,10 +1,11 @@
 """Benchmark decontamination: finding short test items inside long documents.
 
-MinHash estimates Jaccard similarity, which is close to zero between a short item and a long document
-that contains it. As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016), the items are therefore
-partitioned by size, which turns a containment threshold into a Jaccard threshold. Each partition is
-compared with overlapping windows of twice its largest size, so that this threshold, and with it the
-recall, is the same for documents of any length. Candidates are then verified exactly.
+MinHash estimates Jaccard similarity, which is close to zero between a short item and a long
+document that contains it. As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016), the items are
+therefore partitioned by size, which turns a containment threshold into a Jaccard threshold. Each
+partition is compared with overlapping windows of twice its largest size, so that this threshold,
+and with it the recall, is the same for documents of any length. Candidates are then verified
+exactly.
 """
 
 from dataclasses import dataclass
@@ -111,7 +112,7 @@ class _KeyFilter:
 
 @dataclass(frozen=True)
 class _Sketcher:
-    """Partition ``p`` holds the items of more than ``2 ** (p - 1)`` and up to ``2 ** p`` shingles."""
+    """Partition ``p`` holds items of over ``2 ** (p - 1)`` and up to ``2 ** p`` shingles."""
 
     shingle_words: int
     factors: np.ndarray

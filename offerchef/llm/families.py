@@ -1,9 +1,10 @@
 """Exact Jaccard links among many similar sets, without listing their pairs.
 
-Similar sets form a *family*. One of them is its *anchor*, and every member is kept as the few tokens
-that it adds to the anchor or lacks. The overlap of two members then follows from the overlap of their
-anchors, which is computed once, and from those differences alone. This is the answer-level skipping
-of Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity join" (2017).
+Similar sets form a *family*. One of them is its *anchor*, and every member is kept as the few
+tokens that it adds to the anchor or lacks. The overlap of two members then follows from the overlap
+of their anchors, which is computed once, and from those differences alone. This is the answer-level
+skipping of Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity join"
+(2017).
 
 The members closest to the anchor are its *core* and need no comparison with each other at all. The
 other comparisons run in tiles of two bounded blocks, so a huge family is spread over the cluster.
@@ -30,7 +31,7 @@ _TOKENS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class Threshold:
-    """A Jaccard threshold as the fraction ``shared / total``, so that no rounding decides a link."""
+    """A Jaccard threshold as the fraction ``shared / total``, so that rounding plays no part."""
 
     shared: int
     total: int
@@ -54,9 +55,9 @@ class Threshold:
 class FamilyLinker:
     """Finds links within and between families.
 
-    With ``count_links`` the core holds only members that are sure to link with one another, and link
-    counts are exact. Without it the core holds all that link with the anchor, which is enough for
-    exact components and leaves far fewer comparisons.
+    With ``count_links`` the core holds only members that are sure to link with one another, and
+    link counts are exact. Without it the core holds all that link with the anchor, which is enough
+    for exact components and leaves far fewer comparisons.
     """
 
     threshold: Threshold
@@ -66,9 +67,9 @@ class FamilyLinker:
     def relate(self, sets: DataFrame, keep_together: bool) -> tuple[DataFrame, DataFrame]:
         """Choose the anchors, and store the members one by one and in blocks.
 
-        ``sets`` has ``family``, ``id``, ``copies``, ``size`` and ``tokens``, which may leave out the
-        tokens that no other set has. Unless families must ``keep_together``, a set that lacks most
-        of its anchor's tokens becomes a family of its own.
+        ``sets`` has ``family``, ``id``, ``copies``, ``size`` and ``tokens``, which may leave out
+        the tokens that no other set has. Unless families must ``keep_together``, a set that lacks
+        most of its anchor's tokens becomes a family of its own.
         """
         n_private = (F.col("size") - F.size("tokens")).alias("n_private")
         typical = F.struct(n_private, "id", "size", "tokens")
@@ -77,8 +78,8 @@ class FamilyLinker:
         if not keep_together:
             common = F.size(F.array_intersect("tokens", "anchor.tokens"))
             stays = 2 * common >= F.size("anchor.tokens")
-            members = members.withColumn("anchor", F.when(stays, F.col("anchor")).otherwise(typical))
-            members = members.withColumn("family", F.col("anchor.id"))
+            anchor = F.when(stays, F.col("anchor")).otherwise(typical)
+            members = members.withColumn("anchor", anchor).withColumn("family", F.col("anchor.id"))
 
         is_anchor = F.col("id") == F.col("anchor.id")
         members = members.withColumn("removed", F.array_except("anchor.tokens", "tokens")).select(
@@ -114,7 +115,8 @@ class FamilyLinker:
         block = F.struct("core", "block", "anchor", "members")
         one_family = F.col("family") == F.col("other")
         left_first = F.col("right.core") | (F.col("left.block") <= F.col("right.block"))
-        one_block = one_family & ~F.col("right.core") & (F.col("left.block") == F.col("right.block"))
+        same_number = F.col("left.block") == F.col("right.block")
+        one_block = one_family & ~F.col("right.core") & same_number
         tiles = (
             pairs.join(blocks.select("family", block.alias("left")), "family")
             .join(blocks.select(F.col("family").alias("other"), block.alias("right")), "other")

@@ -34,8 +34,8 @@ def document_columns(piece: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Ar
 def sparse_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join a stored table that matches only some of the rows, without shuffling most of the others.
 
-    A Bloom filter of the table's keys picks out the rows that may match. It has a fixed largest size,
-    so with very many keys it lets more and more rows through, up to a plain join.
+    A Bloom filter of the table's keys picks out the rows that may match. It has a fixed largest
+    size, so with very many keys it lets more and more rows through, up to a plain join.
     """
     key = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key, 18), F.lit(_FILTER_WORDS))

@@ -105,8 +105,8 @@ class JaccardJoin:
     def _contenders(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets that may have a link, told from a quarter of their shingles in hash order.
 
-        Let a set's prefix be ``margin`` shingles longer than the number that a partner can lack. Two
-        linked sets then have the smaller of their margins in common within their prefixes.
+        Let a set's prefix be ``margin`` shingles longer than the number that a partner can lack.
+        Two linked sets then have the smaller of their margins in common within their prefixes.
         """
         least_overlap = self._threshold.least_overlap
 
@@ -177,7 +177,8 @@ class JaccardJoin:
         """The pairs of families between which the index allows a link.
 
         A position is stored as its ``reach``: the largest partner that the shingles from there on
-        could still link with. A long list is cut into slices, and every two slices meet in one task.
+        could still link with. A long list is cut into slices, and every two slices meet in one
+        task.
         """
         threshold, remaining = self._threshold, F.col("n_shared") - F.col("position")
         both_sizes = F.floor(remaining * (threshold.total + threshold.shared) / threshold.shared)

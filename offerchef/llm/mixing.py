@@ -52,10 +52,10 @@ def sainte_lague(parties: DataFrame) -> DataFrame:
 class SourceMixer:
     """Takes ``budget`` times the words of a corpus, and no word more than ``max_repeats`` times.
 
-    ``weights`` maps sources to weights, where a missing source weighs 0. A sequence instead is dealt
-    out in turn to the sources in code point order, null last. What a source cannot supply is shared
-    among the others by weight. A block has ``block_words`` words, or fewer where the smallest target
-    would otherwise be missed by more than a thousandth or so.
+    ``weights`` maps sources to weights, where a missing source weighs 0. A sequence instead is
+    dealt out in turn to the sources in code point order, null last. What a source cannot supply is
+    shared among the others by weight. A block has ``block_words`` words, or fewer where the
+    smallest target would otherwise be missed by more than a thousandth or so.
 
     Null is a source like any other. Null and blank texts have size 0 and are never taken. Every row
     counts, also one without an id or a repeated one. The same rows and seed give the same mix.
@@ -86,7 +86,8 @@ class SourceMixer:
         shards = rows.groupBy("house", "party", "seats").agg(F.sum("size").alias("votes"))
         shards = stage(sainte_lague(stage(shards, "shards")).drop("seats"), "shard-quotas")
 
-        ring = Window.partitionBy("house", "party").orderBy(F.xxhash64("row_hash", F.lit(self.seed)))
+        seeded = F.xxhash64("row_hash", F.lit(self.seed))
+        ring = Window.partitionBy("house", "party").orderBy(seeded)
         end = F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         taken = F.aggregate("pieces.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
         planned = (
@@ -104,9 +105,10 @@ class SourceMixer:
         All other columns stay, but for one called ``copy``.
         """
         uses = self.plan(documents).groupBy("row_hash", "size", "pieces").count()
-        rows = documents.select(_row_hash(), F.struct("*").alias("row")).dropDuplicates(["row_hash"])
         pieces = (
-            rows.join(stage(uses, "uses"), "row_hash")
+            documents.select(_row_hash(), F.struct("*").alias("row"))
+            .dropDuplicates(["row_hash"])
+            .join(stage(uses, "uses"), "row_hash")
             .withColumn("nth", F.explode(F.sequence(F.lit(1), "count")))
             .select("row", "size", F.posexplode("pieces").alias("copy", "piece"))
         )

@@ -8,8 +8,8 @@
 
 A passage that was pasted into the middle of different paragraphs leaves them dissimilar as wholes.
 So the text is also covered with *excerpts*: overlapping paragraphs of the least length, chosen by
-their content, so that copies of a passage yield the same ones. At that length one changed inner word
-already puts two sets below 0.8, so excerpts cluster by equality and need no bands.
+their content, so that copies of a passage yield the same ones. At that length one changed inner
+word already puts two sets below 0.8, so excerpts cluster by equality and need no bands.
 """
 
 from dataclasses import dataclass

@@ -29,9 +29,9 @@ def splice(text: str, spans: Iterable[tuple[int, int]], filler: str = "") -> str
 def remove_words(documents: DataFrame, removals: DataFrame) -> DataFrame:
     """Cut the words from ``first`` up to ``end`` of each removal out of its document.
 
-    Every row of ``documents`` gives ``doc_id``, ``n_removed_words``, ``spans`` (what was cut, merged,
-    in code points of the old text, end exclusive), and the remaining ``text``. The white space
-    around a span stays.
+    Every row of ``documents`` gives ``doc_id``, ``n_removed_words``, ``spans`` (what was cut,
+    merged, in code points of the old text, end exclusive), and the remaining ``text``. The white
+    space around a span stays.
     """
     cuts = removals.groupBy(DOCUMENT).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
     touched = F.when(F.col("cuts").isNotNull(), F.col("text"))

@@ -3,7 +3,8 @@
 A full suffix array has an entry for every word. This one keeps only the suffixes that start at a
 minimiser, about one in sixteen: equal passages choose the same minimiser, so no repeat is lost.
 Suffixes are bucketed by their first words, the *seed*, and each bucket is sorted. Comparing
-neighbours extends the matches to the right, and the same in mirrored order extends them to the left.
+neighbours extends the matches to the right, and the same in mirrored order extends them to the
+left.
 """
 
 from collections.abc import Iterator
@@ -42,8 +43,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out every run of ``min_words`` words that also starts at an earlier place.
 
-    Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Words are
-    compared as they are, whatever white space lies between them. No task sorts many more than
+    Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Words
+    are compared as they are, whatever white space lies between them. No task sorts many more than
     ``slice_rows`` suffixes of one seed, which does not change the result.
 
     The columns are those of ``remove_words``; other columns are ignored. Null and short texts, and

@@ -1,8 +1,8 @@
 """Word vectors by random indexing (Kanerva, Kristoferson and Holst, 2000).
 
 Every word has a fixed sparse *index vector* of a few random signs. A word's meaning is the sum of
-the index vectors of the words around it, over the whole corpus. Words are hashed into a fixed number
-of slots, so the table has the same size for any corpus.
+the index vectors of the words around it, over the whole corpus. Words are hashed into a fixed
+number of slots, so the table has the same size for any corpus.
 """
 
 from collections.abc import Iterator
@@ -46,7 +46,7 @@ class WordVectors:
                     for word, neighbour in (pair, pair[::-1]):
                         row = word * dimensions
                         for axis, sign in zip(axes, signs):
-                            np.add.at(total, row + axis[neighbour], sign[neighbour].astype(np.int64))
+                            np.add.at(total, row + axis[neighbour], np.int64(sign[neighbour]))
             return total
 
         sums = sum_over_tasks(documents.select("text"), contexts, slots * dimensions, np.int64)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerchef.llm.arrays import Ragged, combine, joined_bytes, mix, ranges, run_sizes, starts_run
+from offerchef.llm.arrays import Ragged, combine, joined_bytes, ranges, run_sizes, starts_run
 
 SHINGLE_WORDS = 5
 
@@ -19,8 +19,8 @@ _GAP, _LETTER, _MARK = 0, 1, 2
 _FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64).view(np.int64)
 
 
-def _byte_classes(punctuation: int) -> bytes:
-    classes = dict.fromkeys(string.whitespace, _GAP) | dict.fromkeys(string.punctuation, punctuation)
+def _byte_classes(marks: int) -> bytes:
+    classes = dict.fromkeys(string.whitespace, _GAP) | dict.fromkeys(string.punctuation, marks)
     return bytes(classes.get(chr(byte), _LETTER) for byte in range(256))
 
 
@@ -32,7 +32,7 @@ MARKS_DROPPED = _byte_classes(_GAP)
 
 @dataclass(frozen=True)
 class Words:
-    """Where the words ``starts`` and ``ends`` in ``data``: the texts in UTF-8, one after another."""
+    """Where each word ``starts`` and ``ends`` in ``data``: the texts in UTF-8, end to end."""
 
     data: bytes
     text_starts: np.ndarray
@@ -84,7 +84,7 @@ class Words:
         return texts, words - (ends - self.counts)[texts]
 
     def spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, start and end, in code points, of each run from a ``first`` to a ``last`` word."""
+        """The text, start and end in code points of each run from word ``first`` to ``last``."""
         continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
         texts, _ = self.locate(first)
         origins, starts, ends = (
@@ -95,7 +95,7 @@ class Words:
 
 
 def sliding(values: np.ndarray, width: int, merge=combine) -> np.ndarray:
-    """Merge every ``width`` consecutive values, in as many passes as the width has binary digits."""
+    """Merge every ``width`` consecutive values, doubling the reach with each pass."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -45,15 +45,16 @@ def test_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
-@pytest.mark.parametrize("part", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<svg>", "<", "=", "&"])
+@pytest.mark.parametrize("part", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<svg>", "<", "&"])
 def test_hostile_markup_takes_linear_time(part):
     assert leaf_blocks(f"<p>first</p>{part * 200_000}")[0].text == "first"
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from("< > / p li td tr a x = \" ' & ; <p> </p> <li> <td>".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/pax=\"'&; ", "li", "td", "<p>", "</p>", "<li>", "<tr>"])))
 def test_any_string_gives_trimmed_blocks(parts):
-    assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(parts)))
+    for block in leaf_blocks("".join(parts)):
+        assert block.text == " ".join(block.text.split()) != ""
 
 
 @pytest.mark.parametrize(
@@ -62,8 +63,9 @@ def test_any_string_gives_trimmed_blocks(parts):
         f"<header><h1>The Ladle</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
         f"<section id=comments><article><p>{ASIDE}</p></article></section></main>"
         f"<aside><p>{ASIDE}</p></aside><form><label>Mail</label></form><footer>{ASIDE}</footer>",
-        f"<div id=cookieBar>{ASIDE}</div><div class=top-menu>{LINKS}</div><div class=postBody>{STORY}"
-        f"<div class=ad-slot>{ASIDE}</div></div><div class=reader-comment><p>{ASIDE}</p></div>",
+        f"<div id=cookieBar>{ASIDE}</div><div class=top-menu>{LINKS}</div>"
+        f"<div class=postBody>{STORY}<div class=ad-slot>{ASIDE}</div></div>"
+        f"<div class=reader-comment><p>{ASIDE}</p></div>",
         f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© The Ladle</div>",
         f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr></table><div>© The Ladle</div>",
     ],

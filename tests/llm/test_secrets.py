@@ -19,10 +19,10 @@ PARTS = "toKen API_key paſſword \N{KELVIN SIGN} AKIA ABCDEFG 0123abcd = : \" '
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
-    rules = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    rules = [(ASSIGN, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     found = [
         (kind, *match.span())
-        for kind, pattern, group, least in rules
+        for kind, (pattern, group, least) in zip(("assign", "access", "hex"), rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     ]

@@ -83,7 +83,12 @@ def test_bands_collide_as_often_as_promised():
 
 @pytest.mark.parametrize(
     "spans, expected",
-    [([], "abcdef"), ([(0, 6)], "_"), ([(4, 5), (0, 1)], "_bcd_f"), ([(1, 3), (2, 3), (3, 4)], "a_ef")],
+    [
+        ([], "abcdef"),
+        ([(0, 6)], "_"),
+        ([(4, 5), (0, 1)], "_bcd_f"),
+        ([(1, 3), (2, 3), (3, 4)], "a_ef"),
+    ],
 )
 def test_splice(spans, expected):
     assert splice("abcdef", spans, "_") == expected
