@@ -124,7 +124,7 @@ class _SparseSuffixes:
         }
 
     def compare(self, piece: pa.RecordBatch) -> Iterator[Columns]:
-        """The repeats in sorted buckets and, with a ``passage`` hash, first copies in split ones."""
+        """The repeats in sorted buckets and, by ``passage`` hash, first copies in split ones."""
         bucket, position, seed = numbers(piece, "bucket", "position", "seed")
         n_left, n_right, n_slices = numbers(piece, "n_left", "n_right", "n_slices")
         left, right = unpack_rows(piece["left"], np.uint32), unpack_rows(piece["right"], np.uint32)
