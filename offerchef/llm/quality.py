@@ -21,19 +21,27 @@ _STEPS = 2500
 _BATCH = 128
 _INPUT_NOISE = 0.3
 _CALIBRATE_EVERY = 5
+# Keeps the logits of both classes finite and alike in size, so that one temperature suits both.
+_LABEL_SMOOTHING = 0.005
+# The mean vector has many axes, each mostly noise. Damped, they do not drown the other inputs.
+_MEAN_VECTOR_DAMPING = 3
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one hidden ReLU layer, and a logit divided by ``temperature``."""
+    """Standardised inputs, one hidden ReLU layer, and a logit divided by ``temperature``.
+
+    Inputs are held within the ``bounds`` seen in training, so sheer length cannot sway a score.
+    """
 
     weights: Weights
     centre: np.ndarray
     spread: np.ndarray
+    bounds: tuple[np.ndarray, np.ndarray]
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, seed: int) -> "Network":
+    def fit(cls, features: np.ndarray, labels: np.ndarray, n_damped: int, seed: int) -> "Network":
         random = np.random.default_rng(seed)
         weights = {
             "hidden": 0.1 * random_layer(random, features.shape[1], _HIDDEN),
@@ -41,13 +49,16 @@ class Network:
             "output": random_layer(random, _HIDDEN, 1)[:, 0],
             "output_bias": np.zeros(1, np.float32),
         }
-        network = cls(weights, features.mean(axis=0), features.std(axis=0) + 1e-3)
+        bounds = features.min(axis=0), features.max(axis=0)
+        network = cls(weights, features.mean(axis=0), features.std(axis=0) + 1e-3, bounds)
+        network.spread[:n_damped] *= _MEAN_VECTOR_DAMPING
+        targets = labels.clip(_LABEL_SMOOTHING, 1 - _LABEL_SMOOTHING)
         optimizer = Adam(weights, decay=0.05)
         for rate in falling_rates(0.01, _STEPS):
             batch = random.integers(len(labels), size=_BATCH)
             inputs = network._standardised(features[batch])
             inputs += _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
-            optimizer.step(network._gradients(inputs, labels[batch]), rate)
+            optimizer.step(network._gradients(inputs, targets[batch]), rate)
         return network
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Network":
@@ -69,7 +80,7 @@ class Network:
         return sigmoid(logits / self.temperature)
 
     def _standardised(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.centre) / self.spread
+        return (features.clip(*self.bounds) - self.centre) / self.spread
 
     def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
@@ -117,7 +128,7 @@ class QualityClassifier:
             return cls(vectors, None, prior)
         place_in_class = np.where(targets == 1, np.cumsum(targets == 1), np.cumsum(targets == 0))
         aside = place_in_class % _CALIBRATE_EVERY == 0
-        network = Network.fit(features[~aside], targets[~aside], seed)
+        network = Network.fit(features[~aside], targets[~aside], vectors.table.shape[1], seed)
         return cls(vectors, network.calibrated(features[aside], targets[aside]), prior)
 
     def score(self, text: Column | str) -> Column:

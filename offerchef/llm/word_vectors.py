@@ -1,8 +1,8 @@
 """Word vectors by random indexing (Kanerva, Kristoferson and Holst, 2000).
 
 Every word has a fixed sparse *index vector* of a few random signs. A word's meaning is the sum of
-the index vectors of the words around it, over the whole corpus. Words are hashed into a fixed
-number of slots, so the table has the same size for any corpus.
+the index vectors of the words around it, over the whole corpus, each rotated by where it stands.
+Words are hashed into a fixed number of slots, so the table has the same size for any corpus.
 """
 
 from collections.abc import Iterator
@@ -35,6 +35,7 @@ class WordVectors:
         random = np.random.default_rng(seed)
         axes = random.integers(dimensions, size=(_SIGNS, slots), dtype=np.int16)
         signs = random.choice(np.array([-1, 1], np.int8), size=(_SIGNS, slots))
+        rotated = {at: (axes + at) % dimensions for far in _DISTANCES for at in (far, -far)}
 
         def contexts(pieces: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros(slots * dimensions, np.int64)
@@ -43,9 +44,9 @@ class WordVectors:
                 for distance in _DISTANCES:
                     same_text = words.owners[distance:] == words.owners[:-distance]
                     pair = words.values[:-distance][same_text], words.values[distance:][same_text]
-                    for word, neighbour in (pair, pair[::-1]):
+                    for at, word, neighbour in ((distance, *pair), (-distance, *pair[::-1])):
                         row = word * dimensions
-                        for axis, sign in zip(axes, signs):
+                        for axis, sign in zip(rotated[at], signs):
                             np.add.at(total, row + axis[neighbour], np.int64(sign[neighbour]))
             return total
 
@@ -55,7 +56,9 @@ class WordVectors:
         # All contexts lean towards the commonest words; what tells words apart is the remainder.
         # A word's own index vector keeps it distinct from others that are used alike.
         meanings = _unit(sums.reshape(slots, dimensions).astype(np.float32))
-        return cls(_unit(_unit(meanings - meanings.mean(axis=0)) + _unit(index)))
+        is_used = meanings.any(axis=1)
+        meanings[is_used] -= meanings.sum(axis=0) / max(is_used.sum(), 1)
+        return cls(_unit(_unit(meanings) + _unit(index)))
 
     @property
     def pooled_size(self) -> int:

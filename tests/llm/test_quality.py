@@ -69,7 +69,7 @@ def test_labels_of_less_than_two_classes(spark, labels, score):
 def test_calibration_tempers_a_network_that_learnt_noise():
     random = np.random.default_rng(0)
     features, labels = random.standard_normal((400, 60), np.float32), random.integers(2, size=400)
-    network = Network.fit(features[:100], labels[:100].astype(np.float32), seed=0)
+    network = Network.fit(features[:100], labels[:100].astype(np.float32), n_damped=0, seed=0)
     assert network.calibrated(features[100:], labels[100:]).temperature > 2
 
 
