@@ -137,7 +137,7 @@ class SourceMixer:
             "source_size",
             "n_shards",
         )
-        quotas = sainte_lague(parties).drop("house", "seats")
+        quotas = sainte_lague(stage(parties, "source-votes")).drop("house", "seats")
         renamed = quotas.withColumnsRenamed({"party": "house", "votes": "target", "quota": "seats"})
         return stage(renamed, "source-quotas"), block
 
