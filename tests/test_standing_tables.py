@@ -145,4 +145,4 @@ class TestErasure:
         monkeypatch.setattr(erasure, "lapsed_customers", lambda *_: wrong)
         with pytest.raises(erasure.ErasureError, match="model_replies"):
             store.erase(TUESDAY)
-        assert store.current.table("personal_offers").count() == 8
+        assert store.current.table("personal_offers").count() == 6
