@@ -87,23 +87,18 @@ class Descent:
         return offers.withColumn("offered", F.lit(True))
 
     def _merge(self, offers: DataFrame) -> DataFrame:
-        merged = map_groups(offers, "node", self._best_lists, _LISTS, order=["offered"])
-        return stage(merged, "neighbour-lists")
+        best = partial(_best_lists, length=self.degree)
+        return stage(map_groups(offers, "node", best, _LISTS, order=["offered"]), "neighbour-lists")
 
-    def _best_lists(self, piece: pa.RecordBatch) -> Columns:
-        node, offered = numbers(piece, "node", "offered")
-        return best_lists(node, piece["neighbours"], piece["scores"], offered, self.degree)
 
-
-def best_lists(
-    owner: np.ndarray, neighbours: pa.Array, scores: pa.Array, offered: np.ndarray, length: int
-) -> Columns:
-    """Merge the lists of each owner, whose known list precedes those ``offered``, into its best.
+def _best_lists(piece: pa.RecordBatch, length: int) -> Columns:
+    """Merge each node's known list, which comes first, and those ``offered`` into its best.
 
     ``fresh`` marks what was not known, and ``bar`` is the score that a newcomer must beat.
     """
+    owner, offered = numbers(piece, "node", "offered")
     is_first = starts_run(owner)
-    entries, score = Ragged.from_arrow(neighbours), scores.flatten().to_numpy()
+    entries, score = Ragged.from_arrow(piece["neighbours"]), piece["scores"].flatten().to_numpy()
     group = (np.cumsum(is_first) - 1)[entries.owners]
 
     order = np.lexsort([entries.values, group])

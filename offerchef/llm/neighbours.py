@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by greedy search on an NN-descent graph.
 
 A query keeps a *beam* of the nearest nodes that it has seen. In each step it follows the links of
-those that are new in the beam, and it stops when a step brings no newcomer. All queries step
-together. The vectors stay in blocks, and a query visits a block with the nodes it wants scored.
+those that are new in the beam, and it stops when a step leaves the front of the beam as it was. All
+queries step together. The vectors stay in blocks, which a query visits with the nodes to be scored.
 """
 
 from collections.abc import Iterator
@@ -11,34 +11,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, pack_rows, portions, run_sizes, starts_run, unpack_rows
-from offerchef.llm.descent import NO_BAR, Descent, best_lists
+from offerchef.llm.descent import NO_BAR, Descent
 from offerchef.llm.frames import slice_of
 from offerchef.llm.tasks import (
     Columns,
     arrow_schema,
     as_batch,
     frees_shuffles,
-    map_groups,
     map_pieces,
     numbers,
+    struct_of,
 )
 from offerchef.llm.vectors import cosine, exact_neighbours, ranked, unit_rows, usable_vectors
+from offerchef.operators.joins import union_all
 from offerchef.operators.ordering import top_per_group
 from offerchef.operators.skew import hot_keys
 from offerchef.session import hot_key_rows
 from offerchef.sources.scratch import stage
 
-_VISITS = "block long, query long, unit binary, bar float, wanted array<long>"
+_VISITS = "block long, query long, unit binary, bar double, wanted array<long>"
 _FOUND = "query long, neighbours array<long>, scores array<float>"
-_BEAMS = f"{_FOUND}, newcomers array<long>, bar float"
 
 _BLOCK_NODES = 4096
 _LEAST_BLOCKS = 32
 _ENTRY_POINTS = 8
+_FRONT_SHARE = 1 / 8
 _SCORES_AT_ONCE = 20_000
 # Nodes this close to a query's last answer in single precision are ranked again exactly.
 _ROUNDING = 1e-5
@@ -64,7 +65,7 @@ class NeighbourIndex:
         lengths = rows.groupBy(F.size("vector").alias("length")).count()
         dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         rows = rows.where(F.size("vector") == dimensions)
-        nodes = _nodes(rows)
+        nodes = stage(_nodes(rows), "nodes")
         return cls(rows, nodes, stage(descent.graph(nodes), "links"), dimensions)
 
     @frees_shuffles
@@ -76,13 +77,14 @@ class NeighbourIndex:
         A wider ``beam`` finds more of the true neighbours, at a proportional cost.
         """
         queries = self._usable(queries)
-        beams = self._beams(_nodes(queries), max(beam, count + 1))
-        last = F.coalesce(F.get("scores", count), F.lit(NO_BAR)) - _ROUNDING
-        n_close = F.size(F.filter("scores", lambda score: score >= last))
-        close = beams.select("query", F.explode(F.slice("neighbours", 1, n_close)).alias("node"))
+        width = max(beam, count + 1)
+        beams = self._beams(_nodes(queries), width, max(int(width * _FRONT_SHARE), count + 1))
+        last = F.coalesce(F.get("beam", count)["score"], F.lit(NO_BAR)) - _ROUNDING
+        close = F.filter("beam", lambda entry: entry["score"] >= last)["node"]
+        close = beams.select("query", F.explode(close).alias("node"))
 
         smallest_ids = top_per_group(self.rows, ["node"], ["vec_id"], count + 1)
-        answers = stage(close.join(stage(smallest_ids, "answerable"), "node"), "answers")
+        answers = close.join(stage(smallest_ids, "answerable"), "node")
         asked = queries.toDF("query_id", "asked", "query").join(answers, "query")
         return ranked(asked.withColumn("score", cosine("asked", "vector")), count)
 
@@ -95,49 +97,52 @@ class NeighbourIndex:
     def _usable(self, queries: DataFrame) -> DataFrame:
         return stage(usable_vectors(queries).where(F.size("vector") == self.dimensions), "queries")
 
-    def _beams(self, queries: DataFrame, width: int) -> DataFrame:
-        """The final beam of every ``query``, nearest first."""
+    def _beams(self, queries: DataFrame, width: int, front: int) -> DataFrame:
+        """The final ``beam`` of every ``query``: its ``score`` and ``node`` entries, best first."""
         n_blocks = _block_count(self.nodes.count())
         blocks = self.nodes.select(F.pmod("node", F.lit(n_blocks)).alias("block"), "node", "unit")
-        queries = queries.select(F.col("node").alias("query"), "unit")
-        merge = partial(_merge_beams, width=width)
-
-        visits = queries.withColumns(
+        empty = F.array().cast("array<struct<score: float, node: long>>").alias("beam")
+        beams = queries.select(F.col("node").alias("query"), "unit", empty)
+        visits = beams.drop("beam").withColumns(
             {
                 "block": F.pmod("query", F.lit(n_blocks)),
                 "bar": F.lit(NO_BAR),
                 "wanted": F.lit(None).cast("array<long>"),
             }
         )
-        found = _visit(blocks, visits)
-        while True:
-            beams = stage(map_groups(found, "query", merge, _BEAMS, order=["offered"]), "beams")
-            moving = beams.where(F.size("newcomers") > 0)
-            if moving.isEmpty():
-                return beams
-            reached = (
-                moving.select("query", F.explode("newcomers").alias("node"))
-                .join(self.links, "node")
-                .groupBy("query")
-                .agg(F.flatten(F.collect_list("links")).alias("wanted"))
-                .join(moving.select("query", "bar"), "query")
-                .join(queries, "query")
-            )
-            visits = map_pieces(reached, partial(_by_block, n_blocks=n_blocks), _VISITS)
-            known = beams.select("query", "neighbours", "scores", F.lit(False).alias("offered"))
-            found = _visit(blocks, stage(visits, "visits")).unionByName(known)
+        is_moving = F.exists(F.slice("beam", 1, front), lambda entry: entry["is_new"])
+        by_block, finished, n_moving = partial(_by_block, n_blocks=n_blocks), [], 0
+        while n_moving or not finished:
+            may_crowd = n_moving > hot_key_rows(queries.sparkSession)
+            beams = stage(_merged(beams, _visit(blocks, visits, may_crowd), width), "beams")
+            finished.append(beams.where(~is_moving))
+            beams = beams.where(is_moving)
+            visits = map_pieces(self._reached(beams), by_block, _VISITS)
+            n_moving = beams.count()
+        return union_all(finished)
+
+    def _reached(self, beams: DataFrame) -> DataFrame:
+        """Per query, the nodes ``wanted`` next, and the ``bar`` that they must beat."""
+        newcomers = F.filter("beam", lambda entry: entry["is_new"])["node"]
+        return (
+            beams.select("query", F.explode(newcomers).alias("node"))
+            .join(self.links, "node")
+            .groupBy("query")
+            .agg(F.flatten(F.collect_list("links")).alias("linked"))
+            .join(beams, "query")
+            .select("query", "unit", "bar", F.array_except("linked", "beam.node").alias("wanted"))
+        )
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
     """Each distinct vector at length 1, in single precision and, for the descent, in half."""
 
-    def pack(piece: pa.RecordBatch) -> Columns:
-        units = unit_rows(piece["vector"])
-        single, half = (pack_rows(units.astype(kind)) for kind in (np.float32, np.float16))
-        return {"node": piece["node"], "unit": single, "coarse": half}
+    def pack(vectors: pa.ListArray) -> Columns:
+        units = unit_rows(vectors)
+        return {"unit": pack_rows(np.float32(units)), "coarse": pack_rows(np.float16(units))}
 
-    distinct = rows.select("node", "vector").dropDuplicates(["node"])
-    return stage(map_pieces(distinct, pack, "node long, unit binary, coarse binary"), "nodes")
+    packed = rows.withColumn("both", struct_of(pack, "unit binary, coarse binary", "vector"))
+    return packed.select("node", "both.*").dropDuplicates(["node"])
 
 
 def _block_count(n_nodes: int) -> int:
@@ -145,13 +150,15 @@ def _block_count(n_nodes: int) -> int:
     return max(1, n_nodes // _BLOCK_NODES, min(n_nodes // 128, _LEAST_BLOCKS))
 
 
-def _visit(blocks: DataFrame, visits: DataFrame) -> DataFrame:
+def _visit(blocks: DataFrame, visits: DataFrame, may_crowd: bool) -> DataFrame:
     """Score the wanted nodes. A block with many visitors is copied, and they are shared out."""
-    [crowded] = hot_keys(visits, ["block"])
-    n_copies = F.coalesce(F.ceil(F.col("copy") / hot_key_rows(visits.sparkSession)), F.lit(1))
-    every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
-    blocks = crowded.with_estimate(blocks, "copy").withColumn("copy", every_copy)
-    visits = crowded.with_estimate(visits, "copy").withColumn("copy", slice_of(n_copies, "query"))
+    meeting = ["block"]
+    if may_crowd:
+        [crowded], meeting = hot_keys(visits, ["block"]), ["block", "copy"]
+        n_copies = F.coalesce(F.ceil(F.col("n") / hot_key_rows(visits.sparkSession)), F.lit(1))
+        every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
+        blocks = crowded.with_estimate(blocks, "n").withColumn("copy", every_copy)
+        visits = crowded.with_estimate(visits, "n").withColumn("copy", slice_of(n_copies, "query"))
     fields = arrow_schema(_FOUND)
 
     def score(visitors: pa.Table, block: pa.Table) -> pa.Table:
@@ -159,8 +166,7 @@ def _visit(blocks: DataFrame, visits: DataFrame) -> DataFrame:
         found = [as_batch(part, fields) for part in _scored(visitors, block)] if is_met else []
         return pa.Table.from_batches(found, fields)
 
-    meetings = visits.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy"))
-    return meetings.applyInArrow(score, _FOUND).withColumn("offered", F.lit(True))
+    return visits.groupBy(meeting).cogroup(blocks.groupBy(meeting)).applyInArrow(score, _FOUND)
 
 
 def _scored(visitors: pa.Table, block: pa.Table) -> Iterator[Columns]:
@@ -175,8 +181,8 @@ def _scored(visitors: pa.Table, block: pa.Table) -> Iterator[Columns]:
     asked, units = unpack_rows(visitors["unit"], np.float32), unpack_rows(block["unit"], np.float32)
 
     if visitors["wanted"].null_count:
-        entries = np.searchsorted(node, query)[:, None] + np.arange(_ENTRY_POINTS)
-        places = Ragged(entries.ravel() % len(node), np.full(len(query), _ENTRY_POINTS))
+        entries = np.searchsorted(node, query)[:, None] + np.arange(min(_ENTRY_POINTS, len(node)))
+        places = Ragged(entries.ravel() % len(node), np.full(*entries.shape))
     else:
         wanted = Ragged.from_arrow(visitors["wanted"])
         places = wanted.like(np.searchsorted(node, wanted.values))
@@ -196,7 +202,7 @@ def _scored(visitors: pa.Table, block: pa.Table) -> Iterator[Columns]:
 
 def _by_block(piece: pa.RecordBatch, n_blocks: int) -> Columns:
     """One visit for each query and block that holds some of the nodes that it wants."""
-    wanted = Ragged.from_arrow(piece["wanted"]).distinct()
+    wanted = Ragged.from_arrow(piece["wanted"])
     order = np.argsort(wanted.owners * n_blocks + wanted.values % n_blocks, kind="stable")
     node = wanted.values[order]
     is_first = starts_run(wanted.owners, node % n_blocks)
@@ -207,8 +213,16 @@ def _by_block(piece: pa.RecordBatch, n_blocks: int) -> Columns:
     }
 
 
-def _merge_beams(piece: pa.RecordBatch, width: int) -> Columns:
-    query, offered = numbers(piece, "query", "offered")
-    beams = best_lists(query, piece["neighbours"], piece["scores"], offered, width)
-    newcomers = beams["neighbours"].where(beams["fresh"].values)
-    return beams | {"query": beams["node"], "newcomers": newcomers}
+def _merged(beams: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    def entry(score: Column, node: Column, is_new: bool) -> Column:
+        return F.struct(score.alias("score"), node.alias("node"), F.lit(is_new).alias("is_new"))
+
+    new = F.zip_with("scores", "neighbours", lambda score, node: entry(score, node, True))
+    known = F.transform("beam", lambda old: entry(old["score"], old["node"], False))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("beam")), asc=False), 1, width)
+    return (
+        union_all([found.withColumn("beam", new), beams.withColumn("beam", known)])
+        .groupBy("query")
+        .agg(F.max("unit").alias("unit"), best.alias("beam"))
+        .withColumn("bar", F.coalesce(F.get("beam", width - 1)["score"], F.lit(NO_BAR)))
+    )
