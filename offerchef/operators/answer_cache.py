@@ -17,8 +17,8 @@ _SCHEMA = "request_key string, recipe string, error string, attempts int, asked_
 class AnswerCache:
     """A log of calls at ``path``, keyed by a digest of model, company, system message and prompt.
 
-    Calls are appended in the generator's instalments, so a stop loses at most one of them. A prompt
-    whose calls have all failed is asked again next time. One job at a time may fill a cache.
+    Calls are appended in the generator's instalments, so a stop loses only those under way. A
+    prompt whose calls have all failed is asked again next time. One job at a time may fill a cache.
     """
 
     spark: SparkSession
@@ -45,9 +45,10 @@ class AnswerCache:
             .distinct()
             .join(logged.where(F.col("error").isNull()), "request_key", "left_anti")
         )
-        for instalment in generator.instalments(missing):
-            calls = generator.calls(instalment).withColumn("asked_at", F.current_timestamp())
-            calls.write.mode("append").parquet(self.path)
+        generator.answer_into(missing, self._append)
+
+    def _append(self, calls: DataFrame) -> None:
+        calls.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(self.path)
 
 
 def _outcomes(calls: DataFrame) -> DataFrame:

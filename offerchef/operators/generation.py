@@ -1,10 +1,12 @@
 """Asking a chat model for one answer per row, on the executors."""
 
+import math
 import random
+import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,14 +21,17 @@ from offerchef.models.chat import (
     TransientModelError,
 )
 from offerchef.models.stand_in import StandInModel
+from offerchef.session import in_lanes
 from offerchef.sources.files import data_files, read_or_empty
-from offerchef.sources.scratch import new_folder, ship_library, stage, working_folder
+from offerchef.sources.scratch import new_folder, ship_library, stage, staged, working_folder
 
 # About half an hour of one task's work, at eight open calls of six seconds each.
 COMMIT_EVERY = 2_000
 
 MESSAGES = ["system_message", "prompt"]
 
+_MOST_LANES = 16
+
 
 def may_pass() -> Column:
     """Whether a row has an ``error`` that is worth another call in a later run; never null."""
@@ -74,12 +79,33 @@ class Generator:
         Paid answers stay in the shared folder after the run, in case a later step fails.
         """
         path = (working_folder if self.is_dry_run else new_folder)(requests.sparkSession, "answers")
-        for instalment in self.instalments(requests):
-            self.calls(instalment).write.mode("append").parquet(path)
+        self.answer_into(requests, lambda answers: answers.write.mode("append").parquet(path))
         return read_or_empty(requests.sparkSession, path, _answer_schema(requests))
 
+    def answer_into(self, requests: DataFrame, store: Callable[[DataFrame], None]) -> None:
+        """Hand each instalment's answers to ``store``, one at a time, to be written exactly once.
+
+        The tasks that ``max_in_flight`` allows are shared out to lanes that do not wait for each
+        other, so a slow call holds up its own lane only.
+        """
+        if not (self._tasks and self.commit_every):
+            for instalment in self.instalments(requests):
+                store(self.calls(instalment))
+            return
+
+        lane_tasks, storing = math.ceil(self._tasks / _MOST_LANES), threading.Lock()
+        lane = replace(self, max_in_flight=lane_tasks * self._threads)
+
+        def answer(instalment: DataFrame) -> None:
+            # Two jobs must not append to one folder at once, so the answers are staged first.
+            with staged(lane.calls(instalment), "instalment") as answers, storing:
+                store(answers)
+
+        n_lanes = self._tasks // lane_tasks
+        in_lanes(requests.sparkSession, answer, lane.instalments(requests), n_lanes)
+
     def instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Cut the requests into the parts whose answers are to be stored one after the other."""
+        """Cut the requests into the parts whose answers are to be stored together."""
         if self.commit_every is None:
             yield requests
             return

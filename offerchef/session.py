@@ -1,8 +1,10 @@
 """Building and sharing a Spark session, and the library's own settings in it."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -61,3 +63,27 @@ def side_by_side(
 ) -> list:
     """Do ``work`` for all items ``together``, and return the results in their order."""
     return together(spark, *[partial(work, item) for item in items], at_once=at_once)
+
+
+def in_lanes(spark: SparkSession, work: Callable, items: Iterable, n_lanes: int) -> None:
+    """Do ``work`` for all items; each lane takes the next item as soon as it is free.
+
+    After a failure or an interrupt, the items that were begun are finished and no other is begun.
+    """
+    pending, turn, stopped = iter(items), threading.Lock(), threading.Event()
+
+    def take() -> list:
+        with turn:
+            return [] if stopped.is_set() else list(islice(pending, 1))
+
+    def lane() -> None:
+        try:
+            while taken := take():
+                work(*taken)
+        finally:
+            stopped.set()
+
+    try:
+        together(spark, *[lane] * n_lanes, at_once=n_lanes)
+    finally:
+        stopped.set()

@@ -64,6 +64,22 @@ class DyingModel(SpyModel):
         return answer
 
 
+@dataclass(frozen=True)
+class StallingModel(SpyModel):
+    """Answers ``slow_prompt`` once ``n_others`` calls have ended, or gives up after a minute."""
+
+    slow_prompt: str = ""
+    n_others: int = 0
+
+    def complete(self, request: ChatRequest) -> str:
+        deadline = time.monotonic() + 60
+        while request.prompt == self.slow_prompt and len([*self.folder.glob("*")]) < self.n_others:
+            if time.monotonic() > deadline:
+                raise ModelError("stalled")
+            time.sleep(0.05)
+        return super().complete(request)
+
+
 @dataclass(frozen=True)
 class CannedService:
     """A transport for the hosted client that makes up an answer, and cuts off the one for bread."""

@@ -5,9 +5,10 @@ import pytest
 from offerchef.models.chat import TransientModelError
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.session import in_lanes
 from tests.by_hand import stand_in_recipe
 from tests.helpers import assert_same_rows
-from tests.spy import DyingModel, SpyModel
+from tests.spy import DyingModel, SpyModel, StallingModel
 
 
 def requests(spark, prompts):
@@ -91,6 +92,37 @@ def test_instalments_are_bounded_and_hold_every_request_once(spark, tmp_path):
     assert generator.model.prompts() == prompts
 
 
+def test_a_slow_call_holds_up_no_other_instalment(spark, tmp_path):
+    model = StallingModel(tmp_path / "calls", slow_prompt="a", n_others=5)
+    generator = Generator(model, max_in_flight=2, commit_every=1)
+    answers = generator.generate(requests(spark, "abcdef").coalesce(1)).select("label", "recipe")
+    assert_same_rows(answers, [(prompt, stand_in_recipe(prompt)) for prompt in "abcdef"])
+
+
+def test_lanes_share_the_limit_on_calls_in_flight(spark, tmp_path):
+    spy, prompts = SpyModel(tmp_path, seconds=0.1), sorted(map(str, range(48)))
+    generator = Generator(spy, max_in_flight=5, calls_per_task=2, commit_every=8)
+    assert generator.generate(requests(spark, prompts).coalesce(1)).count() == 48
+    calls = spy.calls()
+    in_flight = [sum(c["started"] <= call["started"] < c["ended"] for c in calls) for call in calls]
+    assert max(in_flight) <= 5
+    assert spy.prompts() == prompts
+
+
+def test_lanes_begin_nothing_after_a_failure(spark):
+    begun = []
+
+    def work(item):
+        begun.append(item)
+        if item == 0:
+            raise OSError("disk full")
+        time.sleep(0.05)
+
+    with pytest.raises(OSError):
+        in_lanes(spark, work, range(1000), n_lanes=2)
+    assert len(begun) < 1000
+
+
 def test_a_lost_task_repeats_only_its_uncommitted_calls(spark, tmp_path):
     model = DyingModel(tmp_path / "calls", fatal_prompt="27")
     prompts = sorted(map(str, range(30)))
