@@ -42,11 +42,15 @@ def latest_recipe(answers: DataFrame, key: list[str]) -> DataFrame:
     return answers.groupBy(key).agg(latest).select(*key, "latest.*")
 
 
+def with_latest_reply(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The requests that have a usable reply, each with its latest one."""
+    return requests.join(latest_recipe(replies.where("is_usable"), REQUEST), REQUEST)
+
+
 def answered_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """The requests that have a usable reply, each with its latest one.
+    """Like ``with_latest_reply``, for the requests of only some of the logged runs.
 
     The log is first narrowed to the runs of these requests, so no other run's text is shuffled.
     """
     runs = requests.select("run_id").distinct()
-    own = lookup(replies.where("is_usable"), runs, on=["run_id"], how="left_semi")
-    return requests.join(latest_recipe(own, REQUEST), REQUEST)
+    return with_latest_reply(requests, lookup(replies, runs, on=["run_id"], how="left_semi"))

@@ -12,7 +12,7 @@ from offerchef.keys import COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import COMMIT_EVERY, DRY_RUN, Generator
 from offerchef.operators.joins import join_null_safe, union_all
-from offerchef.operators.replies import answered_requests, latest_recipe
+from offerchef.operators.replies import answered_requests, latest_recipe, with_latest_reply
 from offerchef.plans.inputs import scratch_lake
 from offerchef.session import side_by_side
 from offerchef.sources.lake import Lake
@@ -25,7 +25,7 @@ _COLUMNS = ["opco", "customer_hash", "recipe", "reused"]
 def pair_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put logged answers back with their customers, by position within the run."""
     data = Dataset(spark, data_dir)
-    return answered_requests(data.requests, data.replies).select(
+    return with_latest_reply(data.requests, data.replies).select(
         "run_id",
         "c_id",
         *COMPANY_DAY,
