@@ -6,7 +6,9 @@ keeps the best that it has met. Each round follows a bounded draw of the edges i
 a node that everyone lists makes neither a large neighbourhood nor a hot key.
 """
 
-from dataclasses import dataclass
+import itertools
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,20 +23,31 @@ from offerchef.operators.ordering import top_per_group
 from offerchef.sources.scratch import stage
 
 NO_BAR = -2.0
+# Beyond this many nodes, the graph's degree and a search's beam grow with the table.
+SMALL_GRAPH = 50_000
 
 _OFFERS = "node long, neighbours array<long>, scores array<float>"
 _LISTS = f"{_OFFERS}, fresh array<boolean>, bar float"
 _OFFERS_PER_MEETING = 4
 _RANDOM_LINKS = 3
+_LEAST_DEGREE, _DEGREE_PER_DOUBLING = 24, 4
+
+
+def degree_for(n_nodes: int) -> int:
+    doublings = math.log2(max(n_nodes / SMALL_GRAPH, 1))
+    return _LEAST_DEGREE + round(_DEGREE_PER_DOUBLING * doublings)
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Stops after ``max_rounds``, or once a round changes less than ``settled`` of the edges."""
+    """Stops once a round changes at most ``settled`` of the edges, or after any ``max_rounds``.
+
+    Unless it is given, the ``degree`` grows with the number of nodes.
+    """
 
-    degree: int = 24
-    max_rounds: int = 10
-    settled: float = 0.2
+    degree: int | None = None
+    max_rounds: int | None = None
+    settled: float = 0.05
     seed: int = 0
 
     def graph(self, nodes: DataFrame) -> DataFrame:
@@ -43,6 +56,8 @@ class Descent:
         They lead to its nearest nodes, to the nearest of those that list it, and to a few from its
         random start, by which a search can leave a tight cluster.
         """
+        if self.degree is None:
+            return replace(self, degree=degree_for(nodes.count())).graph(nodes)
         n_groups = F.lit(max(1, nodes.count() // (self.degree + 1)))
         groups = [
             F.xxhash64(F.lit(n), slice_of(n_groups, F.lit(self.seed + n), "node")) for n in (0, 1)
@@ -51,12 +66,12 @@ class Descent:
         members = members.withColumns({"fresh": F.lit(True), "bar": F.lit(NO_BAR)})
         lists = start = self._merge(self._meet(members, self.degree))
 
-        for number in range(self.max_rounds):
+        for number in itertools.islice(itertools.count(), self.max_rounds):
             offers = self._meet(self._neighbourhoods(nodes, lists, number), _OFFERS_PER_MEETING)
             known = lists.select("node", "neighbours", "scores", F.lit(False).alias("offered"))
             lists = self._merge(offers.unionByName(known))
             n_fresh = F.size(F.array_remove("fresh", False))
-            if (lists.agg(F.avg(n_fresh)).first()[0] or 0) < self.settled * self.degree:
+            if (lists.agg(F.avg(n_fresh)).first()[0] or 0) <= self.settled * self.degree:
                 break
 
         back = top_per_group(_edges(lists), ["neighbour"], [F.desc("score"), "node"], self.degree)

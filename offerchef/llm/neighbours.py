@@ -3,8 +3,12 @@
 A query keeps a *beam* of the nearest nodes that it has seen. In each step it follows the links of
 those that are new in the beam, and it stops when a step leaves the front of the beam as it was. All
 queries step together. The vectors stay in blocks, which a query visits with the nodes to be scored.
+
+How wide a beam must be depends on the data, so a search measures its own recall against brute force
+on a probe of its queries, and is repeated with a wider beam until that is high enough.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, pack_rows, portions, run_sizes, starts_run, unpack_rows
-from offerchef.llm.descent import NO_BAR, Descent
-from offerchef.llm.frames import slice_of
+from offerchef.llm.descent import NO_BAR, SMALL_GRAPH, Descent
+from offerchef.llm.frames import bounded_sample, slice_of
 from offerchef.llm.tasks import (
     Columns,
     arrow_schema,
@@ -41,6 +45,10 @@ _LEAST_BLOCKS = 32
 _ENTRY_POINTS = 8
 _FRONT_SHARE = 1 / 8
 _SCORES_AT_ONCE = 20_000
+_LEAST_BEAM = 256
+_PROBE_QUERIES = 500
+# The links of this share of the nodes lead to most of the table, so that brute force is cheaper.
+_EXACT_FROM_SHARE = 1 / 32
 # Nodes this close to a query's last answer in single precision are ranked again exactly.
 _ROUNDING = 1e-5
 
@@ -69,15 +77,37 @@ class NeighbourIndex:
         return cls(rows, nodes, stage(descent.graph(nodes), "links"), dimensions)
 
     @frees_shuffles
-    def search(self, queries: DataFrame, count: int, beam: int = 256) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int, beam: int | None = None, min_recall: float = 0.9
+    ) -> DataFrame:
         """Each query's ``count`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         ``queries`` has the columns of the indexed table, and may hold new vectors. The row with a
         query's own id is never an answer. Scores are exact cosines, and ties go to the smaller id.
-        A wider ``beam`` finds more of the true neighbours, at a proportional cost.
+
+        A wider ``beam`` finds more of the true neighbours, at a proportional cost. Unless given, it
+        grows with the table. It is doubled until a probe of the queries shows ``min_recall``; where
+        the graph cannot give that, all queries are answered by brute force.
         """
-        queries = self._usable(queries)
-        width = max(beam, count + 1)
+        queries, n_nodes = self._usable(queries), self.nodes.count()
+        probe = stage(bounded_sample(queries, ["vec_id"], _PROBE_QUERIES, seed=0), "probe")
+        exact = exact_neighbours(self.rows, probe, count)
+        needed = _probe_target(min_recall, probe.count(), queries.count())
+        width = max(beam or beam_for(n_nodes), count + 1)
+        while True:
+            found = stage(self._found(queries, count, width), "found")
+            if _recall(exact, found) >= needed:
+                return found
+            width *= 2
+            if width >= n_nodes * _EXACT_FROM_SHARE:
+                return exact_neighbours(self.rows, queries, count)
+
+    def recall(self, queries: DataFrame, found: DataFrame, count: int) -> float:
+        """The share of the true neighbours, by brute force, that a search has ``found``."""
+        return _recall(exact_neighbours(self.rows, self._usable(queries), count), found)
+
+    def _found(self, queries: DataFrame, count: int, width: int) -> DataFrame:
+        """The answers of one search of the graph, with beams of ``width``."""
         beams = self._beams(_nodes(queries), width, max(int(width * _FRONT_SHARE), count + 1))
         last = F.coalesce(F.get("beam", count)["score"], F.lit(NO_BAR)) - _ROUNDING
         close = F.filter("beam", lambda entry: entry["score"] >= last)["node"]
@@ -88,12 +118,6 @@ class NeighbourIndex:
         asked = queries.toDF("query_id", "asked", "query").join(answers, "query")
         return ranked(asked.withColumn("score", cosine("asked", "vector")), count)
 
-    def recall(self, queries: DataFrame, found: DataFrame, count: int) -> float:
-        """The share of the true neighbours, by brute force, that a search has ``found``."""
-        exact = exact_neighbours(self.rows, self._usable(queries), count)
-        n_missed = exact.join(found, ["query_id", "vec_id"], "left_anti").count()
-        return 1 - n_missed / max(exact.count(), 1)
-
     def _usable(self, queries: DataFrame) -> DataFrame:
         return stage(usable_vectors(queries).where(F.size("vector") == self.dimensions), "queries")
 
@@ -134,6 +158,21 @@ class NeighbourIndex:
         )
 
 
+def beam_for(n_nodes: int) -> int:
+    return round(_LEAST_BEAM * math.sqrt(max(n_nodes / SMALL_GRAPH, 1)))
+
+
+def _probe_target(min_recall: float, n_probed: int, n_queries: int) -> float:
+    """The recall that a probe must show: two standard errors more, unless it has all queries."""
+    variance = min_recall * (1 - min_recall) / n_probed if n_probed < n_queries else 0
+    return min(min_recall + 2 * math.sqrt(variance), 1)
+
+
+def _recall(exact: DataFrame, found: DataFrame) -> float:
+    n_missed = exact.join(found, ["query_id", "vec_id"], "left_anti").count()
+    return 1 - n_missed / max(exact.count(), 1)
+
+
 def _nodes(rows: DataFrame) -> DataFrame:
     """Each distinct vector at length 1, in single precision and, for the descent, in half."""
 

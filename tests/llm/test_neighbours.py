@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from offerchef.llm.descent import Descent
-from offerchef.llm.neighbours import NeighbourIndex
+from offerchef.llm.descent import Descent, degree_for
+from offerchef.llm.neighbours import NeighbourIndex, beam_for
 from offerchef.llm.queries import nearest_neighbours
 from tests.helpers import assert_same_rows, read_rows, rows_of
 from tests.llm.corpus import frame
@@ -47,6 +47,21 @@ def test_new_vectors_find_their_way_between_tight_clusters(spark):
     assert measured >= 0.9 and index.recall(queries, found, 5) == pytest.approx(measured)
 
 
+@pytest.mark.parametrize(
+    "descent", [Descent(degree=16), Descent(degree=2, max_rounds=0)], ids=["settled", "random"]
+)
+def test_a_beam_that_is_too_narrow_for_the_graph_still_reaches_the_recall(spark, descent):
+    rows = list(enumerate(np.random.default_rng(2).standard_normal((1500, 48)).tolist()))
+    index = NeighbourIndex.build(frame(spark, rows[:1400], SCHEMA), descent)
+    found = index.search(frame(spark, rows[1400:], SCHEMA), 5, beam=20)
+    assert recall(rows_of(found), brute_force(rows[:1400], rows[1400:])) >= 0.9
+
+
+def test_effort_grows_with_the_table():
+    for effort in (degree_for, beam_for):
+        assert effort(0) == effort(50_000) < effort(200_000) < effort(500_000) < effort(10**8)
+
+
 def test_ties_copies_and_unusable_vectors(spark, as_if_huge):
     usable = [(n, [1.0, 0.0]) for n in range(100, 3000)]
     usable += enumerate([[4.0, 0.0], [0.0, 1.0], [1.0, 1.0], [-1.0, 0.0], [0.0, 1e-40]], 1)
