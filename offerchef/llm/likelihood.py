@@ -6,6 +6,9 @@ these conditional probabilities, over every word, is the document's pseudo-log-l
 A softmax over the vocabulary would cost too much per word. So the words are laid out on a grid by
 their counts in the whole corpus, and the network predicts a word's row and then its column. Common
 words have a cell to themselves; rarer ones share a cell in proportion to their counts.
+
+Only the commonest words, the *head*, travel with the network. The counts of all other repeated
+words, the *tail*, stay in a table, which is joined to the words of the texts that are scored.
 """
 
 from collections.abc import Iterator
@@ -15,10 +18,11 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.llm.arrays import Ragged, ranges, run_sizes, starts_run
+from offerchef.llm.frames import sparse_join
 from offerchef.llm.tasks import Columns, frees_shuffles, map_pieces, struct_of, sum_over_tasks
 from offerchef.llm.training import Adam, Weights, random_layer
 from offerchef.llm.words import Words
@@ -40,11 +44,13 @@ class Vocabulary:
 
     words: np.ndarray
     counts: np.ndarray
-    n_other_words: int
 
     @classmethod
-    def count(cls, documents: DataFrame, size: int) -> "Vocabulary":
-        """Count every word of every text, and keep the ``size`` commonest apart."""
+    def count(cls, documents: DataFrame, size: int) -> tuple["Vocabulary", DataFrame | None]:
+        """Count every word of every text: the ``size`` commonest, and the tail if there is one.
+
+        The tail has the count ``n`` of every other ``word`` that occurs more than once.
+        """
 
         def count_piece(piece: pa.RecordBatch) -> Columns:
             words, counts = np.unique(_words(piece["text"]).values, return_counts=True)
@@ -52,11 +58,17 @@ class Vocabulary:
 
         counted = map_pieces(documents.select("text"), count_piece, "word long, n long")
         counted = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-        n_words, total = counted.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-        top = counted.where(F.col("n") > 1).orderBy(F.desc("n"), "word").limit(size).toArrow()
+        is_repeated = F.col("n") > 1
+        n_repeated, total = counted.agg(F.count_if(is_repeated), F.zeroifnull(F.sum("n"))).first()
+        tail = counted.where(is_repeated)
+        top = tail.orderBy(F.desc("n"), "word").limit(size).toArrow()
         words, counts = top["word"].to_numpy(), top["n"].to_numpy()
+        if len(words):
+            n, word = int(counts[-1]), int(words[-1])
+            tail = tail.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
         # One count more is set aside for the words that the corpus does not have.
-        return cls(words, np.append(counts, total - counts.sum() + 1), n_words - len(words) + 1)
+        head = cls(words, np.append(counts, total - counts.sum() + 1))
+        return head, tail if n_repeated > len(words) else None
 
     def entries(self, words: np.ndarray) -> np.ndarray:
         found = self._index.get_indexer(words)
@@ -80,10 +92,8 @@ class Vocabulary:
 
     @cached_property
     def log_shares(self) -> np.ndarray:
-        """For each entry, the logarithm of one word's share of its cell."""
-        shares = self.counts / self.cell_counts.ravel()[self.cells]
-        shares[-1] /= self.n_other_words
-        return np.log(shares)
+        """For each entry, the logarithm of its share of its cell; for the last, of one count."""
+        return np.log(np.append(self.counts[:-1], 1) / self.cell_counts.ravel()[self.cells])
 
 
 @dataclass(frozen=True)
@@ -162,10 +172,14 @@ class WindowNetwork:
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """Words are split at white space, with A to Z in lower case."""
+    """Words are split at white space, with A to Z in lower case.
+
+    ``tail`` is a working table, so it lasts as long as the application that fitted the model.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    tail: DataFrame | None = None
 
     @classmethod
     @frees_shuffles
@@ -181,16 +195,17 @@ class MaskedLanguageModel:
 
         In a round each task trains a copy of the network on its own rows, and the copies are
         averaged by the words that they saw. So the model depends a little on the partitioning.
+        ``vocabulary_size`` bounds the head; every word beyond it keeps its count in the tail.
         """
         texts = documents.select("text")
-        vocabulary = Vocabulary.count(texts, vocabulary_size)
+        vocabulary, tail = Vocabulary.count(texts, vocabulary_size)
         model = cls(vocabulary, WindowNetwork.untrained(vocabulary.cell_counts, seed))
         for number in range(rounds):
             train = partial(model._train, masked_share=masked_share, seed=[seed, number])
             total = sum_over_tasks(texts, train, len(model.network.flat()) + 1, np.float64)
             if total[-1]:
                 model = cls(vocabulary, model.network.with_flat(total[:-1] / total[-1]))
-        return model
+        return replace(model, tail=tail)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Every row with ``n_words``, ``log_likelihood`` and ``perplexity``, from its whole text.
@@ -198,13 +213,41 @@ class MaskedLanguageModel:
         These replace columns so named. A null or blank text has 0 words, log-likelihood 0 and a
         null perplexity. Each row is scored by itself.
         """
-        both = struct_of(self._scores, "n_words long, log_likelihood double", "text")
+        shipped = replace(self, tail=None)
+        both = struct_of(shipped._scores, "n_words long, log_likelihood double", "text")
         scored = documents.withColumns({name: both[name] for name in ("n_words", "log_likelihood")})
+        if self.tail is not None:
+            scored = (
+                scored.withColumn("_text_key", _text_key())
+                .join(self._tail_sums(documents), "_text_key", "left")
+                .withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("_tail_sum"))
+                .drop("_text_key", "_tail_sum")
+            )
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
     def word_log_probabilities(self, texts: pa.Array) -> Ragged:
         """For each text, the log-probability of each word given the words on both sides."""
         words = _words(texts)
+        result = self._log_probabilities(words)
+        if self.tail is None:
+            return result
+        asked = self.tail.sparkSession.createDataFrame(pa.table({"word": np.unique(words.values)}))
+        known = self.tail.join(F.broadcast(asked), "word", "left_semi").toArrow()
+        found = pd.Index(known["word"].to_numpy()).get_indexer(words.values)
+        return words.like(result.values + np.log(np.append(known["n"].to_numpy(), 1))[found])
+
+    @frees_shuffles
+    def _tail_sums(self, documents: DataFrame) -> DataFrame:
+        """For each distinct text that has tail words, the sum of the logarithms of their counts."""
+        texts = documents.select(_text_key().alias("_text_key"), "text")
+        beyond_head = partial(_beyond_head, vocabulary=self.vocabulary)
+        uses = map_pieces(texts, beyond_head, "_text_key binary, word long, uses long")
+        terms = sparse_join(uses, self.tail, ["word"]).distinct()
+        total = F.sum(F.col("uses") * F.log("n")).alias("_tail_sum")
+        return stage(terms.groupBy("_text_key").agg(total), "tail-sums")
+
+    def _log_probabilities(self, words: Ragged) -> Ragged:
+        """The log-probabilities as if each word beyond the head had been counted once."""
         entries = self.vocabulary.entries(words.values)
         result = self.vocabulary.log_shares[entries]
         for some, windows, cells in self._batches(words, entries, np.arange(len(entries))):
@@ -212,7 +255,7 @@ class MaskedLanguageModel:
         return words.like(result)
 
     def _scores(self, texts: pa.Array) -> Columns:
-        words = self.word_log_probabilities(texts)
+        words = self._log_probabilities(_words(texts))
         return {"n_words": words.sizes, "log_likelihood": words.reduce(np.add)}
 
     def _train(self, pieces: Iterator[pa.RecordBatch], masked_share: float, seed: list[int]):
@@ -239,5 +282,23 @@ class MaskedLanguageModel:
             yield some, inputs[places[some, None] + _WINDOW], self.vocabulary.cells[entries[some]]
 
 
+def _text_key() -> Column:
+    """What stands for a text in a join, as ids may be missing or repeated."""
+    return F.unhex(F.md5("text"))
+
+
+def _beyond_head(piece: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
+    """How often each text ``uses`` each ``word`` that is not in the head."""
+    words = _words(piece["text"])
+    rare = words.where(vocabulary.entries(words.values) == len(vocabulary.words))
+    word = rare.values[np.lexsort([rare.values, rare.owners])]
+    is_first = starts_run(rare.owners, word)
+    return {
+        "_text_key": piece["_text_key"].take(rare.owners[is_first]),
+        "word": word[is_first],
+        "uses": run_sizes(is_first),
+    }
+
+
 def _words(texts: pa.Array) -> Ragged:
     return Words.of(texts).hashes(fold_case=True)

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -38,6 +39,26 @@ def test_every_word_of_the_corpus_is_counted(model):
     assert model.vocabulary.counts[:-1].sum() == 1500 * 200
 
 
+@pytest.mark.parametrize("head", [0, 2])
+def test_words_beyond_the_head_keep_their_own_counts(spark, head):
+    rows = [(0, "a a a a b b b c c"), (1, "c d once"), (None, "d e"), (2, "E f"), (2, "E f")]
+    rows += [(3, None), (4, "a")]
+    counts = Counter(word for _, text in rows for word in (text or "").lower().split())
+
+    def by_counts(text: str | None) -> list[float]:
+        words = (text or "").lower().split()
+        return [math.log(max(counts[word], 1) / (counts.total() + 1)) for word in words]
+
+    counting = MaskedLanguageModel.fit(frame(spark, rows), rounds=0, vocabulary_size=head)
+    rows.append((5, "c unknown"))
+    scored = counting.score(frame(spark, rows)).collect()
+    assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
+    for row in scored:
+        assert row.log_likelihood == pytest.approx(sum(by_counts(row.text)), abs=1e-4)
+    each = counting.word_log_probabilities(pa.array(["a b c f once unknown"])).values
+    assert each == pytest.approx(by_counts("a b c f once unknown"), abs=1e-4)
+
+
 def test_scores_of_shuffled_odd_and_very_long_texts(spark, model):
     text, long = paired_text(-2), paired_text(-3, 100_000)
     shuffled = " ".join(sorted(text.split()))
