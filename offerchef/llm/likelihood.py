@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.llm.arrays import Ragged, ranges, run_sizes, starts_run
+from offerchef.llm.arrays import Ragged, combine, ranges, run_sizes, starts_run
 from offerchef.llm.frames import sparse_join
 from offerchef.llm.tasks import Columns, frees_shuffles, map_pieces, struct_of, sum_over_tasks
 from offerchef.llm.training import Adam, Weights, random_layer
@@ -36,6 +36,7 @@ _OWN_INPUTS, _SHARED_INPUTS = 3072, 1023
 _EDGE = _OWN_INPUTS + _SHARED_INPUTS
 _BATCH = 1000
 _NEVER = -50.0
+_LOTS = 2**32
 
 
 @dataclass(frozen=True)
@@ -187,11 +188,14 @@ class MaskedLanguageModel:
         cls,
         documents: DataFrame,
         rounds: int = 3,
-        masked_share: float = 0.1,
+        masked_share: float | None = None,
         vocabulary_size: int = 200_000,
         seed: int = 0,
     ) -> "MaskedLanguageModel":
-        """Train on every ``text``, masking another ``masked_share`` of its words in each round.
+        """Train on every ``text``, masking each of its words in exactly one of the ``rounds``.
+
+        With a ``masked_share``, each round takes the next share of that size instead, and no word
+        is masked again before all have had their turn.
 
         In a round each task trains a copy of the network on its own rows, and the copies are
         averaged by the words that they saw. So the model depends a little on the partitioning.
@@ -201,7 +205,8 @@ class MaskedLanguageModel:
         vocabulary, tail = Vocabulary.count(texts, vocabulary_size)
         model = cls(vocabulary, WindowNetwork.untrained(vocabulary.cell_counts, seed))
         for number in range(rounds):
-            train = partial(model._train, masked_share=masked_share, seed=[seed, number])
+            share = 1 / rounds if masked_share is None else masked_share
+            train = partial(model._train, share=share, number=number, seed=seed)
             total = sum_over_tasks(texts, train, len(model.network.flat()) + 1, np.float64)
             if total[-1]:
                 model = cls(vocabulary, model.network.with_flat(total[:-1] / total[-1]))
@@ -258,14 +263,15 @@ class MaskedLanguageModel:
         words = self._log_probabilities(_words(texts))
         return {"n_words": words.sizes, "log_likelihood": words.reduce(np.add)}
 
-    def _train(self, pieces: Iterator[pa.RecordBatch], masked_share: float, seed: list[int]):
+    def _train(self, pieces: Iterator[pa.RecordBatch], share: float, number: int, seed: int):
         """The weights after one task's rows times the number of masked words, and that number."""
         network = self.network.with_flat(self.network.flat())
-        random, optimizer, n_masked = np.random.default_rng(seed), Adam(network.weights), 0
+        random = np.random.default_rng([seed, number])
+        optimizer, n_masked = Adam(network.weights), 0
         for piece in pieces:
             words = _words(piece["text"])
             entries = self.vocabulary.entries(words.values)
-            masked = random.choice(len(entries), int(np.ceil(masked_share * len(entries))), False)
+            masked = random.permutation(_masked(words, share, number, seed))
             for _, windows, cells in self._batches(words, entries, masked):
                 optimizer.step(network.gradients(windows, cells), rate=0.01)
             n_masked += len(masked)
@@ -282,6 +288,14 @@ class MaskedLanguageModel:
             yield some, inputs[places[some, None] + _WINDOW], self.vocabulary.cells[entries[some]]
 
 
+def _masked(words: Ragged, share: float, number: int, seed: int) -> np.ndarray:
+    """The positions of share ``number``, dealt by a hash of their text and their place in it."""
+    texts = combine(words.reduce(np.add), seed)
+    lots = combine(texts[words.owners], ranges(0, words.sizes))
+    first, end = (round(n * share * _LOTS) for n in (number, number + 1))
+    return np.flatnonzero(((lots - first) & (_LOTS - 1)) < end - first)
+
+
 def _text_key() -> Column:
     """What stands for a text in a join, as ids may be missing or repeated."""
     return F.unhex(F.md5("text"))

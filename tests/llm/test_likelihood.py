@@ -59,6 +59,23 @@ def test_words_beyond_the_head_keep_their_own_counts(spark, head):
     assert each == pytest.approx(by_counts("a b c f once unknown"), abs=1e-4)
 
 
+def test_every_word_is_a_training_target_once(spark, monkeypatch):
+    texts = [paired_text(seed) for seed in range(20)] + ["open1", "", None]
+    targets, gradients = [], WindowNetwork.gradients
+
+    def noting_targets(network, windows, cells):
+        targets.extend(cells.tolist())
+        return gradients(network, windows, cells)
+
+    def in_this_process(rows, work, *_):
+        return work(iter(rows.toArrow().to_batches()))
+
+    monkeypatch.setattr(WindowNetwork, "gradients", noting_targets)
+    monkeypatch.setattr("offerchef.llm.likelihood.sum_over_tasks", in_this_process)
+    vocabulary = MaskedLanguageModel.fit(numbered(spark, texts)).vocabulary
+    assert sorted(targets) == sorted(np.repeat(vocabulary.cells[:-1], vocabulary.counts[:-1]))
+
+
 def test_scores_of_shuffled_odd_and_very_long_texts(spark, model):
     text, long = paired_text(-2), paired_text(-3, 100_000)
     shuffled = " ".join(sorted(text.split()))
