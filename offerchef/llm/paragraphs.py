@@ -1,7 +1,7 @@
 """Near-duplicate removal inside documents, by MinHash banding of paragraphs.
 
 1. Every line that is long enough is a paragraph, with the set of its word shingles. Paragraphs with
-   equal sets are one node of a graph.
+   equal sets are one node of a graph. A short text without such a line is one paragraph.
 2. Nodes that collide in a MinHash band meet in a bucket, where exact Jaccard similarity decides
    which of them link.
 3. Each connected component keeps its earliest paragraph, and loses all others.
@@ -36,10 +36,13 @@ _UNIT = f"{DOCUMENT_SCHEMA}, first int, n_words int, id long, bands array<long>"
 class ParagraphDeduplicator:
     """Removes paragraphs and passages of which the corpus has an earlier, nearly equal copy.
 
-    Nothing shorter than ``min_words`` is removed. Two paragraphs of exactly ``similarity`` collide
-    with chance ``recall``, and closer ones more surely. A repeated passage of ``passage_words`` or
-    more always loses an excerpt, wherever it stands; at each of its ends, at most the difference
-    between the two lengths stays. Words are split at white space, with A to Z in lower case.
+    Nothing shorter than ``min_words`` is cut out of a longer text, but a text that is too short to
+    have a paragraph or a passage is compared as a whole, however few its words.
+
+    Two paragraphs of exactly ``similarity`` collide with chance ``recall``, and closer ones more
+    surely. A repeated passage of ``passage_words`` or more always loses an excerpt, wherever it
+    stands; at each of its ends, at most the difference between the two lengths stays. Words are
+    split at white space, with A to Z in lower case.
 
     ``block_rows`` bounds how much of one bucket a task holds; it changes no result.
     """
@@ -58,7 +61,7 @@ class ParagraphDeduplicator:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Every row in the columns of ``remove_words``; other columns are ignored.
 
-        Null and short texts, and rows without an id, come back unchanged. Rows equal in id and text
+        Null and blank texts, and rows without an id, come back unchanged. Rows equal in id and text
         are one document and get the same result.
         """
         return remove_words(documents, self.removals(documents))
@@ -84,9 +87,8 @@ class ParagraphDeduplicator:
     def _units(self, piece: pa.RecordBatch) -> Columns:
         """The paragraphs with their band keys, followed by the excerpts."""
         words = Words.of(piece["text"])
-        hashes, opens_line = words.hashes(fold_case=True), words.starts_line()
-        starts, sizes = np.flatnonzero(opens_line), run_sizes(opens_line)
-        starts, sizes = starts[sizes >= self.min_words], sizes[sizes >= self.min_words]
+        hashes = words.hashes(fold_case=True)
+        starts, sizes = self._paragraphs(hashes, words.starts_line())
         sets = self._sets(hashes.slices(starts, sizes))
         bands = Banding.tuned(self.similarity, self.recall).keys(sets)
 
@@ -100,6 +102,14 @@ class ParagraphDeduplicator:
             "bands": Ragged(bands.values, np.pad(bands.sizes, (0, n_excerpts))),
         }
 
+    def _paragraphs(self, texts: Ragged, opens_line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and sizes of the long lines, and of the texts that have no other unit."""
+        starts, sizes = np.flatnonzero(opens_line), run_sizes(opens_line)
+        starts, sizes = starts[sizes >= self.min_words], sizes[sizes >= self.min_words]
+        is_whole = (texts.sizes > 0) & (texts.sizes < self.passage_words)
+        is_whole[texts.owners[starts]] = False
+        return np.append(starts, texts.starts[is_whole]), np.append(sizes, texts.sizes[is_whole])
+
     def _sets(self, paragraphs: Ragged) -> Ragged:
         return shingles(paragraphs, self.shingle_words).distinct()
 

@@ -25,6 +25,15 @@ def test_removed_paragraphs_equal_brute_force_components(spark, as_if_huge):
     assert {(row.doc_id, row.first > 0, row.keeper_id) for row in whole} == expected
 
 
+def test_later_copies_of_short_documents_go_whole(spark):
+    writer = Writer(3)
+    lines, tiny = "\n".join(writer.text(13) for _ in range(3)), writer.text(2)
+    titled = f"{writer.text(2)}\n{writer.text(40)}"
+    texts = [lines, tiny, titled, " ", lines, f"{lines} more", tiny, " "]
+    result = ParagraphDeduplicator().deduplicate(numbered(spark, texts)).orderBy("doc_id")
+    assert [row.n_removed_words for row in result.collect()] == [0, 0, 0, 0, 39, 40, 2, 0]
+
+
 class TestOnPlantedCopies:
     writer = Writer(2)
     paragraph, passage, line, long = map(writer.text, (90, 50, 31, 50_000))
