@@ -20,6 +20,10 @@ from offerchef.sources.scratch import stage
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
+BLOCK = "_block"
+# A block's table rows are held in memory, and it has at most one key for each of its own rows.
+_BLOCK_ROWS = 250_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -98,6 +102,68 @@ def salted_join(
     return rows.drop("_salt")
 
 
+def block_join(
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    owner: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[HotKeys | None] | None = None,
+) -> DataFrame:
+    """Join ``rows`` to the inner join of large tables, keeping each ``owner``'s rows together.
+
+    A shuffle by ``on`` would part an owner's rows, so that each carries the owner's long name there
+    and back uncompressed. Here the rows move once, to their owner's ``BLOCK``. Only their keys go
+    to the tables, and a table row comes once to each block that wants it. Grouping the result by
+    ``BLOCK`` and further columns takes no other shuffle.
+
+    Hot keys go to all blocks unasked. Hot owners are spread over the blocks, and the result then
+    has no ``BLOCK``. Pass ``hot`` if the hot owners and hot keys are known; None for the owners
+    spreads none. ``rows`` is read more than once, and must come out the same each time.
+    """
+    hot_owners, hot_on = hot or hot_keys(rows, owner, on)
+    n_blocks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / _BLOCK_ROWS))
+    rows, is_hot = hot_on.with_estimate(rows, "_n_key"), F.col("_n_key").isNotNull()
+    home = F.xxhash64(*owner)
+    if hot_owners:
+        rows = hot_owners.with_estimate(rows, "_n_owner")
+        home = F.when(F.col("_n_owner").isNull(), home).otherwise(F.xxhash64(*owner, *on))
+    rows = rows.withColumn(BLOCK, F.pmod(home, F.lit(n_blocks)).cast("int"))
+    wanted = rows.where(~is_hot).select(*on, BLOCK).repartition(n_blocks, *on).distinct()
+    if hot_owners and hot_on:
+        shift = F.when(is_hot & F.col("_n_owner").isNotNull(), F.spark_partition_id()).otherwise(0)
+        rows = rows.withColumn(BLOCK, (F.col(BLOCK) + shift) % n_blocks)
+
+    first, *others = tables
+    sent = hot_on.with_estimate(first.join(wanted, list(on), "left"), "_n_key")
+    sent = sent.where(is_hot | F.col(BLOCK).isNotNull())
+    for table in others:
+        sent = sent.join(table, list(on))
+    # Spark would move a semi or anti join below the shuffle into blocks, so those are spelled out.
+    if how in ("left_semi", "left_anti"):
+        sent = sent.select(*on, BLOCK, "_n_key").distinct().withColumn("_found", F.lit(True))
+    blocks = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_blocks - 1))).otherwise(F.array(BLOCK))
+    sent = sent.withColumn(BLOCK, F.explode(blocks)).drop("_n_key")
+
+    joined = (
+        rows.drop("_n_key", "_n_owner")
+        .repartitionById(n_blocks, F.col(BLOCK))
+        .join(
+            sent.repartitionById(n_blocks, F.col(BLOCK)).hint("shuffle_hash"),
+            [*on, BLOCK],
+            {"left_semi": "inner", "left_anti": "left"}.get(how, how),
+        )
+    )
+    if how == "left_anti":
+        joined = joined.where(F.col("_found").isNull())
+    return joined.drop("_found", BLOCK) if hot_owners else joined.drop("_found")
+
+
+def in_block(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """A grouping key with ``BLOCK`` added if the rows lie in blocks, which saves the shuffle."""
+    return [*key, BLOCK] if BLOCK in rows.columns else list(key)
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides repeat keys, so that a key's work is a product.
 

@@ -1,28 +1,32 @@
 """Serving customers with recipes that were published before, without a model call.
 
 Most lists share an ingredient with most recipes, so the two cannot simply be joined on ingredients.
-Instead both spell out, in one order, the sets of ingredients that they could have in common, one
-ingredient more at each step. A recipe may skip only as many as it may have extras. For each set
-only its best recipe is kept, and lists meet recipes one by one only once they share several
-ingredients.
+Instead the distinct lists and recipes are cut into slices, and each two slices meet in a *tile*. A
+task searches its tile in memory and returns one row per list, so that neither pairs nor shared sets
+of ingredients are ever shuffled or stored.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.recipe_text import ingredients
 from offerchef.keys import ARTICLE, CUSTOMER
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import lookup, pair_join, union_all
+from offerchef.operators.joins import block_join, fits_broadcast, in_block, lookup
 from offerchef.operators.lists import listable_offers
 from offerchef.operators.ordering import with_position
 from offerchef.operators.prompts import Prompter
-from offerchef.sources.scratch import stage
+from offerchef.operators.recipe_search import best_in_tile
+from offerchef.sources.scratch import ship_library, stage
 
-_SPELLED_OUT = 4
+_TILE_LISTS = 100_000
+_TILE_RECIPES = 500_000
+# Fewer lists are still cut into this many slices, to keep several cores busy.
+_LEAST_LIST_SLICES = 4
 _KEY_LENGTHS = (1, 2, 4, 8, 16)
 
 
@@ -34,74 +38,66 @@ def suppliers(wanted: DataFrame, catalog: Catalog) -> DataFrame:
     lengths, name = F.lit(list(_KEY_LENGTHS)), F.col("name")
     longest = F.array_max(F.filter(lengths, lambda n: n <= F.length("ingredient")))
     keyed = wanted.withColumn("key", F.left("ingredient", longest))
-
-    def stretches(n: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: name.substr(at, n))
-
     names = catalog.listed_names().select(*ARTICLE, F.upper("name").alias("name"))
-    keys = F.explode(F.array_distinct(F.flatten(F.transform(lengths, stretches))))
+    stretches = (
+        stage(names, "names")
+        .withColumn("n", F.explode(lengths))
+        .where(F.col("n") <= F.length(name))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name) - F.col("n") + 1)))
+        .select(*ARTICLE, "name", name.substr(F.col("at"), F.col("n")).alias("key"), "at")
+        .where(F.instr(name, F.col("key")) == F.col("at"))
+    )
     return (
-        lookup(stage(names, "names").withColumn("key", keys), keyed, on=["key", "opco"])
+        lookup(stretches, keyed, on=["key", "opco"])
         .where(name.contains(F.col("ingredient")))
         .select(*ARTICLE, "ingredient")
     )
 
 
-def best_recipes(lists: DataFrame, recipes: DataFrame, max_extra: int) -> DataFrame:
+def best_recipes(
+    lists: DataFrame, recipes: DataFrame, max_extra: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Per ``list_id`` that some recipe suits, the best: ``n_offered``, ``n_extra`` and ``place``.
 
-    Ingredients are longs. A list has its sorted ``items``. A recipe has its ``place`` among ties,
-    the ingredients that are ``needed``, and the ``staples`` that cost nothing if they are not
-    offered.
+    Ingredients are integers. A list has its ``items``. A recipe has its ``place`` among ties, the
+    ingredients that are ``needed``, and the ``staples`` that cost nothing if they are not offered.
+    The two meet only if they agree in ``within``, which has few values, such as the company.
     """
-    lists = lists.withColumn("shared", F.lit(0).cast("long"))
-    recipes = recipes.withColumns({"shared": F.lit(0).cast("long"), "n_extra": F.lit(0)})
-    matches = []
-    for n_offered in range(1, _SPELLED_OUT + 1):
-        recipes = stage(_with_one_more(recipes, max_extra), "recipe-sets")
-        n_extra = F.col("n_extra") + F.size("needed")
-        ending_here = _match(F.lit(n_offered), n_extra, max_extra)
-        sets = stage(recipes.groupBy("shared").agg(F.min(ending_here).alias("match")), "sets")
-
-        longer = lists.withColumn("next", F.explode("items"))
-        longer = longer.withColumn("shared", F.xxhash64("shared", "next"))
-        met = lookup(longer, sets, on=["shared"]).withColumn("items", _after_next("items"))
-        met = stage(met.drop("next"), "list-sets")
-        matches.append(met.select("list_id", "match"))
-        lists = met.drop("match").where(F.size("items") > 0)
-
-    n_needed, n_staples = (F.size(F.array_intersect(own, "items")) for own in ("needed", "staples"))
-    match = _match(_SPELLED_OUT + n_needed + n_staples, n_extra - n_needed, max_extra)
-    unfinished = recipes.where(F.size("needed") + F.size("staples") > 0)
-    matches.append(pair_join(lists, unfinished, ["shared"]).select("list_id", match.alias("match")))
-    best = union_all(matches).dropna().groupBy("list_id").agg(F.min("match").alias("best"))
-    n_offered = -F.col("best.less_offered")
-    return best.select("list_id", n_offered.alias("n_offered"), "best.n_extra", "best.place")
-
+    lists = lists.select(*within, F.lit(0).alias("whole"), "list_id", "items")
+    recipes = recipes.select(*within, F.lit(0).alias("whole"), "place", "needed", "staples")
+    group, n_tiles = [*within, "whole"], F.col("n_across") * F.col("n_down")
+    n_across = F.greatest(F.ceil(F.count("*") / _TILE_LISTS), F.lit(_LEAST_LIST_SLICES))
+    across = lists.groupBy(group).agg(n_across.alias("n_across"))
+    down = recipes.groupBy(group).agg(F.ceil(F.count("*") / _TILE_RECIPES).alias("n_down"))
+    first_tile = F.sum(n_tiles).over(Window.partitionBy("whole").orderBy(group)) - n_tiles
+    grids = stage(across.join(down, group).withColumn("first_tile", first_tile), "grids")
+    n_tasks = grids.agg(F.sum(n_tiles)).first()[0] or 1
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        tile = F.col("first_tile") + F.col("at_n_across") * F.col("n_down") + F.col("at_n_down")
+        return (
+            rows.join(F.broadcast(grids), group)
+            .withColumn(f"at_{own}", F.pmod(F.xxhash64(key), own))
+            .withColumn(f"at_{other}", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(tile.cast("int").alias("tile"), *rows.drop(*group).columns)
+            # A tile is much work for few bytes, so adaptive execution must not merge partitions.
+            .repartition(2 * n_tasks + 1, "tile")
+        )
 
-def _with_one_more(recipes: DataFrame, max_extra: int) -> DataFrame:
-    """Every way to add a later ingredient to ``shared``; the needed ones passed over are extras."""
-    n_passed = F.size(F.filter("needed", lambda ingredient: ingredient < F.col("next")))
-    return (
-        recipes.withColumn("next", F.explode(F.concat("needed", "staples")))
-        .select(
-            "place",
-            F.xxhash64("shared", "next").alias("shared"),
-            (F.col("n_extra") + n_passed).alias("n_extra"),
-            *[_after_next(own).alias(own) for own in ("needed", "staples")],
+    ship_library(lists.sparkSession)
+    found = (
+        tiled(lists, "list_id", "n_across", "n_down")
+        .groupBy("tile")
+        .cogroup(tiled(recipes, "place", "n_down", "n_across").groupBy("tile"))
+        .applyInArrow(
+            lambda own_lists, own_recipes: best_in_tile(own_lists, own_recipes, max_extra),
+            "list_id long, n_offered long, n_extra long, place long",
         )
-        .where(F.col("n_extra") <= max_extra)
     )
-
-
-def _after_next(column: str) -> Column:
-    return F.filter(column, lambda ingredient: ingredient > F.col("next"))
-
-
-def _match(n_offered: Column, n_extra: Column, max_extra: int) -> Column:
-    """A value that is smallest for the best match; null if there are too many extras."""
-    counts = (-n_offered).cast("long").alias("less_offered"), n_extra.cast("long").alias("n_extra")
-    return F.when(n_extra <= max_extra, F.struct(*counts, "place"))
+    match = F.struct((-F.col("n_offered")).alias("less_offered"), "n_extra", "place")
+    best = found.groupBy("list_id").agg(F.min(match).alias("best"))
+    n_offered = -F.col("best.less_offered")
+    return best.select("list_id", n_offered.alias("n_offered"), "best.n_extra", "best.place")
 
 
 def reusable_recipes(
@@ -112,27 +108,44 @@ def reusable_recipes(
     texts = stage(with_position(texts, ["opco"], "recipe", "place"), "texts")
     parsed = stage(texts.select("opco", "place", ingredients("recipe").alias("all")), "ingredients")
     wanted = parsed.select("opco", F.explode("all").alias("ingredient")).distinct()
-    supplied = stage(suppliers(wanted, catalog), "suppliers")
-
-    item = F.when(F.col("ingredient").isNotNull(), F.xxhash64("opco", "ingredient"))
+    # Small numbers take a fraction of the room of names or hashes.
+    numbered = with_position(wanted, ["opco"], "ingredient", "item")
+    numbered = stage(numbered.withColumn("item", F.col("item").cast("int")), "ingredient-numbers")
+    small = fits_broadcast(numbered)
+
+    def with_item(rows: DataFrame) -> DataFrame:
+        return lookup(rows, numbered, on=["ingredient", "opco"], small=small)
+
+    def items(where: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(where, F.col("item"))))
+
+    supplied = with_item(suppliers(numbered.drop("item"), catalog)).groupBy(ARTICLE)
+    supplied = stage(supplied.agg(items(F.lit(True)).alias("items")), "suppliers")
+    offers = listable_offers(offers).drop("offer_date")
+    if fits_broadcast(supplied):
+        offered = lookup(offers, supplied, on=ARTICLE, how="left", small=True)
+    else:
+        offered = block_join(offers, supplied, on=ARTICLE, owner=CUSTOMER, how="left")
     customers = stage(
-        lookup(listable_offers(offers), supplied, on=ARTICLE, how="left")
-        .groupBy(CUSTOMER)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .withColumn("list_id", F.xxhash64("items")),
+        offered.groupBy(in_block(offered, CUSTOMER))
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        .select(*CUSTOMER, "items", F.xxhash64("opco", "items").alias("list_id")),
         "customer-ingredients",
     )
 
-    def hashed(names: Column) -> Column:
-        return F.sort_array(F.transform(names, lambda name: F.xxhash64("opco", name)))
-
     pantry = F.transform(prompter.pantry(), lambda staple: F.upper(staple))
-    recipes = parsed.groupBy(
-        hashed(F.array_except("all", pantry)).alias("needed"),
-        hashed(F.array_intersect("all", pantry)).alias("staples"),
-    ).agg(F.min("place").alias("place"))
-    lists = customers.select("list_id", "items").distinct()
-    best = stage(best_recipes(lists, recipes, prompter.extra_ingredients), "best-recipes")
+    is_staple = F.array_contains(pantry, F.col("ingredient")).eqNullSafe(True)
+    recipes = (
+        with_item(parsed.select("opco", "place", F.explode("all").alias("ingredient")))
+        .withColumn("is_staple", is_staple)
+        .groupBy("place", "opco")
+        .agg(items(~F.col("is_staple")).alias("needed"), items(F.col("is_staple")).alias("staples"))
+        .groupBy("opco", "needed", "staples")
+        .agg(F.min("place").alias("place"))
+    )
+    lists = stage(customers.select("list_id", "opco", "items").distinct(), "lists")
+    best = best_recipes(lists, stage(recipes, "recipes"), prompter.extra_ingredients, ["opco"])
+    best = stage(best, "best-recipes")
     served = lookup(customers, best, on=["list_id"], how="left")
     served = lookup(served, texts, on=["place", "opco"], how="left")
     return served.select("opco", "customer_hash", "recipe", "n_offered", "n_extra")
