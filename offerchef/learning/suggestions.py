@@ -17,22 +17,22 @@ from offerchef.dataset import DEFAULT_DAY, Dataset
 from offerchef.functions.dates import parse_day
 from offerchef.keys import ARTICLE, CUSTOMER
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import fits_broadcast, lookup
+from offerchef.operators.joins import BLOCK, block_join, fits_broadcast, in_block, lookup
 from offerchef.operators.ordering import top_per_group, with_position
 from offerchef.operators.prompts import EXTRA_INGREDIENTS
+from offerchef.operators.skew import hot_keys
 from offerchef.sources.scratch import stage
 
 _SHELF = ["opco", "shelf"]
 _ALL_ARTICLES = "*"
-_HOLDING = ["customer_hash", *ARTICLE]
+_USUAL_DEPTH = 64
 
 
 def shelved_articles(holdings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each held article's ``position`` on its two shelves, and its ``share`` of their reach."""
+    """Each held food article's ``position`` on its two shelves, and ``share`` of their reach."""
     food = catalog.hierarchy.where("is_food")
     reach = (
-        holdings.groupBy(ARTICLE)
-        .count()
+        catalog.food_offers(stage(holdings.groupBy(ARTICLE).count(), "reach"))
         .join(food.groupBy(ARTICLE).agg(F.min("department").alias("department")), ARTICLE)
         .withColumn("shelf", F.explode(F.array("department", F.lit(_ALL_ARTICLES))))
         .withColumn("order", F.struct((-F.col("count")).alias("rarity"), "material_number"))
@@ -46,34 +46,56 @@ def shelved_articles(holdings: DataFrame, catalog: Catalog) -> DataFrame:
 
 def suggest(offers: DataFrame, catalog: Catalog, count: int) -> DataFrame:
     """Each customer's ``count`` best food articles among those offered only to others."""
-    food_offers = catalog.food_offers(offers.where(F.col("customer_hash").isNotNull()))
-    customers = stage(_materials_per_customer(food_offers), "holdings")
+    offers = offers.where(F.col("customer_hash").isNotNull())
+    customers = stage(_materials_per_customer(offers), "holdings")
+    # Only food is shelved, so it is told from the rest once per article and not once per offer.
     shelves = stage(shelved_articles(basket_members(customers), catalog), "shelves")
     small = fits_broadcast(shelves)
-    # With broadcast shelves, this one shuffle serves all the steps below.
-    holdings = basket_members(customers.repartition(*CUSTOMER) if small else customers)
+    # One shuffle of the holdings serves all the steps below.
+    if small:
+        holdings = basket_members(customers.repartition(*CUSTOMER))
+        shelved = lookup(holdings, shelves, on=ARTICLE, small=True)
+    else:
+        holdings = basket_members(customers)
+        places = F.collect_list(F.struct("shelf", "position")).alias("places")
+        places, hot = shelves.groupBy(ARTICLE).agg(places), [None, *hot_keys(holdings, ARTICLE)]
+        shelved = block_join(holdings, places, on=ARTICLE, owner=CUSTOMER, hot=hot)
+        shelved = shelved.select(*CUSTOMER, BLOCK, F.inline("places"))
 
     liking = F.size("held")
     first_places = F.sequence(F.lit(1).cast("long"), liking + count)
     free_places = F.slice(F.array_except(first_places, "held"), 1, count)
+    customer = in_block(shelved, CUSTOMER)
     wanted = (
-        lookup(holdings, shelves, on=ARTICLE, small=small)
-        .groupBy(*CUSTOMER, "shelf")
+        shelved.groupBy(*customer, "shelf")
         .agg(F.collect_list("position").alias("held"))
         .withColumn("liking", F.when(F.col("shelf") == _ALL_ARTICLES, 1).otherwise(liking))
-        .select(*CUSTOMER, "shelf", "liking", F.explode(free_places).alias("position"))
+        .select(*customer, "shelf", "liking", F.explode(free_places).alias("position"))
     )
+    fronts = shelves if small else _shelf_fronts(shelves, customers, count)
     scored = (
-        lookup(wanted, shelves, on=["position", *_SHELF], small=small)
-        .groupBy(_HOLDING)
+        lookup(wanted, fronts, on=["position", *_SHELF], small=small or None)
+        .groupBy(*customer, "material_number")
         .agg(F.max(F.col("liking") * F.col("share")).alias("score"))
     )
-    return top_per_group(scored, CUSTOMER, [F.desc("score"), "material_number"], count)
+    return top_per_group(scored, customer, [F.desc("score"), "material_number"], count).drop(BLOCK)
 
 
-def _materials_per_customer(food_offers: DataFrame) -> DataFrame:
-    """Each customer's set of ``materials``, which the food assortment bounds."""
-    return food_offers.groupBy(CUSTOMER).agg(F.collect_set("material_number").alias("materials"))
+def _shelf_fronts(shelves: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """The shelves as far back as it takes for every customer to find ``count`` free places."""
+    depth = _USUAL_DEPTH
+    while True:
+        fronts = shelves.where(F.col("position") <= depth + count)
+        large_holdings = basket_members(customers.where(F.size("materials") > depth))
+        held = lookup(large_holdings, fronts, on=ARTICLE).groupBy(*CUSTOMER, "shelf").count()
+        if held.where(F.col("count") > depth).isEmpty():
+            return fronts
+        depth *= 4
+
+
+def _materials_per_customer(offers: DataFrame) -> DataFrame:
+    """Each customer's set of ``materials``, which the offered assortment bounds."""
+    return offers.groupBy(CUSTOMER).agg(F.collect_set("material_number").alias("materials"))
 
 
 def suggest_extra_ingredients(
@@ -85,7 +107,7 @@ def suggest_extra_ingredients(
     """
     data = Dataset(spark, data_dir)
     is_earlier = F.col("offer_date") < parse_day(day)
-    later = _materials_per_customer(data.catalog.food_offers(data.offers.where(~is_earlier)))
+    later = _materials_per_customer(data.offers.where(~is_earlier).dropna(subset="customer_hash"))
     return (
         suggest(data.offers.where(is_earlier), data.catalog, EXTRA_INGREDIENTS)
         .join(later, CUSTOMER, "left")

@@ -56,6 +56,7 @@ def shuffled_by(key: str, plans: str) -> str:
     "name",
     [
         "match_published_recipes",
+        "suggest_extra_ingredients",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
@@ -105,3 +106,19 @@ def test_narrowing_a_tile_finds_what_trying_every_pair_does(monkeypatch, max_ext
         max_extra,
     )
     assert_same_rows(found, expected)
+
+
+def test_whoever_holds_the_front_of_a_shelf_gets_what_lies_behind(spark, tmp_path):
+    numbers = [str(number) for number in range(100, 200)]
+    held = {"most": [*numbers[:90], "unknown"], "all": numbers, "no food": ["unknown"]}
+    data_dir = write_tables(
+        tmp_path,
+        personal_offers=[offer(who, number, MONDAY) for who in held for number in held[who]],
+        articles=[(number, "MILK", "RS") for number in numbers],
+        article_hierarchy=[(number, "S01", "RS") for number in numbers],
+    )
+    with session_settings(spark, SMALL_BROADCASTS):
+        assert_same_rows(
+            suggestions.suggest_extra_ingredients(spark, data_dir),
+            [("RS", "most", 1, "190", False), ("RS", "most", 2, "191", False)],
+        )
