@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.keys import ARTICLE, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import join_null_safe, lookup, union_all
+from offerchef.operators.joins import BLOCK, block_join, in_block, join_null_safe, lookup, union_all
 from offerchef.operators.skew import hot_keys
 from offerchef.session import together
 
@@ -24,15 +24,19 @@ def article_lists(
     catalog: Catalog,
     show: Callable[[Column], Column] = printed_name,
     separator: str = PRINTED_SEPARATOR,
+    per_customer: Callable[[DataFrame], DataFrame] = lambda lists: lists,
 ) -> DataFrame:
     """One row per customer and day with offers, with ``n_items``, ``n_unnamed`` and ``items``.
 
     ``items`` holds the names in sorted order, each written by ``show``. Repeats and null names
     stay. The null customer and customers without a match get an empty list.
 
-    When the masters are broadcast, offers are shuffled before they get their names, which keeps the
-    one shuffle narrow. The offers of hot customers take a second way: equal names are counted
-    across the cluster first, so that no task gathers more than one entry per distinct name.
+    Offers are shuffled before they get their names, which keeps their one shuffle narrow. The
+    offers of hot customers take a second way: equal names are counted across the cluster first, so
+    that no task gathers more than one entry per distinct name.
+
+    ``per_customer`` is a further step that needs only one customer's lists at a time. It is applied
+    to each way's lists while they still lie together, so that their texts need no shuffle.
     """
     offers = listable_offers(offers)
     names = catalog.listed_names().withColumn("shown", show(F.col("name")))
@@ -47,22 +51,26 @@ def article_lists(
 
     offers, is_hot = hot_customers.with_estimate(offers, "n_rows"), F.col("n_rows").isNotNull()
     usual = offers.where(~is_hot)
-    lists = _gather(named(usual.repartition("customer_hash") if small else usual), separator)
-    if not hot_customers:
-        return lists
-    counted = (
-        named(offers.where(is_hot))
-        .groupBy("name", "shown", *CUSTOMER_DAY)
-        .agg(F.sum("copies").alias("copies"))
-    )
-    return union_all([lists, _gather(counted, separator)])
+    if small:
+        usual = named(usual.repartition("customer_hash"))
+    else:
+        owner, hot = ["customer_hash"], (None, hot_articles)
+        usual = block_join(usual, names, on=ARTICLE, owner=owner, how="left", hot=hot)
+    parts = [usual]
+    if hot_customers:
+        parts.append(
+            named(offers.where(is_hot))
+            .groupBy("name", "shown", *CUSTOMER_DAY)
+            .agg(F.sum("copies").alias("copies"))
+        )
+    return union_all(per_customer(_gather(part, separator)).drop(BLOCK) for part in parts)
 
 
 def _gather(named: DataFrame, separator: str) -> DataFrame:
     copies = F.col("copies")
     text = F.concat_ws(separator, F.array_repeat("shown", copies.cast("int"))).alias("text")
     entries = F.sort_array(F.collect_list(F.when(copies > 0, F.struct("name", text))))
-    return named.groupBy(CUSTOMER_DAY).agg(
+    return named.groupBy(in_block(named, CUSTOMER_DAY)).agg(
         F.zeroifnull(F.sum(copies)).alias("n_items"),
         F.zeroifnull(F.sum(F.when(F.col("name").isNull(), copies))).alias("n_unnamed"),
         F.concat_ws(separator, entries["text"]).alias("items"),

@@ -63,9 +63,15 @@ class Prompter:
         """``system_message`` and ``prompt`` for each customer and day with offers."""
         return self.render(self.lists(offers, catalog))
 
-    def lists(self, offers: DataFrame, catalog: Catalog) -> DataFrame:
+    def lists(
+        self,
+        offers: DataFrame,
+        catalog: Catalog,
+        per_customer: Callable[[DataFrame], DataFrame] = lambda lists: lists,
+    ) -> DataFrame:
         """Each customer's printed names of a day as ``items``, for choosing whom to ``render``."""
-        return article_lists(self.served(offers), catalog).select(*CUSTOMER_DAY, "items")
+        lists = article_lists(self.served(offers), catalog, per_customer=per_customer)
+        return lists.drop("n_items", "n_unnamed")
 
     def render(self, lists: DataFrame) -> DataFrame:
         """Replace the ``items`` of each row by its ``system_message`` and ``prompt``."""

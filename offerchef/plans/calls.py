@@ -10,6 +10,7 @@ from offerchef.keys import COMPANY_DAY, CUSTOMER
 from offerchef.models.stand_in import UnreliableStandInModel
 from offerchef.operators.answer_cache import AnswerCache
 from offerchef.operators.generation import DRY_RUN, Generator
+from offerchef.operators.joins import in_block
 from offerchef.plans.daily import set_failures_aside
 from offerchef.sources.scratch import new_folder
 
@@ -37,7 +38,7 @@ def changed_lists(lists: DataFrame) -> DataFrame:
 
     A customer has at most one list per day, which bounds the window.
     """
-    by_day = Window.partitionBy(CUSTOMER).orderBy("offer_date")
+    by_day = Window.partitionBy(in_block(lists, CUSTOMER)).orderBy("offer_date")
     return (
         lists.withColumn("previous_date", F.lag("offer_date").over(by_day))
         .withColumn("unchanged", F.col("items").eqNullSafe(F.lag("items").over(by_day)))
@@ -51,7 +52,7 @@ def recipe_refresh_changed(
 ) -> DataFrame:
     """Generate a recipe only where a customer's list differs from their previous one."""
     data = Dataset(spark, data_dir)
-    changed = changed_lists(data.prompter.lists(data.offers, data.catalog))
+    changed = data.prompter.lists(data.offers, data.catalog, per_customer=changed_lists)
     answers = generator.generate(data.prompter.render(changed))
     return answers.select(*COMPANY_DAY, "customer_hash", "previous_date", "recipe")
 

@@ -57,6 +57,7 @@ def shuffled_by(key: str, plans: str) -> str:
     [
         "match_published_recipes",
         "suggest_extra_ingredients",
+        "recipe_refresh_changed",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
@@ -122,3 +123,7 @@ def test_whoever_holds_the_front_of_a_shelf_gets_what_lies_behind(spark, tmp_pat
             suggestions.suggest_extra_ingredients(spark, data_dir),
             [("RS", "most", 1, "190", False), ("RS", "most", 2, "191", False)],
         )
+
+
+def test_lists_are_compared_where_they_were_gathered(plans_of):
+    assert shuffled_by("customer_hash", plans_of("recipe_refresh_changed")) == ""
