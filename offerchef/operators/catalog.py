@@ -9,7 +9,7 @@ from offerchef.companies import COMPANIES, Companies
 from offerchef.functions.articles import article_key
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import ARTICLE
-from offerchef.operators.joins import fits_broadcast, lookup, union_all
+from offerchef.operators.joins import BLOCK, block_join, fits_broadcast, lookup, union_all
 
 
 class Catalog:
@@ -32,9 +32,20 @@ class Catalog:
             .withColumn("is_listed", F.col("is_food") | ~companies.food_only())
         )
 
-    def join(self, offers: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
-        """Join offers by article to the masters, or to summaries that are no larger than them."""
-        return lookup(offers, *tables, on=ARTICLE, how=how, small=self.can_broadcast(*tables))
+    def join(
+        self, offers: DataFrame, *tables: DataFrame, how: str = "inner", keep_block: bool = False
+    ) -> DataFrame:
+        """Join offers by article to the masters, or to summaries that are no larger than them.
+
+        Tables too large to broadcast come to the customers, whose hashes are most of an offer.
+        With ``keep_block``, grouping the result by customer ``in_block`` then takes no shuffle.
+        """
+        small = self.can_broadcast(*tables)
+        if small or "customer_hash" not in offers.columns:
+            return lookup(offers, *tables, on=ARTICLE, how=how, small=small)
+        for joined in [tables] if how == "inner" else [[table] for table in tables]:
+            offers = block_join(offers, *joined, on=ARTICLE, owner=["customer_hash"], how=how)
+        return offers if keep_block else offers.drop(BLOCK)
 
     def can_broadcast(self, *tables: DataFrame) -> bool:
         """Whether parts of the masters measure small; each is measured only if the whole is not."""
@@ -53,9 +64,10 @@ class Catalog:
         known = self.profile().where(F.col("n_matches") > 0).select(ARTICLE)
         return self.join(offers, known, how="left_anti")
 
-    def food_offers(self, offers: DataFrame) -> DataFrame:
+    def food_offers(self, offers: DataFrame, keep_block: bool = False) -> DataFrame:
         """The offers with a match in a food department, each once."""
-        return self.join(offers, self.food_articles().select(ARTICLE), how="left_semi")
+        food = self.food_articles().select(ARTICLE)
+        return self.join(offers, food, how="left_semi", keep_block=keep_block)
 
     def listed_offers(self, offers: DataFrame) -> DataFrame:
         """The offers that put something on a customer's list, each once."""

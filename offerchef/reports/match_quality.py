@@ -8,7 +8,7 @@ from offerchef.functions.articles import article_key, repaired_key
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import ARTICLE, COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import union_all
+from offerchef.operators.joins import in_block, lookup, union_all
 
 
 def match_funnel(offers: DataFrame, catalog: Catalog) -> DataFrame:
@@ -127,8 +127,7 @@ def filter_impact(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """Per company and day, the matches and lists with and without a food filter."""
     n_all, n_food = F.col("n_matches"), F.col("n_food_matches")
     return (
-        _matches_per_customer(offers, catalog)
-        .where(F.col("customer_hash").isNotNull())
+        _matches_per_customer(offers.where(F.col("customer_hash").isNotNull()), catalog)
         .groupBy(COMPANY_DAY)
         .agg(
             F.count("*").alias("n_customers"),
@@ -144,14 +143,12 @@ def _matches_per_customer(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """Counts of each customer's offers and matches per day, without multiplying any rows."""
     kinds = ["n_matches", "n_food_matches", "n_listed_matches"]
     gives_a_name = (F.col("n_listed_matches") > 0) & F.col("is_named")
-    return (
-        catalog.join(offers, catalog.profile(), how="left")
-        .groupBy(CUSTOMER_DAY)
-        .agg(
-            F.count("*").alias("n_offers"),
-            F.count_if(gives_a_name).alias("n_named_offers"),
-            *[F.sum(F.zeroifnull(kind)).alias(kind) for kind in kinds],
-        )
+    counts = catalog.profile().select(*ARTICLE, *kinds, "is_named")
+    matched = catalog.join(offers, counts, how="left", keep_block=True)
+    return matched.groupBy(in_block(matched, CUSTOMER_DAY)).agg(
+        F.count("*").alias("n_offers"),
+        F.count_if(gives_a_name).alias("n_named_offers"),
+        *[F.sum(F.zeroifnull(kind)).alias(kind) for kind in kinds],
     )
 
 

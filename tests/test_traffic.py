@@ -58,6 +58,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "match_published_recipes",
         "suggest_extra_ingredients",
         "recipe_refresh_changed",
+        "food_filter_impact",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
