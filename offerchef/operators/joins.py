@@ -19,6 +19,7 @@ from offerchef.sources.scratch import stage
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
+_BITMAP_WORDS = 2**20
 
 BLOCK = "_block"
 # A block's table rows are held in memory, and it has at most one key for each of its own rows.
@@ -219,6 +220,26 @@ def lookup(
     return rows
 
 
+def maybe_among(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in ``table``, and none whose key is.
+
+    The table's keys set bits in a bitmap of bounded size. An exact join has to follow.
+    """
+    limit = broadcast_bytes(rows.sparkSession) // (_BYTES_PER_ROW + 2 * _BYTES_PER_FIELD)
+    if limit < 1:
+        return rows
+    key_hash = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(min(limit, _BITMAP_WORDS)))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))
+        for at in (key_hash, F.shiftright(key_hash, 6))
+    )
+    bits = first.bitwiseOR(second)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    are_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(stage(bitmap, "bitmap")), are_set, "left_semi")
+
+
 def sharing_key(rows: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
     """Narrow a large table to the keys of a ``batch`` that has ``batch_rows`` rows.
 

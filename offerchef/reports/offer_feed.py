@@ -7,7 +7,7 @@ from offerchef.dataset import Dataset
 from offerchef.functions.dates import utc_date
 from offerchef.keys import ALLOCATION, COMPANY_DAY, CUSTOMER, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import lookup
+from offerchef.operators.joins import lookup, maybe_among
 from offerchef.sources.dated import days_in
 
 # A customer hash has this many lower-case hexadecimal digits.
@@ -73,6 +73,7 @@ def overtaken_requests(requests: DataFrame, offers: DataFrame, catalog: Catalog)
     """The customer days whose list grew after their last request, and by how many offers."""
     last_requests = requests.groupBy(CUSTOMER_DAY).agg(F.max("sent_at").alias("last_sent_at"))
     offers = offers.where(F.col("offer_date").isin(days_in(requests)))
+    offers = maybe_among(offers, requests, CUSTOMER_DAY)
     return (
         lookup(catalog.listed_offers(offers), last_requests, on=CUSTOMER_DAY)
         .groupBy(*COMPANY_DAY, "customer_hash", "last_sent_at")

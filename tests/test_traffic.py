@@ -59,6 +59,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "suggest_extra_ingredients",
         "recipe_refresh_changed",
         "food_filter_impact",
+        "outdated_requests",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
@@ -128,3 +129,10 @@ def test_whoever_holds_the_front_of_a_shelf_gets_what_lies_behind(spark, tmp_pat
 
 def test_lists_are_compared_where_they_were_gathered(plans_of):
     assert shuffled_by("customer_hash", plans_of("recipe_refresh_changed")) == ""
+
+
+def test_a_bitmap_keeps_every_wanted_key_and_few_others(spark):
+    rows, table = spark.range(100_000), spark.range(0, 100_000, 100)
+    with session_settings(spark, {BROADCAST_BYTES: "24000"}):
+        kept = {row.id for row in joins.maybe_among(rows, table, ["id"]).collect()}
+    assert kept >= set(range(0, 100_000, 100)) and len(kept) < 3_000
