@@ -60,6 +60,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "recipe_refresh_changed",
         "food_filter_impact",
         "outdated_requests",
+        "approx_prompt_size_quantiles",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
