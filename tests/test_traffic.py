@@ -61,6 +61,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "food_filter_impact",
         "outdated_requests",
         "approx_prompt_size_quantiles",
+        "customers_without_ingredients",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
