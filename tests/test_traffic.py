@@ -63,6 +63,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "approx_prompt_size_quantiles",
         "customers_without_ingredients",
         "customer_article_lists",
+        "run_cost_forecast",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
