@@ -64,6 +64,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "customers_without_ingredients",
         "customer_article_lists",
         "run_cost_forecast",
+        "recipe_prompts",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
