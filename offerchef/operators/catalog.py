@@ -1,5 +1,7 @@
 """The two article masters, and the ways in which offers are matched to them."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,15 @@ from offerchef.companies import COMPANIES, Companies
 from offerchef.functions.articles import article_key
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import ARTICLE
-from offerchef.operators.joins import BLOCK, block_join, fits_broadcast, lookup, union_all
+from offerchef.operators.joins import (
+    BLOCK,
+    block_join,
+    fits_broadcast,
+    join_popular,
+    lookup,
+    union_all,
+)
+from offerchef.sources.scratch import staged
 
 
 class Catalog:
@@ -64,6 +74,26 @@ class Catalog:
         known = self.profile().where(F.col("n_matches") > 0).select(ARTICLE)
         return self.join(offers, known, how="left_anti")
 
+    @contextmanager
+    def sorted_out(self, offers: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """``matches`` and ``unmatched`` for a ``with`` block; large masters are joined once."""
+        if self._is_small:
+            yield self.matches(offers), self.unmatched(offers)
+            return
+        masters, is_match = (self.hierarchy, self.articles), F.col("is_food").isNotNull()
+        with ExitStack() as cleanup:
+
+            def store(rows: DataFrame, purpose: str) -> DataFrame:
+                return cleanup.enter_context(staged(rows, purpose))
+
+            popular, others = join_popular(offers, *masters, on=ARTICLE, store=store)
+            others = block_join(others, *masters, on=ARTICLE, owner=["customer_hash"], how="left")
+            others = others.drop(BLOCK).persist()
+            cleanup.callback(others.unpersist)
+            others.count()
+            matches = union_all([popular, others.where(is_match)])
+            yield matches, others.where(~is_match).select(offers.columns)
+
     def food_offers(self, offers: DataFrame, keep_block: bool = False) -> DataFrame:
         """The offers with a match in a food department, each once."""
         food = self.food_articles().select(ARTICLE)

@@ -6,7 +6,7 @@ aggregated side does not. These joins therefore find hot keys themselves.
 
 import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from offerchef.sources.scratch import stage
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _BITMAP_WORDS = 2**20
+# The search for popular keys samples one row for this many bytes that may be broadcast.
+_BYTES_PER_SAMPLE = 16
 
 BLOCK = "_block"
 # A block's table rows are held in memory, and it has at most one key for each of its own rows.
@@ -165,6 +167,35 @@ def in_block(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return [*key, BLOCK] if BLOCK in rows.columns else list(key)
 
 
+def join_popular(
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    store: Callable[[DataFrame, str], DataFrame] = stage,
+) -> tuple[DataFrame, DataFrame]:
+    """The inner join of the rows with the commonest keys, without a shuffle; and all other rows.
+
+    A sample ranks the keys, and as many as fit are broadcast with all their table rows. The caller
+    joins the other rows in another way, so the sample changes no result.
+    """
+    limit, keys = broadcast_bytes(rows.sparkSession), list(on)
+
+    def joined(left: DataFrame) -> DataFrame:
+        return reduce(lambda so_far, table: so_far.join(table, keys), tables, left)
+
+    if limit <= 0:
+        return joined(rows.limit(0)), rows
+    fraction = min(1.0, limit / _BYTES_PER_SAMPLE / max(rows.count(), 1))
+    # The hash cuts the many equally rare keys into portions, of which some may still fit.
+    rank = (8 * F.floor(2 * F.log2(F.count("*"))) + F.pmod(F.xxhash64(*on), 8)).alias("_rank")
+    ranked = store(joined(rows.select(keys).sample(fraction, 1).groupBy(keys).agg(rank)), "popular")
+    sizes = ranked.groupBy("_rank").agg(F.sum(_row_bytes(ranked.drop("_rank")))).collect()
+    fitting = [own for own, _ in sizes if sum(n for other, n in sizes if other >= own) <= limit]
+    popular = ranked.where(F.col("_rank").isin(fitting)).drop("_rank")
+    others = rows.join(F.broadcast(popular.select(keys)), keys, "left_anti")
+    return rows.join(F.broadcast(popular), keys), others
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides repeat keys, so that a key's work is a product.
 

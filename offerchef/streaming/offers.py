@@ -34,12 +34,12 @@ class OfferNaming(StreamJob):
         return offers.select(*ALLOCATION, "received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        matches, unmatched = self.catalog.matches(batch), self.catalog.unmatched(batch)
-        together(
-            self.spark,
-            lambda: self.matches.append(matches.drop("is_listed"), batch_id),
-            lambda: self.quarantine.append(unmatched, batch_id),
-        )
+        with self.catalog.sorted_out(batch) as (matches, unmatched):
+            together(
+                self.spark,
+                lambda: self.matches.append(matches.drop("is_listed"), batch_id),
+                lambda: self.quarantine.append(unmatched, batch_id),
+            )
 
     def read(self) -> DataFrame:
         return self.matches.read().select(

@@ -65,6 +65,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "customer_article_lists",
         "run_cost_forecast",
         "recipe_prompts",
+        "stream_offer_articles",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
@@ -141,3 +142,12 @@ def test_a_bitmap_keeps_every_wanted_key_and_few_others(spark):
     with session_settings(spark, {BROADCAST_BYTES: "24000"}):
         kept = {row.id for row in joins.maybe_among(rows, table, ["id"]).collect()}
     assert kept >= set(range(0, 100_000, 100)) and len(kept) < 3_000
+
+
+def test_the_commonest_keys_of_a_large_table_are_broadcast(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 4 = 0, id, id % 10) AS key")
+    table = spark.range(20_000).selectExpr("id % 10000 AS key", "id AS value")
+    with session_settings(spark, {BROADCAST_BYTES: "20000"}):
+        popular, others = joins.join_popular(rows, table, on=["key"])
+    assert 4_000 < others.count() <= 5_000
+    assert_same_rows(popular.union(others.join(table, "key")), rows_of(rows.join(table, "key")))
