@@ -66,6 +66,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "run_cost_forecast",
         "recipe_prompts",
         "stream_offer_articles",
+        "recipe_backfill",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
