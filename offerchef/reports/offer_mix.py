@@ -1,10 +1,10 @@
 """What is offered, and to how many customers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.dataset import Dataset
-from offerchef.keys import ARTICLE, COMPANY_DAY
+from offerchef.keys import ARTICLE, COMPANY_DAY, CUSTOMER
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.joins import join_null_safe
 from offerchef.operators.ordering import top_per_group
@@ -14,7 +14,8 @@ def department_mix(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """Matches, customers and articles at the three grains of department, day and company.
 
     Articles and customers are rolled up separately. One roll-up with two distinct counts would
-    shuffle nine copies of every offer.
+    shuffle nine copies of every offer. A customer is shuffled once, with their set of days and
+    departments, and then counts once in each group that they belong to.
     """
     levels = [*COMPANY_DAY, "department"]
     grain = (
@@ -35,10 +36,24 @@ def department_mix(offers: DataFrame, catalog: Catalog) -> DataFrame:
             F.count_distinct("material_number").alias("n_materials"),
         )
     )
+
+    def at(name: str, *values: Column) -> Column:
+        nulls = [F.lit(None).cast(kind) for kind in ("date", "string")][len(values) :]
+        named = zip([F.lit(name), *values, *nulls], ["grain", "offer_date", "department"])
+        return F.struct(*[value.alias(column) for value, column in named])
+
+    groups = F.concat(
+        F.transform("visits", lambda v: at("department", v["offer_date"], v["department"])),
+        F.transform(F.array_distinct("visits.offer_date"), lambda day: at("day", day)),
+        F.array(at("opco")),
+    )
     customers = (
         catalog.join(offers, catalog.departments())
-        .groupingSets(grains, *levels)
-        .agg(grain, F.count_distinct("customer_hash").alias("n_customers"))
+        .groupBy(CUSTOMER)
+        .agg(F.collect_set(F.struct("offer_date", "department")).alias("visits"))
+        .select(*CUSTOMER, F.inline(groups))
+        .groupBy("grain", *levels)
+        .agg(F.count("customer_hash").alias("n_customers"))
     )
     both = join_null_safe(articles, customers, ["grain", *levels])
     return both.select("grain", *levels, "n_rows", "n_customers", "n_materials")

@@ -67,6 +67,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "recipe_prompts",
         "stream_offer_articles",
         "recipe_backfill",
+        "department_offer_mix",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
