@@ -27,8 +27,13 @@ class AnswerCache:
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, _SCHEMA)
 
-    def answer(self, requests: DataFrame, generator: Generator) -> DataFrame:
-        """Add ``recipe``, ``error`` and ``attempts`` to the requests, asking only new prompts."""
+    def answer(
+        self, requests: DataFrame, generator: Generator, are_distinct: bool = False
+    ) -> DataFrame:
+        """Add ``recipe``, ``error`` and ``attempts`` to the requests, asking only new prompts.
+
+        ``are_distinct`` promises that no company's messages repeat, which saves shuffling them.
+        """
         request = F.array(F.lit(generator.model.label), "opco", "system_message", "prompt")
         keyed = stage(requests.withColumn("request_key", F.sha2(F.to_json(request), 256)), "keyed")
         n_requests = keyed.count()
@@ -36,15 +41,14 @@ class AnswerCache:
         def logged() -> DataFrame:
             return sharing_key(self.read(), keyed, ["request_key"], n_requests)
 
-        self._fill(keyed, logged(), generator)
+        messages = keyed.select("request_key", *MESSAGES)
+        self._fill(messages if are_distinct else messages.distinct(), logged(), generator)
         return salted_join(keyed, _outcomes(logged()), on=["request_key"]).drop("request_key")
 
-    def _fill(self, keyed: DataFrame, logged: DataFrame, generator: Generator) -> None:
-        missing = (
-            keyed.select("request_key", *MESSAGES)
-            .distinct()
-            .join(logged.where(F.col("error").isNull()), "request_key", "left_anti")
-        )
+    def _fill(self, missing: DataFrame, logged: DataFrame, generator: Generator) -> None:
+        if not self.read().isEmpty():
+            answered = logged.where(F.col("error").isNull())
+            missing = missing.join(answered, "request_key", "left_anti")
         generator.answer_into(missing, self._append)
 
     def _append(self, calls: DataFrame) -> None:

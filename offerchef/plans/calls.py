@@ -29,7 +29,7 @@ def generate_distinct_prompts(
         .agg(F.count("*").alias("n_lists"), F.min("offer_date").alias("first_date"))
     )
     cache = AnswerCache(spark, folder or new_folder(spark, "answer-cache"))
-    answered = cache.answer(prompts, generator)
+    answered = cache.answer(prompts, generator, are_distinct=True)
     return answered.select("opco", "prompt", "recipe", "n_lists", "first_date")
 
 

@@ -68,6 +68,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "stream_offer_articles",
         "recipe_backfill",
         "department_offer_mix",
+        "generate_distinct_prompts",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
