@@ -63,11 +63,11 @@ class Catalog:
 
     def with_departments(self, offers: DataFrame) -> DataFrame:
         """One row per offer and hierarchy row of its article."""
-        return self.join(offers, self.hierarchy)
+        return self._widened(offers, self.hierarchy)
 
     def matches(self, offers: DataFrame) -> DataFrame:
         """One row per match, with ``department``, ``article_ft`` and the hierarchy's flags."""
-        return self.join(offers, self.hierarchy, self.articles)
+        return self._widened(offers, self.hierarchy, self.articles)
 
     def unmatched(self, offers: DataFrame) -> DataFrame:
         """The offers whose article is missing from either master."""
@@ -133,6 +133,14 @@ class Catalog:
         copies = names["count"] * departments["count"]
         return names.join(departments, ARTICLE).select(*ARTICLE, "name", copies.alias("copies"))
 
+    def _widened(self, offers: DataFrame, *masters: DataFrame) -> DataFrame:
+        """A join whose rows are kept singly, so that offers of popular articles need never move."""
+        if self.can_broadcast(*masters):
+            return lookup(offers, *masters, on=ARTICLE, small=True)
+        popular, others = join_popular(offers, *masters, on=ARTICLE)
+        others = block_join(others, *masters, on=ARTICLE, owner=["customer_hash"])
+        return union_all([popular, others.drop(BLOCK)])
+
     @cached_property
     def _is_small(self) -> bool:
         return fits_broadcast(self.articles, self.hierarchy)

@@ -69,6 +69,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "recipe_backfill",
         "department_offer_mix",
         "generate_distinct_prompts",
+        "offers_with_department",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
