@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerchef.keys import CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
+from offerchef.operators.joins import in_block
 from offerchef.sources.scratch import stage
 
 
@@ -15,9 +16,9 @@ def food_baskets(offers: DataFrame, catalog: Catalog) -> DataFrame:
     offers repeat. ``weight`` is the number of customer days with exactly this basket, so a basket
     that millions of customers share is mined once. ``basket_id`` is arbitrary but unique.
     """
+    food = catalog.food_offers(offers.where(F.col("customer_hash").isNotNull()), keep_block=True)
     baskets = (
-        catalog.food_offers(offers.where(F.col("customer_hash").isNotNull()))
-        .groupBy(CUSTOMER_DAY)
+        food.groupBy(in_block(food, CUSTOMER_DAY))
         .agg(F.sort_array(F.collect_set("material_number")).alias("materials"))
         .groupBy("opco", "materials")
         .agg(F.count("*").alias("weight"))

@@ -20,6 +20,7 @@ from offerchef.sources.scratch import stage
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 _BITMAP_WORDS = 2**20
+_SAMPLES_PER_SLICE = 30
 # The search for popular keys samples one row for this many bytes that may be broadcast.
 _BYTES_PER_SAMPLE = 16
 
@@ -200,17 +201,20 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     """An inner join in which both sides repeat keys, so that a key's work is a product.
 
     Both sides of a crowded key are cut into slices, and each two slices meet in a tile of their
-    own.
+    own. Crowded keys are found in a sample, which chooses the plan but changes no result.
     """
     slice_rows = math.isqrt(10 * hot_key_rows(left.sparkSession))
+    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sides = union_all([left.select(*on, F.lit(True).alias("_is_left")), right.select(*on)])
     n_left = F.count("_is_left")
+
+    def n_slices(n_sampled: Column) -> Column:
+        return F.greatest(F.ceil(n_sampled / fraction / slice_rows), F.lit(1))
+
     crowded = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(n_left / slice_rows).alias("_left"),
-            F.ceil((F.count("*") - n_left) / slice_rows).alias("_right"),
-        )
+        sides.sample(fraction, seed=1)
+        .groupBy(*on)
+        .agg(n_slices(n_left).alias("_left"), n_slices(F.count("*") - n_left).alias("_right"))
         .where(F.col("_left") * F.col("_right") > 1)
     )
     crowded = stage(crowded, "crowded-keys")

@@ -70,6 +70,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "department_offer_mix",
         "generate_distinct_prompts",
         "offers_with_department",
+        "similar_baskets",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
