@@ -71,6 +71,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "generate_distinct_prompts",
         "offers_with_department",
         "similar_baskets",
+        "frequent_ingredient_sets",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
