@@ -72,6 +72,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "offers_with_department",
         "similar_baskets",
         "frequent_ingredient_sets",
+        "basket_families",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
