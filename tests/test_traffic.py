@@ -73,6 +73,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "similar_baskets",
         "frequent_ingredient_sets",
         "basket_families",
+        "companion_articles",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
