@@ -74,6 +74,7 @@ def shuffled_by(key: str, plans: str) -> str:
         "frequent_ingredient_sets",
         "basket_families",
         "companion_articles",
+        "fallback_ingredient_cover",
     ],
 )
 def test_customer_hashes_are_not_shuffled_by_article(plans_of, name):
