@@ -8,7 +8,8 @@ from offerchef.functions.articles import article_key, repaired_key
 from offerchef.functions.recipe_text import has_text
 from offerchef.keys import ARTICLE, COMPANY_DAY, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import in_block, lookup, union_all
+from offerchef.operators.joins import in_block, lookup, maybe_among, union_all
+from offerchef.sources.scratch import stage
 
 
 def match_funnel(offers: DataFrame, catalog: Catalog) -> DataFrame:
@@ -42,8 +43,11 @@ def match_funnel(offers: DataFrame, catalog: Catalog) -> DataFrame:
 
 def unresolved_materials(offers: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per material number that is not a key of both masters, with the ``reason``."""
+    # Each number is looked up once, and only the offers of unresolved ones are shuffled.
+    numbers = offers.where(F.col("material_number").isNotNull()).select(ARTICLE).distinct()
+    unresolved = stage(catalog.unmatched(stage(numbers, "offered")), "unresolved")
     unmatched = (
-        catalog.unmatched(offers.where(F.col("material_number").isNotNull()))
+        lookup(maybe_among(offers, unresolved, ARTICLE), unresolved, on=ARTICLE)
         .groupBy(ARTICLE)
         .agg(
             F.count("*").alias("n_offers"),

@@ -160,3 +160,8 @@ def test_the_commonest_keys_of_a_large_table_are_broadcast(spark):
         popular, others = joins.join_popular(rows, table, on=["key"])
     assert 4_000 < others.count() <= 5_000
     assert_same_rows(popular.union(others.join(table, "key")), rows_of(rows.join(table, "key")))
+
+
+def test_resolved_offers_are_dropped_before_any_shuffle(plans_of):
+    filtered_scan = r"BroadcastHashJoin LeftSemi.*\n(?:.*(?:Project|Filter|ToRow).*\n)*.*Scan"
+    assert re.search(filtered_scan, plans_of("unmatched_materials"))
