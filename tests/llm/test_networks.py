@@ -64,7 +64,7 @@ def test_lstm_sees_both_ends_of_its_own_sequence_and_no_other(random):
 
 
 def test_window_network_gradients(random):
-    vocabulary = Vocabulary(np.arange(300), np.arange(301, 0, -1), 1)
+    vocabulary = Vocabulary(np.arange(300), np.arange(301, 0, -1))
     network = WindowNetwork.untrained(vocabulary.cell_counts, seed=0)
     scrambled(network.weights, random)
     batch = random.integers(9, size=(20, 4)), random.choice(vocabulary.cells, 20)
