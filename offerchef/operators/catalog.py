@@ -19,7 +19,8 @@ from offerchef.operators.joins import (
     lookup,
     union_all,
 )
-from offerchef.sources.scratch import staged
+from offerchef.operators.packing import is_packable, pack
+from offerchef.sources.scratch import stage, staged
 
 
 class Catalog:
@@ -47,10 +48,16 @@ class Catalog:
     ) -> DataFrame:
         """Join offers by article to the masters, or to summaries that are no larger than them.
 
+        A single summary of numbers and flags is packed if only that lets it be broadcast.
         Tables too large to broadcast come to the customers, whose hashes are most of an offer.
         With ``keep_block``, grouping the result by customer ``in_block`` then takes no shuffle.
         """
+        may_pack = not self._is_small and len(tables) == 1 and is_packable(tables[0], ARTICLE)
+        if may_pack:
+            tables = (stage(tables[0], "article-summary"),)
         small = self.can_broadcast(*tables)
+        if may_pack and not small and (packed := pack(tables[0], ARTICLE)):
+            return packed.join(offers, how)
         if small or "customer_hash" not in offers.columns:
             return lookup(offers, *tables, on=ARTICLE, how=how, small=small)
         for joined in [tables] if how == "inner" else [[table] for table in tables]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.functions.per_company import by_opco
-from offerchef.keys import CUSTOMER_DAY
+from offerchef.keys import ARTICLE, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
 from offerchef.operators.lists import article_lists, listable_offers
 
@@ -86,7 +86,7 @@ class Prompter:
         """The length of each prompt as ``prompt_chars``, summed up without building any text."""
         separator = len(PRINTED_SEPARATOR)
         chars = F.col("copies") * (F.length(printed_name(F.col("name"))) + separator)
-        names = catalog.listed_names().withColumn("chars", chars).drop("name", "copies")
+        names = catalog.listed_names().groupBy(ARTICLE).agg(F.sum(chars).alias("chars"))
         list_chars = len("[]") + F.coalesce(F.sum("chars") - separator, F.lit(0))
         n_slots = self._by_opco(lambda s: self._template(s).count(_ARTICLES_SLOT), "int")
         unfilled = self._by_opco(lambda s: len(self._template(s)), "int")
