@@ -120,8 +120,11 @@ def nameless_lists(offers: DataFrame, catalog: Catalog) -> DataFrame:
         .when(F.col("n_listed_matches") == 0, "no_food")
         .when(F.col("n_named_offers") == 0, "no_name")
     )
+    # The null customer's matches do not matter, and as a hot customer it would break up the blocks.
+    is_known = F.col("customer_hash").isNotNull()
+    unknown = offers.where(~is_known).groupBy(CUSTOMER_DAY).agg(F.count("*").alias("n_offers"))
     return (
-        _matches_per_customer(offers, catalog)
+        union_all([_matches_per_customer(offers.where(is_known), catalog), unknown])
         .select(*COMPANY_DAY, "customer_hash", reason.alias("reason"), "n_offers")
         .where(F.col("reason").isNotNull())
     )

@@ -88,3 +88,9 @@ def test_repeated_keys_texts_and_oversized_tables_are_not_packed(spark):
 
 def test_packed_name_lengths_come_to_the_offers(plans_of):
     assert "_block" not in plans_of("approx_prompt_size_quantiles", FITS_PACKED)
+
+
+def test_a_hot_null_customer_costs_match_counts_no_second_shuffle(plans_of):
+    plans = plans_of("customers_without_ingredients", FITS_A_FEW_KEYS)
+    assert "_block" in plans
+    assert not any("sum#" in columns for columns in shuffles_by("customer_hash", plans))
