@@ -23,6 +23,8 @@ _BITMAP_WORDS = 2**20
 _SAMPLES_PER_SLICE = 30
 # The search for popular keys samples one row for this many bytes that may be broadcast.
 _BYTES_PER_SAMPLE = 16
+# A first guess at the size of one key's table rows; their true size is then measured.
+_BYTES_PER_COMMON_KEY = 192
 
 BLOCK = "_block"
 # A block's table rows are held in memory, and it has at most one key for each of its own rows.
@@ -113,6 +115,7 @@ def block_join(
     owner: Sequence[str],
     how: str = "inner",
     hot: Sequence[HotKeys | None] | None = None,
+    asking: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Join ``rows`` to the inner join of large tables, keeping each ``owner``'s rows together.
 
@@ -124,6 +127,7 @@ def block_join(
     Hot keys go to all blocks unasked. Hot owners are spread over the blocks, and the result then
     has no ``BLOCK``. Pass ``hot`` if the hot owners and hot keys are known; None for the owners
     spreads none. ``rows`` is read more than once, and must come out the same each time.
+    ``asking`` may filter out rows whose keys the tables are known to lack, so that they stay home.
     """
     hot_owners, hot_on = hot or hot_keys(rows, owner, on)
     n_blocks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / _BLOCK_ROWS))
@@ -133,7 +137,7 @@ def block_join(
         rows = hot_owners.with_estimate(rows, "_n_owner")
         home = F.when(F.col("_n_owner").isNull(), home).otherwise(F.xxhash64(*owner, *on))
     rows = rows.withColumn(BLOCK, F.pmod(home, F.lit(n_blocks)).cast("int"))
-    wanted = rows.where(~is_hot).select(*on, BLOCK).repartition(n_blocks, *on).distinct()
+    wanted = asking(rows.where(~is_hot)).select(*on, BLOCK).repartition(n_blocks, *on).distinct()
     if hot_owners and hot_on:
         shift = F.when(is_hot & F.col("_n_owner").isNotNull(), F.spark_partition_id()).otherwise(0)
         rows = rows.withColumn(BLOCK, (F.col(BLOCK) + shift) % n_blocks)
@@ -163,6 +167,77 @@ def block_join(
     return joined.drop("_found", BLOCK) if hot_owners else joined.drop("_found")
 
 
+def block_lookup(
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    owner: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[HotKeys | None] | None = None,
+) -> DataFrame:
+    """A ``block_join`` in which the table rows of the commonest keys are broadcast.
+
+    Nearly every block would ask for those keys, and be sent its own copy of their table rows.
+    """
+    keys = list(on)
+    table = reduce(lambda so_far, other: so_far.join(other, keys), tables)
+    common = _common_keys(rows, table, on)
+    if common is None:
+        return block_join(rows, *tables, on=on, owner=owner, how=how, hot=hot)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(keys).distinct()
+    if how != "left":
+        table = table.withColumn("_matched", F.lit(True))
+
+    def rare(frame: DataFrame) -> DataFrame:
+        return _by_key_hash(frame, common, on, "left_anti")
+
+    renamed = {column: f"_common_{column}" for column in table.columns if column not in on}
+    everywhere = _by_key_hash(table, common, on, "left_semi").withColumnsRenamed(renamed)
+    # A key is either common or rare, so at most one of the two joins finds it.
+    joined = (
+        block_join(rows, rare(table), on=on, owner=owner, how="left", hot=hot, asking=rare)
+        .join(F.broadcast(everywhere), keys, "left")
+        .withColumns({own: F.coalesce(own, other) for own, other in renamed.items()})
+        .drop(*renamed.values())
+    )
+    if how == "left":
+        return joined
+    is_matched = F.col("_matched").isNotNull()
+    return joined.where(~is_matched if how == "left_anti" else is_matched).drop("_matched")
+
+
+def _common_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that recur most in a sample, as far as their table rows measure small.
+
+    The broadcast limit bounds both the sample and the hashes, and neither changes a result.
+    """
+    limit = broadcast_bytes(rows.sparkSession)
+    if limit < _BYTES_PER_COMMON_KEY:
+        return None
+    ranked = (
+        rows.select(F.xxhash64(*on).alias("_key_hash"))
+        .sample(min(1.0, limit / _BYTES_PER_SAMPLE / max(rows.count(), 1)), seed=1)
+        .groupBy("_key_hash")
+        .count()
+        .where(F.col("count") > 1)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(limit // _BYTES_PER_COMMON_KEY)
+        .select("_key_hash")
+        .toArrow()
+    )
+    while ranked.num_rows:
+        hashes = rows.sparkSession.createDataFrame(ranked)
+        if fits_broadcast(hashes, _by_key_hash(table, hashes, on, "left_semi")):
+            return hashes
+        ranked = ranked.slice(0, ranked.num_rows // 4)
+    return None
+
+
+def _by_key_hash(rows: DataFrame, hashes: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key_hash"), how)
+
+
 def in_block(rows: DataFrame, key: Sequence[str]) -> list[str]:
     """A grouping key with ``BLOCK`` added if the rows lie in blocks, which saves the shuffle."""
     return [*key, BLOCK] if BLOCK in rows.columns else list(key)

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.keys import ARTICLE, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
-from offerchef.operators.joins import BLOCK, block_join, in_block, join_null_safe, lookup, union_all
+from offerchef.operators.joins import (
+    BLOCK,
+    block_lookup,
+    in_block,
+    join_null_safe,
+    lookup,
+    union_all,
+)
 from offerchef.operators.skew import hot_keys
 from offerchef.session import together
 
@@ -55,7 +62,7 @@ def article_lists(
         usual = named(usual.repartition("customer_hash"))
     else:
         owner, hot = ["customer_hash"], (None, hot_articles)
-        usual = block_join(usual, names, on=ARTICLE, owner=owner, how="left", hot=hot)
+        usual = block_lookup(usual, names, on=ARTICLE, owner=owner, how="left", hot=hot)
     parts = [usual]
     if hot_customers:
         parts.append(

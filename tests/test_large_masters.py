@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from offerchef.operators.joins import block_lookup
 from offerchef.operators.packing import pack
 from offerchef.registry import named_queries
 from offerchef.session import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -94,3 +95,20 @@ def test_a_hot_null_customer_costs_match_counts_no_second_shuffle(plans_of):
     plans = plans_of("customers_without_ingredients", FITS_A_FEW_KEYS)
     assert "_block" in plans
     assert not any("sum#" in columns for columns in shuffles_by("customer_hash", plans))
+
+
+@pytest.mark.parametrize("how", JOINS)
+@pytest.mark.parametrize("hot_key_rows", ["4", "1000"])
+def test_a_block_lookup_equals_a_plain_join(spark, how, hot_key_rows):
+    owned = [(owner, key) for owner in ("hot", None) for key in [1, None, 5] * 6 + [2] * 3]
+    rows = literal_frame(spark, [*owned, ("a", 1), ("a", 3), ("b", 4)], "owner string, key int")
+    entries = [(1, 1), (1, 1), (1, None), (None, 3), (2, 4), (3, None), (3, 6), (9, 5)]
+    table = literal_frame(spark, entries, "key int, value int")
+    with session_settings(spark, {BROADCAST_BYTES: "600", HOT_KEY_ROWS: hot_key_rows}):
+        joined = block_lookup(rows, table, on=["key"], owner=["owner"], how=how).drop("_block")
+    assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
+
+
+def test_names_of_common_articles_are_broadcast_to_the_lists(plans_of):
+    plans = plans_of("customer_article_lists", FITS_A_FEW_KEYS)
+    assert re.search(r"BroadcastExchange\nInput .*shown#", plans)
