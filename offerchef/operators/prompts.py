@@ -10,6 +10,7 @@ from offerchef.functions.list_text import PRINTED_SEPARATOR, printed_name
 from offerchef.functions.per_company import by_opco
 from offerchef.keys import ARTICLE, CUSTOMER_DAY
 from offerchef.operators.catalog import Catalog
+from offerchef.operators.joins import in_block, union_all
 from offerchef.operators.lists import article_lists, listable_offers
 
 # How many ingredients beyond the offered articles and the pantry a recipe may use.
@@ -87,14 +88,16 @@ class Prompter:
         separator = len(PRINTED_SEPARATOR)
         chars = F.col("copies") * (F.length(printed_name(F.col("name"))) + separator)
         names = catalog.listed_names().groupBy(ARTICLE).agg(F.sum(chars).alias("chars"))
-        list_chars = len("[]") + F.coalesce(F.sum("chars") - separator, F.lit(0))
+        offers, is_known = listable_offers(self.served(offers)), F.col("customer_hash").isNotNull()
+        # The null customer needs no names, and as a hot customer would break up the blocks.
+        named = catalog.join(offers.where(is_known), names, how="left", keep_block=True)
+        sums = named.groupBy(in_block(named, CUSTOMER_DAY)).agg(F.sum("chars").alias("chars"))
+        empty = offers.where(~is_known).select(CUSTOMER_DAY).distinct()
+        list_chars = len("[]") + F.coalesce(F.col("chars") - separator, F.lit(0))
         n_slots = self._by_opco(lambda s: self._template(s).count(_ARTICLES_SLOT), "int")
         unfilled = self._by_opco(lambda s: len(self._template(s)), "int")
-        return (
-            catalog.join(listable_offers(self.served(offers)), names, how="left")
-            .groupBy(CUSTOMER_DAY)
-            .agg((unfilled + n_slots * (list_chars - len(_ARTICLES_SLOT))).alias("prompt_chars"))
-        )
+        prompt_chars = unfilled + n_slots * (list_chars - len(_ARTICLES_SLOT))
+        return union_all([sums, empty]).select(*CUSTOMER_DAY, prompt_chars.alias("prompt_chars"))
 
     def pantry(self) -> Column:
         """The staples of a row's company; empty for a company without settings."""

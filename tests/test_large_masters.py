@@ -112,3 +112,9 @@ def test_a_block_lookup_equals_a_plain_join(spark, how, hot_key_rows):
 def test_names_of_common_articles_are_broadcast_to_the_lists(plans_of):
     plans = plans_of("customer_article_lists", FITS_A_FEW_KEYS)
     assert re.search(r"BroadcastExchange\nInput .*shown#", plans)
+
+
+def test_prompt_lengths_are_summed_where_the_offers_were_joined(plans_of):
+    plans = plans_of("run_cost_forecast", FITS_A_FEW_KEYS)
+    assert "_block" in plans
+    assert not any("sum#" in columns for columns in shuffles_by("customer_hash", plans))
