@@ -140,6 +140,11 @@ class Catalog:
         copies = names["count"] * departments["count"]
         return names.join(departments, ARTICLE).select(*ARTICLE, "name", copies.alias("copies"))
 
+    @cached_property
+    def shared_names(self) -> DataFrame:
+        """``listed_names`` for repeated use; those of large masters are worked out only once."""
+        return self.listed_names() if self._is_small else stage(self.listed_names(), "names")
+
     def _widened(self, offers: DataFrame, *masters: DataFrame) -> DataFrame:
         """A join whose rows are kept singly, so that offers of popular articles need never move."""
         if self.can_broadcast(*masters):

@@ -46,7 +46,7 @@ def article_lists(
     to each way's lists while they still lie together, so that their texts need no shuffle.
     """
     offers = listable_offers(offers)
-    names = catalog.listed_names().withColumn("shown", show(F.col("name")))
+    names = catalog.shared_names.withColumn("shown", show(F.col("name")))
     (hot_customers, hot_articles), small = together(
         offers.sparkSession,
         lambda: hot_keys(offers, ["customer_hash"], ARTICLE),

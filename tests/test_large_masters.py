@@ -118,3 +118,8 @@ def test_prompt_lengths_are_summed_where_the_offers_were_joined(plans_of):
     plans = plans_of("run_cost_forecast", FITS_A_FEW_KEYS)
     assert "_block" in plans
     assert not any("sum#" in columns for columns in shuffles_by("customer_hash", plans))
+
+
+def test_prompts_match_the_two_masters_once(plans_of):
+    plans = plans_of("recipe_prompts", FITS_A_FEW_KEYS)
+    assert plans.count("ReadSchema: struct<article_number:string,article_ft") == 1
