@@ -330,7 +330,12 @@ def lookup(
     return rows
 
 
-def maybe_among(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def maybe_among(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    store: Callable[[DataFrame, str], DataFrame] = stage,
+) -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in ``table``, and none whose key is.
 
     The table's keys set bits in a bitmap of bounded size. An exact join has to follow.
@@ -347,7 +352,7 @@ def maybe_among(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     bits = first.bitwiseOR(second)
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     are_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(stage(bitmap, "bitmap")), are_set, "left_semi")
+    return rows.join(F.broadcast(store(bitmap, "bitmap")), are_set, "left_semi")
 
 
 def sharing_key(rows: DataFrame, batch: DataFrame, key: list[str], batch_rows: int) -> DataFrame:

@@ -14,6 +14,7 @@ from offerchef.operators.joins import (
     in_block,
     join_null_safe,
     lookup,
+    maybe_among,
     union_all,
 )
 from offerchef.operators.skew import hot_keys
@@ -54,7 +55,9 @@ def article_lists(
     )
 
     def named(rows: DataFrame) -> DataFrame:
-        return lookup(rows, names, on=ARTICLE, how="left", small=small, hot=hot_articles)
+        # Streams come here with every batch, so the bitmap is not stored.
+        wanted = names if small else maybe_among(names, rows, ARTICLE, store=lambda bits, _: bits)
+        return lookup(rows, wanted, on=ARTICLE, how="left", small=small, hot=hot_articles)
 
     offers, is_hot = hot_customers.with_estimate(offers, "n_rows"), F.col("n_rows").isNotNull()
     usual = offers.where(~is_hot)

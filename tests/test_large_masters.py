@@ -123,3 +123,7 @@ def test_prompt_lengths_are_summed_where_the_offers_were_joined(plans_of):
 def test_prompts_match_the_two_masters_once(plans_of):
     plans = plans_of("recipe_prompts", FITS_A_FEW_KEYS)
     assert plans.count("ReadSchema: struct<article_number:string,article_ft") == 1
+
+
+def test_names_are_narrowed_before_they_are_shuffled_to_hot_customers(plans_of):
+    assert re.search(r"BroadcastExchange\nInput .*_bits#", plans_of("recipe_backfill", FITS_PACKED))
