@@ -14,6 +14,7 @@ from offerchef.keys import ARTICLE
 from offerchef.operators.joins import (
     BLOCK,
     block_join,
+    block_lookup,
     fits_broadcast,
     join_popular,
     lookup,
@@ -61,7 +62,7 @@ class Catalog:
         if small or "customer_hash" not in offers.columns:
             return lookup(offers, *tables, on=ARTICLE, how=how, small=small)
         for joined in [tables] if how == "inner" else [[table] for table in tables]:
-            offers = block_join(offers, *joined, on=ARTICLE, owner=["customer_hash"], how=how)
+            offers = block_lookup(offers, *joined, on=ARTICLE, owner=["customer_hash"], how=how)
         return offers if keep_block else offers.drop(BLOCK)
 
     def can_broadcast(self, *tables: DataFrame) -> bool:

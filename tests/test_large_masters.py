@@ -127,3 +127,12 @@ def test_prompts_match_the_two_masters_once(plans_of):
 
 def test_names_are_narrowed_before_they_are_shuffled_to_hot_customers(plans_of):
     assert re.search(r"BroadcastExchange\nInput .*_bits#", plans_of("recipe_backfill", FITS_PACKED))
+
+
+def test_packed_food_articles_come_to_the_offers(plans_of):
+    assert "_block" not in plans_of("frequent_ingredient_sets", FITS_PACKED)
+
+
+def test_common_food_articles_are_broadcast_to_the_baskets(plans_of):
+    plans = plans_of("frequent_ingredient_sets", FITS_A_FEW_KEYS)
+    assert re.search(r"BroadcastExchange\nInput .*_common_", plans)
