@@ -54,15 +54,25 @@ def similar_pairs(baskets: DataFrame) -> DataFrame:
 
 
 def families(baskets: DataFrame, crowd: int = _CROWD) -> DataFrame:
-    """Add ``component``, which is equal for baskets that a chain of similar pairs connects."""
+    """Add ``component``, which is equal for baskets that a chain of similar pairs connects.
+
+    A basket that is similar to no other has ``is_alone`` set.
+    """
+    longer = _nearly_long(baskets)
     links = together(
-        baskets.sparkSession, lambda: _short_links(baskets), lambda: _long_links(baskets, crowd)
+        baskets.sparkSession, lambda: _short_links(baskets), lambda: _long_links(longer, crowd)
     )
-    labels = connected_components(union_all(links))
+    labels = connected_components(union_all(links).where(F.col("a") != F.col("b")))
     labelled = baskets.join(labels.withColumnRenamed("node", "basket_id"), "basket_id", "left")
+    labelled = labelled.withColumn("is_alone", F.col("component").isNull())
     return labelled.withColumn("component", F.coalesce("component", "basket_id"))
 
 
+def _nearly_long(baskets: DataFrame) -> DataFrame:
+    """The long baskets, and those that hold enough materials to be similar to one."""
+    return baskets.where(F.size("materials") >= _at_least(SIMILARITY, F.lit(_SHORT + 1)))
+
+
 def _short_pairs(baskets: DataFrame) -> DataFrame:
     """The similar pairs of short baskets, once for each core that shows them to be similar."""
     cores = _cores(baskets)
@@ -181,7 +191,7 @@ def _signatures(baskets: DataFrame) -> DataFrame:
     """
     size, n_parts = F.col("size"), F.col("n_parts")
     sized = baskets.select("opco", "basket_id", "materials", F.size("materials").alias("size"))
-    members = basket_members(sized.where(size >= _at_least(SIMILARITY, F.lit(_SHORT + 1))))
+    members = basket_members(_nearly_long(sized))
     longest_partner = F.floor(size * SIMILARITY.denominator / SIMILARITY.numerator)
     part_counts = F.array(_n_parts(size), _n_parts(longest_partner))
     rarest_first = Window.partitionBy("basket_id").orderBy("count", "material_number")
@@ -263,10 +273,13 @@ def basket_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of near copies, named by their smallest basket, to prepare recipes per family."""
     data = Dataset(spark, data_dir)
     members = families(food_baskets(data.offers, data.catalog)).select(
-        "component", "opco", basket_text("materials").alias("basket")
+        "component", "is_alone", "opco", basket_text("materials").alias("basket")
     )
     members = stage(members, "families")
-    summaries = members.groupBy("component").agg(
+    alone, linked = members.where("is_alone"), members.where(~F.col("is_alone"))
+    summaries = linked.groupBy("component").agg(
         F.min("basket").alias("family"), F.count("*").alias("n_baskets")
     )
-    return salted_join(members, summaries, on=["component"]).drop("component")
+    linked = salted_join(linked, summaries, on=["component"])
+    alone = alone.withColumns({"family": F.col("basket"), "n_baskets": F.lit(1).cast("long")})
+    return union_all([linked, alone]).drop("component", "is_alone")

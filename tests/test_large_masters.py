@@ -136,3 +136,9 @@ def test_packed_food_articles_come_to_the_offers(plans_of):
 def test_common_food_articles_are_broadcast_to_the_baskets(plans_of):
     plans = plans_of("frequent_ingredient_sets", FITS_A_FEW_KEYS)
     assert re.search(r"BroadcastExchange\nInput .*_common_", plans)
+
+
+def test_only_linked_baskets_are_gathered_into_families(plans_of):
+    plans = plans_of("basket_families", FITS_PACKED)
+    assert "_block" not in plans
+    assert "NOT is_alone#" in plans.rpartition("== Physical Plan ==")[2]
