@@ -20,6 +20,7 @@ from offerchef.dataset import Dataset
 from offerchef.keys import ARTICLE
 from offerchef.operators.joins import fits_broadcast, lookup, pair_join, union_all
 from offerchef.operators.ordering import top_per_group
+from offerchef.operators.packing import packed_lookup
 from offerchef.session import shuffle_partitions, together
 from offerchef.sources.scratch import ship_library, stage
 
@@ -84,9 +85,9 @@ def _completed_counts(
     rarer_first = F.when(
         F.col("n_long") <= F.col("other_n_long"), F.array("material_number", "companion")
     ).otherwise(F.array("companion", "material_number"))
-    pairs = lookup(pairs, limits, on=ARTICLE, small=small)
+    pairs = packed_lookup(pairs, limits.select(*ARTICLE, "n_long", "bar"), on=ARTICLE, small=small)
     contenders = (
-        lookup(pairs, other_limits, on=_COMPANION, small=small)
+        packed_lookup(pairs, other_limits, on=_COMPANION, small=small)
         .where(F.col("n_together") + F.least("n_long", "other_n_long") >= F.col("bar"))
         .withColumns({"rarer": rarer_first[0], "other": rarer_first[1]})
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
 
-from offerchef.operators.joins import fits_broadcast
+from offerchef.operators.joins import fits_broadcast, lookup
 from offerchef.session import broadcast_bytes
 from offerchef.sources.scratch import stage
 
@@ -87,6 +87,19 @@ def pack(table: DataFrame, on: Sequence[str]) -> PackedTable | None:
     return PackedTable(buckets.drop("_repeats"), n_buckets, on, values)
 
 
+def packed_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], small: bool = False
+) -> DataFrame:
+    """An inner ``lookup`` that packs the table if that spares ``rows`` a shuffle.
+
+    Pass ``small`` if something at least as large is known to fit a broadcast.
+    """
+    small = small or fits_broadcast(table)
+    if not small and (packed := pack(table, on)):
+        return packed.join(rows)
+    return lookup(rows, table, on=on, small=small)
+
+
 def _values(table: DataFrame, on: Sequence[str]) -> list[StructField]:
     return [field for field in table.schema if field.name not in on]
 

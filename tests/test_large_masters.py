@@ -142,3 +142,8 @@ def test_only_linked_baskets_are_gathered_into_families(plans_of):
     plans = plans_of("basket_families", FITS_PACKED)
     assert "_block" not in plans
     assert "NOT is_alone#" in plans.rpartition("== Physical Plan ==")[2]
+
+
+def test_pairs_meet_their_packed_limits_without_a_shuffle(plans_of):
+    plans = plans_of("companion_articles", FITS_PACKED)
+    assert not any("n_long#" in columns for columns in shuffles_by("companion", plans))
