@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerchef.baskets.food import basket_members, food_baskets, with_basket_total
@@ -12,17 +12,24 @@ from offerchef.keys import ARTICLE
 from offerchef.operators.ordering import top_per_group
 from offerchef.sources.literals import literal_frame
 
+_SHORTLIST = 256
 
-def greedy_cover(baskets: DataFrame, steps: int) -> DataFrame:
+
+def greedy_cover(baskets: DataFrame, steps: int, shortlist: int = _SHORTLIST) -> DataFrame:
     """Per company and ``step``, the material in most uncovered baskets, and their number.
 
     Each step is one distributed count for all companies. It returns a single pick per company,
-    which becomes part of the next step's filter.
+    which becomes part of the next step's filter. Counts only fall, so after a count of all
+    materials, later steps count just each company's ``shortlist`` of leaders, for as long as one
+    of them beats all that the others could still have.
     """
-    picks, chosen, uncovered = [], defaultdict(list), baskets
+    picks, chosen, uncovered, leaders = [], defaultdict(list), baskets, []
     for step in range(1, steps + 1):
-        counts = basket_members(uncovered).groupBy(ARTICLE).agg(F.sum("weight").alias("n_new"))
-        best = top_per_group(counts, ["opco"], [F.desc("n_new"), "material_number"], 1).collect()
+        members = basket_members(uncovered)
+        best = _sure_picks(members, leaders, shortlist) if leaders else None
+        if best is None:
+            leaders = _leaders(members, shortlist)
+            best = [leader for leader in leaders if leader.place == 1]
         if not best:
             break
         for pick in best:
@@ -33,6 +40,21 @@ def greedy_cover(baskets: DataFrame, steps: int) -> DataFrame:
     return literal_frame(baskets.sparkSession, picks, schema)
 
 
+def _leaders(members: DataFrame, count: int) -> list[Row]:
+    counts = members.groupBy(ARTICLE).agg(F.sum("weight").alias("n_new"))
+    return top_per_group(counts, ["opco"], [F.desc("n_new"), "material_number"], count).collect()
+
+
+def _sure_picks(members: DataFrame, leaders: list[Row], shortlist: int) -> list[Row] | None:
+    """Each company's best among earlier ``leaders``; None if another material might match it."""
+    keys = [(leader.material_number, leader.opco) for leader in leaders]
+    listed = literal_frame(members.sparkSession, keys, "material_number string, opco string")
+    best = _leaders(members.join(F.broadcast(listed), ARTICLE, "left_semi"), 1)
+    reached = {pick.opco: pick.n_new for pick in best}
+    last = [leader for leader in leaders if leader.place == shortlist]
+    return best if all(reached.get(bar.opco, 0) > bar.n_new for bar in last) else None
+
+
 def fallback_ingredient_cover(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """The food articles whose ready-made recipes would serve most customers in a model outage."""
     data = Dataset(spark, data_dir)

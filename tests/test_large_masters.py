@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from offerchef.baskets import cover
 from offerchef.operators.joins import block_lookup
 from offerchef.operators.packing import pack
 from offerchef.registry import named_queries
@@ -147,3 +148,30 @@ def test_only_linked_baskets_are_gathered_into_families(plans_of):
 def test_pairs_meet_their_packed_limits_without_a_shuffle(plans_of):
     plans = plans_of("companion_articles", FITS_PACKED)
     assert not any("n_long#" in columns for columns in shuffles_by("companion", plans))
+
+
+@pytest.mark.parametrize("shortlist", [1, 3, 50])
+def test_a_shortlist_changes_no_pick(spark, shortlist):
+    chance, expected = random.Random(1), []
+    rows = [
+        (opco, sorted(chance.sample("abcdefghijkl", chance.randint(1, 3))), chance.randint(1, 2))
+        for opco in ["RS"] * 25 + ["GR"] * 3
+    ]
+    for opco in ("RS", "GR"):
+        left = [row for row in rows if row[0] == opco]
+        for step in range(1, 6):
+            counts = [(-sum(n for _, held, n in left if m in held), m) for m in "abcdefghijkl"]
+            negated, pick = min(counts)
+            expected += [(opco, step, pick, -negated)] if left else []
+            left = [row for row in left if pick not in row[1]]
+    baskets = literal_frame(spark, rows, "opco string, materials array<string>, weight long")
+    assert_same_rows(cover.greedy_cover(baskets, 5, shortlist), expected)
+
+
+def test_clear_leaders_need_one_count_of_all_materials(spark, monkeypatch):
+    rows = [("RS", [str(n)], 100 - n if n < 3 else 1) for n in range(30)]
+    baskets = literal_frame(spark, rows, "opco string, materials array<string>, weight long")
+    counted, top = [], cover.top_per_group
+    monkeypatch.setattr(cover, "top_per_group", lambda *a: counted.append(a[0].count()) or top(*a))
+    cover.greedy_cover(baskets, steps=3, shortlist=4)
+    assert counted == [30, 3, 2]
