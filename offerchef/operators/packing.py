@@ -36,20 +36,22 @@ class PackedTable:
         holds_key = [
             _bucket(key, self.n_buckets) == F.col("_bucket"),
             *[F.col(own) == F.col(other) for own, other in renamed.items()],
-            F.col("_entries").contains(_label(key)),
+            F.col("_entries").contains(F.col("_label")),
         ]
-        joined = rows.join(F.broadcast(self.buckets.withColumnsRenamed(renamed)), holds_key, how)
+        buckets = F.broadcast(self.buckets.withColumnsRenamed(renamed))
+        joined = rows.withColumn("_label", _label(key)).join(buckets, holds_key, how)
         if how in ("left_semi", "left_anti"):
-            return joined
-        after_label = F.call_function("substring_index", F.col("_entries"), _label(key), F.lit(-1))
+            return joined.drop("_label")
+        after_label = F.call_function("substring_index", "_entries", "_label", F.lit(-1))
         values = [
             F.substring_index(F.substring_index("_entry", ",", place), ",", -1)
             .try_cast(field.dataType)
             .alias(field.name)
             for place, field in enumerate(self.values, 1)
         ]
-        joined = joined.withColumn("_entry", F.substring_index(after_label, ";", 1))
-        return joined.select(*rows.columns, *values)
+        # Without the explode, every later filter on a value would search the bucket again.
+        entry = F.explode(F.array(F.substring_index(after_label, ";", 1)))
+        return joined.withColumn("_entry", entry).select(*rows.columns, *values)
 
 
 def is_packable(table: DataFrame, on: Sequence[str]) -> bool:

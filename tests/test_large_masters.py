@@ -15,7 +15,7 @@ from offerchef.operators.packing import pack
 from offerchef.registry import named_queries
 from offerchef.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from offerchef.sources.literals import literal_frame
-from tests.helpers import assert_same_rows, rows_of, session_settings, write_tables
+from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings, write_tables
 from tests.shop import offer
 
 JOINS = ["inner", "left", "left_semi", "left_anti"]
@@ -88,6 +88,13 @@ def test_repeated_keys_texts_and_oversized_tables_are_not_packed(spark):
         assert pack(table.drop("n"), ["key"]) is not None
 
 
+def test_filters_on_packed_values_do_not_search_a_bucket_again(spark):
+    table = spark.range(100).selectExpr("string(id) AS key", "id AS a", "id % 7 AS b")
+    joined = pack(table, ["key"]).join(table.select("key")).where("a + b > 100")
+    assert len(re.findall(r"substring_index\(_entries#", plan_of(joined))) == 1
+    assert_same_rows(joined, [("96", 96, 5), ("97", 97, 6)])
+
+
 def test_packed_name_lengths_come_to_the_offers(plans_of):
     assert "_block" not in plans_of("approx_prompt_size_quantiles", FITS_PACKED)
 
