stream_recipe_publish: look stored state up once per batch

Symptom: On 4.9 million offers the stream read 61.5 million rows, most of them from its own offer log.
Evidence: Each of the six passes that build the lists searched the log again, including the batch just written. The recipe look-up was sized by offers instead of customers, so it sampled and shuffled the table, and two parallel jobs raced to read the batch.
Fix: Gather the due customers' offers once, from the batch and the earlier log, and hold them until the batch ends. Size the recipe look-up by distinct customers, in a first pass that runs alone.
Effect: at 1 GB of input CPU 1848 -> 1693 s, shuffle 4.25 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 17.50 -> 11.19 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10904 -> 6042 s, shuffle 80.51 -> 33.25 GB, spill 6.73 -> 5.19 GB, read 108.96 -> 67.38 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 1183 -> 973 MB; with hot keys, at 1 GB of input CPU 1726 -> 1579 s, shuffle 3.17 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 17.06 -> 9.48 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -90,6 +90,15 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         remove_if_own(spark, folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, in memory or on disk, from first use to the block's end."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

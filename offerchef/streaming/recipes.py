@@ -12,7 +12,7 @@ from offerchef.operators.prompts import Prompter
 from offerchef.session import together
 from offerchef.sources.keyed_table import KeyedTable
 from offerchef.sources.revisions import bucket_of
-from offerchef.sources.scratch import new_folder, staged
+from offerchef.sources.scratch import cached, new_folder, staged
 from offerchef.streaming.day_log import DayLog
 from offerchef.streaming.job import StreamJob
 from offerchef.streaming.source import replay
@@ -48,16 +48,22 @@ class RecipePublishing(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.recipes.last_revision() >= batch_id:
             return
-        _, due = together(
-            self.spark, lambda: self.offers.append(batch, batch_id), lambda: self._due(batch)
-        )
-        with staged(due, "due-customers") as due:
-            prompts = self.prompter.prompts(self.offers.related(due, batch_id + 1), self.catalog)
-            answers = self.generator.calls(join_null_safe(prompts, due, CUSTOMER_DAY))
-            new = F.struct("recipe", F.col("offer_date").alias("recipe_date"))
-            kept = F.when(F.col("error").isNull(), new).otherwise(F.col("old"))
-            rows = answers.withColumn("kept", kept).select(*CUSTOMER_DAY, "kept.*", "error")
-            self.recipes.upsert(rows, batch_id)
+        # This pass runs alone: jobs side by side would each read the files of an uncached batch.
+        touched = union_all([batch.select(CUSTOMER), self.recipes.keys_ever(may_pass())])
+        n_customers, buckets = touched.agg(
+            F.approx_count_distinct(F.xxhash64(*CUSTOMER)), F.collect_set(bucket_of(CUSTOMER))
+        ).first()
+        stored = sharing_key(self.recipes.read(buckets), touched, CUSTOMER, n_customers)
+        with staged(self._due(batch, stored), "due-customers") as due:
+            earlier, _ = together(
+                self.spark,
+                lambda: self.offers.related(due, before=batch_id).drop("revision"),
+                lambda: self.offers.append(batch, batch_id),
+            )
+            arrived = sharing_key(batch, due, CUSTOMER_DAY, n_customers)
+            # Making lists takes several passes, each of which would search the offer log again.
+            with cached(union_all([arrived, earlier])) as offers:
+                self.recipes.upsert(self._answered(due, offers), batch_id)
 
     def read(self) -> DataFrame:
         """The customers who have a recipe, with the ``offer_date`` that it was made for."""
@@ -70,11 +76,17 @@ class RecipePublishing(StreamJob):
         failed = self.recipes.read().where(F.col("error").isNotNull())
         return failed.select("opco", "customer_hash", "offer_date", "error")
 
-    def _due(self, batch: DataFrame) -> DataFrame:
+    def _answered(self, due: DataFrame, offers: DataFrame) -> DataFrame:
+        """Each due customer's row for the recipe table, with the old recipe if the call failed."""
+        prompts = self.prompter.prompts(offers, self.catalog)
+        answers = self.generator.calls(join_null_safe(prompts, due, CUSTOMER_DAY))
+        new = F.struct("recipe", F.col("offer_date").alias("recipe_date"))
+        kept = F.when(F.col("error").isNull(), new).otherwise(F.col("old"))
+        return answers.withColumn("kept", kept).select(*CUSTOMER_DAY, "kept.*", "error")
+
+    def _due(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """The customers whose newest day grew or is still unanswered, with their ``old`` recipe."""
-        touched = union_all([batch.select(CUSTOMER), self.recipes.keys_ever(may_pass())])
-        n_rows, buckets = touched.agg(F.count("*"), F.collect_set(bucket_of(CUSTOMER))).first()
-        known = sharing_key(self.recipes.read(buckets), touched, CUSTOMER, n_rows).select(
+        known = stored.select(
             *CUSTOMER,
             F.when(may_pass(), F.col("offer_date")).alias("offer_date"),
             F.col("offer_date").alias("newest_known"),
